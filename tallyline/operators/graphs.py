@@ -1,0 +1,91 @@
+"""PageRank and connected components over a table of edges (`source`, `target`)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.operators.joins import Lookup, LoopFacts, lookup_join
+from tallyline.workspace import checkpoint, scratch_table
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Add to every row of `nodes` (`node`, ...) its `score` after a fixed number of steps.
+
+    Edges must be distinct and join listed nodes. Scores start equal and always add up to 1: what
+    does not flow along an edge, the score of nodes without one included, is shared out evenly.
+    Both inputs are read in every step, so they should be checkpointed.
+    """
+    n_nodes = max(nodes.count(), 1)
+    out_degrees = Lookup(edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("n_out")))
+    arriving = edges.withColumnRenamed("target", "node")
+    # Until the last step only the nodes that pass their score on matter. Each of them gets an
+    # edge of weight 0 to itself, so that it keeps its row when nothing links to it.
+    flows = checkpoint(
+        out_degrees.attach(arriving, "node")
+        .withColumn("weight", F.lit(damping))
+        .unionByName(out_degrees.rows.withColumns({"source": F.col("node"), "weight": F.lit(0.0)}))
+    )
+
+    def shares_of(scored: DataFrame) -> tuple[Lookup, float]:
+        """What each node sends along each edge, and what every node gets besides."""
+        shares = Lookup(
+            scored.selectExpr("node AS source", "score / n_out AS share", "score AS sent"),
+            sent=F.sum("sent"),
+        )
+        return shares, (1 - damping * (shares.totals["sent"] or 0.0)) / n_nodes
+
+    shares, even = shares_of(out_degrees.rows.withColumn("score", F.lit(1 / n_nodes)))
+    with LoopFacts(flows, "source") as by_source:
+        for _ in range(steps - 1):
+            score = F.sum(F.col("weight") * F.col("share")) + even
+            scored = by_source.join(shares).groupBy("node", "n_out").agg(score.alias("score"))
+            shares, even = shares_of(scored)
+    received = shares.attach(arriving, "source").groupBy("node").agg(F.sum("share").alias("score"))
+    return nodes.join(received, "node", "left").withColumn(
+        "score", damping * F.coalesce("score", F.lit(0.0)) + even
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The rows (`node`, `component`) of all nodes with an edge to another, in either direction.
+
+    A component is named after one of its nodes. In each step, every node takes the name of the
+    node with the smallest hash among itself and its neighbours, and nodes of one name become one
+    node. That shrinks any graph, a long chain too, by a constant factor, so the number of steps
+    grows with the logarithm of the largest component (Bögeholz, Brand and Todor 2020).
+    """
+    renamings = []
+    edges = _undirected(edges)
+    while (names := _new_names(edges, seed=len(renamings))).n_rows:
+        renamings.append(names.rows)
+        for end in ("source", "target"):
+            renamed = names.attach(edges.withColumnRenamed(end, "node"), "node")
+            edges = renamed.drop("node").withColumnRenamed("component", end)
+        edges = _undirected(edges)
+
+    components = renamings.pop() if renamings else names.rows
+    for renaming in reversed(renamings):
+        later = components.toDF("component", "final")
+        components = lookup_join(renaming, later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return components
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    return scratch_table(
+        edges.where("source != target")
+        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        .distinct()
+    )
+
+
+def _new_names(edges: DataFrame, seed: int) -> Lookup:
+    def draw(node: str):
+        return F.xxhash64(node, F.lit(seed))
+
+    winner = F.when(draw("source") <= draw("target"), F.col("source")).otherwise(F.col("target"))
+    return Lookup(
+        edges.select(F.explode(F.array("source", "target")).alias("node"), winner.alias("winner"))
+        .groupBy("node")
+        .agg(F.min_by("winner", draw("winner")).alias("component"))
+    )
