@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob matches a file or folder."""
+    system, located = _locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its scheme and without a trailing slash."""
     system, located = _locate(spark, path)

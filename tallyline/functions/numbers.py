@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's cast to an integer strips this control character as if it were a blank.
+_DELETE = "\x7f"
 _PADDED = r"\A[\x00-\x20]*+(?:{})[\x00-\x20]*+\z"
 _COUNT = _PADDED.format(r"[0-9]{1,10}")
 _DECIMAL = _PADDED.format(r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
@@ -13,13 +15,14 @@ STABLE_DECIMALS = 9
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer: an optional sign and ASCII digits, with blanks around them."""
-    # The cast follows this rule, except that it also strips the DEL character.
-    return F.when(~text.contains("\x7f"), text.try_cast("int"))
+    return F.when(~text.contains(_DELETE), text.try_cast("int"))
 
 
 def parse_count(text: Column) -> Column:
     """A count: one to ten ASCII digits without a sign, with blanks around them."""
-    return F.when(text.rlike(_COUNT), text.try_cast("bigint"))
+    # For short text that begins with neither sign nor blank the cast alone decides, which is faster.
+    plain = (F.octet_length(text) <= 10) & (text >= "0") & ~text.contains(_DELETE)
+    return F.when(plain | text.rlike(_COUNT), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

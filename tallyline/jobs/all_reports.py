@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.defaults import TOP_CATEGORIES, TOP_MOVIES
 from tallyline.jobs.reports import (
     write_genre_counts,
     write_loose_genre_counts,
@@ -26,8 +27,8 @@ def write_all_reports(
     input_path: str,
     output_path: str,
     fallback_date: date | None = None,
-    k_movies: int = 100,
-    k_categories: int = 10,
+    k_movies: int = TOP_MOVIES,
+    k_categories: int = TOP_CATEGORIES,
 ) -> DataFrame:
     """Write each report to its own folder under `output_path`; return `report`, `report_line`.
 

@@ -1,12 +1,15 @@
 """Between delivery folders and the archive: taking text files in, and laying lines out again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline import files
 from tallyline.operators.subtotals import stack
 from tallyline.plans.quality.lines import file_counts
-from tallyline.sources.archive import Archive
-from tallyline.sources.deliveries import ROUTES, read_routed, read_strays
+from tallyline.sources.archive import Archive, deliveries_in
+from tallyline.sources.deliveries import ROUTES, place_columns, read_routed, read_strays
 from tallyline.sources.layouts import Layout
 from tallyline.sources.text import read_numbered_lines
 
@@ -16,15 +19,21 @@ IGNORED = "ignored"
 _MARK = "﻿"
 
 
-def archive_text(archive: Archive, layout: Layout, input_path: str) -> None:
-    """Number the lines of some text files and store them in the archive, by delivery.
+def archive_text(archive: Archive, layout: Layout, input_path: str) -> list[date]:
+    """Number the lines of some text files and add their new deliveries to the archive.
 
-    A delivery that is already there is replaced, so a stopped run is simply started again. Other
-    deliveries stay as they are.
+    A delivery is stored once and whole: its folder is moved into place when it is complete, and one
+    that is already there is skipped. So a stopped run is simply started again, and no stream sees a
+    line twice. Returns the deliveries that were added.
     """
-    writer = read_numbered_lines(archive.spark, input_path).write.partitionBy("delivered_on")
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(archive.path(layout.table))
+    path = archive.path(layout.table)
+    lines = read_numbered_lines(archive.spark, input_path)
+    stored = files.list_names(archive.spark, path)
+    new = [day for day in deliveries_in(lines) if f"delivered_on={day}" not in stored]
+    if new:
+        writer = lines.where(F.col("delivered_on").isin(new)).write.partitionBy("delivered_on")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return new
 
 
 def route_files(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +44,11 @@ def route_files(spark: SparkSession, root: str) -> DataFrame:
     }
     tables[IGNORED] = file_counts(read_strays(spark, root), None)
     listed = stack(counts.withColumn("routed_to", F.lit(name)) for name, counts in tables.items())
-    return listed.select("delivered_on", "file_name", "routed_to", "n_lines", "n_valid")
+    return (
+        listed.withColumns(place_columns(spark, root))
+        .groupBy("delivered_on", "file_name", "routed_to")
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_valid").alias("n_valid"))
+    )
 
 
 def replay_as_text(lines: DataFrame, path: str, by_delivery: bool = False) -> None:

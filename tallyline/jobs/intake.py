@@ -1,40 +1,33 @@
-"""What jobs do about malformed lines: fail and quote one, or set them all aside."""
+"""What jobs do about malformed lines.
 
-from collections.abc import Callable, Mapping
-from typing import TypeVar
+Without a quarantine path, the first malformed line fails the job, which quotes it. With one, the
+job goes on without them, and they replace the Parquet table `<quarantine_path>/<input table>`.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyline.operators.subtotals import stack
 from tallyline.sources.layouts import Layout
-from tallyline.workspace import run_together
-
-Result = TypeVar("Result")
+from tallyline.workspace import checkpoint
 
 
-def with_valid_rows(
-    lines: DataFrame,
-    layout: Layout,
-    quarantine_path: str | None,
-    action: Callable[[DataFrame], Result],
-) -> Result:
-    """Run an action on the typed rows of some lines.
+def summarize(
+    lines: DataFrame, layout: Layout, summary: Callable[..., DataFrame], quarantine_path: str | None
+) -> DataFrame:
+    """Check the lines and compute a summary of the valid ones, both in one pass over them.
 
-    Without a quarantine path, a malformed line fails the action. With one, the malformed lines
-    replace the Parquet table `<quarantine_path>/<layout.table>`, and the action gets the others.
+    `summary(rows, *also_by)` aggregates typed rows by its own keys and any further ones. It must
+    yield exactly one group for the layout's stand-in line.
     """
     if quarantine_path is None:
-        return action(layout.valid_or_fail(lines))
-    result, _ = run_together(
-        lines.sparkSession,
-        lambda: action(layout.valid(lines)),
-        lambda: write_quarantine({layout: lines}, f"{quarantine_path}/{layout.table}"),
-    )
-    return result
-
-
-def write_quarantine(inputs: Mapping[Layout, DataFrame], path: str) -> DataFrame:
-    """Replace the table at `path` by the malformed lines of the inputs, and return it."""
-    malformed = stack(layout.malformed(lines) for layout, lines in inputs.items())
+        return checkpoint(summary(layout.valid_or_fail(lines)))
+    groups = checkpoint(summary(layout.flagged(lines), "fault"))
+    malformed = groups.where("fault IS NOT NULL").select("fault.row.*")
+    write_quarantine(malformed, f"{quarantine_path}/{layout.table}")
+    return groups.where("fault IS NULL").drop("fault")
+
+
+def write_quarantine(malformed: DataFrame, path: str) -> None:
+    """Replace the table at the path. Rebalancing spares it a tiny file for each input split."""
     malformed.hint("rebalance").write.mode("overwrite").parquet(path)
-    return malformed.sparkSession.read.schema(malformed.schema).parquet(path)

@@ -1,14 +1,16 @@
 """Loading lines into typed Parquet tables, one row per valid line."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyline.jobs.intake import with_valid_rows
+from tallyline.jobs.intake import write_quarantine
 from tallyline.sinks.text import check_apart
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS, Layout
 from tallyline.sources.text import read_numbered_lines
+from tallyline.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,20 @@ class Load:
 
         A malformed line fails the load and is quoted, unless a `quarantine_path` is given.
         """
-        schema = self.schema
+        spark, layout, schema = lines.sparkSession, self.layout, self.schema
 
         def write(rows: DataFrame) -> None:
             rows.to(schema).write.mode("overwrite").parquet(table_path)
 
-        with_valid_rows(lines, self.layout, quarantine_path, write)
-        return lines.sparkSession.read.schema(schema).parquet(table_path)
+        if quarantine_path is None:
+            write(layout.valid_or_fail(lines))
+        else:
+            run_together(
+                spark,
+                partial(write, layout.valid(lines)),
+                partial(write_quarantine, layout.malformed(lines), f"{quarantine_path}/{layout.table}"),
+            )
+        return spark.read.schema(schema).parquet(table_path)
 
 
 MOVIE_TABLE = Load(MOVIES, "movie_id string, title string, genres array<string>")

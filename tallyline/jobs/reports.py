@@ -5,46 +5,35 @@ An input path is a file, a folder or a glob. A malformed line fails the job and
 on the input leaves the last good report in place.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.defaults import GENRE
 from tallyline.functions.dates import WEEKDAYS
 from tallyline.functions.numbers import format_mean, format_ratio, stable
 from tallyline.functions.text import join_fields, key_value_line, tuple_line
-from tallyline.jobs.intake import with_valid_rows
+from tallyline.jobs.intake import summarize
 from tallyline.operators.ranking import check_k, position_in_list
-from tallyline.plans.movies.catalog import titles_in_genre
 from tallyline.plans.movies.genres import genre_counts
 from tallyline.plans.movies.rankings import top_movies
 from tallyline.plans.ratings.totals import rating_totals
 from tallyline.plans.trips.totals import base_weekday_totals
 from tallyline.plans.videos.categories import category_means, top_categories
 from tallyline.sinks.text import check_apart, check_unused, write_lines
-from tallyline.sources.layouts import (
-    LOOSE_MOVIES,
-    LOOSE_TRIPS,
-    MOVIES,
-    RATINGS,
-    TRIPS,
-    VIDEOS,
-    Layout,
-)
+from tallyline.sources.layouts import LOOSE_MOVIES, LOOSE_TRIPS, MOVIES, RATINGS, TRIPS, VIDEOS
 from tallyline.sources.text import read_lines
 from tallyline.workspace import checkpoint, run_together
 
-DEFAULT_GENRE = "Fantasy"
-
 
 def write_genre_counts(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Write `genre<TAB>n`, sorted by genre, in place of any earlier output."""
     check_apart(spark, [input_path], [output_path, quarantine_path])
-    counts = _summarize(spark, input_path, MOVIES, genre_counts, quarantine_path)
+    counts = summarize(read_lines(spark, input_path), MOVIES, genre_counts, quarantine_path)
     report = counts.withColumn("report_line", key_value_line(["genre"], ["n"]))
     write_lines(report.orderBy("genre"), "report_line", output_path, replace=True)
     return report
@@ -60,7 +49,7 @@ def write_loose_genre_counts(
     check_apart(spark, [input_path], [output_path])
     if not replace:
         check_unused(spark, output_path)
-    counts = _summarize(spark, input_path, LOOSE_MOVIES, genre_counts, None)
+    counts = summarize(read_lines(spark, input_path), LOOSE_MOVIES, genre_counts, None)
     report = counts.withColumn("report_line", tuple_line("genre", "n"))
     write_lines(report, "report_line", output_path, replace=replace)
     return report
@@ -79,7 +68,7 @@ def write_weekday_totals(
     """
     check_apart(spark, [input_path], [output_path, quarantine_path])
     summary = partial(base_weekday_totals, fallback_date=fallback_date)
-    report = _summarize(spark, input_path, TRIPS, summary, quarantine_path).withColumn(
+    report = summarize(read_lines(spark, input_path), TRIPS, summary, quarantine_path).withColumn(
         "report_line", key_value_line(["base", "weekday"], ["trips", "active_vehicles"])
     )
     in_order = report.orderBy("base", F.array_position(F.lit(list(WEEKDAYS)), F.col("weekday")))
@@ -102,7 +91,8 @@ def write_loose_weekday_totals(
     check_apart(spark, [input_path], [output_path, quarantine_path])
     if not replace:
         check_unused(spark, output_path)
-    totals = _summarize(spark, input_path, LOOSE_TRIPS, base_weekday_totals, quarantine_path)
+    lines = read_lines(spark, input_path)
+    totals = summarize(lines, LOOSE_TRIPS, base_weekday_totals, quarantine_path)
     report = totals.withColumn("report_line", tuple_line(*totals.columns))
     write_lines(report, "report_line", output_path, replace=replace)
     return report
@@ -113,7 +103,7 @@ def write_top_movies(
     input_path: str,
     output_path: str,
     k: int,
-    genre: str = DEFAULT_GENRE,
+    genre: str = GENRE,
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Write `title<TAB>mean` for a genre's k best movies, best last, in place of earlier output.
@@ -124,15 +114,15 @@ def write_top_movies(
     check_k(k)
     movie_path, rating_path = (f"{input_path}/{layout.file_name}" for layout in (MOVIES, RATINGS))
     check_apart(spark, [movie_path, rating_path], [output_path, quarantine_path])
-    in_genre = partial(titles_in_genre, genre=genre)
+    in_genre = partial(_titles_if_in_genre, genre=genre)
     candidates, totals = run_together(
         spark,
-        lambda: _summarize(spark, movie_path, MOVIES, in_genre, quarantine_path),
-        lambda: _summarize(spark, rating_path, RATINGS, rating_totals, quarantine_path),
+        lambda: summarize(read_lines(spark, movie_path), MOVIES, in_genre, quarantine_path),
+        lambda: summarize(read_lines(spark, rating_path), RATINGS, rating_totals, quarantine_path),
     )
     mean = format_ratio(F.col("rating_sum"), F.col("n_ratings"), 1)
     report = checkpoint(
-        top_movies(candidates, totals, k).select(
+        top_movies(candidates.dropna(), totals, k).select(
             "movie_id",
             "title",
             "avg_rating",
@@ -154,28 +144,19 @@ def write_top_categories(
     """Write `category mean` for the k best categories, best last, in place of earlier output."""
     check_k(k)
     check_apart(spark, [input_path], [output_path, quarantine_path])
+    means = summarize(read_lines(spark, input_path), VIDEOS, category_means, quarantine_path)
     mean = F.col("avg_rating")
-
-    def best(videos: DataFrame) -> DataFrame:
-        return top_categories(category_means(videos), k).select(
-            "category",
-            "avg_rating",
-            position_in_list([stable(mean), "category"]).alias("line_no"),
-            join_fields(" ", "category", format_mean(mean, 4)).alias("report_line"),
-        )
-
-    report = _summarize(spark, input_path, VIDEOS, best, quarantine_path)
+    report = top_categories(means, k).select(
+        "category",
+        "avg_rating",
+        position_in_list([stable(mean), "category"]).alias("line_no"),
+        join_fields(" ", "category", format_mean(mean, 4)).alias("report_line"),
+    )
     write_lines(report.orderBy("line_no"), "report_line", output_path, replace=True)
     return report
 
 
-def _summarize(
-    spark: SparkSession,
-    path: str,
-    layout: Layout,
-    summary: Callable[[DataFrame], DataFrame],
-    quarantine_path: str | None,
-) -> DataFrame:
-    """The checkpointed summary of the valid lines in some text files."""
-    lines = read_lines(spark, path)
-    return with_valid_rows(lines, layout, quarantine_path, lambda rows: checkpoint(summary(rows)))
+def _titles_if_in_genre(movies: DataFrame, *also_by: str, genre: str) -> DataFrame:
+    """Each movie's smallest title on the lines that have the genre; null if none has it."""
+    title = F.min(F.when(F.array_contains("genres", genre), F.col("title")))
+    return movies.groupBy("movie_id", *also_by).agg(title.alias("title"))

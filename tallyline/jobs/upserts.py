@@ -16,14 +16,10 @@ from tallyline.operators.ranking import latest_per_key
 from tallyline.plans.ratings.totals import given, mean_rating, summed_totals
 from tallyline.plans.trips.days import dated
 from tallyline.sinks.tables import MergedTable
+from tallyline.sources.archive import deliveries_in
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, Layout
 
 
-def deliveries_in(lines: DataFrame) -> list[date]:
-    """The days on which the lines arrived, in order. The calendar bounds their number."""
-    return sorted(day for (day,) in lines.select("delivered_on").distinct().collect())
-
-
 @dataclass(frozen=True)
 class Upsert:
     """How valid lines become rows of a table (`prepare`), and how rows of one key merge."""
@@ -65,8 +61,12 @@ def _combine_catalog(rows: DataFrame) -> DataFrame:
 
 
 def _combine_ratings(rows: DataFrame) -> DataFrame:
-    recency = F.struct("rated_at", "line_id")
-    return latest_per_key(rows, ["user_id", "movie_id"], ["rating", "rated_at", "line_id"], recency)
+    latest = F.max(F.struct("rated_at", "line_id", "rating")).alias("latest")
+    return (
+        rows.groupBy("user_id", "movie_id")
+        .agg(latest)
+        .select("user_id", "movie_id", "latest.rating", "latest.rated_at", "latest.line_id")
+    )
 
 
 def _day_rows(trips: DataFrame) -> DataFrame:

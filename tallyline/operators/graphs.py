@@ -1,9 +1,9 @@
 """PageRank and connected components over a table of edges (`source`, `target`)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, LoopFacts, lookup_join
+from tallyline.operators.joins import Lookup, RepeatedJoin, lookup_join
 from tallyline.workspace import checkpoint, scratch_table
 
 
@@ -15,33 +15,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     Both inputs are read in every step, so they should be checkpointed.
     """
     n_nodes = max(nodes.count(), 1)
-    out_degrees = Lookup(edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("n_out")))
+    senders = Lookup(edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("n_out")))
     arriving = edges.withColumnRenamed("target", "node")
     # Until the last step only the nodes that pass their score on matter. Each of them gets an
     # edge of weight 0 to itself, so that it keeps its row when nothing links to it.
     flows = checkpoint(
-        out_degrees.attach(arriving, "node")
+        senders.attach(arriving, "node")
         .withColumn("weight", F.lit(damping))
-        .unionByName(out_degrees.rows.withColumns({"source": F.col("node"), "weight": F.lit(0.0)}))
+        .unionByName(senders.rows.withColumns({"source": F.col("node"), "weight": F.lit(0.0)}))
     )
+    inflow, sent = F.expr("sum(weight * share)"), F.expr("zeroifnull(sum(score))")
 
-    def shares_of(scored: DataFrame) -> tuple[Lookup, float]:
-        """What each node sends along each edge, and what every node gets besides."""
-        shares = Lookup(
-            scored.selectExpr("node AS source", "score / n_out AS share", "score AS sent"),
-            sent=F.sum("sent"),
-        )
-        return shares, (1 - damping * (shares.totals["sent"] or 0.0)) / n_nodes
+    def settle(scored: DataFrame) -> tuple[Lookup, float]:
+        """What each node sends along each of its edges, and what every node gets besides."""
+        shares = scored.selectExpr("node AS source", "score", "score / n_out AS share")
+        measured = Lookup(shares, sent=sent)
+        return measured, (1 - damping * measured.totals["sent"]) / n_nodes
 
-    shares, even = shares_of(out_degrees.rows.withColumn("score", F.lit(1 / n_nodes)))
-    with LoopFacts(flows, "source") as by_source:
+    shares, even = settle(senders.rows.withColumn("score", F.lit(1 / n_nodes)))
+    with RepeatedJoin(flows, "source") as along_edges:
         for _ in range(steps - 1):
-            score = F.sum(F.col("weight") * F.col("share")) + even
-            scored = by_source.join(shares).groupBy("node", "n_out").agg(score.alias("score"))
-            shares, even = shares_of(scored)
-    received = shares.attach(arriving, "source").groupBy("node").agg(F.sum("share").alias("score"))
-    return nodes.join(received, "node", "left").withColumn(
-        "score", damping * F.coalesce("score", F.lit(0.0)) + even
+            received = along_edges(shares).groupBy("node", "n_out")
+            shares, even = settle(received.agg((inflow + even).alias("score")))
+    received = shares.attach(arriving, "source").groupBy("node")
+    return nodes.join(received.agg(F.sum("share").alias("score")), "node", "left").withColumn(
+        "score", damping * F.zeroifnull("score") + even
     )
 
 
@@ -80,7 +78,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> Lookup:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     winner = F.when(draw("source") <= draw("target"), F.col("source")).otherwise(F.col("target"))

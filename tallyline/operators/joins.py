@@ -35,13 +35,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner
 class Lookup:
     """A checkpointed lookup of known size, for use in several joins.
 
-    Any named `totals` are taken in the same pass and kept in the attribute of that name.
+    Any further aggregates are taken in the same pass and kept in `totals`.
     """
 
     def __init__(self, rows: DataFrame, **totals: Column):
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.rows, self.totals = checkpoint_and_measure(
-            rows, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(rows)), **totals
+            rows, n_rows=F.expr("count(*)"), n_bytes=_bytes(rows), **totals
         )
         self.n_rows = self.totals["n_rows"]
         self.is_small = (self.totals["n_bytes"] or 0) <= limit
@@ -55,38 +55,38 @@ class Lookup:
         return hot.join(hot.scatter(facts), self.rows, how)
 
 
-class LoopFacts:
-    """Facts that a loop joins with a new lookup in every step, and that are shuffled at most once.
+class RepeatedJoin:
+    """Joins the same facts with a new lookup in each step of a loop, shuffling them at most once.
 
-    Use it in a `with` block, which releases the shuffled copy.
+    The facts should be checkpointed, so that a lost part of their shuffled copy is quickly
+    rebuilt. Use it in a `with` block, which releases that copy.
     """
 
     def __init__(self, facts: DataFrame, on: Keys):
-        self.facts = facts
-        self.keys = _as_list(on)
+        self._facts = facts
+        self._keys = _as_list(on)
         self._hot: HotKeys | None = None
-        self._shuffled: DataFrame | None = None
+        self._arranged: DataFrame | None = None
 
-    def join(self, lookup: Lookup) -> DataFrame:
-        """The inner join of the facts with a lookup."""
+    def __call__(self, lookup: Lookup) -> DataFrame:
         if lookup.is_small:
-            return lookup.attach(self.facts, self.keys)
-        if self._shuffled is None:
-            self._hot = HotKeys.find(self.facts, self.keys)
-            self._shuffled = (
-                self._hot.scatter(self.facts)
-                .repartition(shuffle_partitions(self.facts.sparkSession), *self.keys, _SALT)
-                .sortWithinPartitions(*self.keys, _SALT)
-                .persist()
-            )
-        return self._hot.join(self._shuffled, lookup.rows, "inner")
-
-    def __enter__(self) -> "LoopFacts":
+            return lookup.attach(self._facts, self._keys)
+        if self._hot is None:
+            self._hot = HotKeys.find(self._facts, self._keys)
+            self._arranged = self._hot.arrange(self._facts).persist()
+        return self._hot.join(self._arranged, lookup.rows, "inner")
+
+    def __enter__(self) -> "RepeatedJoin":
         return self
 
-    def __exit__(self, *_) -> None:
-        if self._shuffled is not None:
-            self._shuffled.unpersist()
+    def __exit__(self, *_: object) -> None:
+        if self._arranged is not None:
+            self._arranged.unpersist()
+
+
+def cluster_by(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Bring the rows of each key together, in one partition or, for a hot key, in several."""
+    return HotKeys.find(rows, _as_list(keys)).arrange(rows).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -116,16 +116,30 @@ class HotKeys:
         least = max(counts.pop(None, 0) / n_salts, _MIN_SAMPLED_ROWS)
         return cls(keys, [hashed for hashed, n in counts.items() if n >= least], n_salts)
 
+    @property
+    def join_keys(self) -> list[str]:
+        """The keys, and the salt if any key needs one."""
+        return [*self.keys, _SALT] if self.hashes else self.keys
+
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Salt the rows of hot keys by the partition they are in, as a retried task will again."""
+        if not self.hashes:
+            return facts
         salt = F.when(self._is_hot(), F.spark_partition_id() % self.n_salts).otherwise(0)
         return facts.withColumn(_SALT, salt)
 
+    def arrange(self, facts: DataFrame) -> DataFrame:
+        """Scatter the facts, and partition and sort them as `join` needs them."""
+        n_partitions = shuffle_partitions(facts.sparkSession)
+        shuffled = self.scatter(facts).repartition(n_partitions, *self.join_keys)
+        return shuffled.sortWithinPartitions(*self.join_keys)
+
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """Join scattered facts with a lookup whose hot rows are repeated under every salt."""
-        last_salt = F.when(self._is_hot(), self.n_salts - 1).otherwise(0)
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return scattered.join(repeated.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
+        """Join scattered facts with a lookup, whose hot rows are repeated under every salt."""
+        if self.hashes:
+            last_salt = F.when(self._is_hot(), self.n_salts - 1).otherwise(0)
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return scattered.join(lookup.hint("merge"), self.join_keys, how).drop(_SALT)
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(self.hashes)
@@ -135,9 +149,12 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
-    for column in rows.schema:
-        if not isinstance(column.dataType, NumericType):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return size
+def _bytes(rows: DataFrame) -> Column:
+    """An aggregate for the memory that the rows take in a hash table."""
+    sizes = [
+        f"zeroifnull(octet_length(string(`{column.name}`)))"
+        for column in rows.schema
+        if not isinstance(column.dataType, NumericType)
+    ]
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+    return F.expr(f"sum({' + '.join([f'{fixed}L', *sizes])})")

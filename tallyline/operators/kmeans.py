@@ -23,7 +23,8 @@ def assign_clusters(points: DataFrame, column: str, k: int, n_starts: int = 4) -
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="cluster_id")
-        return kmeans.setMaxIter(50).setTol(1e-6).fit(vectors)
+        # A seeding step may find only one new point, so k clusters can take k steps.
+        return kmeans.setInitSteps(k).setMaxIter(50).setTol(1e-6).fit(vectors)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost

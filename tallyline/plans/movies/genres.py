@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import trimmed
-from tallyline.operators.joins import Lookup
+from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.ordering import number_rows
 from tallyline.operators.pairs import pairs_within
 from tallyline.operators.subtotals import stack_grains
 from tallyline.plans.movies.catalog import marked_movie_genres, movie_genres, titles
@@ -21,10 +22,10 @@ def movie_genre_rows(movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_counts(movies: DataFrame) -> DataFrame:
+def genre_counts(movies: DataFrame, *also_by: str) -> DataFrame:
     """`genre`, `n`: how often each genre occurs. Repeats in a line and repeated lines all count."""
-    occurrences = movies.select(F.explode("genres").alias("genre"))
-    return occurrences.groupBy("genre").agg(F.count("*").alias("n"))
+    occurrences = movies.withColumn("genre", F.explode("genres"))
+    return occurrences.groupBy("genre", *also_by).agg(F.count("*").alias("n"))
 
 
 def reconcile_genre_counts(strict: DataFrame, loose: DataFrame) -> DataFrame:
@@ -56,26 +57,48 @@ def genre_pair_counts(movies: DataFrame) -> DataFrame:
 
 def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre its movies, rated movies, ratings, distinct raters and the mean of all ratings."""
-    listed = Lookup(movie_genres(movies))
-    audiences = (
-        listed.attach(given(ratings).select("movie_id", "user_id"), "movie_id")
-        .groupBy("genre")
-        .agg(F.count_distinct("user_id").alias("n_users"))
-    )
+    listed = checkpoint(movie_genres(movies))
     return (
-        listed.rows.join(rating_totals(ratings), "movie_id", "left")
+        listed.join(rating_totals(ratings), "movie_id", "left")
         .groupBy("genre")
         .agg(
             F.count("*").alias("n_movies"),
             F.count("n_ratings").alias("n_rated_movies"),
             *summed_totals(),
         )
-        .join(audiences, "genre", "left")
+        .join(_audience_sizes(listed, ratings), "genre", "left")
         .fillna(0, "n_users")
         .select("genre", "n_movies", "n_rated_movies", "n_ratings", "n_users", mean_rating())
     )
 
 
+def _audience_sizes(listed: DataFrame, ratings: DataFrame) -> DataFrame:
+    """`genre`, `n_users`, exactly.
+
+    Genres are bits of 64-bit words, the commonest ones in the first. A user's genres are the OR of
+    their movies' words, so the shuffle carries about one row per user instead of one per genre.
+    """
+    numbered = number_rows(listed.groupBy("genre").count(), [F.desc("count"), "genre"], "number")
+    bits = Lookup(
+        numbered.selectExpr("genre", "number DIV 64 AS word", "int(number % 64) AS bit")
+    )
+    masks = (
+        bits.attach(listed, "genre")
+        .groupBy("movie_id", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+    )
+    return (
+        lookup_join(given(ratings).select("movie_id", "user_id"), masks, "movie_id")
+        .groupBy("user_id", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("bit_get(mask, bit) = 1")
+        .groupBy("word", "bit")
+        .agg(F.count("*").alias("n_users"))
+        .join(bits.rows, ["word", "bit"])
+    )
+
+
 def genre_decade_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies and ratings by genre and release decade, with subtotals that count a movie once."""
     decades = titles(movies).select("movie_id", _decade(F.col("title")).alias("decade"))

@@ -38,8 +38,8 @@ def delivery_quality(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def file_counts(lines: DataFrame, layout: Layout | None) -> DataFrame:
-    """`n_lines` and `n_valid` per delivery and file. Without a layout no line is valid."""
+    """`n_lines` and `n_valid` per `source_file`. Without a layout no line is valid."""
     judged = layout.classified(lines) if layout else lines.withColumn("status", F.lit(EMPTY))
-    return judged.groupBy("delivered_on", "file_name").agg(
+    return judged.groupBy("source_file").agg(
         F.count("*").alias("n_lines"), F.count_if(F.col("status") == VALID).alias("n_valid")
     )

@@ -7,6 +7,7 @@ from tallyline.functions.dates import utc_month
 from tallyline.operators.joins import lookup_join
 from tallyline.plans.movies.catalog import marked_movie_genres, movie_genres
 from tallyline.plans.ratings.totals import given
+from tallyline.workspace import checkpoint
 
 # HyperLogLog sketches of 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -48,14 +49,20 @@ def user_favorite_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def approx_genre_audience(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Estimate the distinct users who rate each genre, per UTC month and up to that month.
 
-    The running figure merges the sketches of the months, so the ratings are read only once.
+    A rating goes into one sketch, that of its month and its movie's combination of genres. The
+    figures per genre and the running figures come from merging those sketches.
     """
+    combination = F.bit_xor(F.xxhash64("genre")).over(Window.partitionBy("movie_id"))
+    listed = checkpoint(movie_genres(movies).withColumn("combination", combination))
     lines = given(ratings).select("movie_id", "user_id", utc_month("rated_at").alias("month_start"))
     monthly = (
-        lookup_join(lines, movie_genres(movies), "movie_id")
+        lookup_join(lines, listed.select("movie_id", "combination").distinct(), "movie_id")
         .where("month_start IS NOT NULL")
-        .groupBy("genre", "month_start")
+        .groupBy("combination", "month_start")
         .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+        .join(listed.select("combination", "genre").distinct(), "combination")
+        .groupBy("genre", "month_start")
+        .agg(F.hll_union_agg("users").alias("users"))
     )
     to_date = F.hll_union_agg("users").over(Window.partitionBy("genre").orderBy("month_start"))
     return monthly.select(

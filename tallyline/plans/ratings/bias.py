@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, LoopFacts
+from tallyline.operators.joins import Lookup, RepeatedJoin, cluster_by
 from tallyline.plans.ratings.totals import STARS, given
-from tallyline.workspace import checkpoint_and_measure
+from tallyline.workspace import checkpoint, checkpoint_and_measure
+
 
 
 @dataclass(frozen=True)
 class Offsets:
-    """A fitted model: the mean, `movie_offset` by `movie_id` and `user_offset` by `user_id`."""
+    """A fitted model: the mean, and tables of `offset` and `n_ratings` by movie and by user."""
 
     mean: float
     movies: Lookup
@@ -24,7 +25,7 @@ def fit_offsets(ratings: DataFrame, passes: int, damping: float) -> Offsets:
     """Fit the movies' and the users' offsets in turn, each given the other, starting from 0.
 
     `damping` counts as that many more ratings at offset 0, which keeps the offsets of rarely seen
-    movies and users small. The ratings stay where they are; only offsets move in each pass.
+    movies and users small. The ratings stay in place; only offsets move in each pass.
     """
     if passes < 1:
         raise ValueError(f"passes must be at least 1, not {passes}")
@@ -32,22 +33,17 @@ def fit_offsets(ratings: DataFrame, passes: int, damping: float) -> Offsets:
         given(ratings).select("user_id", "movie_id", "rating"), mean=F.avg("rating")
     )
     mean = overall["mean"] or 0.0
+    offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
+    fitted = [offset.alias("offset"), F.count("*").alias("n_ratings")]
 
-    def refit(side: str, known: DataFrame, other_offset: str) -> Lookup:
-        residual = F.sum(F.col("rating") - mean - F.col(other_offset))
-        return Lookup(
-            known.groupBy(f"{side}_id").agg(
-                (residual / (F.count("*") + damping)).alias(f"{side}_offset"),
-                F.count("*").alias(f"{side}_ratings"),
-            )
-        )
-
-    with LoopFacts(lines, "movie_id") as by_movie, LoopFacts(lines, "user_id") as by_user:
+    # With each user's lines side by side, most of the summing is done before any shuffle.
+    lines = checkpoint(cluster_by(lines, "user_id"))
+    with RepeatedJoin(lines, "movie_id") as by_movie, RepeatedJoin(lines, "user_id") as by_user:
         users = None
         for _ in range(passes):
-            known = by_user.join(users) if users else lines.withColumn("user_offset", F.lit(0.0))
-            movies = refit("movie", known, "user_offset")
-            users = refit("user", by_movie.join(movies), "movie_offset")
+            known = by_user(users) if users else lines.withColumn("offset", F.lit(0.0))
+            movies = Lookup(known.groupBy("movie_id").agg(*fitted))
+            users = Lookup(by_movie(movies).groupBy("user_id").agg(*fitted))
     return Offsets(mean, movies, users)
 
 
@@ -56,11 +52,8 @@ def bias_adjusted_movie_ratings(
 ) -> DataFrame:
     """Each movie's rating, corrected for how harsh or generous its raters are."""
     model = fit_offsets(ratings, passes, damping)
-    return model.movies.rows.select(
-        "movie_id",
-        F.col("movie_ratings").alias("n_ratings"),
-        (F.col("movie_offset") + model.mean).alias("adjusted_rating"),
-    )
+    adjusted = F.col("offset") + model.mean
+    return model.movies.rows.select("movie_id", "n_ratings", adjusted.alias("adjusted_rating"))
 
 
 def predict_ratings(
@@ -71,14 +64,17 @@ def predict_ratings(
     A user or movie that is new since the cutoff has offset 0. Ratings beyond the scale are learned
     as its nearest end, so that a single absurd one cannot shift the model.
     """
-
-    def on_scale(value):
-        return F.least(F.greatest(value, F.lit(STARS[0])), F.lit(STARS[-1]))
-
     is_early = F.col("delivered_on") < F.lit(cutoff)
-    training = given(ratings).where(is_early).withColumn("rating", on_scale("rating"))
+    training = given(ratings).where(is_early).withColumn("rating", _on_scale("rating"))
     model = fit_offsets(training, passes, damping)
     later = given(ratings).where(~is_early).select("line_id", "user_id", "movie_id", "rating")
-    known = model.users.attach(model.movies.attach(later, "movie_id", "left"), "user_id", "left")
-    estimate = F.zeroifnull("movie_offset") + F.zeroifnull("user_offset") + model.mean
-    return known.select(*later.columns, on_scale(estimate).alias("prediction"))
+    predicted = later.withColumn("prediction", F.lit(model.mean))
+    for key, offsets in (("movie_id", model.movies), ("user_id", model.users)):
+        predicted = offsets.attach(predicted, key, "left").selectExpr(
+            *later.columns, "prediction + zeroifnull(offset) AS prediction"
+        )
+    return predicted.withColumn("prediction", _on_scale("prediction"))
+
+
+def _on_scale(column: str) -> Column:
+    return F.least(F.greatest(column, F.lit(STARS[0])), F.lit(STARS[-1]))

@@ -97,8 +97,12 @@ def approx_most_rated_movies(ratings: DataFrame, share: float = 0.001) -> DataFr
             F.expr(f"approx_top_k_accumulate(movie_id, {n_entries}) AS sketch"),
             F.count("*").alias("n"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {n_entries}) AS sketch", "sum(n) AS n_total")
-        .where("n_total > 0")
+        # Spark cannot combine no sketches at all. With a constant key, no input means no row.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {n_entries}) AS sketch"),
+            F.sum("n").alias("n_total"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported}))", "n_total")
         .toDF("movie_id", "n_ratings", "n_total")
         .where(F.col("n_ratings") >= 0.75 * share * F.col("n_total"))

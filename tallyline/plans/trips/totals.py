@@ -14,14 +14,16 @@ def _sums() -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("trips", "active_vehicles")]
 
 
-def base_weekday_totals(trips: DataFrame, fallback_date: date | None = None) -> DataFrame:
+def base_weekday_totals(
+    trips: DataFrame, *also_by: str, fallback_date: date | None = None
+) -> DataFrame:
     """`base`, `weekday`, `trips`, `active_vehicles`, summed in 64 bits.
 
     Lines with a bad date count under the weekday of `fallback_date`, or under `0` without one.
     """
     day = F.coalesce("trip_date", F.lit(fallback_date))
     return (
-        trips.groupBy("base", weekday_index(day).alias("weekday"))
+        trips.groupBy("base", weekday_index(day).alias("weekday"), *also_by)
         .agg(*_sums())
         .withColumn("weekday", weekday_label("weekday"))
     )

@@ -9,9 +9,9 @@ from tallyline.operators.ranking import top_k
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def category_means(videos: DataFrame) -> DataFrame:
+def category_means(videos: DataFrame, *also_by: str) -> DataFrame:
     """`category`, `n_lines`, `avg_rating`. The zeros of unrated videos count."""
-    return videos.groupBy("category").agg(
+    return videos.groupBy("category", *also_by).agg(
         F.count("*").alias("n_lines"), F.avg("rating").alias("avg_rating")
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs.reports import DEFAULT_GENRE
+from tallyline.defaults import GENRE
 from tallyline.plans.movies import duplicates, genres, matching, rankings
 from tallyline.sources.archive import Archive
 
@@ -32,7 +32,7 @@ def genre_decade_totals(spark: SparkSession, archive_dir: str) -> DataFrame:
 def fantasy_movies_with_ratings(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every Fantasy movie with each of its ratings, unrated movies included."""
     archive = Archive(spark, archive_dir)
-    return matching.genre_movies_with_ratings(archive.movies(), archive.ratings(), DEFAULT_GENRE)
+    return matching.genre_movies_with_ratings(archive.movies(), archive.ratings(), GENRE)
 
 
 def orphan_ratings(spark: SparkSession, archive_dir: str) -> DataFrame:

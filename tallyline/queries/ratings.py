@@ -1,15 +1,11 @@
 """Analyses and models of the archived ratings."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.defaults import TRAINING_CUTOFF
 from tallyline.plans.ratings import audience, bias, campaigns, copies, overlap, recommend, totals
 from tallyline.sources.archive import Archive
 
-# Models learn from the deliveries before this day.
-TRAINING_CUTOFF = date(2023, 11, 1)
-
 
 def movie_rating_spread(spark: SparkSession, archive_dir: str) -> DataFrame:
     """What lies behind each movie's mean: star counts, median and spread."""

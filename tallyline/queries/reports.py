@@ -4,11 +4,11 @@ The lines are laid out as text files again and go through the same job as a fres
 malformed lines quarantined.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.defaults import FALLBACK_DATE, TOP_CATEGORIES, TOP_MOVIES
 from tallyline.jobs import reports
 from tallyline.jobs.all_reports import write_all_reports
 from tallyline.jobs.folders import replay_as_text
@@ -27,10 +27,6 @@ from tallyline.sources.layouts import (
 )
 from tallyline.workspace import run_together, scratch_folder
 
-FALLBACK_DATE = date(2024, 1, 2)
-TOP_MOVIES = 100
-TOP_CATEGORIES = 10
-
 
 def genre_count_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How often each genre occurs, as a sorted, tab-separated report."""
@@ -84,7 +80,7 @@ def reconcile_genre_reports(spark: SparkSession, archive_dir: str) -> DataFrame:
 def reconcile_weekday_reports(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Where the strict and the loose weekday totals disagree."""
     archive = Archive(spark, archive_dir)
-    strict = base_weekday_totals(archive.trips(), FALLBACK_DATE)
+    strict = base_weekday_totals(archive.trips(), fallback_date=FALLBACK_DATE)
     loose = base_weekday_totals(LOOSE_TRIPS.valid(archive.lines(TRIPS)))
     return reconcile_weekday_totals(strict, loose)
 

@@ -5,8 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.folders import replay_as_text
-from tallyline.jobs.reports import DEFAULT_GENRE
-from tallyline.queries.reports import TOP_CATEGORIES, TOP_MOVIES
 from tallyline.sources.archive import Archive
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS, Layout
 from tallyline.sources.text import read_lines, stream_lines
@@ -32,13 +30,13 @@ def stream_top_fantasy_movies(spark: SparkSession, archive_dir: str) -> DataFram
     """The hundred best-rated Fantasy movies, kept current while ratings arrive."""
     lines, folder = _replay(spark, archive_dir, RATINGS)
     movies = Archive(spark, archive_dir).movies()
-    return totals.keep_top_movies(lines, movies, folder, TOP_MOVIES, DEFAULT_GENRE).catch_up()
+    return totals.keep_top_movies(lines, folder, movies).catch_up()
 
 
 def stream_top_video_categories(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ten best-rated video categories, kept current while video files arrive."""
     lines, folder = _replay(spark, archive_dir, VIDEOS)
-    return totals.keep_top_categories(lines, folder, TOP_CATEGORIES).catch_up()
+    return totals.keep_top_categories(lines, folder).catch_up()
 
 
 def stream_current_category_means(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def stream_daily_genre_ratings(spark: SparkSession, archive_dir: str) -> DataFra
     """The count and mean of arriving ratings per day and genre, without very late ones."""
     lines, folder = _replay(spark, archive_dir, RATINGS)
     movies = Archive(spark, archive_dir).movies()
-    return ratings.keep_daily_genre_ratings(lines, movies, folder).catch_up()
+    return ratings.keep_daily_genre_ratings(lines, folder, movies).catch_up()
 
 
 def stream_rating_sessions(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.defaults import GENRE
 from tallyline.jobs import exports, folders, loads, upserts
 from tallyline.jobs.intake import write_quarantine
-from tallyline.jobs.reports import DEFAULT_GENRE
 from tallyline.operators.subtotals import stack
 from tallyline.plans.quality.lines import delivery_quality
-from tallyline.sources.archive import Archive
+from tallyline.sources.archive import Archive, deliveries_in
 from tallyline.sources.deliveries import ROUTES
 from tallyline.sources.layouts import INPUTS, MOVIES, RATINGS
 from tallyline.workspace import scratch_folder
@@ -50,9 +50,10 @@ def route_folder_files(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every malformed line of the four inputs, with its reason."""
-    archive = Archive(spark, archive_dir)
-    inputs = {layout: archive.lines(layout) for layout in INPUTS}
-    return write_quarantine(inputs, _new_path(spark, "quarantine"))
+    archive, path = Archive(spark, archive_dir), _new_path(spark, "quarantine")
+    malformed = stack(layout.malformed(archive.lines(layout)) for layout in INPUTS)
+    write_quarantine(malformed, path)
+    return spark.read.schema(malformed.schema).parquet(path)
 
 
 def delivery_quality_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def fantasy_ratings_extract(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The rating files cut down to the ratings of Fantasy movies."""
     archive = Archive(spark, archive_dir)
     return exports.write_genre_extract(
-        archive.lines(MOVIES), archive.lines(RATINGS), _new_path(spark, "extract"), DEFAULT_GENRE
+        archive.lines(MOVIES), archive.lines(RATINGS), _new_path(spark, "extract"), GENRE
     )
 
 
@@ -114,7 +115,7 @@ def _load(spark: SparkSession, archive_dir: str, load: loads.Load) -> DataFrame:
 def _build_up(spark: SparkSession, archive_dir: str, upsert: upserts.Upsert) -> DataFrame:
     """Each run is offered all deliveries up to some day, and takes those that are new to it."""
     lines, path = Archive(spark, archive_dir).lines(upsert.layout), _new_path(spark, "upsert")
-    deliveries = upserts.deliveries_in(lines)
+    deliveries = deliveries_in(lines)
     for run in range(1, N_RUNS + 1):
         upsert.run(lines, path, deliveries[: len(deliveries) * run // N_RUNS])
     return upsert.table(spark, path).read()

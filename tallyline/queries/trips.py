@@ -1,14 +1,11 @@
 """Analyses and models of the archived trip log."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.defaults import FORECAST_START
 from tallyline.plans.trips import clusters, days, forecast, totals
 from tallyline.sources.archive import Archive
 
-FORECAST_START = date(2023, 12, 4)
-
 
 def trip_date_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How each date spelling is read, and which ones roll over or fail."""

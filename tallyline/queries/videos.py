@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.defaults import TRAINING_CUTOFF
 from tallyline.plans.videos import categories, classify, latest, links
-from tallyline.queries.ratings import TRAINING_CUTOFF
 from tallyline.sources.archive import Archive
 
 

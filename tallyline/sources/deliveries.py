@@ -1,8 +1,8 @@
 """Delivery folders, in which the exact name of a file says which table it belongs to.
 
 Files lie at `root/2023-05-01/movies.dat`, or, as Spark writes them, in parts under
-`root/delivered_on=2023-05-01/file_name=movies.dat/`. The readers give `delivered_on`, `file_name`
-and `line`. Like all of Spark, they pass over hidden files, whose names begin with `.` or `_`.
+`root/delivered_on=2023-05-01/file_name=movies.dat/`. Like all of Spark, the readers pass over
+hidden files, whose names begin with `.` or `_`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyline import files
 from tallyline.functions.text import replace_text
 from tallyline.sources.layouts import MOVIES, RATINGS, Layout
+from tallyline.sources.text import read_lines
 
 ROUTES = {"movies": MOVIES, "ratings": RATINGS}
 
@@ -19,39 +20,31 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_routed(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
-    """The lines of the files that bear the layout's file name. No other file is opened."""
-    return _read_deliveries(spark, root).where(F.col("file_name") == layout.file_name)
+    """`source_file`, `line` from the files that bear the layout's name. No other is opened."""
+    pattern = f"{root}/*/{{{layout.file_name},{_PARTITION_PREFIX}{layout.file_name}}}"
+    if files.matches_any(spark, pattern):
+        return read_lines(spark, pattern)
+    return read_lines(spark, root).where(F.lit(False))
 
 
 def read_strays(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the files that belong to no table, as far as they can be read."""
+    """`source_file`, `line` from the files that belong to no table, as far as they can be read."""
+    lines = read_lines(spark, root, ignoreCorruptFiles=True, ignoreMissingFiles=True)
     routed = [layout.file_name for layout in ROUTES.values()]
-    lines = _read_deliveries(spark, root, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    return lines.where(~F.col("file_name").isin(routed))
+    return lines.where(~place_columns(spark, root)["file_name"].isin(routed))
 
 
-def _read_deliveries(spark: SparkSession, root: str, **options: bool) -> DataFrame:
+def place_columns(spark: SparkSession, root: str) -> dict[str, Column]:
+    """`delivered_on` and `file_name`, as the `source_file` of a line under the root gives them."""
     depth = files.qualified(spark, root).count("/") + 1
-    folder, entry = (
-        _unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", level), "/", -1))
-        for level in (depth + 1, depth + 2)
-    )
-    file_name = (
-        F.when(~entry.startswith(_PARTITION_PREFIX), entry)
+    folder, entry = (_unescaped(F.get(F.split("source_file", "/"), depth + n)) for n in range(2))
+    return {
+        "delivered_on": F.substring_index(folder, "=", -1).try_cast("date"),
+        "file_name": F.when(~entry.startswith(_PARTITION_PREFIX), entry)
         .when(entry == _PARTITION_PREFIX + _EMPTY_PARTITION, "")
-        .otherwise(_unescaped(F.substring_index(entry, "=", -1)))
-    )
-    return (
-        spark.read.options(recursiveFileLookup=True, **options)
-        .text(root)
-        .select(
-            F.substring_index(folder, "=", -1).try_cast("date").alias("delivered_on"),
-            file_name.alias("file_name"),
-            F.col("value").alias("line"),
-        )
-    )
+        .otherwise(_unescaped(F.substring_index(entry, "=", -1))),
+    }
 
 
 def _unescaped(name: Column) -> Column:
-    decoded = F.try_url_decode(replace_text(name, "+", "%2B"))
-    return F.when(name.contains("%"), F.coalesce(decoded, name)).otherwise(name)
+    return F.coalesce(F.try_url_decode(replace_text(name, "+", "%2B")), name)

@@ -31,177 +31,210 @@ ANY_WIDTH = 2**31 - 1
 class Layout:
     """How the lines of one input are split, checked and typed.
 
-    The input is called `table` in the archive and `file_name` in a delivery folder.
+    Attributes:
+        table: the input's name in the archive.
+        file_name: its name in a delivery folder.
+        stand_in: the plainest valid line; see `flagged`.
+        pick: from the array of fields, the columns that are computed for every line.
+        numbers_ok: whether the picked columns hold all the numbers that they must.
+        derive: the other columns, from the picked ones. They cost nothing unless they are used.
     """
 
     table: str
     file_name: str
+    stand_in: str
     separator: str
     min_fields: int
     max_fields: int
-    columns: Callable[[Column], dict[str, Column]]
-    numbers_ok: Callable[[Column], Column]
+    pick: Callable[[Column], dict[str, Column]]
+    numbers_ok: Callable[[], Column]
+    derive: Callable[[], dict[str, Column]]
     split: Callable[[Column, str], Column] = split_drop_empty
 
     def valid(self, lines: DataFrame) -> DataFrame:
         """The valid lines with their typed columns; all others are skipped."""
-        return self._typed(self._with_fields(lines).where(self._is_valid))
+        return self._typed(self._picked(lines).where(self._is_valid))
 
     def valid_or_fail(self, lines: DataFrame) -> DataFrame:
         """Like `valid`, but the first malformed line fails the job, which quotes it."""
+        # The check is a filter, since an unused column would be pruned. Naming the file also makes
+        # it non-deterministic to Spark, so that no later filter can drop a line ahead of it.
         complaint = F.format_string(
-            f"Malformed line in {self.table} (%s): '%s'", self._status, F.col("line")
+            f"Malformed line in {self.table} (%s): '%s' %s", self._status, "line", F.input_file_name()
         )
-        # In a filter, unlike in a column, the check cannot be pruned away.
         keep = (
             F.when(self._is_valid, True)
-            .when(F.size("fields") == 0, False)
+            .when(F.col("n_fields") == 0, False)
             .otherwise(F.raise_error(complaint))
         )
-        return self._typed(self._with_fields(lines).where(keep))
+        return self._typed(self._picked(lines).where(keep))
 
     def classified(self, lines: DataFrame) -> DataFrame:
         """All lines, with `n_fields` and a `status` of valid, empty, field_count or bad_number."""
-        checks = {"n_fields": F.size("fields"), "status": self._status}
-        return self._with_fields(lines).withColumns(checks).drop("fields")
+        return self._picked(lines).select(*lines.columns, "n_fields", self._status.alias("status"))
 
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, with `table_name`, `n_fields` and the `reason`."""
-        return (
-            self.classified(lines)
-            .where(F.col("status").isin(FIELD_COUNT, BAD_NUMBER))
-            .select(F.lit(self.table).alias("table_name"), "*")
-            .withColumnRenamed("status", "reason")
-        )
+        faulty = self._picked(lines).where("n_fields > 0").where(~self._is_valid)
+        return faulty.select(*self._fault_columns(lines))
+
+    def flagged(self, lines: DataFrame) -> DataFrame:
+        """All lines but the empty ones, typed, with a `fault` that is null for the valid ones.
+
+        For a malformed line, `fault` holds its `row` in `malformed` and a unique number, and the
+        typed columns are those of the stand-in. Grouping by `fault` as well thus carries each
+        malformed line through an aggregation, in a group of its own.
+        """
+        row = F.struct(*self._fault_columns(lines)).alias("row")
+        fault = F.when(~self._is_valid, F.struct(row, F.monotonically_increasing_id()))
+        marked = self._picked(lines).where("n_fields > 0").withColumn("fault", fault)
+        return self._typed(marked.withColumns(self._stand_ins))
 
-    def _with_fields(self, lines: DataFrame) -> DataFrame:
-        return lines.select("*", self._fields)
+    def _picked(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("_fields", self._fields).select(*lines.columns, self._picker)
 
-    def _typed(self, split_lines: DataFrame) -> DataFrame:
-        return split_lines.withColumns(self._columns).drop("fields")
+    def _typed(self, picked: DataFrame) -> DataFrame:
+        helpers = [name for name in self._picks if name.startswith("_")]
+        return picked.withColumns(self._derived).drop("n_fields", *helpers)
+
+    def _fault_columns(self, lines: DataFrame) -> list[Column | str]:
+        table_name, reason = F.lit(self.table).alias("table_name"), self._status.alias("reason")
+        return [table_name, *lines.columns, "n_fields", reason]
 
     @cached_property
     def _fields(self) -> Column:
-        # Exploding a one-element array keeps every row, and stops the optimizer from copying the
-        # split into each filter and column that reads a field. So a line is split only once.
-        fields = self.split(F.coalesce("line", F.lit("")), self.separator)
-        return F.explode(F.array(fields)).alias("fields")
+        return self.split(F.coalesce("line", F.lit("")), self.separator)
+
+    @cached_property
+    def _picks(self) -> dict[str, Column]:
+        return {"n_fields": F.size("_fields"), **self.pick(F.col("_fields"))}
+
+    @cached_property
+    def _picker(self) -> Column:
+        # A generator of one row per line. Filters cannot be pushed through it, whereas they would
+        # pass a projection and take along a copy of the split for every field that they read.
+        return F.inline(F.array(F.struct(*(c.alias(name) for name, c in self._picks.items()))))
+
+    @cached_property
+    def _stand_ins(self) -> dict[str, Column]:
+        picks = self.pick(self.split(F.lit(self.stand_in), self.separator))
+        return {name: F.nvl2("fault", value, name) for name, value in picks.items()}
 
     @cached_property
-    def _columns(self) -> dict[str, Column]:
-        return self.columns(F.col("fields"))
+    def _derived(self) -> dict[str, Column]:
+        return self.derive()
 
     @cached_property
     def _width_ok(self) -> Column:
-        return F.size("fields").between(self.min_fields, self.max_fields)
+        return F.col("n_fields").between(self.min_fields, self.max_fields)
 
     @cached_property
     def _is_valid(self) -> Column:
-        return self._width_ok & self.numbers_ok(F.col("fields"))
+        return self._width_ok & self.numbers_ok()
 
     @cached_property
     def _status(self) -> Column:
         return (
             F.when(self._is_valid, VALID)
-            .when(F.size("fields") == 0, EMPTY)
+            .when(F.col("n_fields") == 0, EMPTY)
             .when(self._width_ok, BAD_NUMBER)
             .otherwise(FIELD_COUNT)
         )
 
 
-def _is_int(fields: Column, position: int) -> Column:
-    return parse_int(field(fields, position)).isNotNull()
-
-
-def _movie_columns(fields: Column) -> dict[str, Column]:
-    return {
-        "movie_id": trimmed(field(fields, 1)),
-        "title": field(fields, 2),
-        "genres": split_drop_empty(field(fields, 3), "|"),
-    }
-
-
-def _rating_columns(fields: Column) -> dict[str, Column]:
-    return {
-        "user_id": parse_int(field(fields, 1)),
-        "movie_id": trimmed(field(fields, 2)),
-        "rating": parse_int(field(fields, 3)),
-        "extra": field(fields, 4),
-        "rated_at": F.timestamp_seconds(parse_count(field(fields, 4))),
-    }
-
-
-def _rating_numbers_ok(fields: Column) -> Column:
-    return _is_int(fields, 1) & (_is_int(fields, 3) | (trimmed(field(fields, 3)) == ""))
-
-
-def _trip_columns(fields: Column) -> dict[str, Column]:
-    trip_date = parse_date(field(fields, 2))
-    return {
-        "base": field(fields, 1),
-        "date_text": field(fields, 2),
-        "trip_date": trip_date,
-        "weekday": weekday_label(weekday_index(trip_date)),
-        "active_vehicles": parse_int(field(fields, 3)),
-        "trips": parse_int(field(fields, 4)),
-    }
-
-
-def _video_columns(fields: Column) -> dict[str, Column]:
-    n_related = F.size(fields) - 7
-    return {
-        "video_id": trimmed(field(fields, 1)),
-        "uploader": trimmed(field(fields, 2)),
-        "category": trimmed(field(fields, 4)),
-        "seconds": F.when(n_related >= 0, parse_count(field(fields, 5))),
-        "views": F.when(n_related >= 0, parse_count(field(fields, 6))),
-        "related": F.transform(F.slice(fields, 7, F.greatest(n_related, F.lit(0))), trimmed),
-        "rating": parse_decimal(field(fields, -1)),
-    }
-
-
 # movie_id::title::genre|genre
 MOVIES = Layout(
     table="movie_lines",
     file_name="movies.dat",
+    stand_in="0::title::genre",
     separator="::",
     min_fields=3,
     max_fields=3,
-    columns=_movie_columns,
-    numbers_ok=lambda fields: _is_int(fields, 1),
+    pick=lambda fields: {
+        "movie_id": field(fields, 1),
+        "title": field(fields, 2),
+        "genres": field(fields, 3),
+    },
+    numbers_ok=lambda: parse_int(F.col("movie_id")).isNotNull(),
+    derive=lambda: {
+        "movie_id": trimmed(F.col("movie_id")),
+        "genres": split_drop_empty(F.col("genres"), "|"),
+    },
 )
 
 # user_id::movie_id::rating::extra. The rating may be blank; extra is mostly Unix seconds.
 RATINGS = Layout(
     table="rating_lines",
     file_name="ratings.dat",
+    stand_in="0::0::0::0",
     separator="::",
     min_fields=4,
     max_fields=4,
-    columns=_rating_columns,
-    numbers_ok=_rating_numbers_ok,
+    pick=lambda fields: {
+        "user_id": parse_int(field(fields, 1)),
+        "movie_id": field(fields, 2),
+        "rating": parse_int(field(fields, 3)),
+        "_rating_text": field(fields, 3),
+        "extra": field(fields, 4),
+    },
+    numbers_ok=lambda: F.isnotnull("user_id")
+    & (F.isnotnull("rating") | (trimmed(F.col("_rating_text")) == "")),
+    derive=lambda: {
+        "movie_id": trimmed(F.col("movie_id")),
+        "rated_at": F.timestamp_seconds(parse_count(F.col("extra"))),
+    },
 )
 
 # base,month/day/year,active_vehicles,trips
 TRIPS = Layout(
     table="trip_lines",
     file_name="trips.csv",
+    stand_in="base,1/1/2000,0,0",
     separator=",",
     min_fields=4,
     max_fields=4,
-    columns=_trip_columns,
-    numbers_ok=lambda fields: _is_int(fields, 3) & _is_int(fields, 4),
+    pick=lambda fields: {
+        "base": field(fields, 1),
+        "date_text": field(fields, 2),
+        "active_vehicles": parse_int(field(fields, 3)),
+        "trips": parse_int(field(fields, 4)),
+    },
+    numbers_ok=lambda: F.isnotnull("active_vehicles") & F.isnotnull("trips"),
+    derive=lambda: {
+        "trip_date": (trip_date := parse_date(F.col("date_text"))),
+        "weekday": weekday_label(weekday_index(trip_date)),
+    },
 )
 
+
+def _video_columns() -> dict[str, Column]:
+    fields, n_related = F.col("_all"), F.size("_all") - 7
+    return {
+        "video_id": trimmed(field(fields, 1)),
+        "uploader": trimmed(field(fields, 2)),
+        "category": trimmed(field(fields, 4)),
+        "seconds": F.when(n_related >= 0, parse_count(F.col("seconds"))),
+        "views": F.when(n_related >= 0, parse_count(F.col("views"))),
+        "related": F.transform(F.slice(fields, 7, F.greatest(n_related, F.lit(0))), trimmed),
+    }
+
+
 # video_id|uploader|age|category|seconds|views|up to three related ids|rating
 VIDEOS = Layout(
     table="video_lines",
     file_name="videos.txt",
+    stand_in="video|uploader|0|category|0",
     separator="|",
     min_fields=4,
     max_fields=10,
-    columns=_video_columns,
-    numbers_ok=lambda fields: parse_decimal(field(fields, -1)).isNotNull(),
+    pick=lambda fields: {
+        "_all": fields,
+        "seconds": field(fields, 5),
+        "views": field(fields, 6),
+        "rating": parse_decimal(field(fields, -1)),
+    },
+    numbers_ok=lambda: F.isnotnull("rating"),
+    derive=_video_columns,
 )
 
 # Movie lines of any width, unchecked. The genres are in the last field and may be zero-length.
@@ -210,8 +243,9 @@ LOOSE_MOVIES = replace(
     split=split_drop_trailing,
     min_fields=1,
     max_fields=ANY_WIDTH,
-    columns=lambda fields: {"genres": split_drop_trailing(field(fields, -1), "|")},
-    numbers_ok=lambda fields: F.lit(True),
+    pick=lambda fields: {"genres": field(fields, -1)},
+    numbers_ok=lambda: F.lit(True),
+    derive=lambda: {"genres": split_drop_trailing(F.col("genres"), "|")},
 )
 
 # Trip lines whose empty fields keep their place and whose extra fields are ignored.

@@ -16,9 +16,9 @@ from tallyline.workspace import checkpoint
 IDS_PER_DELIVERY = 10**14
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line: `source_file`, `line`."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
+def read_lines(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    """One row per line: `source_file`, `line`. The options go to Spark's reader."""
+    lines = spark.read.options(recursiveFileLookup=True, **options).text(path)
     return lines.selectExpr("_metadata.file_path AS source_file", "value AS line")
 
 

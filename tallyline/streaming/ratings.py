@@ -12,7 +12,7 @@ from tallyline.sources.layouts import RATINGS
 from tallyline.streaming.job import StreamJob, lacks_batch
 from tallyline.workspace import checkpoint, checkpoint_and_measure
 
-QUARANTINE_SCHEMA = "delivered_on date, line string, n_fields int, reason string"
+QUARANTINE_SCHEMA = "table_name string, line string, n_fields int, reason string"
 LATE_SCHEMA = "delivered_on date, line string"
 
 _RECORD = ["user_id", "movie_id", "rating", "extra"]
@@ -33,19 +33,33 @@ def keep_distinct_ratings(lines: DataFrame, folder: str) -> StreamJob:
     quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        arrived, named = checkpoint_and_measure(
+            RATINGS.flagged(batch).select(*_RECORD, "fault"), months=F.collect_set(month)
+        )
         if lacks_batch(quarantine, batch_id):
-            quarantine.append(RATINGS.malformed(batch).hint("rebalance"), batch_id=batch_id)
+            malformed = arrived.where("fault IS NOT NULL").hint("rebalance")
+            quarantine.append(malformed.select("fault.row.*"), batch_id=batch_id)
         if lacks_batch(records, batch_id):
-            arrived, named = checkpoint_and_measure(
-                RATINGS.valid(batch).select(*_RECORD).distinct(), months=F.collect_set(month)
-            )
-            records.append(arrived.subtract(records.read_periods(named["months"])), batch_id=batch_id)
+            valid = arrived.where("fault IS NULL").drop("fault")
+            records.append(_unknown(valid, records.read_periods(named["months"])), batch_id=batch_id)
 
-    return StreamJob(lines.select("delivered_on", "line"), step, records.read, folder)
+    return StreamJob(lines.select("line"), step, records.read, folder)
+
+
+def _unknown(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrived records that are not stored, in one shuffle. Nulls equal each other."""
+    return (
+        arrived.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy(*_RECORD)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )
 
 
 def keep_daily_genre_ratings(
-    lines: DataFrame, movies: DataFrame, folder: str, max_days_late: int = 62
+    lines: DataFrame, folder: str, movies: DataFrame, max_days_late: int = 62
 ) -> StreamJob:
     """Keep the count and mean of ratings per UTC day and genre in `result`.
 
@@ -64,12 +78,16 @@ def keep_daily_genre_ratings(
     is_late = F.date_diff("delivered_on", "rated_on") > max_days_late
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # Late lines pass through the aggregation in groups of their own: one pass serves both.
+        late_line = F.struct("delivered_on", "line", F.monotonically_increasing_id())
+        marked = batch.withColumn("late", F.when(is_late, late_line))
+        totals = checkpoint(rating_totals(marked, "rated_on", "late"))
         if lacks_batch(late, batch_id):
-            too_late = batch.where(is_late).select("delivered_on", "line")
+            too_late = totals.where("late IS NOT NULL").select("late.delivered_on", "late.line")
             late.append(too_late.hint("rebalance"), batch_id=batch_id)
         if lacks_batch(days, batch_id):
-            totals = rating_totals(batch.where(~is_late), "rated_on")
-            days.merge(totals.join(genres, "movie_id"), batch_id=batch_id)
+            in_time = totals.where("late IS NULL AND rated_on IS NOT NULL")
+            days.merge(in_time.join(genres, "movie_id"), batch_id=batch_id)
 
     def result() -> DataFrame:
         return days.read().select("rated_on", "genre", "n_ratings", mean_rating())

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.defaults import GENRE, TOP_CATEGORIES, TOP_MOVIES
 from tallyline.operators.ranking import check_k, latest_per_key
 from tallyline.plans.movies.catalog import titles_in_genre
 from tallyline.plans.movies.genres import genre_counts
@@ -47,7 +48,7 @@ def keep_weekday_totals(lines: DataFrame, folder: str) -> StreamJob:
 
 
 def keep_top_movies(
-    lines: DataFrame, movies: DataFrame, folder: str, k: int, genre: str
+    lines: DataFrame, folder: str, movies: DataFrame, k: int = TOP_MOVIES, genre: str = GENRE
 ) -> StreamJob:
     """Keep the k best-rated of a genre's known movies current while rating files arrive."""
     check_k(k)
@@ -60,7 +61,7 @@ def keep_top_movies(
     )
 
 
-def keep_top_categories(lines: DataFrame, folder: str, k: int) -> StreamJob:
+def keep_top_categories(lines: DataFrame, folder: str, k: int = TOP_CATEGORIES) -> StreamJob:
     """Keep the k best-rated categories current while video files arrive."""
     check_k(k)
     return _keep_list(
