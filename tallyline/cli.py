@@ -50,7 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command(SparkSession.getActiveSession() or build_session(), **options)
 
 
-def _load(spark: SparkSession, name: str, input_path: str, output_path: str, **options: str) -> None:
+def _load(
+    spark: SparkSession, name: str, input_path: str, output_path: str, **options: str
+) -> None:
     """Load text files into a typed Parquet table."""
     LOADS[name].from_text(spark, input_path, output_path, **options)
 

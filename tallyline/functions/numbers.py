@@ -11,6 +11,7 @@ _DECIMAL = _PADDED.format(r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-
 
 # Sums of doubles differ in their last bits with the order of the rows; these decimals do not.
 STABLE_DECIMALS = 9
+_HEADROOM = 2.0**64
 
 
 def parse_int(text: Column) -> Column:
@@ -20,7 +21,7 @@ def parse_int(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A count: one to ten ASCII digits without a sign, with blanks around them."""
-    # For short text that begins with neither sign nor blank the cast alone decides, which is faster.
+    # Short text that begins with neither sign nor blank needs no pattern: the cast decides.
     plain = (F.octet_length(text) <= 10) & (text >= "0") & ~text.contains(_DELETE)
     return F.when(plain | text.rlike(_COUNT), text.try_cast("bigint"))
 
@@ -31,6 +32,21 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
+def scaled_down(value: Column) -> Column:
+    """A double divided by a power of two, which is exact, so that no sum of them can overflow."""
+    return value / _HEADROOM
+
+
+def scaled_up(mean: Column) -> Column:
+    """A mean of `scaled_down` values at its true size."""
+    return mean * _HEADROOM
+
+
+def finite_mean(value: Column) -> Column:
+    """Like `avg`, but finite for any finite doubles."""
+    return scaled_up(F.avg(scaled_down(value)))
+
+
 def stable(mean: Column) -> Column:
     """A mean of doubles without its rounding noise, so that equal means compare as equal."""
     return F.round(mean, STABLE_DECIMALS)

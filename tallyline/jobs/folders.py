@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline import files
 from tallyline.operators.subtotals import stack
 from tallyline.plans.quality.lines import file_counts
+from tallyline.sinks.text import BYTE_ORDER_MARK, keep_leading_mark
 from tallyline.sources.archive import Archive, deliveries_in
 from tallyline.sources.deliveries import ROUTES, place_columns, read_routed, read_strays
 from tallyline.sources.layouts import Layout
@@ -15,9 +16,6 @@ from tallyline.sources.text import read_numbered_lines
 
 IGNORED = "ignored"
 
-# Readers take this character for a byte order mark, and drop it, at the very start of a file.
-_MARK = "﻿"
-
 
 def archive_text(archive: Archive, layout: Layout, input_path: str) -> list[date]:
     """Number the lines of some text files and add their new deliveries to the archive.
@@ -58,7 +56,7 @@ def replay_as_text(lines: DataFrame, path: str, by_delivery: bool = False) -> No
     gets an empty one before it.
     """
     line = F.col("line")
-    text = F.when(line.startswith(_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    text = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     folders = ["delivered_on"] if by_delivery else []
     lines.select(*folders, text).write.partitionBy(*folders).text(path)
 
@@ -66,16 +64,14 @@ def replay_as_text(lines: DataFrame, path: str, by_delivery: bool = False) -> No
 def lay_out_deliveries(lines: DataFrame, root: str) -> None:
     """Write lines (`delivered_on`, `file_name`, `line`) as the files of new delivery folders.
 
-    Every line reads back exactly once, a null one as zero-length. Lines are not shuffled, so a large
-    file is written in parts by many tasks. The rare lines that begin with U+FEFF get a part of their
-    own, behind a real byte order mark.
+    Every line reads back exactly once, a null one as zero-length. Lines are not shuffled, so a
+    large file is written in parts by many tasks. The rare lines that begin with U+FEFF get a part
+    of their own, behind a real byte order mark.
     """
     place = ["delivered_on", "file_name"]
     lines = lines.select(*place, "line")
-    is_marked = F.col("line").startswith(_MARK)
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
     is_first = F.row_number().over(Window.partitionBy(*place).orderBy("line")) == 1
-    marked = lines.where(is_marked).withColumn(
-        "line", F.when(is_first, F.concat(F.lit(_MARK), "line")).otherwise(F.col("line"))
-    )
+    marked = lines.where(is_marked).withColumn("line", keep_leading_mark(F.col("line"), is_first))
     plain = lines.where(F.col("line").isNull() | ~is_marked)
     plain.union(marked).write.partitionBy(*place).text(root)

@@ -41,21 +41,17 @@ class Load:
     ) -> DataFrame:
         """Replace the table by the valid ones of some numbered lines, and return it.
 
-        A malformed line fails the load and is quoted, unless a `quarantine_path` is given.
+        Without a `quarantine_path`, a malformed line fails the load before the table is touched.
         """
         spark, layout, schema = lines.sparkSession, self.layout, self.schema
-
-        def write(rows: DataFrame) -> None:
-            rows.to(schema).write.mode("overwrite").parquet(table_path)
-
+        table_writer = layout.valid(lines).to(schema).write.mode("overwrite")
+        writes = [partial(table_writer.parquet, table_path)]
         if quarantine_path is None:
-            write(layout.valid_or_fail(lines))
+            layout.valid_or_fail(lines).count()
         else:
-            run_together(
-                spark,
-                partial(write, layout.valid(lines)),
-                partial(write_quarantine, layout.malformed(lines), f"{quarantine_path}/{layout.table}"),
-            )
+            path = f"{quarantine_path}/{layout.table}"
+            writes.append(partial(write_quarantine, layout.malformed(lines), path))
+        run_together(spark, *writes)
         return spark.read.schema(schema).parquet(table_path)
 
 

@@ -6,6 +6,7 @@ Otherwise both are shuffled, with the rows of each hot key spread over many task
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,12 @@ class Lookup:
         self.n_rows = self.totals["n_rows"]
         self.is_small = (self.totals["n_bytes"] or 0) <= limit
 
+    def renamed(self, *columns: str) -> "Lookup":
+        """The same lookup with other column names, to attach it a second time."""
+        other = copy(self)
+        other.rows = self.rows.toDF(*columns)
+        return other
+
     def attach(self, facts: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Join facts with this lookup."""
         keys = _as_list(on)

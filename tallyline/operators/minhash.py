@@ -5,66 +5,67 @@ of Jaccard similarity s agree on a band with probability s ** 4, so they share o
 with probability 0.998 at s = 0.7 and 0.79 at s = 0.5 (Broder 1997; Indyk and Motwani 1998).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup_join
+from tallyline.workspace import checkpoint
 
 N_BANDS = 24
 HASHES_PER_BAND = 4
 CROWDED_BUCKET = 32
 
 
-def signatures(elements: DataFrame) -> DataFrame:
-    """Per set its `size`, its `bands` and a 128-bit `fingerprint` that only equal sets share."""
-    minima = [f"min(xxhash64(code, {seed}))" for seed in range(N_BANDS * HASHES_PER_BAND)]
-    bands = [f"xxhash64({', '.join(minima[band::N_BANDS])})" for band in range(N_BANDS)]
-    fingerprint = F.array(F.bit_xor("code"), F.bit_xor(F.xxhash64(F.lit(1), "element")))
+def buckets(elements: DataFrame) -> DataFrame:
+    """The rows (`set_id`, `bucket`), one for each band. Fastest on rows clustered by set."""
+    minima = (F.min(F.xxhash64("code", F.lit(seed))) for seed in range(HASHES_PER_BAND))
     return (
         elements.withColumn("code", F.xxhash64("element"))
-        .groupBy("set_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr(f"array({', '.join(bands)})").alias("bands"),
-            fingerprint.alias("fingerprint"),
-        )
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(N_BANDS))))
+        .withColumn("code", F.xxhash64("code", "band"))
+        .groupBy("set_id", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
 
 
-def buckets(signed: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:
-    """The rows (`bucket`, `set_id`) of signed sets.
+def shared_buckets(elements: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:
+    """The `buckets` that hold more than one set, with the crowded ones subdivided.
 
     An element that is in a large share of all sets crowds some buckets with sets that have little
     else in common. The members of a crowded bucket must therefore agree on a second band as well.
     Even if all their buckets are crowded, two sets at s = 0.7 still meet with probability 0.988.
     """
-    banded = signed.select("set_id", "bands", F.explode("bands").alias("band"))
-    counts = banded.groupBy("band").count().where(F.col("count") > crowded)
-    band = F.col("band")
-    with_second_band = F.transform(
-        F.filter("bands", lambda other: other > band), lambda other: F.xxhash64(band, other)
-    )
-    keys = F.when(F.col("count").isNull(), F.array(band)).otherwise(with_second_band)
-    return lookup_join(banded, counts, "band", "left").select(
-        F.explode(keys).alias("bucket"), "set_id"
+    banded = checkpoint(buckets(elements))
+    sizes = banded.groupBy("bucket").count().where("count > 1")
+    shared = checkpoint(lookup_join(banded, sizes, "bucket"))
+    full = shared.where(F.col("count") > crowded).select("set_id", "bucket")
+    subdivided = (
+        full.join(full.toDF("set_id", "second"), "set_id")
+        .where("bucket < second")
+        .select("set_id", F.xxhash64("bucket", "second"))
     )
+    return shared.where(F.col("count") <= crowded).select("set_id", "bucket").union(subdivided)
+
+
+def fingerprint(element: str) -> Column:
+    """An aggregate of 128 bits over the distinct elements of a set, which only equal sets share."""
+    return F.concat_ws("/", *(F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in range(2)))
 
 
-def exact_similarity(pairs: DataFrame, elements: DataFrame, signed: DataFrame) -> DataFrame:
+def exact_similarity(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     """For distinct pairs of sets (`a`, `b`), their `n_shared` and Jaccard `similarity`.
 
     Pairs without a common element are left out.
     """
-    sizes = signed.select("set_id", "size")
+    sizes = elements.groupBy("set_id").count()
     of_first = lookup_join(elements.withColumnRenamed("set_id", "a"), pairs, "a")
     of_second = elements.withColumnRenamed("set_id", "b")
-    shared = (
+    return (
         of_first.join(of_second.hint("merge"), ["b", "element"], "left_semi")
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_shared"))
-    )
-    return (
-        shared.join(sizes.toDF("a", "size_a"), "a")
+        .join(sizes.toDF("a", "size_a"), "a")
         .join(sizes.toDF("b", "size_b"), "b")
         .selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
     )

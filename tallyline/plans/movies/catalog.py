@@ -36,3 +36,23 @@ def marked_movie_genres(movies: DataFrame) -> DataFrame:
     """`movie_genres` with `is_first` on one row per movie, for totals that count a movie once."""
     first = F.min("genre").over(Window.partitionBy("movie_id"))
     return movie_genres(movies).withColumn("is_first", F.col("genre") == first)
+
+
+def conflicting_movie_lines(movies: DataFrame) -> DataFrame:
+    """The movies whose lines disagree on the title or the list of genres.
+
+    These are the movies that the rankings, which use the smallest title and all genres, may show
+    differently from the stored catalog, which uses the last line.
+    """
+    return (
+        movies.groupBy("movie_id", "title", "genres")
+        .agg(F.max("line_id").alias("line_id"))
+        .groupBy("movie_id")
+        .agg(
+            F.count("*").alias("n_versions"),
+            F.min("title").alias("smallest_title"),
+            F.max_by("title", "line_id").alias("last_title"),
+            (F.min("genres") != F.max("genres")).alias("genres_differ"),
+        )
+        .where("n_versions > 1")
+    )

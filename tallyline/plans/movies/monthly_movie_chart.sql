@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY ALL
 ),
 chart AS (
-    SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY n_ratings DESC, movie_id) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY month_start ORDER BY n_ratings DESC, movie_id) AS place
     FROM totals
     QUALIFY place <= 10
 )

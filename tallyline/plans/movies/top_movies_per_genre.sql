@@ -1,5 +1,4 @@
-SELECT genre, movie_id,
-       (row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, movie_id))::INTEGER AS place,
+SELECT genre, movie_id, (row_number() OVER best_first)::INTEGER AS place,
        title, n_ratings, avg_rating
 FROM (
     SELECT genre, movie_id, title, count(*) AS n_ratings, sum(rating) / count(*) AS avg_rating
@@ -7,4 +6,5 @@ FROM (
     GROUP BY ALL
 )
 WHERE n_ratings >= 5
+WINDOW best_first AS (PARTITION BY genre ORDER BY avg_rating DESC, movie_id)
 QUALIFY place <= 10

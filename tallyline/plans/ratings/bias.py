@@ -11,7 +11,6 @@ from tallyline.plans.ratings.totals import STARS, given
 from tallyline.workspace import checkpoint, checkpoint_and_measure
 
 
-
 @dataclass(frozen=True)
 class Offsets:
     """A fitted model: the mean, and tables of `offset` and `n_ratings` by movie and by user."""

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import utc_date
 from tallyline.operators import minhash
-from tallyline.operators.graphs import connected_components
-from tallyline.operators.joins import Lookup, lookup_join
-from tallyline.plans.ratings.totals import STARS, given
-from tallyline.workspace import checkpoint
+from tallyline.operators.components import connected_components
+from tallyline.operators.joins import Lookup, cluster_by, lookup_join
+from tallyline.plans.movies.catalog import titles_in_genre
+from tallyline.plans.movies.rankings import top_movies
+from tallyline.plans.ratings.totals import STARS, given, rating_totals
+from tallyline.workspace import checkpoint, checkpoint_and_measure
 
 _BURST = ["user_id", "rated_on"]
+_DAYS_AT_THE_MEAN = 5
 
 
 @dataclass(frozen=True)
@@ -48,18 +51,17 @@ def campaign_bursts(ratings: DataFrame, rules: CampaignRules = CampaignRules())
         .groupBy(*_BURST, "movie_id")
         .agg(F.avg("rating").alias("rating"))
     )
-    usual = lines.groupBy("movie_id").agg(F.avg("rating").alias("usual"))
     suspects = Lookup(
-        lookup_join(lines.where("rated_on IS NOT NULL"), usual, "movie_id")
+        lookup_join(lines.where("rated_on IS NOT NULL"), _usual_ratings(lines), "movie_id")
         .groupBy(*_BURST)
         .agg(F.count("*").alias("n_movies"), F.expr("avg(rating - usual) AS push"))
         .where((F.col("n_movies") >= rules.min_movies) & (F.abs("push") >= rules.min_push))
         .withColumn("direction", F.when(F.col("push") > 0, "up").otherwise("down"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    movies = checkpoint(suspects.attach(lines, _BURST).selectExpr("set_id", "movie_id AS element"))
+    movies = suspects.attach(lines, _BURST).selectExpr("set_id", "movie_id AS element")
 
-    links = _linked_bursts(suspects.rows, movies, rules)
+    links = _linked_bursts(suspects.rows, checkpoint(cluster_by(movies, "set_id")), rules)
     grouped = checkpoint(
         suspects.rows.join(connected_components(links).toDF("set_id", "component"), "set_id")
     )
@@ -83,18 +85,41 @@ def without_campaigns(ratings: DataFrame, bursts: DataFrame) -> DataFrame:
     return lookup_join(dated, bursts.select(*_BURST), _BURST, "left_anti").select(*ratings.columns)
 
 
+def honest_top_movies(movies: DataFrame, ratings: DataFrame, genre: str, k: int) -> DataFrame:
+    """A genre's k best-rated movies by the ratings that belong to no campaign."""
+    totals = rating_totals(without_campaigns(ratings, campaign_bursts(ratings)))
+    return top_movies(titles_in_genre(movies, genre), totals, k).drop("rating_sum")
+
+
+def _usual_ratings(lines: DataFrame) -> DataFrame:
+    """`movie_id`, `usual`: a mean over days, pulled towards that of all movies.
+
+    As every day counts once, even a campaign that gives most of a movie's ratings hardly moves it.
+    """
+    movies, overall = checkpoint_and_measure(
+        lines.groupBy("movie_id", "rated_on")
+        .agg(F.avg("rating").alias("rating"))
+        .groupBy("movie_id")
+        .agg(F.sum("rating").alias("total"), F.count("*").alias("n_days")),
+        mean=F.sum("total") / F.sum("n_days"),
+    )
+    pull = _DAYS_AT_THE_MEAN * (overall["mean"] or 0.0)
+    usual = (F.col("total") + pull) / (F.col("n_days") + _DAYS_AT_THE_MEAN)
+    return movies.select("movie_id", usual.alias("usual"))
+
+
 def _linked_bursts(suspects: DataFrame, movies: DataFrame, rules: CampaignRules) -> DataFrame:
     """Edges between similar bursts.
 
     Each burst is compared only with one member of each of its MinHash buckets. That is enough to
     connect a campaign, and keeps the work linear even if it has millions of accounts.
     """
-    signed = checkpoint(minhash.signatures(movies).join(suspects, "set_id"))
     period = F.floor(F.unix_date("rated_on") / rules.days_apart)
-    bucketed = (
-        signed.withColumn("band", F.explode("bands"))
+    bucketed = checkpoint(
+        minhash.buckets(movies)
+        .join(suspects, "set_id")
         .withColumn("period", F.explode(F.array(period, period + 1)))
-        .select(F.xxhash64("band", "direction", "period").alias("bucket"), "set_id")
+        .select(F.xxhash64("bucket", "direction", "period").alias("bucket"), "set_id")
     )
     leaders = (
         bucketed.groupBy("bucket")
@@ -102,8 +127,8 @@ def _linked_bursts(suspects: DataFrame, movies: DataFrame, rules: CampaignRules)
         .where("n > 1")
     )
     proposed = lookup_join(bucketed, leaders, "bucket").selectExpr("set_id AS a", "b")
-    return (
-        minhash.exact_similarity(proposed.where("a != b").distinct(), movies, signed)
+    return checkpoint(
+        minhash.exact_similarity(proposed.where("a != b").distinct(), movies)
         .where(F.col("similarity") >= rules.min_similarity)
         .selectExpr("a AS source", "b AS target")
     )

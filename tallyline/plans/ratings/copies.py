@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators import minhash
-from tallyline.operators.joins import lookup_join
+from tallyline.operators.joins import Lookup, cluster_by, lookup_join
 from tallyline.operators.pairs import pairs_between, pairs_within
 from tallyline.plans.ratings.totals import given
 from tallyline.workspace import checkpoint
@@ -21,25 +21,28 @@ def approx_similar_raters(
     seen = checkpoint(
         given(ratings).selectExpr("user_id AS set_id", "movie_id AS element").distinct()
     )
-    active = seen.groupBy("set_id").count().where(F.col("count") >= min_movies)
-    seen = checkpoint(lookup_join(seen, active, "set_id", "left_semi"))
-    signed = checkpoint(minhash.signatures(seen))
-    originals = checkpoint(
-        signed.groupBy("fingerprint", "size", "bands").agg(
-            F.min("set_id").alias("set_id"), F.count("*").alias("n_copies")
-        )
+    active = checkpoint(
+        seen.groupBy("set_id")
+        .agg(F.count("*").alias("size"), minhash.fingerprint("element").alias("fingerprint"))
+        .where(F.col("size") >= min_movies)
     )
+    copied = Lookup(
+        active.groupBy("fingerprint", "size")
+        .agg(F.min("set_id").alias("original"), F.count("*").alias("n_copies"))
+        .where("n_copies > 1")
+    )
+    accounts = copied.attach(active, ["fingerprint", "size"], "left").selectExpr(
+        "coalesce(original, set_id) AS group", "set_id AS member"
+    )
+    originals = accounts.where("member = group").selectExpr("member AS set_id")
+    compared = checkpoint(cluster_by(lookup_join(seen, originals, "set_id"), "set_id"))
 
-    proposed = pairs_within(checkpoint(minhash.buckets(originals).toDF("group", "member")))
-    similar = minhash.exact_similarity(proposed.distinct(), seen, originals)
-    identical = originals.where("n_copies > 1").select("set_id", "set_id", "size", F.lit(1.0))
-    links = similar.where(F.col("similarity") >= min_similarity).union(identical)
-
-    accounts = lookup_join(
-        signed.selectExpr("fingerprint", "set_id AS member"),
-        originals.where("n_copies > 1").select("fingerprint", "set_id"),
-        "fingerprint",
-        "left",
-    ).selectExpr("coalesce(set_id, member) AS group", "member")
-    pairs = pairs_between(accounts, links.toDF("group_a", "group_b", "n_shared", "similarity"))
+    proposed = pairs_within(minhash.shared_buckets(compared).toDF("member", "group")).distinct()
+    links = (
+        minhash.exact_similarity(proposed, compared)
+        .where(F.col("similarity") >= min_similarity)
+        .union(copied.rows.select("original", "original", "size", F.lit(1.0)))
+        .toDF("group_a", "group_b", "n_shared", "similarity")
+    )
+    pairs = pairs_between(accounts, links)
     return pairs.selectExpr("a AS user_a", "b AS user_b", "n_shared", "similarity")

@@ -1,19 +1,21 @@
 """For each movie, the movies whose audience overlaps most with its own. The result is exact.
 
-Counting shared users pair by pair costs the square of a user's number of movies. That is done only
-for light users, whose number is bounded. Heavy users count too, but through classes: movies with
-the same heavy users form a class, and the overlap is worked out once per pair of classes. An
-account that has rated the whole catalog thus costs one row per movie, not one per pair of movies.
+Counting shared users costs the square of a user's number of movies, so it is done only for light
+users, for whom that number is bounded. Heavy users count too, but through classes: movies with the
+same heavy users form a class, and the overlap is worked out once per pair of classes. An account
+that has rated the whole catalog thus costs one row per movie, not one per pair of movies.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.cooccurrence import frequent_pairs
 from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.minhash import fingerprint
+from tallyline.operators.ordering import number_rows
 from tallyline.operators.pairs import pairs_within
 from tallyline.operators.ranking import top_k_per_group
 from tallyline.plans.ratings.totals import given
-from tallyline.session import shuffle_partitions
 from tallyline.workspace import checkpoint
 
 MOVIES_OF_A_LIGHT_USER = 1000
@@ -28,43 +30,34 @@ def similar_movies(
     `light_limit` decides how the work is done and has no effect on the result.
     """
     seen = checkpoint(given(ratings).select("user_id", "movie_id").distinct())
-    catalog = Lookup(
-        seen.groupBy("movie_id")
-        .agg(F.count("*").alias("n_users"))
-        .where(F.col("n_users") >= min_shared)
-        .withColumn("movie", F.monotonically_increasing_id())
-    )
+    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("n_users"))
+    competing = audiences.where(F.col("n_users") >= min_shared)
+    catalog = Lookup(number_rows(competing, [F.desc("n_users"), "movie_id"], "movie"))
     heavy_users = Lookup(seen.groupBy("user_id").count().where(F.col("count") > light_limit))
     coded = catalog.attach(seen, "movie_id").select("user_id", "movie")
 
-    shared = _shared_light_users(heavy_users.attach(coded, "user_id", "left_anti"))
-    if heavy_users.n_rows:
-        heavy = checkpoint(heavy_users.attach(coded, "user_id", "left_semi"))
-        shared = _add_heavy_users(shared, heavy, catalog.rows, k, min_shared)
-
-    pairs = checkpoint(_both_ways(shared.where(F.col("n_shared") >= min_shared)))
-    pairs = lookup_join(pairs, catalog.rows.toDF("other_movie_id", "n_b", "b"), "b")
-    pairs = lookup_join(pairs, catalog.rows.toDF("movie_id", "n_a", "a"), "a")
-    scored = pairs.withColumn("similarity", F.expr("n_shared / (n_a + n_b - n_shared)"))
-    best = top_k_per_group(scored, ["movie_id"], [F.desc("similarity"), "other_movie_id"], k)
-    return best.select("movie_id", "other_movie_id", "place", "n_shared", "similarity")
-
-
-def _shared_light_users(light: DataFrame) -> DataFrame:
-    """(`a`, `b`, `n_shared`) with a < b. Users with the same movies are handled once."""
     baskets = (
-        light.groupBy("user_id")
+        heavy_users.attach(coded, "user_id", "left_anti")
+        .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("movie")).alias("basket"))
         .where("size(basket) > 1")
         .groupBy("basket")
-        .agg(F.count("*").alias("n_users"))
-        .repartition(shuffle_partitions(light.sparkSession), F.xxhash64("basket"))
+        .agg(F.count("*").alias("n_copies"))
     )
-    return (
-        baskets.selectExpr("*", "posexplode(basket) AS (position, a)")
-        .selectExpr("a", "explode(slice(basket, position + 2, size(basket))) AS b", "n_users")
-        .groupBy("a", "b")
-        .agg(F.sum("n_users").alias("n_shared"))
+    min_light = max(min_shared - heavy_users.n_rows, 1)
+    shared = frequent_pairs(baskets, min_light).withColumnRenamed("count", "n_shared")
+    if heavy_users.n_rows:
+        heavy = checkpoint(heavy_users.attach(coded, "user_id", "left_semi"))
+        shared = _add_heavy_users(shared, heavy, catalog.rows, k, min_shared)
+
+    for end in "ab":
+        shared = catalog.renamed(f"id_{end}", f"n_{end}", end).attach(shared, end)
+    scored = shared.selectExpr(
+        "id_a AS a", "id_b AS b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
+    )
+    best = top_k_per_group(_both_ways(scored), ["a"], [F.desc("similarity"), "b"], k)
+    return best.selectExpr(
+        "a AS movie_id", "b AS other_movie_id", "place", "n_shared", "similarity"
     )
 
 
@@ -72,14 +65,11 @@ def _add_heavy_users(
     shared: DataFrame, heavy: DataFrame, catalog: DataFrame, k: int, min_shared: int
 ) -> DataFrame:
     """Add the heavy users to the counts, and add the pairs that can win through them alone."""
-    fingerprint = F.concat_ws(
-        "/", *(F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in range(2))
-    )
-    classes = Lookup(heavy.groupBy("movie").agg(fingerprint.alias("class")))
+    classes = Lookup(heavy.groupBy("movie").agg(fingerprint("user_id").alias("class")))
     overlaps = checkpoint(_class_overlaps(classes.attach(heavy, "movie")))
 
     for end in "ab":
-        shared = lookup_join(shared, classes.rows.toDF(end, f"class_{end}"), end, "left")
+        shared = classes.renamed(end, f"class_{end}").attach(shared, end, "left")
     with_light_users = lookup_join(shared, overlaps, ["class_a", "class_b"], "left").selectExpr(
         "a", "b", "n_shared + coalesce(n_heavy, 0) AS n_shared"
     )
@@ -101,7 +91,7 @@ def _add_heavy_users(
         .where("one != other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "n_heavy AS n_shared")
     )
-    return (
+    return checkpoint(
         with_light_users.where(F.col("n_shared") >= min_shared)
         .unionByName(heavy_only)
         .groupBy("a", "b")

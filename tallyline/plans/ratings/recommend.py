@@ -42,13 +42,15 @@ def recommend_movies(
         .groupBy("user_id", "movie_id")
         .agg(F.date_diff(F.lit(cutoff), F.min("delivered_on")).alias("age"))
     )
-    shelved = Lookup(_shelve(movies, seen))
-    shelves = Lookup(_order_shelves(shelved.rows))
+    shelves = Lookup(_order_shelves(checkpoint(_shelve(movies, seen))))
     base_taste = F.when(F.col("shelf") == EVERYTHING, BASE_TASTE).otherwise(0.0)
+    # How far into a shelf one must look to pass k movies that the user has not rated.
+    n_at_front = F.count_if(F.col("slot") <= 2 * k)
+    depth = k + F.when(n_at_front <= k, n_at_front).otherwise(F.count("*"))
     tastes = (
-        shelved.attach(seen, "movie_id")
+        shelves.attach(seen, "movie_id")
         .groupBy("user_id", "shelf")
-        .agg((F.sum("weight") + base_taste).alias("taste"), (F.count("*") + k).alias("depth"))
+        .agg((F.sum("weight") + base_taste).alias("taste"), depth.alias("depth"))
     )
     unseen = (
         _candidates(checkpoint(tastes), shelves)
@@ -61,7 +63,7 @@ def recommend_movies(
 
 
 def _shelve(movies: DataFrame, seen: DataFrame) -> DataFrame:
-    """(`movie_id`, `shelf`, `weight`, `demand`) of all rated movies. Genres split a movie evenly."""
+    """(`movie_id`, `shelf`, `weight`, `demand`) of rated movies, each split among its genres."""
     demand = checkpoint(
         seen.groupBy("movie_id").agg(F.sum(0.5 ** (F.col("age") / HALF_LIFE_DAYS)).alias("demand"))
     )
@@ -74,10 +76,10 @@ def _shelve(movies: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _order_shelves(shelved: DataFrame) -> DataFrame:
-    """(`shelf`, `slot`, `movie_id`, `pull`), with slots numbered from the strongest pull."""
+    """Replace `demand` by `pull`, and number each shelf's `slot`s from the strongest pull."""
     totals = shelved.groupBy("shelf").agg(F.expr("sum(weight * demand) AS total"))
     pulls = lookup_join(shelved, totals, "shelf").selectExpr(
-        "shelf", "movie_id", "zeroifnull(try_divide(weight * demand, total)) AS pull"
+        "shelf", "movie_id", "weight", "zeroifnull(try_divide(weight * demand, total)) AS pull"
     )
     ordered = running_totals(
         pulls.withColumn("weakness", -F.col("pull")),
@@ -85,7 +87,7 @@ def _order_shelves(shelved: DataFrame) -> DataFrame:
         ["weakness", "movie_id"],
         {"slot": F.lit(1)},
     )
-    return ordered.select("shelf", "slot", "movie_id", "pull")
+    return ordered.drop("weakness")
 
 
 def _candidates(tastes: DataFrame, shelves: Lookup) -> DataFrame:
@@ -96,13 +98,13 @@ def _candidates(tastes: DataFrame, shelves: Lookup) -> DataFrame:
     """
     least = F.max(F.col("taste") * F.zeroifnull("pull")).over(Window.partitionBy("user_id"))
     bounded = shelves.attach(tastes.withColumn("slot", F.col("depth")), ["shelf", "slot"], "left")
-    first, depth = F.col("first"), F.col("depth")
+    last = F.least(F.col("first") + _SLOTS_PER_ROW - 1, "depth")
     # The slots of a user who rated a large part of the catalog are dealt out to many tasks.
     slots = (
         bounded.select("user_id", "shelf", "taste", "depth", least.alias("least"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_SLOTS_PER_ROW))))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_SLOTS_PER_ROW))))
         .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "shelf", "first")
-        .withColumn("slot", F.explode(F.sequence(first, F.least(first + _SLOTS_PER_ROW - 1, depth))))
+        .withColumn("slot", F.explode(F.sequence("first", last)))
     )
     return (
         shelves.attach(slots, ["shelf", "slot"])

@@ -36,8 +36,9 @@ def unite_pieces(pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataF
     in_time = Window.partitionBy("user_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_seconds("started_at") - F.unix_seconds(reached)
+    opens = pause.isNull() | (pause > max_pause)
     return (
-        pieces.withColumn("opens_at", F.when(pause <= max_pause, None).otherwise(F.col("started_at")))
+        pieces.withColumn("opens_at", F.when(opens, F.col("started_at")))
         .withColumn("started_at", F.max("opens_at").over(in_time))
         .groupBy("user_id", "started_at")
         .agg(

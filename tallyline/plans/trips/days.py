@@ -94,3 +94,23 @@ def unusual_trip_days(trips: DataFrame, factor: float = 2.0, min_days: int = 5)
         .where((figure > usual * factor) | (figure < usual / factor))
         .select("base", "trip_date", "trips", "usual_trips")
     )
+
+
+def overcounted_weekday_trips(trips: DataFrame) -> DataFrame:
+    """How far repeated and restated days inflate the weekday totals, which add up every line.
+
+    One row per base and weekday with a superseded line: the `reported_trips` of all its lines, the
+    `current_trips` of each day's last line, and the `excess_trips` between them.
+    """
+    totals = [F.sum("trips").alias("reported"), F.count("*").alias("n_lines")]
+    return (
+        latest_per_key(dated(trips), ["base", "trip_date"], ["trips"], totals=totals)
+        .groupBy("base", weekday_label(weekday_index("trip_date")).alias("weekday"))
+        .agg(
+            F.sum(F.col("n_lines") - 1).alias("n_superseded"),
+            F.sum("reported").alias("reported_trips"),
+            F.sum("trips").alias("current_trips"),
+        )
+        .where("n_superseded > 0")
+        .withColumn("excess_trips", F.col("reported_trips") - F.col("current_trips"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.numbers import format_mean, stable
+from tallyline.functions.numbers import finite_mean, format_mean, stable
 from tallyline.operators.ranking import top_k
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -12,7 +12,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def category_means(videos: DataFrame, *also_by: str) -> DataFrame:
     """`category`, `n_lines`, `avg_rating`. The zeros of unrated videos count."""
     return videos.groupBy("category", *also_by).agg(
-        F.count("*").alias("n_lines"), F.avg("rating").alias("avg_rating")
+        F.count("*").alias("n_lines"), finite_mean(F.col("rating")).alias("avg_rating")
     )
 
 
@@ -26,10 +26,10 @@ def category_rating_means(videos: DataFrame) -> DataFrame:
     rating = F.col("rating")
     return videos.groupBy("category").agg(
         F.count("*").alias("n_lines"),
-        F.avg(rating).alias("avg_rating"),
-        format_mean(F.avg(rating), 4).alias("avg_text"),
+        finite_mean(rating).alias("avg_rating"),
+        format_mean(finite_mean(rating), 4).alias("avg_text"),
         F.count_if(rating == 0).alias("n_zero"),
-        F.avg(F.when(rating != 0, rating)).alias("avg_nonzero"),
+        finite_mean(F.when(rating != 0, rating)).alias("avg_nonzero"),
     )
 
 

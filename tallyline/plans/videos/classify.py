@@ -1,9 +1,9 @@
-"""Assigning categories to videos with a naive Bayes model over three clues.
+"""Assigning categories to videos with a naive Bayes model.
 
-The clues are a video's uploader, its length, and the videos that it links to or that link to it.
-Each clue yields counts of categories among the training videos. Smoothed towards the overall
-shares, a clue leaves every category that it never saw equally likely, so only the categories that
-some clue names need a score, and no video is paired with all categories.
+A video's length sets how likely each category is to begin with. Its uploader's other videos, and
+the videos that it links to or that link to it, then each speak for their own category. Of all the
+categories that nothing speaks for, only the likeliest for the length can win. So a video is scored
+against a few candidates and never against all categories, and the best is still exact.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.numbers import stable
 from tallyline.operators.joins import lookup_join
 from tallyline.operators.subtotals import stack
 from tallyline.plans.videos.latest import current_videos
@@ -39,43 +40,58 @@ def predict_video_category(videos: DataFrame, cutoff: date) -> DataFrame:
     shares = checkpoint(
         training.groupBy("category").agg((F.count("*") / measured["n_training"]).alias("share"))
     )
-    commonest = shares.orderBy(F.desc("share"), "category").limit(1).select("category").scalar()
+    by_length = checkpoint(_weights_by("length", training, LENGTH_SMOOTHING).dropna())
+    by_uploader = _weights_by("uploader", training, UPLOADER_SMOOTHING)
     clues = stack(
-        [
-            _counts_by("uploader", unlabelled, training, UPLOADER_SMOOTHING),
-            _counts_by("length", unlabelled, training, LENGTH_SMOOTHING),
+        found.select("video_id", "length", "category", "weight")
+        for found in (
+            lookup_join(unlabelled, by_uploader, "uploader"),
             _linked_categories(unlabelled, training),
-            unlabelled.select("video_id", commonest.alias("category"), F.lit(0.0).alias("weight")),
-        ]
+            _likeliest_for_length(unlabelled, by_length, shares),
+        )
     )
-    predictions = (
+    candidates = (
         lookup_join(clues, shares, "category")
-        .groupBy("video_id", "category", "share")
-        .agg(F.expr("ln(share) + sum(log1p(weight / share)) AS score"))
+        .groupBy("video_id", "length", "category", "share")
+        .agg(F.expr("sum(log1p(weight / share)) AS evidence"))
+    )
+    score = stable(F.expr("ln(share + zeroifnull(weight)) + evidence"))
+    predictions = (
+        lookup_join(candidates, by_length, ["length", "category"], "left")
         .groupBy("video_id")
-        .agg(F.expr("min(struct(-round(score, 9), category)).category AS predicted_category"))
+        .agg(F.min(F.struct(-score, "category"))["category"].alias("predicted_category"))
     )
     return asked.select("video_id", "category").join(predictions, "video_id", "left")
 
 
-def _counts_by(clue: str, unlabelled: DataFrame, training: DataFrame, smoothing: float) -> DataFrame:
-    """The categories of the training videos that agree with a video in one column."""
-    counts = training.groupBy(clue, "category").agg((F.count("*") / smoothing).alias("weight"))
-    return lookup_join(unlabelled.select("video_id", clue), counts, clue).drop(clue)
+def _weights_by(column: str, training: DataFrame, smoothing: float) -> DataFrame:
+    return training.groupBy(column, "category").agg((F.count("*") / smoothing).alias("weight"))
+
+
+def _likeliest_for_length(videos: DataFrame, by_length: DataFrame, shares: DataFrame) -> DataFrame:
+    """Two candidates of weight 0: the likeliest seen at the video's length, and the commonest."""
+    commonest = shares.orderBy(F.desc("share"), "category").limit(1).select("category").scalar()
+    likeliest = (
+        by_length.join(shares, "category")
+        .groupBy("length")
+        .agg(F.expr("min(struct(-share - weight, category)).category AS category"))
+    )
+    return lookup_join(videos, likeliest, "length", "left").withColumns(
+        {"category": F.explode(F.array("category", commonest)), "weight": F.lit(0.0)}
+    )
 
 
 def _linked_categories(unlabelled: DataFrame, training: DataFrame) -> DataFrame:
     """The category of each training video that a video links to or is linked from."""
     neighbour = F.explode(F.array_distinct("related"))
     outgoing = lookup_join(
-        unlabelled.select("video_id", neighbour.alias("neighbour")),
+        unlabelled.select("video_id", "length", neighbour.alias("neighbour")),
         training.selectExpr("video_id AS neighbour", "category"),
         "neighbour",
     ).drop("neighbour")
     incoming = lookup_join(
         training.select(neighbour.alias("video_id"), "category"),
-        unlabelled.select("video_id"),
+        unlabelled.select("video_id", "length"),
         "video_id",
-        "left_semi",
     )
     return outgoing.unionByName(incoming).withColumn("weight", F.lit(1 / LINK_SMOOTHING))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.graphs import connected_components, page_rank
+from tallyline.operators.components import connected_components
 from tallyline.operators.joins import lookup_join
+from tallyline.operators.pagerank import page_rank
 from tallyline.plans.videos.latest import current_videos
 from tallyline.workspace import checkpoint
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.defaults import GENRE
-from tallyline.plans.movies import duplicates, genres, matching, rankings
+from tallyline.plans.movies import catalog, duplicates, genres, matching, rankings
 from tallyline.sources.archive import Archive
 
 
@@ -68,3 +68,8 @@ def monthly_movie_chart(spark: SparkSession, archive_dir: str) -> DataFrame:
 def match_duplicate_movies(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Films listed under two ids with the same or nearly the same title."""
     return duplicates.match_duplicate_movies(Archive(spark, archive_dir).movies())
+
+
+def conflicting_movie_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The movies whose lines disagree on the title or the genres."""
+    return catalog.conflicting_movie_lines(Archive(spark, archive_dir).movies())

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.defaults import TRAINING_CUTOFF
+from tallyline.defaults import GENRE, TOP_MOVIES, TRAINING_CUTOFF
+from tallyline.plans.quality import lag
 from tallyline.plans.ratings import audience, bias, campaigns, copies, overlap, recommend, totals
 from tallyline.sources.archive import Archive
 
@@ -63,3 +64,14 @@ def recommend_movies(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Ten movies for each user that they have not rated."""
     archive = Archive(spark, archive_dir)
     return recommend.recommend_movies(archive.movies(), archive.ratings(), TRAINING_CUTOFF)
+
+
+def top_fantasy_movies_without_campaigns(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The hundred best-rated Fantasy movies once the ratings of campaigns are left out."""
+    archive = Archive(spark, archive_dir)
+    return campaigns.honest_top_movies(archive.movies(), archive.ratings(), GENRE, TOP_MOVIES)
+
+
+def rating_delivery_lag(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How many days the ratings of each delivery took to arrive."""
+    return lag.rating_delivery_lag(Archive(spark, archive_dir).ratings())

@@ -47,7 +47,7 @@ def base_weekday_report(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def base_weekday_loose_report(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Trips and vehicles per base and weekday, ignoring extra fields and keeping bad dates apart."""
+    """Trips and vehicles per base and weekday, ignoring extra fields, with bad dates apart."""
     text, output, quarantine = _replay(spark, archive_dir, TRIPS)
     return reports.write_loose_weekday_totals(spark, text, output, quarantine)
 

@@ -45,3 +45,8 @@ def forecast_base_trips(spark: SparkSession, archive_dir: str) -> DataFrame:
 def cluster_bases_by_weekday(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The bases in four groups with a similar weekly rhythm."""
     return clusters.cluster_bases_by_weekday(Archive(spark, archive_dir).trips())
+
+
+def overcounted_weekday_trips(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How far repeated and restated days inflate each base's weekday totals."""
+    return days.overcounted_weekday_trips(Archive(spark, archive_dir).trips())

@@ -1,9 +1,15 @@
 """Writing one column of a DataFrame as text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import files
 
+# Readers drop this character at the very start of a file.
+BYTE_ORDER_MARK = "\ufeff"
+
+_IDS_PER_PARTITION = 2**33
+
 
 def write_lines(rows: DataFrame, column: str, path: str, *, replace: bool) -> None:
     """Write one line per row into a folder of part files.
@@ -11,7 +17,15 @@ def write_lines(rows: DataFrame, column: str, path: str, *, replace: bool) -> No
     Taken in name order, the files follow the order of the rows. With `replace`, Spark overwrites
     what is at the path, the remains of a stopped run included; without, an existing path fails.
     """
-    rows.select(column).write.mode("overwrite" if replace else "errorifexists").text(path)
+    is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    lines = rows.select(keep_leading_mark(F.col(column), is_first))
+    lines.write.mode("overwrite" if replace else "errorifexists").text(path)
+
+
+def keep_leading_mark(line: Column, is_first_in_file: Column) -> Column:
+    """The line, behind a real byte order mark if readers would take its own U+FEFF for one."""
+    at_risk = is_first_in_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -59,9 +59,8 @@ class Layout:
         """Like `valid`, but the first malformed line fails the job, which quotes it."""
         # The check is a filter, since an unused column would be pruned. Naming the file also makes
         # it non-deterministic to Spark, so that no later filter can drop a line ahead of it.
-        complaint = F.format_string(
-            f"Malformed line in {self.table} (%s): '%s' %s", self._status, "line", F.input_file_name()
-        )
+        template = f"Malformed line in {self.table} (%s): '%s' %s"
+        complaint = F.format_string(template, self._status, "line", F.input_file_name())
         keep = (
             F.when(self._is_valid, True)
             .when(F.col("n_fields") == 0, False)

@@ -72,8 +72,9 @@ typed_trips AS (
     SELECT is_strict, line_id, delivered_on, f[1] AS base, f[2] AS date_text, written,
            (make_date(written[3], 1, 1) + to_months(written[1] - 1))::DATE + (written[2] - 1)
                AS trip_date,
-           coalesce(['SUN', 'MON', 'TUE', 'WED', 'THR', 'FRI', 'SAT'][dayofweek(trip_date) + 1], '0')
-               AS weekday,
+           coalesce(
+               ['SUN', 'MON', 'TUE', 'WED', 'THR', 'FRI', 'SAT'][dayofweek(trip_date) + 1], '0'
+           ) AS weekday,
            i[3] AS active_vehicles, i[4] AS trips
     FROM trip_readings
     WHERE is_valid
@@ -92,17 +93,17 @@ video_fields AS (
     SELECT *,
            list_filter(string_split(coalesce(line, ''), '|'), lambda x: x <> '') AS f,
            [regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR x IN f] AS t,
-           TRY_CAST(
-               regexp_extract(t[-1], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE
-           ) AS rating,
+           regexp_extract(t[-1], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS number,
+           TRY_CAST(number AS DOUBLE) AS rating,
+           [TRY_CAST(regexp_extract(x, '^[0-9]{1,10}$') AS BIGINT) FOR x IN t] AS counts,
            len(f) BETWEEN 4 AND 10 AS width_ok,
            width_ok AND coalesce(isfinite(rating), false) AS is_valid
     FROM video_lines
 ),
 videos AS (
     SELECT line_id, delivered_on, t[1] AS video_id, t[2] AS uploader, t[4] AS category,
-           if(len(f) >= 7, TRY_CAST(regexp_extract(t[5], '^[0-9]{1,10}$') AS BIGINT), NULL) AS seconds,
-           if(len(f) >= 7, TRY_CAST(regexp_extract(t[6], '^[0-9]{1,10}$') AS BIGINT), NULL) AS views,
+           if(len(f) >= 7, counts[5], NULL) AS seconds,
+           if(len(f) >= 7, counts[6], NULL) AS views,
            t[7:-2] AS related, rating
     FROM video_fields
     WHERE is_valid

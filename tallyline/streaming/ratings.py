@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.defaults import MAX_DAYS_LATE
 from tallyline.functions.dates import month_number, utc_date
 from tallyline.functions.numbers import parse_count
 from tallyline.plans.movies.catalog import movie_genres
@@ -41,7 +42,8 @@ def keep_distinct_ratings(lines: DataFrame, folder: str) -> StreamJob:
             quarantine.append(malformed.select("fault.row.*"), batch_id=batch_id)
         if lacks_batch(records, batch_id):
             valid = arrived.where("fault IS NULL").drop("fault")
-            records.append(_unknown(valid, records.read_periods(named["months"])), batch_id=batch_id)
+            stored = records.read_periods(named["months"])
+            records.append(_unknown(valid, stored), batch_id=batch_id)
 
     return StreamJob(lines.select("line"), step, records.read, folder)
 
@@ -59,7 +61,7 @@ def _unknown(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def keep_daily_genre_ratings(
-    lines: DataFrame, folder: str, movies: DataFrame, max_days_late: int = 62
+    lines: DataFrame, folder: str, movies: DataFrame, max_days_late: int = MAX_DAYS_LATE
 ) -> StreamJob:
     """Keep the count and mean of ratings per UTC day and genre in `result`.
 

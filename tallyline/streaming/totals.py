@@ -75,7 +75,7 @@ def keep_top_categories(lines: DataFrame, folder: str, k: int = TOP_CATEGORIES)
 def _keep_list(
     totals: DataFrame, choose: Callable[[DataFrame], DataFrame], schema: str, folder: str
 ) -> StreamJob:
-    """Replace a stored list after each batch. It is chosen from all totals, so entries can return."""
+    """After each batch, choose a stored list anew from all totals, so that entries can return."""
     table = StoredTable(totals.sparkSession, f"{folder}/result", schema)
 
     def replace(all_totals: DataFrame, batch_id: int) -> None:

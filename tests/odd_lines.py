@@ -1,4 +1,4 @@
-"""A small archive full of awkward lines. All of it is made up, and damaged on purpose, for tests."""
+"""A small archive full of awkward lines. All of it is made up and damaged on purpose."""
 
 import random
 from datetime import date, timedelta
@@ -6,12 +6,12 @@ from datetime import date, timedelta
 DELIVERIES = [date(2023, month, 1) for month in range(8, 13)]
 FIRST_OF_AUGUST = 1_690_848_000
 
-NOT_INTEGERS = ["x", "4.0", "1e1", "+", "- 1", "1 2", "2147483648", "٣", "\x7f3", " 3", "3L"]
+NOT_INTEGERS = ["x", "4.0", "1e1", "+", "- 1", "1 2", "2147483648", "٣", "\x7f3", "\u00a03", "3L"]
 ODD_INTEGERS = ["+4", "04", " 3\t", "\x002", "-0", "-3", "2147483647", "-2147483648"]
-ANY_LINES = [None, "", " ", "\t", "::", ":::", "::::", ",,,", "|||", "﻿", "a::b,c|d", " "]
+ANY_LINES = [None, "", " ", "\t", "::", ":::", "::::", ",,,", "|||", "\ufeff", "a::b,c|d", "\u2028"]
 
 GENRES = ["Fantasy"] * 5 + ["Drama", "Drama", "Comedy", "War"]
-ODD_GENRES = ["fantasy", " Fantasy", "Dark Fantasy", "", " ", "Café", "Café", "😀", "～"]
+ODD_GENRES = ["fantasy", " Fantasy", "Dark Fantasy", "", " ", "Café", "Cafe\u0301", "😀", "～"]
 TITLES = [
     "Glass Forest, The (1992)",
     "The Glass Forest (1992)",
@@ -26,9 +26,9 @@ TITLES = [
     "...",
     "Élan",
     "élan",
-    "Echo (1999) ",
+    "Echo (1999)\u2028",
 ]
-ODD_TIMES = ["0", " 1690848000 ", "+1690848000", "-5", "1690848000000", "2023-08-01", " ", "9999999999"]
+ODD_TIMES = ["0", " 1690848000 ", "+1690848000", "-5", "1690848000000", "2023-08-01", " ", "9" * 10]
 ODD_DATES = [
     "2/30/2023",
     "13/1/2022",
@@ -54,7 +54,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of all five tables."""
     rng = random.Random(seed)
     stray_names = ["users.dat", "Ratings.dat", "movies.dat.bak", "a b+c%20=é/d", "_x", ".y", ""]
-    strays = ["1::A::Fantasy", "1::7::5::0", "﻿1::7::5::0", None, ""]
+    strays = ["1::A::Fantasy", "1::7::5::0", "\ufeff1::7::5::0", None, ""]
     return {
         "movie_lines": _table(rng, 160, "::", _movie),
         "rating_lines": _table(rng, 1800, "::", _rating),
@@ -68,7 +68,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def _table(rng, n_lines, separator, make_fields) -> list[tuple]:
-    texts = ["﻿" + separator.join(make_fields(rng)), *ANY_LINES]
+    texts = ["\ufeff" + separator.join(make_fields(rng)), *ANY_LINES]
     while len(texts) < n_lines:
         fields = make_fields(rng)
         damage = rng.randrange(40)

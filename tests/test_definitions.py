@@ -61,7 +61,8 @@ def check(name, archive, is_empty):
 @pytest.fixture(scope="module")
 def checks(request):
     """The selected cases, run a few at a time because each spends most of its time waiting."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     archives = {case["archive"]: request.getfixturevalue(case["archive"]) for case in cases}
     pool = ThreadPoolExecutor(4)
     yield {

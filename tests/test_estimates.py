@@ -45,7 +45,9 @@ def test_genre_audience(archive):
     genres = brute_force.sets_by_key((row.movie_id, g) for row in movies for g in row.genres)
     timed = given(archive.ratings()).select("user_id", "movie_id", utc_month("rated_at")).dropna()
     users = brute_force.sets_by_key(
-        ((genre, month), user) for user, movie, month in timed.collect() for genre in genres.get(movie, ())
+        ((genre, month), user)
+        for user, movie, month in timed.collect()
+        for genre in genres.get(movie, ())
     )
     estimates = sorted(ratings.approx_genre_audience(archive.spark, archive.folder).collect())
     assert [row[:2] for row in estimates] == sorted(users)
@@ -90,7 +92,8 @@ def test_video_rank(archive):
     links = links_of(archive)
     found = videos.related_video_rank(archive.spark, archive.folder).collect()
     incoming = Counter(target for targets in links.values() for target in targets)
-    assert bag((row.video_id, row.n_incoming) for row in found) == bag((v, incoming[v]) for v in links)
+    assert sorted(row.video_id for row in found) == sorted(links)
+    assert all(row.n_incoming == incoming[row.video_id] for row in found)
     scores = {row.video_id: row.score for row in found}
     assert scores == pytest.approx(brute_force.page_rank(links), rel=1e-9)
 

@@ -7,11 +7,13 @@ import pytest
 
 from tallyline.cli import main
 from tallyline.jobs import exports, folders, loads, upserts
+from tallyline.queries.tables import route_folder_files
 from tallyline.sinks.tables import StoredTable
+from tallyline.sinks.text import write_lines
 from tallyline.sources.archive import Archive
 from tallyline.sources.layouts import MOVIES, RATINGS
 from tallyline.sources.text import IDS_PER_DELIVERY, read_lines, read_numbered_lines
-from tests.support import bag, lines, write_text, written_lines
+from tests.support import DAY, bag, lines, write_archive, write_text, written_lines
 
 
 def test_line_ids_follow_delivery_file_and_position_however_files_are_split(spark, tmp_path):
@@ -38,10 +40,10 @@ def test_a_file_outside_a_dated_folder_was_delivered_when_it_was_last_changed(sp
 def test_a_load_fails_on_a_malformed_line_or_quarantines_it(spark, tmp_path):
     source = write_text(tmp_path / "in/2023-05-01/movies.dat", ["007::A::X|X", "id::title::genres"])
     table, quarantine = f"{tmp_path}/table", f"{tmp_path}/bad"
-    with pytest.raises(Exception, match="'id::title::genres'"):
-        main(["load", "movies", source, table])
     for _ in range(2):
         main(["load", "movies", f"{tmp_path}/in", table, "--quarantine", quarantine])
+    with pytest.raises(Exception, match="'id::title::genres'"):
+        main(["load", "movies", source, table])
     loaded = spark.read.parquet(table)
     assert loaded.schema == loads.MOVIE_TABLE.schema
     assert loaded.drop("line_id").collect() == [(date(2023, 5, 1), "007", "A", ["X", "X"])]
@@ -75,11 +77,24 @@ def test_files_are_routed_by_their_exact_name(spark, tmp_path):
         write_text(day / name, ["1::A::B"])
     write_text(day / "not really.gz", ["no archive"])
     routed = folders.route_files(spark, str(day.parent))
-    assert bag(routed.where("delivered_on = '2023-01-01'").drop("delivered_on")) == bag(
-        [("movies.dat", "movies", 3, 1), *((name.split("/")[0], "ignored", 1, 0) for name in strays)]
+    ignored = [(DAY, name.split("/")[0], "ignored", 1, 0) for name in strays]
+    assert bag(routed) == bag([(DAY, "movies.dat", "movies", 3, 1), *ignored])
+
+
+def test_stray_lines_under_a_routed_name_share_its_file(spark, tmp_path):
+    strays = [(1, DAY, "movies.dat", "2::B::War"), (2, DAY, "ratings.dat", "2::B::War")]
+    archive = write_archive(tmp_path, movie_lines=[(1, DAY, None)], other_lines=strays)
+    assert bag(route_folder_files(spark, archive)) == bag(
+        [(DAY, "movies.dat", "movies", 2, 1), (DAY, "ratings.dat", "ratings", 1, 0)]
     )
 
 
+def test_a_first_line_that_looks_like_a_byte_order_mark_reads_back(spark, tmp_path):
+    texts = ["\ufeffa", "\ufeffb"]
+    write_lines(lines(spark, texts).coalesce(1), "line", str(tmp_path), replace=True)
+    assert [row.line for row in read_lines(spark, str(tmp_path)).collect()] == texts
+
+
 @pytest.mark.parametrize("by_delivery", [False, True])
 def test_replayed_lines_read_back_unchanged(odd, tmp_path, by_delivery):
     archived = odd.lines(RATINGS)

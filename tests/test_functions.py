@@ -49,14 +49,12 @@ def test_trimming_removes_characters_up_to_the_space(spark, texts):
 @FEW
 @given(texts=many_texts("0019+-.e \x00\x7f٣f", 5))
 def test_numbers_follow_their_patterns(spark, texts):
-    texts = [*texts, "2147483647", "2147483648", "-2147483648", "9999999999", "00000000001", "1e999"]
+    texts = [*texts, "2147483647", "2147483648", "-2147483648", "9" * 10, "0" * 11, "1e999"]
 
     def read(pattern, convert, in_range):
         bare = {value: value.strip(text.BLANKS) for value in texts}
-        return {
-            value: convert(core) if re.fullmatch(pattern, core) and in_range(convert(core)) else None
-            for value, core in bare.items()
-        }
+        found = {key: convert(core) for key, core in bare.items() if re.fullmatch(pattern, core)}
+        return dict.fromkeys(texts) | {value: n for value, n in found.items() if in_range(n)}
 
     decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     assert_maps(spark, numbers.parse_int, read("[+-]?[0-9]+", int, lambda n: -(2**31) <= n < 2**31))
@@ -96,6 +94,11 @@ def test_means_lose_their_noise_before_they_are_rounded(spark):
     assert_maps(spark, lambda mean: numbers.format_mean(mean, 4), expected, "double")
 
 
+def test_the_mean_of_huge_doubles_is_finite(spark):
+    rows = frame(spark, [(1.5e308,), (0.5e308,), (None,)], "value double")
+    assert rows.agg(numbers.finite_mean(F.col("value"))).first()[0] == 1e308
+
+
 def test_dates_are_lenient_and_roll_over(spark):
     readable = {
         "1/8/2015": date(2015, 1, 8),

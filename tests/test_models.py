@@ -76,8 +76,8 @@ def test_recommendations_beat_the_most_popular_movies(sample):
     popular = sorted(audience, key=lambda movie: (-audience[movie], movie))
     returning = later.keys() & seen.keys()
     baseline = {u: set(islice((m for m in popular if m not in seen[u]), 10)) for u in returning}
-    hits, baseline_hits = (sum(len(by[u] & later[u]) for u in returning) for by in (lists, baseline))
-    assert hits > 1.1 * baseline_hits
+    hits = sum(len(lists[user] & later[user]) for user in returning)
+    assert hits > 1.1 * sum(len(baseline[user] & later[user]) for user in returning)
 
 
 def test_recommendations_on_odd_lines(odd):
@@ -85,7 +85,8 @@ def test_recommendations_on_odd_lines(odd):
 
 
 def test_recommendations_follow_taste_run_out_and_ignore_later_lines(spark):
-    movies = MOVIES.valid(lines(spark, [f"{n}::T::{'War' if n < 10 else 'Drama'}" for n in range(20)]))
+    catalog = [f"{n}::T::{'War' if n < 10 else 'Drama'}" for n in range(20)]
+    movies = MOVIES.valid(lines(spark, catalog))
     seen = {1: range(9), 2: range(10, 19), 3: [*range(20), "unlisted"], 4: range(20)}
     early = lines(spark, [f"{user}::{movie}::3::0" for user in seen for movie in seen[user]])
     later = lines(spark, ["1::9::3::0", "5::new::3::0"], TRAINING_CUTOFF)
@@ -146,7 +147,8 @@ def test_clusters_are_tight_and_settled(sample):
 
 def test_category_predictions_beat_the_commonest_category(sample):
     current = {row.video_id: row for row in sample.videos().orderBy("line_id").collect()}
-    training = {v for v, row in current.items() if row.category and row.delivered_on < TRAINING_CUTOFF}
+    early = (row for row in current.values() if row.delivered_on < TRAINING_CUTOFF)
+    training = {row.video_id for row in early if row.category}
     [(commonest, _)] = Counter(current[video].category for video in training).most_common(1)
     found = videos.predict_video_category(sample.spark, sample.folder).collect()
 
@@ -166,7 +168,7 @@ def test_category_predictions_ignore_the_categories_they_predict(odd):
 
 
 def test_each_clue_alone_decides_a_category(spark):
-    known = ["a|ann|1|Cats|4", "b|bo|1|Dogs|x|x|from_b|4", "c|cy|1|Dogs|4", "d|di|1|Eels|x|x|from_d|4"]
+    known = ["a|ann|1|Cats|4", "b|bo|1|Dogs|4", "c|cy|1|Dogs|4", "d|di|1|Eels|x|x|from_d|4"]
     new = ["by_ann|ann|1|?|4", "to_a|zed|1|?|x|x|a|4", "from_d|zed|1|?|4", "no_clue|zed|1| |4"]
     sightings = VIDEOS.valid(lines(spark, known).union(lines(spark, new, TRAINING_CUTOFF)))
     found = dict(predict_video_category(sightings, TRAINING_CUTOFF).drop("category").collect())

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import minhash
+from tallyline.operators.components import connected_components
+from tallyline.operators.cooccurrence import frequent_pairs
 from tallyline.operators.edits import one_edit_pairs
-from tallyline.operators.graphs import connected_components, page_rank
 from tallyline.operators.joins import BROADCAST_SETTING, Lookup, RepeatedJoin, lookup_join
 from tallyline.operators.kmeans import assign_clusters
 from tallyline.operators.ordering import number_rows, running_totals
+from tallyline.operators.pagerank import page_rank
 from tallyline.operators.pairs import pairs_between, pairs_within
 from tallyline.operators.ranking import latest_per_key, top_k, top_k_per_group
 from tests import brute_force
@@ -105,6 +107,17 @@ def test_links_between_groups_become_pairs_of_members(spark):
     assert bag(pairs_between(members, links, chunk_size=3)) == bag(p for p in expected if p[0])
 
 
+@pytest.mark.parametrize("min_count", [1, 4])
+def test_frequent_pairs_when_an_item_spans_many_batches(spark, min_count):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rng = random.Random(5)
+    baskets = [(sorted(rng.sample(range(1, 30), n % 9)), 1 + n % 2) for n in range(90)]
+    counts = Counter(p for basket, n in baskets for p in [*combinations(basket, 2)] * n)
+    found = frequent_pairs(frame(session, baskets, "basket array<long>, n_copies long"), min_count)
+    assert bag(found) == bag((*pair, n) for pair, n in counts.items() if n >= min_count)
+
+
 def one_edit_apart(spark, scoped_texts):
     rows = [(n, *scoped) for n, scoped in enumerate(scoped_texts)]
     pairs = one_edit_pairs(frame(spark, rows, "id int, scope string, text string"))
@@ -114,7 +127,8 @@ def one_edit_apart(spark, scoped_texts):
 def test_short_texts_one_edit_apart(spark):
     texts = sorted("".join(p) for size in range(1, 5) for p in product("aé😀", repeat=size))
     expected = [pair for pair in combinations(texts, 2) if brute_force.edit_distance(*pair) == 1]
-    assert one_edit_apart(spark, [("", text) for text in texts] + [("other", "aa")]) == bag(expected)
+    scoped = [("", text) for text in texts] + [("other", "aa")]
+    assert one_edit_apart(spark, scoped) == bag(expected)
 
 
 def test_an_edit_is_found_at_every_position_of_a_long_text(spark):
@@ -129,21 +143,23 @@ def test_an_edit_is_found_at_every_position_of_a_long_text(spark):
 def test_a_common_element_does_not_crowd_the_buckets(spark):
     sets = {n: ["hot", "warm", f"own {n}"] for n in range(600)} | {600: ["hot", "warm", "own 0"]}
     elements = [(n, element) for n in sets for element in sets[n]]
-    signed = minhash.signatures(frame(spark, elements, "set_id int, element string"))
+    rows = frame(spark, elements, "set_id int, element string")
 
     def n_proposed(crowded):
-        buckets = brute_force.sets_by_key(minhash.buckets(signed, crowded).collect()).values()
+        shared = minhash.shared_buckets(rows, crowded).select("bucket", "set_id")
+        buckets = brute_force.sets_by_key(shared.collect()).values()
         assert any({0, 600} <= bucket for bucket in buckets)
         return len({pair for bucket in buckets for pair in combinations(sorted(bucket), 2)})
 
     assert n_proposed(crowded=8) < n_proposed(crowded=1000)
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("remainder", [0, 100])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, remainder):
     chain = random.Random(2).sample(range(400), 400)
     edges = [*zip(chain, chain[1:]), *((500, n) for n in range(501, 700))]
     edges += [(800, 801), (801, 802), (802, 800), (801, 800), (800, 800)]
-    found = connected_components(frame(spark, edges, "source int, target int"))
+    found = connected_components(frame(spark, edges, "source int, target int"), remainder)
     groups = brute_force.sets_by_key(found.select("component", "node").collect())
     nodes = {node for edge in edges for node in edge}
     assert set(map(frozenset, groups.values())) == brute_force.components(nodes, edges)

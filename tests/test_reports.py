@@ -64,7 +64,11 @@ WEEKDAY_TOTALS = [
     "B002,FRI\t30,3",
     "B002,SAT\t100,10",
 ]
-TOP_MOVIES = ["Borrowed Sky, The (1998)\t3.5", "Amber Gate (1995)\t4.3", "Dragon: Part Two (1999)\t4.7"]
+TOP_MOVIES = [
+    "Borrowed Sky, The (1998)\t3.5",
+    "Amber Gate (1995)\t4.3",
+    "Dragon: Part Two (1999)\t4.7",
+]
 TOP_CATEGORIES = ["Comedy 3.3333", "People & Blogs 4.0313", "Music 4.2500"]
 
 
@@ -182,7 +186,7 @@ def test_ties_at_the_cut_go_to_the_smaller_name(spark, tmp_path, output):
 
 
 def test_only_rated_movies_with_the_same_id_text_are_ranked(spark, inputs, output):
-    catalog = ["01::Padded::Fantasy", "2::Z::Fantasy", "2::Y::Fantasy", "2::X::War", "3::N::Fantasy"]
+    catalog = ["01::P::Fantasy", "2::Z::Fantasy", "2::Y::Fantasy", "2::X::War", "3::N::Fantasy"]
     write_text(inputs / "movies.dat", catalog)
     write_text(inputs / "ratings.dat", ["1::1::5::0", "1:: 2 ::4::0", "1::2:: ::0", "1::3:: ::0"])
     reports.write_top_movies(spark, str(inputs), output, 10)

@@ -4,19 +4,19 @@ import random
 
 import pytest
 
-from tallyline.plans.ratings.campaigns import campaign_bursts, without_campaigns
+from tallyline.plans.ratings.campaigns import campaign_bursts, honest_top_movies, without_campaigns
 from tallyline.plans.ratings.copies import approx_similar_raters
 from tallyline.plans.ratings.overlap import similar_movies
 from tallyline.plans.ratings.totals import given
-from tallyline.sources.layouts import RATINGS
+from tallyline.sources.layouts import MOVIES, RATINGS
 from tests import brute_force
 from tests.support import bag, lines
 
 ODD_LINES = [None, "", "junk", "1::blank:: ::0", "1::1::3.5::0"]
 
 
-def ratings_of(spark, movies_by_user):
-    texts = [f"{user}::{movie}::3::0" for user, movies in movies_by_user.items() for movie in movies]
+def ratings_of(spark, seen):
+    texts = [f"{user}::{movie}::3::0" for user, movies in seen.items() for movie in movies]
     return RATINGS.valid(lines(spark, texts + texts[::7] + ODD_LINES))
 
 
@@ -91,3 +91,13 @@ def test_campaigns_are_found_and_honest_ratings_are_kept(large):
         + [("1970-01-11/600", "up", 3, 600 + n) for n in range(3)]
     )
     assert sorted(row.line for row in without_campaigns(ratings, bursts).collect()) == sorted(kept)
+
+
+def test_the_ranking_leaves_out_a_campaign_that_gave_most_ratings(spark):
+    movies = MOVIES.valid(lines(spark, ["0::Pushed::Fantasy", "50::Liked::Fantasy", "junk"]))
+    honest = [f"{day}::{m}::2::{86_400 * day}" for day in range(20) for m in range(10)]
+    honest += ["1::50::4::0", "2::50::4::never"]
+    pushed = [f"{user}::{m}::5::0" for user in range(100, 700) for m in range(10)]
+    ratings = RATINGS.valid(lines(spark, honest + pushed + ODD_LINES))
+    best = honest_top_movies(movies, ratings, "Fantasy", 5)
+    assert best.collect() == [("50", "Liked", 2, 4.0), ("0", "Pushed", 20, 2.0)]
