@@ -11,12 +11,15 @@ _DECIMAL = _PADDED.format(r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-
 
 # Sums of doubles differ in their last bits with the order of the rows; these decimals do not.
 STABLE_DECIMALS = 9
+# Dividing by a power of two is exact, and leaves room to add up doubles of any size.
 _HEADROOM = 2.0**64
 
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer: an optional sign and ASCII digits, with blanks around them."""
-    return F.when(~text.contains(_DELETE), text.try_cast("int"))
+    # A cast that fails costs as much as parsing dozens of lines, so words and fractions skip it.
+    plausible = (text < ":") & ~text.contains(".") & ~text.contains(_DELETE)
+    return F.when(plausible, text.try_cast("int"))
 
 
 def parse_count(text: Column) -> Column:
@@ -32,19 +35,14 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
-def scaled_down(value: Column) -> Column:
-    """A double divided by a power of two, which is exact, so that no sum of them can overflow."""
-    return value / _HEADROOM
-
-
-def scaled_up(mean: Column) -> Column:
-    """A mean of `scaled_down` values at its true size."""
-    return mean * _HEADROOM
-
-
 def finite_mean(value: Column) -> Column:
     """Like `avg`, but finite for any finite doubles."""
-    return scaled_up(F.avg(scaled_down(value)))
+    return F.avg(value / _HEADROOM) * _HEADROOM
+
+
+def weighted_mean(mean: Column, count: Column) -> Column:
+    """The `finite_mean` of several groups of values, from the mean and the count of each."""
+    return F.sum(mean / _HEADROOM * count) / F.sum(count) * _HEADROOM
 
 
 def stable(mean: Column) -> Column:

@@ -1,7 +1,7 @@
 """Connected components of a table of edges (`source`, `target`), by random contraction.
 
 In each step, every node takes the name of the node with the smallest hash among itself and its
-neighbours, and nodes of one name become one node. That shrinks any graph, a long chain too, by a
+neighbors, and nodes of one name become one node. That shrinks any graph, a long chain too, by a
 constant factor, so the number of steps grows with the logarithm of its size (Bögeholz, Brand and
 Todor 2020).
 """

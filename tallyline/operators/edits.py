@@ -5,7 +5,7 @@ both, and by one inserted character if a deletion turns the longer into the shor
 therefore emits a hash for each of its deletions, and an equi-join on the hashes finds the pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.session import shuffle_partitions
@@ -23,24 +23,27 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     as_written = _deletion_keys(spread, n_inserted=0)
     either = as_written.unionByName(_deletion_keys(spread, n_inserted=1))
     candidates = (
-        as_written.toDF("one", "key")
-        .join(either.toDF("other", "key").hint("merge"), "key")
-        .where("one != other")
-        .select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"))
-        .distinct()
+        as_written.selectExpr("id AS a", "key")
+        .join(either.withColumnRenamed("id", "b").hint("merge"), "key")
+        .where("a < b OR is_longer")
+        .groupBy("a", "b", "is_longer")
+        .agg(F.min("position").alias("position"))
     )
-    # Only a collision of hashes fails this last check.
+    # Only a collision of hashes fails this last check. Unlike levenshtein, it takes linear time.
+    position = F.col("position")
+    rest_of_a = F.when(F.col("is_longer"), F.col("text_a")).otherwise(_without("text_a", position))
     described = texts.select("id", "scope", "text")
     return (
-        candidates.join(described.toDF("id_a", "scope_a", "text_a"), "id_a")
-        .join(described.toDF("id_b", "scope_b", "text_b"), "id_b")
-        .where("scope_a = scope_b AND levenshtein(text_a, text_b, 1) = 1")
+        candidates.join(described.toDF("a", "scope_a", "text_a"), "a")
+        .join(described.toDF("b", "scope_b", "text_b"), "b")
+        .where("scope_a = scope_b")
+        .where(rest_of_a == _without("text_b", position))
         .select("text_a", "text_b")
     )
 
 
 def _deletion_keys(texts: DataFrame, n_inserted: int) -> DataFrame:
-    """The rows (`id`, `key`) under which a text meets texts that are `n_inserted` shorter.
+    """The keys under which a text meets those `n_inserted` shorter, and the position of each.
 
     Hashing every deletion of a whole text would cost the square of its length. So a long text is
     cut into segments of about the square root of its length, what lies outside a segment is hashed
@@ -56,13 +59,22 @@ def _deletion_keys(texts: DataFrame, n_inserted: int) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), "width", "step")))
         .select(
             "id",
+            "start",
             F.xxhash64("scope", "width", "start", before, after).alias("outside"),
             F.substr("text", start, length).alias("inside"),
         )
     )
     # Gap 0 deletes nothing: it is the key that the deletions of longer texts aim at.
     gap = F.col("gap")
-    remainder = F.concat(F.left("inside", gap - 1), F.substr("inside", gap + 1))
-    key = F.xxhash64("outside", F.lit(0) if n_inserted else gap, remainder)
+    key = F.xxhash64("outside", F.lit(0) if n_inserted else gap, _without("inside", gap))
     gaps = F.sequence(F.lit(n_inserted), F.length("inside"))
-    return segments.withColumn("gap", F.explode(gaps)).select("id", key.alias("key"))
+    return segments.withColumn("gap", F.explode(gaps)).select(
+        "id",
+        key.alias("key"),
+        (start + gap - 1).alias("position"),
+        F.lit(n_inserted > 0).alias("is_longer"),
+    )
+
+
+def _without(text: str, position: Column) -> Column:
+    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from copy import copy
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -40,12 +40,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, **totals: Column):
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.rows, self.totals = checkpoint_and_measure(
             rows, n_rows=F.expr("count(*)"), n_bytes=_bytes(rows), **totals
         )
         self.n_rows = self.totals["n_rows"]
-        self.is_small = (self.totals["n_bytes"] or 0) <= limit
+        self.is_small = (self.totals["n_bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
 
     def renamed(self, *columns: str) -> "Lookup":
         """The same lookup with other column names, to attach it a second time."""
@@ -79,8 +78,10 @@ class RepeatedJoin:
         if lookup.is_small:
             return lookup.attach(self._facts, self._keys)
         if self._hot is None:
-            self._hot = HotKeys.find(self._facts, self._keys)
-            self._arranged = self._hot.arrange(self._facts).persist()
+            hot = self._hot = HotKeys.find(self._facts, self._keys)
+            n_partitions = shuffle_partitions(self._facts.sparkSession)
+            shuffled = hot.scatter(self._facts).repartition(n_partitions, *hot.join_keys)
+            self._arranged = shuffled.sortWithinPartitions(*hot.join_keys).persist()
         return self._hot.join(self._arranged, lookup.rows, "inner")
 
     def __enter__(self) -> "RepeatedJoin":
@@ -93,7 +94,8 @@ class RepeatedJoin:
 
 def cluster_by(rows: DataFrame, keys: Keys) -> DataFrame:
     """Bring the rows of each key together, in one partition or, for a hot key, in several."""
-    return HotKeys.find(rows, _as_list(keys)).arrange(rows).drop(_SALT)
+    hot = HotKeys.find(rows, _as_list(keys))
+    return hot.scatter(rows).repartition(*hot.join_keys).sortWithinPartitions(*hot.keys).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -135,12 +137,6 @@ class HotKeys:
         salt = F.when(self._is_hot(), F.spark_partition_id() % self.n_salts).otherwise(0)
         return facts.withColumn(_SALT, salt)
 
-    def arrange(self, facts: DataFrame) -> DataFrame:
-        """Scatter the facts, and partition and sort them as `join` needs them."""
-        n_partitions = shuffle_partitions(facts.sparkSession)
-        shuffled = self.scatter(facts).repartition(n_partitions, *self.join_keys)
-        return shuffled.sortWithinPartitions(*self.join_keys)
-
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """Join scattered facts with a lookup, whose hot rows are repeated under every salt."""
         if self.hashes:
@@ -156,6 +152,13 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The size limit in bytes; negative if the session has turned broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that the rows take in a hash table."""
     sizes = [

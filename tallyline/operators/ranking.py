@@ -23,12 +23,18 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first k rows of each group, numbered from 1 in `place`.
 
-    Spark applies such a filter before the shuffle too, for any k up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`. A hot group then arrives as k rows per task.
+    A hot group arrives as k rows from each task. Spark sees to that by itself for a small k.
     """
     check_k(k)
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    def cut(candidates: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = cut(by_task, *group, "_task").drop("_task")
+    return cut(rows, *group)
 
 
 def position_in_list(order: Order) -> Column:

@@ -57,7 +57,7 @@ def campaign_bursts(ratings: DataFrame, rules: CampaignRules = CampaignRules())
         .agg(F.count("*").alias("n_movies"), F.expr("avg(rating - usual) AS push"))
         .where((F.col("n_movies") >= rules.min_movies) & (F.abs("push") >= rules.min_push))
         .withColumn("direction", F.when(F.col("push") > 0, "up").otherwise("down"))
-        .withColumn("set_id", F.monotonically_increasing_id())
+        .withColumn("set_id", F.expr("shiftleft(bigint(user_id), 32) + unix_date(rated_on)"))
     )
     movies = suspects.attach(lines, _BURST).selectExpr("set_id", "movie_id AS element")
 

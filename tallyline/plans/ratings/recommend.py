@@ -23,10 +23,15 @@ from tallyline.workspace import checkpoint
 
 # No genre is zero-length, so this name is free for the shelf that holds every movie.
 EVERYTHING = ""
+
+# Demand and taste are whole numbers, so that no ranking depends on the order of an addition.
+DEMAND_OF_A_NEW_RATING = 1024
 HALF_LIFE_DAYS = 90
-# Everyone's taste for the shelf of everything is this many movies, plus this share of their own.
-BASE_TASTE = 5.0
-SHARE_OF_EVERYTHING = 0.5
+# A rated movie adds this much taste to its genres together, and this much to everything.
+TASTE_FOR_GENRES = 60
+TASTE_FOR_EVERYTHING = 30
+# Everyone starts with this taste for everything, which carries users with few ratings.
+BASE_TASTE = 300
 
 _SLOTS_PER_ROW = 10_000
 
@@ -43,7 +48,7 @@ def recommend_movies(
         .agg(F.date_diff(F.lit(cutoff), F.min("delivered_on")).alias("age"))
     )
     shelves = Lookup(_order_shelves(checkpoint(_shelve(movies, seen))))
-    base_taste = F.when(F.col("shelf") == EVERYTHING, BASE_TASTE).otherwise(0.0)
+    base_taste = F.when(F.col("shelf") == EVERYTHING, BASE_TASTE).otherwise(0)
     # How far into a shelf one must look to pass k movies that the user has not rated.
     n_at_front = F.count_if(F.col("slot") <= 2 * k)
     depth = k + F.when(n_at_front <= k, n_at_front).otherwise(F.count("*"))
@@ -64,14 +69,11 @@ def recommend_movies(
 
 def _shelve(movies: DataFrame, seen: DataFrame) -> DataFrame:
     """(`movie_id`, `shelf`, `weight`, `demand`) of rated movies, each split among its genres."""
-    demand = checkpoint(
-        seen.groupBy("movie_id").agg(F.sum(0.5 ** (F.col("age") / HALF_LIFE_DAYS)).alias("demand"))
-    )
-    n_genres = F.count("*").over(Window.partitionBy("movie_id"))
-    by_genre = movie_genres(movies).select(
-        "movie_id", F.col("genre").alias("shelf"), (1 / n_genres).alias("weight")
-    )
-    everything = {"shelf": F.lit(EVERYTHING), "weight": F.lit(SHARE_OF_EVERYTHING)}
+    faded = F.ceil(DEMAND_OF_A_NEW_RATING * 0.5 ** (F.col("age") / HALF_LIFE_DAYS))
+    demand = checkpoint(seen.groupBy("movie_id").agg(F.sum(faded).alias("demand")))
+    weight = F.ceil(TASTE_FOR_GENRES / F.count("*").over(Window.partitionBy("movie_id")))
+    by_genre = movie_genres(movies).toDF("movie_id", "shelf").withColumn("weight", weight)
+    everything = {"shelf": F.lit(EVERYTHING), "weight": F.lit(TASTE_FOR_EVERYTHING)}
     return by_genre.join(demand, "movie_id").unionByName(demand.withColumns(everything))
 
 
@@ -79,7 +81,7 @@ def _order_shelves(shelved: DataFrame) -> DataFrame:
     """Replace `demand` by `pull`, and number each shelf's `slot`s from the strongest pull."""
     totals = shelved.groupBy("shelf").agg(F.expr("sum(weight * demand) AS total"))
     pulls = lookup_join(shelved, totals, "shelf").selectExpr(
-        "shelf", "movie_id", "weight", "zeroifnull(try_divide(weight * demand, total)) AS pull"
+        "shelf", "movie_id", "weight", "weight * demand / total AS pull"
     )
     ordered = running_totals(
         pulls.withColumn("weakness", -F.col("pull")),

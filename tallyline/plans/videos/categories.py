@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.numbers import finite_mean, format_mean, stable
+from tallyline.functions.numbers import finite_mean, format_mean, stable, weighted_mean
 from tallyline.operators.ranking import top_k
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -16,6 +16,13 @@ def category_means(videos: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def pooled_means(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `category_means` of two sets of lines together, from those of each."""
+    mean = weighted_mean(F.col("avg_rating"), F.col("n_lines"))
+    both = first.unionByName(second).groupBy("category")
+    return both.agg(F.sum("n_lines").alias("n_lines"), mean.alias("avg_rating"))
+
+
 def top_categories(means: DataFrame, k: int) -> DataFrame:
     """The k best of the `category_means`. Ties go to the smaller category."""
     return top_k(means, [stable(F.col("avg_rating")).desc(), "category"], k)

@@ -1,9 +1,11 @@
 """Assigning categories to videos with a naive Bayes model.
 
-A video's length sets how likely each category is to begin with. Its uploader's other videos, and
-the videos that it links to or that link to it, then each speak for their own category. Of all the
-categories that nothing speaks for, only the likeliest for the length can win. So a video is scored
-against a few candidates and never against all categories, and the best is still exact.
+A category's score starts from its share of the training videos, rises with its count at the
+video's length and at its uploader, and rises again for every linked video that has it.
+
+Of the categories that no link speaks for, only the best for the uploader and length can win, and
+that is worked out once for all videos that share the two. So a video is scored against a few
+candidates and never against all categories, and the winner is still exact.
 """
 
 from datetime import date
@@ -12,16 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import stable
-from tallyline.operators.joins import lookup_join
-from tallyline.operators.subtotals import stack
+from tallyline.operators.joins import Lookup, lookup_join
 from tallyline.plans.videos.latest import current_videos
-from tallyline.workspace import checkpoint, checkpoint_and_measure
+from tallyline.workspace import checkpoint
 
-# How many videos with the overall shares of the categories are added to the counts of each clue.
+# How many videos, with the overall shares of the categories, are added to each kind of count.
 UPLOADER_SMOOTHING = 0.5
 LENGTH_SMOOTHING = 20.0
 LINK_SMOOTHING = 0.7
 
+_PROFILE = ["uploader", "length"]
+_UNKNOWN_LENGTH = -1
+
 
 def predict_video_category(videos: DataFrame, cutoff: date) -> DataFrame:
     """A `predicted_category` for each video last seen on or after the cutoff or with a blank one.
@@ -29,69 +33,82 @@ def predict_video_category(videos: DataFrame, cutoff: date) -> DataFrame:
     All other videos are for training. Without any, the prediction is null.
     """
     is_training = (F.col("category") != "") & (F.col("delivered_on") < F.lit(cutoff))
-    current, measured = checkpoint_and_measure(
+    length = F.coalesce(F.floor(2 * F.log1p("seconds")), F.lit(_UNKNOWN_LENGTH))
+    current = checkpoint(
         current_videos(videos, "delivered_on", "category", "uploader", "seconds", "related")
-        .withColumns({"is_training": is_training, "length": F.floor(2 * F.log1p("seconds"))})
-        .drop("delivered_on", "seconds"),
-        n_training=F.count_if("is_training"),
+        .withColumns({"is_training": is_training, "length": length})
+        .drop("delivered_on", "seconds")
     )
     training, asked = current.where("is_training"), current.where("NOT is_training")
-    unlabelled = asked.drop("category")
-    shares = checkpoint(
-        training.groupBy("category").agg((F.count("*") / measured["n_training"]).alias("share"))
-    )
-    by_length = checkpoint(_weights_by("length", training, LENGTH_SMOOTHING).dropna())
-    by_uploader = _weights_by("uploader", training, UPLOADER_SMOOTHING)
-    clues = stack(
-        found.select("video_id", "length", "category", "weight")
-        for found in (
-            lookup_join(unlabelled, by_uploader, "uploader"),
-            _linked_categories(unlabelled, training),
-            _likeliest_for_length(unlabelled, by_length, shares),
-        )
-    )
-    candidates = (
-        lookup_join(clues, shares, "category")
-        .groupBy("video_id", "length", "category", "share")
-        .agg(F.expr("sum(log1p(weight / share)) AS evidence"))
-    )
-    score = stable(F.expr("ln(share + zeroifnull(weight)) + evidence"))
-    predictions = (
-        lookup_join(candidates, by_length, ["length", "category"], "left")
-        .groupBy("video_id")
-        .agg(F.min(F.struct(-score, "category"))["category"].alias("predicted_category"))
+    unlabelled, counts = asked.drop("category"), _Counts(training)
+
+    favorites = counts.best_for(unlabelled.select(*_PROFILE).distinct())
+    columns = ["video_id", *_PROFILE, "category"]
+    candidates = checkpoint(
+        lookup_join(unlabelled, favorites, _PROFILE)
+        .select(*columns, F.lit(0).alias("n_links"))
+        .union(_linked_categories(unlabelled, training).select(*columns, F.lit(1)))
+        .groupBy(*columns)
+        .agg(F.sum("n_links").alias("n_links"))
     )
+    from_links = F.col("n_links") * F.log1p(1 / LINK_SMOOTHING / F.col("share"))
+    scored = counts.score(candidates).withColumn("score", F.col("score") + from_links)
+    predictions = _best(scored, ["video_id"]).withColumnRenamed("category", "predicted_category")
     return asked.select("video_id", "category").join(predictions, "video_id", "left")
 
 
-def _weights_by(column: str, training: DataFrame, smoothing: float) -> DataFrame:
-    return training.groupBy(column, "category").agg((F.count("*") / smoothing).alias("weight"))
+class _Counts:
+    """What the training videos say about categories: overall, by length and by uploader."""
 
+    def __init__(self, training: DataFrame):
+        def counted(name: str, divisor: float, *keys: str) -> Lookup:
+            weight = (F.count("*") / divisor).alias(name)
+            return Lookup(training.groupBy(*keys, "category").agg(weight))
+
+        self.shares = counted("share", training.count())
+        self.by_length = counted("at_length", LENGTH_SMOOTHING, "length")
+        self.by_uploader = counted("at_uploader", UPLOADER_SMOOTHING, "uploader")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `share` and `score` to rows with an `uploader`, a `length` and a `category`."""
+        rows = self.shares.attach(rows, "category")
+        rows = self.by_length.attach(rows, ["length", "category"], "left")
+        rows = self.by_uploader.attach(rows, ["uploader", "category"], "left")
+        score = "ln(share + zeroifnull(at_length)) + log1p(zeroifnull(at_uploader) / share)"
+        return rows.withColumn("score", F.expr(score))
+
+    def best_for(self, profiles: DataFrame) -> DataFrame:
+        """The best `category` for each uploader and length.
+
+        It is one of the uploader's own, the likeliest at the length, or the commonest of all.
+        """
+        shares = self.shares.rows
+        at_length = self.shares.attach(self.by_length.rows, "category")
+        likeliest = _best(at_length.withColumn("score", F.expr("share + at_length")), ["length"])
+        commonest = _best(shares.withColumnRenamed("share", "score"), []).scalar()
+        general = lookup_join(profiles, likeliest, "length", "left").select(
+            *_PROFILE, F.explode(F.array("category", commonest))
+        )
+        own = self.by_uploader.attach(profiles, "uploader").select(*_PROFILE, "category")
+        return _best(self.score(checkpoint(own.union(general))), _PROFILE)
 
-def _likeliest_for_length(videos: DataFrame, by_length: DataFrame, shares: DataFrame) -> DataFrame:
-    """Two candidates of weight 0: the likeliest seen at the video's length, and the commonest."""
-    commonest = shares.orderBy(F.desc("share"), "category").limit(1).select("category").scalar()
-    likeliest = (
-        by_length.join(shares, "category")
-        .groupBy("length")
-        .agg(F.expr("min(struct(-share - weight, category)).category AS category"))
-    )
-    return lookup_join(videos, likeliest, "length", "left").withColumns(
-        {"category": F.explode(F.array("category", commonest)), "weight": F.lit(0.0)}
-    )
+
+def _best(scored: DataFrame, keys: list[str]) -> DataFrame:
+    winner = F.min(F.struct(-stable(F.col("score")), "category"))["category"]
+    return scored.groupBy(*keys).agg(winner.alias("category"))
 
 
 def _linked_categories(unlabelled: DataFrame, training: DataFrame) -> DataFrame:
-    """The category of each training video that a video links to or is linked from."""
-    neighbour = F.explode(F.array_distinct("related"))
+    """Each video with the category of each training video that it links to or is linked from."""
+    neighbor = F.explode(F.array_distinct("related"))
     outgoing = lookup_join(
-        unlabelled.select("video_id", "length", neighbour.alias("neighbour")),
-        training.selectExpr("video_id AS neighbour", "category"),
-        "neighbour",
-    ).drop("neighbour")
+        unlabelled.select("video_id", *_PROFILE, neighbor.alias("neighbor")),
+        training.selectExpr("video_id AS neighbor", "category"),
+        "neighbor",
+    )
     incoming = lookup_join(
-        training.select(neighbour.alias("video_id"), "category"),
-        unlabelled.select("video_id", "length"),
+        training.select(neighbor.alias("video_id"), "category"),
+        unlabelled.select("video_id", *_PROFILE),
         "video_id",
     )
-    return outgoing.unionByName(incoming).withColumn("weight", F.lit(1 / LINK_SMOOTHING))
+    return outgoing.drop("neighbor").unionByName(incoming)

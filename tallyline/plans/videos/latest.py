@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.numbers import scaled_down, scaled_up
+from tallyline.functions.numbers import finite_mean, weighted_mean
 from tallyline.operators.ranking import latest_per_key, position_in_list, top_k, top_k_per_group
 
 
@@ -29,13 +29,13 @@ def top_uploaders(videos: DataFrame, k: int = 100) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             F.sum(F.zeroifnull("views")).alias("views"),
-            F.sum(scaled_down(F.col("rating"))).alias("rating_sum"),
+            finite_mean(F.col("rating")).alias("mean"),
         )
         .groupBy("uploader")
         .agg(
             F.sum("n").alias("n_videos"),
             F.sum("views").alias("total_views"),
-            scaled_up(F.sum("rating_sum") / F.sum("n")).alias("avg_rating"),
+            weighted_mean(F.col("mean"), F.col("n")).alias("avg_rating"),
             F.min(F.struct(-F.col("n"), "category"))["category"].alias("main_category"),
         )
     )

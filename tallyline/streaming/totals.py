@@ -1,10 +1,11 @@
-"""The four reports as streams. Spark's state store keeps the running totals; no line is too late.
+"""The four reports as streams. No line is too late, and no empty or malformed one stops them.
 
 Each function takes a stream of lines and the job's folder, whose table `result` it keeps current.
-Empty and malformed lines are skipped and never stop a stream.
-"""
 
-from collections.abc import Callable
+The totals of bases and movies grow with the data and live in Spark's state store. Genres and
+categories are few, and their totals live in a small table instead: a state store would write files
+for each of the session's shuffle partitions in every batch, however little it holds.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,23 @@ from tallyline.plans.movies.genres import genre_counts
 from tallyline.plans.movies.rankings import top_movies
 from tallyline.plans.ratings.totals import rating_totals
 from tallyline.plans.trips.totals import base_weekday_totals
-from tallyline.plans.videos.categories import category_means, top_categories
+from tallyline.plans.videos.categories import category_means, pooled_means, top_categories
 from tallyline.sinks.tables import MergedTable, StoredTable
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS
-from tallyline.streaming.job import StreamJob
+from tallyline.streaming.job import StreamJob, lacks_batch
 from tallyline.workspace import checkpoint
 
 
 def keep_genre_counts(lines: DataFrame, folder: str) -> StreamJob:
     """Keep `genre`, `n` current while movie files arrive."""
-    counts = genre_counts(MOVIES.valid(lines))
-    return _keep_list(counts, lambda all_counts: all_counts, "genre string, n bigint", folder)
+    table = StoredTable(lines.sparkSession, f"{folder}/result", "genre string, n bigint")
+
+    def add(movies: DataFrame, batch_id: int) -> None:
+        if lacks_batch(table, batch_id):
+            counts = table.read().union(genre_counts(movies))
+            table.replace(counts.groupBy("genre").agg(F.sum("n").alias("n")), batch_id=batch_id)
+
+    return StreamJob(MOVIES.valid(lines).select("genres"), add, table.read, folder)
 
 
 def keep_weekday_totals(lines: DataFrame, folder: str) -> StreamJob:
@@ -41,7 +48,7 @@ def keep_weekday_totals(lines: DataFrame, folder: str) -> StreamJob:
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Totals replace each other, so a batch that is handed over again does no harm.
-        table.merge(changed.withColumn("batch_id", F.lit(batch_id)))
+        table.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
 
     totals = base_weekday_totals(TRIPS.valid(lines))
     return StreamJob(totals, upsert, lambda: table.read().drop("batch_id"), folder, "update")
@@ -50,36 +57,36 @@ def keep_weekday_totals(lines: DataFrame, folder: str) -> StreamJob:
 def keep_top_movies(
     lines: DataFrame, folder: str, movies: DataFrame, k: int = TOP_MOVIES, genre: str = GENRE
 ) -> StreamJob:
-    """Keep the k best-rated of a genre's known movies current while rating files arrive."""
+    """Keep the k best-rated of a genre's known movies current while rating files arrive.
+
+    The list is chosen anew from all totals, so a movie that dropped out can return.
+    """
     check_k(k)
     candidates = checkpoint(titles_in_genre(movies, genre))
-    return _keep_list(
-        rating_totals(RATINGS.valid(lines)),
-        lambda totals: top_movies(candidates, totals, k).drop("rating_sum"),
-        "movie_id string, title string, n_ratings bigint, avg_rating double",
-        folder,
-    )
+    schema = "movie_id string, title string, n_ratings bigint, avg_rating double"
+    table = StoredTable(lines.sparkSession, f"{folder}/result", schema)
 
+    def choose(totals: DataFrame, batch_id: int) -> None:
+        # Spark saves a partition's state only once it is read, which a join may see no need for.
+        best = top_movies(candidates, checkpoint(totals), k)
+        table.replace(best.drop("rating_sum"), batch_id=batch_id)
 
-def keep_top_categories(lines: DataFrame, folder: str, k: int = TOP_CATEGORIES) -> StreamJob:
-    """Keep the k best-rated categories current while video files arrive."""
-    check_k(k)
-    return _keep_list(
-        category_means(VIDEOS.valid(lines)),
-        lambda means: top_categories(means, k),
-        "category string, n_lines bigint, avg_rating double",
-        folder,
-    )
+    return StreamJob(rating_totals(RATINGS.valid(lines)), choose, table.read, folder, "complete")
 
 
-def _keep_list(
-    totals: DataFrame, choose: Callable[[DataFrame], DataFrame], schema: str, folder: str
-) -> StreamJob:
-    """After each batch, choose a stored list anew from all totals, so that entries can return."""
-    table = StoredTable(totals.sparkSession, f"{folder}/result", schema)
+def keep_top_categories(lines: DataFrame, folder: str, k: int = TOP_CATEGORIES) -> StreamJob:
+    """Keep the k best-rated categories current while video files arrive.
+
+    The list is chosen anew from the table `means`, so a category that dropped out can return.
+    """
+    check_k(k)
+    schema = "category string, n_lines bigint, avg_rating double"
+    means = StoredTable(lines.sparkSession, f"{folder}/means", schema)
+    best = StoredTable(lines.sparkSession, f"{folder}/result", schema)
 
-    def replace(all_totals: DataFrame, batch_id: int) -> None:
-        # Spark saves the state of a partition only once it is read, which a list might skip.
-        table.replace(choose(checkpoint(all_totals)), batch_id=batch_id)
+    def choose(videos: DataFrame, batch_id: int) -> None:
+        if lacks_batch(means, batch_id):
+            means.replace(pooled_means(means.read(), category_means(videos)), batch_id=batch_id)
+        best.replace(top_categories(means.read(), k), batch_id=batch_id)
 
-    return StreamJob(totals, replace, table.read, folder, "complete")
+    return StreamJob(VIDEOS.valid(lines).select("category", "rating"), choose, best.read, folder)

@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from tallyline.operators.joins import BROADCAST_SETTING
 from tallyline.session import build_session
 from tallyline.sources.archive import Archive
 from tests.odd_lines import odd_tables
@@ -29,7 +28,6 @@ def spark():
 def large(spark):
     """A session that plans as if all tables were large: no broadcasts, no merged partitions."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

@@ -71,6 +71,12 @@ def test_top_lists_are_cut_before_the_shuffle(large):
     assert per_key.where("key = 0").collect() == [(1, 0, 1), (2, 0, 2)]
 
 
+def test_a_list_too_long_for_spark_to_cut_early(large):
+    per_key = top_k_per_group(skewed(large), ["key"], ["id"], 1500).where("key = 0")
+    hot_ids = [row.id for row in skewed(large).collect() if row.key == 0]
+    assert per_key.collect() == [(n, 0, place) for place, n in enumerate(hot_ids[:1500], 1)]
+
+
 def test_the_latest_row_wins_even_with_a_null(spark):
     rows = frame(spark, [(1, 2, None), (1, 1, 5)], "key int, line_id int, views int")
     assert latest_per_key(rows, ["key"], ["views"]).collect() == [(1, None)]
@@ -140,6 +146,11 @@ def test_an_edit_is_found_at_every_position_of_a_long_text(spark):
     assert one_edit_apart(spark, [("", text) for pair in pairs for text in pair]) == bag(pairs)
 
 
+def test_texts_of_a_hundred_thousand_characters(spark):
+    texts = ["abcdé" * 20_000 + end for end in ("", "x", "y")]
+    assert one_edit_apart(spark, [("", text) for text in texts]) == bag(combinations(texts, 2))
+
+
 def test_a_common_element_does_not_crowd_the_buckets(spark):
     sets = {n: ["hot", "warm", f"own {n}"] for n in range(600)} | {600: ["hot", "warm", "own 0"]}
     elements = [(n, element) for n in sets for element in sets[n]]
