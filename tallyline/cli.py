@@ -63,6 +63,12 @@ def _archive(spark: SparkSession, name: str, input_path: str, archive_dir: str)
     print(f"new deliveries: {len(new)}")
 
 
+def _route(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """List, as Parquet, which table each file of the delivery folders goes to."""
+    check_apart(spark, [input_path], [output_path])
+    folders.route_files(spark, input_path).write.mode("overwrite").parquet(output_path)
+
+
 def _upsert(spark: SparkSession, name: str, archive_dir: str, output_path: str) -> None:
     """Merge the archive's new deliveries into a stored table."""
     upsert = UPSERTS[name]
@@ -128,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     add("top-categories", reports.write_top_categories, *paths, "k", "--quarantine")
     add("all-reports", write_all_reports, *paths, "--fallback-date")
     add("load", _load, *paths, "--quarantine", one_of=LOADS)
+    add("route", _route, *paths)
     add("archive", _archive, "input_path", "archive_dir", one_of=LOADS)
     add("upsert", _upsert, "archive_dir", "output_path", one_of=UPSERTS)
     add("stream", _stream, "archive_dir", "output_path", "--every", one_of=STREAMS)

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    system, located = _locate(spark, path)
+    return system.exists(located) and system.getFileStatus(located).isFile()
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob matches a file or folder."""
     system, located = _locate(spark, pattern)

@@ -30,10 +30,11 @@ def write_all_reports(
     k_movies: int = TOP_MOVIES,
     k_categories: int = TOP_CATEGORIES,
 ) -> DataFrame:
-    """Write each report to its own folder under `output_path`; return `report`, `report_line`.
+    """Write all six reports, each to its own folder, keeping those that are already finished.
 
     The input is a folder, or a glob of folders, with movies.dat, ratings.dat, trips.csv and
-    videos.txt. Malformed lines go to `quarantine/<report>` under the output.
+    videos.txt. Malformed lines go to `quarantine/<report>` under the output. Returns `report`
+    and `report_line` for every line in the written files.
 
     A report is finished once Spark has marked its folder with `_SUCCESS`, the last thing that its
     job writes. Finished reports are kept and all others are redone, so new input needs a new

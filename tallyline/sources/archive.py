@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline import files
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS, Layout
 
 # line_id is unique in its table and ascends in order of arrival. An unreadable line is null.
@@ -38,7 +39,11 @@ class Archive:
         reader = self.spark.readStream.schema(LINE_SCHEMA)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(layout.table))
+        path = self.path(layout.table)
+        if files.is_file(self.spark, path):
+            # Spark streams from folders and globs only, so a single file is named by a glob.
+            path = self.path(f"{{{layout.table}}}")
+        return reader.parquet(path)
 
     def stray_lines(self) -> DataFrame:
         """The lines of the files that came with a delivery but belong to no input."""

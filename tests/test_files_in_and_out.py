@@ -76,7 +76,8 @@ def test_files_are_routed_by_their_exact_name(spark, tmp_path):
     for name in strays:
         write_text(day / name, ["1::A::B"])
     write_text(day / "not really.gz", ["no archive"])
-    routed = folders.route_files(spark, str(day.parent))
+    main(["route", str(day.parent), f"{tmp_path}/routed"])
+    routed = spark.read.parquet(f"{tmp_path}/routed")
     ignored = [(DAY, name.split("/")[0], "ignored", 1, 0) for name in strays]
     assert bag(routed) == bag([(DAY, "movies.dat", "movies", 3, 1), *ignored])
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyline.plans.movies.genres import genre_counts
 from tallyline.sinks.tables import StoredTable
 from tallyline.sources.archive import LINE_SCHEMA, Archive
 from tallyline.sources.layouts import MOVIES, VIDEOS
@@ -45,6 +46,11 @@ def test_genre_counts(spark, tmp_path):
     assert dict(feed.deliver("1::A::War|Drama", stop_at=1).collect()) == {"War": 3, "Drama": 1}
 
 
+def test_a_table_that_is_a_single_file_can_be_streamed(odd, tmp_path):
+    streamed = totals.keep_genre_counts(odd.stream(MOVIES), str(tmp_path)).catch_up()
+    assert bag(streamed) == bag(genre_counts(odd.movies()))
+
+
 def test_weekday_totals(spark, tmp_path):
     feed = Feed(spark, tmp_path, totals.keep_weekday_totals)
     feed.deliver("B,1/1/2015,1,10", "B,soon,2,20")
