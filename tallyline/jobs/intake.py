@@ -24,10 +24,10 @@ def summarize(
         return checkpoint(summary(layout.valid_or_fail(lines)))
     groups = checkpoint(summary(layout.flagged(lines), "fault"))
     malformed = groups.where("fault IS NOT NULL").select("fault.row.*")
-    write_quarantine(malformed, f"{quarantine_path}/{layout.table}")
+    malformed.write.mode("overwrite").parquet(f"{quarantine_path}/{layout.table}")
     return groups.where("fault IS NULL").drop("fault")
 
 
 def write_quarantine(malformed: DataFrame, path: str) -> None:
-    """Replace the table at the path. Rebalancing spares it a tiny file for each input split."""
+    """Replace a table by lines straight from a scan, without a tiny file for each input split."""
     malformed.hint("rebalance").write.mode("overwrite").parquet(path)

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint every step; Spark drops the files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams repeat their plans, and reuse the compiled code if it is still cached.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,6 +14,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on it.

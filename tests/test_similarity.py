@@ -42,10 +42,14 @@ def test_similar_movies_are_exact_however_many_users_are_heavy(request, session,
     assert bag(similar_movies(ratings, k=4, light_limit=light_limit)) == bag(expected)
 
 
-def assert_finds_the_similar_raters(ratings):
+def similar_raters(ratings):
     sets = brute_force.sets_by_key(given(ratings).select("user_id", "movie_id").collect())
     active = {user: movies for user, movies in sets.items() if len(movies) >= 10}
-    true_pairs = bag(pair for pair in brute_force.overlaps(active) if pair[3] >= 0.7)
+    return bag(pair for pair in brute_force.overlaps(active) if pair[3] >= 0.7)
+
+
+def assert_finds_the_similar_raters(ratings):
+    true_pairs = similar_raters(ratings)
     found = bag(approx_similar_raters(ratings))
     assert found <= true_pairs
     assert len(found) >= 0.9 * len(true_pairs) > 0
@@ -70,6 +74,12 @@ def test_similar_raters_among_exact_copies_and_small_accounts(large):
     assert_finds_the_similar_raters(ratings_of(large, seen))
 
 
+def test_the_copied_accounts_of_the_sample_are_found_as_campaigns(sample):
+    copied = {user for pair in similar_raters(sample.ratings()) for user in pair[:2]}
+    blamed = {row.user_id for row in campaign_bursts(sample.ratings()).collect()}
+    assert len(copied & blamed) >= 0.9 * max(len(copied), len(blamed)) > 0
+
+
 def test_campaigns_are_found_and_honest_ratings_are_kept(large):
     rng = random.Random(4)
 
