@@ -8,7 +8,7 @@ with probability 0.998 at s = 0.7 and 0.79 at s = 0.5 (Broder 1997; Indyk and Mo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import lookup_join
+from tallyline.operators.joins import Lookup, lookup_join
 from tallyline.workspace import checkpoint
 
 N_BANDS = 24
@@ -56,16 +56,18 @@ def fingerprint(element: str) -> Column:
 def exact_similarity(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     """For distinct pairs of sets (`a`, `b`), their `n_shared` and Jaccard `similarity`.
 
-    Pairs without a common element are left out.
+    One set may be the `b` of any number of pairs. Pairs without a common element are left out.
     """
-    sizes = elements.groupBy("set_id").count()
-    of_first = lookup_join(elements.withColumnRenamed("set_id", "a"), pairs, "a")
-    of_second = elements.withColumnRenamed("set_id", "b")
-    return (
-        of_first.join(of_second.hint("merge"), ["b", "element"], "left_semi")
+    proposed = Lookup(pairs)
+    of_a, of_b = (elements.withColumnRenamed("set_id", end) for end in "ab")
+    wanted = Lookup(lookup_join(of_b, proposed.rows.select("b").distinct(), "b"))
+    shared = (
+        wanted.attach(proposed.attach(of_a, "a"), ["b", "element"], "left_semi")
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_shared"))
-        .join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
+        .join(of_a.groupBy("a").agg(F.count("*").alias("size_a")), "a")
+    )
+    sizes_b = wanted.rows.groupBy("b").agg(F.count("*").alias("size_b"))
+    return lookup_join(shared, sizes_b, "b").selectExpr(
+        "a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity"
     )

@@ -32,7 +32,7 @@ class CampaignRules:
     min_movies: int = 8
     min_push: float = 0.5
     min_similarity: float = 0.5
-    # Bursts this many days apart are always compared, and those twice as far apart never.
+    # Bursts this many days apart are always close enough, and those twice as far apart never.
     days_apart: int = 3
     min_accounts: int = 2
 
