@@ -33,6 +33,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner
     return Lookup(lookup).attach(facts, on, how)
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join facts with a lookup that is known to be large, without storing or measuring it."""
+    hot = HotKeys.find(facts, _as_list(on))
+    return hot.join(hot.scatter(facts), lookup, how)
+
+
 class Lookup:
     """A checkpointed lookup of known size, for use in several joins.
 
@@ -54,11 +60,9 @@ class Lookup:
 
     def attach(self, facts: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Join facts with this lookup."""
-        keys = _as_list(on)
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), keys, how)
-        hot = HotKeys.find(facts, keys)
-        return hot.join(hot.scatter(facts), self.rows, how)
+            return facts.join(F.broadcast(self.rows), _as_list(on), how)
+        return salted_join(facts, self.rows, on, how)
 
 
 class RepeatedJoin:
