@@ -1,36 +1,31 @@
 """Connected components of a table of edges (`source`, `target`), by random contraction.
 
-In each step, every node takes the name of the node with the smallest hash among itself and its
-neighbors, and nodes of one name become one node. That shrinks any graph, a long chain too, by a
-constant factor, so the number of steps grows with the logarithm of its size (Bögeholz, Brand and
-Todor 2020).
+In each step, every node takes the name of the first node, in some order, among itself and its
+neighbors, and nodes of one name become one node. A random order shrinks any graph, a long chain
+too, by a constant factor, so the number of steps grows with the logarithm of its size (Bögeholz,
+Brand and Todor 2020). Each order is used for two steps, which finish a star of any size. The first
+order is that of the names themselves.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import Lookup, lookup_join
 from tallyline.workspace import scratch_table
 
-# Once the graph has shrunk to this many edges, further steps would be all overhead.
-REMAINDER_EDGES = 20_000
-
 
-def connected_components(edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The rows (`node`, `component`) of all nodes with an edge, in either direction.
 
     A component is named after one of its nodes. The edges should be checkpointed.
     """
     renamings = []
-    while not renamings or edges.count() > remainder:
-        names = _new_names(edges, seed=len(renamings))
+    while not renamings or not edges.isEmpty():
+        names = _new_names(edges, seed=len(renamings) // 2)
         renamings.append(names.rows)
         edges = _contracted(edges, names)
 
-    components = _components_of_remainder(edges)
+    components = renamings.pop()
     for renaming in reversed(renamings):
         later = components.toDF("component", "final")
         components = lookup_join(renaming, later, "component", "left").select(
@@ -41,7 +36,7 @@ def connected_components(edges: DataFrame, remainder: int = REMAINDER_EDGES) ->
 
 def _new_names(edges: DataFrame, seed: int) -> Lookup:
     def draw(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
     winner = F.when(draw("source") <= draw("target"), F.col("source")).otherwise(F.col("target"))
     return Lookup(
@@ -57,23 +52,3 @@ def _contracted(edges: DataFrame, names: Lookup) -> DataFrame:
     return scratch_table(
         renamed.selectExpr("least(a, b) AS source", "greatest(a, b) AS target").distinct()
     )
-
-
-def _components_of_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find in one task, for the few edges that contraction has left."""
-
-    def unite(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for chunk in chunks:
-            for source, target in zip(chunk["source"], chunk["target"]):
-                parent[root(source)] = root(target)
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["source", "target"])
-
-    return edges.coalesce(1).mapInPandas(unite, edges.schema).toDF("node", "component")
