@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 
 
-def map_values(values: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_values(
+    values: Column, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
     """Apply a function to slices of a string or binary column without nulls."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

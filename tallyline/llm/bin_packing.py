@@ -59,7 +59,8 @@ def _dominant_set(size: int, left: np.ndarray, capacity: int) -> list[int]:
         return []
 
     # Each item's best partner among those before it in the order.
-    partners = np.minimum(fitting.searchsorted(room - fitting, "right"), np.arange(len(fitting))) - 1
+    n_small_enough = fitting.searchsorted(room - fitting, "right")
+    partners = np.minimum(n_small_enough, np.arange(len(fitting))) - 1
     totals = np.where(partners >= 0, fitting + fitting[partners], 0)
     if largest >= totals.max():
         return [size, largest]

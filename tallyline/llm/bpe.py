@@ -95,7 +95,7 @@ class _Search:
     """Backtracking through many pretokens side by side, each with a position and a token to try."""
 
     def __init__(self, encoder: Encoder, data: np.ndarray, offsets: np.ndarray):
-        self._encoder, self._offsets = encoder, offsets
+        self._encoder, self._pairs, self._offsets = encoder, encoder.pairs, offsets
         self._longest = encoder.automaton.longest_tokens(data, offsets)
         # The tokens that start and that end at each position on the present path.
         self._starting, self._ending = np.full((2, len(data)), NO_TOKEN, np.int32)
@@ -108,7 +108,7 @@ class _Search:
         tokens = self._longest[at]
         while len(at) >= _FEW_PRETOKENS:
             after = at + lengths[tokens]
-            fits = self._encoder.pairs.allows_each(self._ending[at], tokens) & ~self._dead_end[after]
+            fits = self._pairs.allows_each(self._ending[at], tokens) & ~self._dead_end[after]
             self._starting[at] = tokens
             going = np.flatnonzero(~fits | (after < ends))
             at, ends, tokens, fits = at[going], ends[going], tokens[going], fits[going]
@@ -124,7 +124,7 @@ class _Search:
     def _finish(self, at: int, token: int, end: int) -> None:
         while True:
             after = at + self._encoder.lengths.item(token)
-            if self._dead_end[after] or not self._encoder.pairs.allows(self._ending.item(at), token):
+            if self._dead_end[after] or not self._pairs.allows(self._ending.item(at), token):
                 token = self._encoder.next_shorter.item(token)
                 while token == NO_TOKEN:
                     at, token = map(int, self._step_back(at))

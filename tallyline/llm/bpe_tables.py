@@ -98,7 +98,8 @@ class TokenAutomaton:
             shorter = fallbacks[level]
             table[level] = np.where(table[level] > 0, table[level], table[shorter])
             longest[level] = np.where(longest[level] != NO_TOKEN, longest[level], longest[shorter])
-        self._steps, self._longest, self._reach = 16 * table.ravel(), longest, int(depths.max()) // 2
+        self._steps, self._longest = 16 * table.ravel(), longest
+        self._reach = max(map(len, tokens))
 
     def longest_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The longest token at each byte that stays within its non-empty, flattened text.

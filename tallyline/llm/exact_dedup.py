@@ -42,7 +42,8 @@ def find_copies(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
 def drop_copies(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
     """The rows that stay, with all their columns."""
     frequent = frequent_digests(scratch_table(docs.select("doc_id", text_digest())), n_counters)
-    _, unsettled = _split(docs.select("doc_id", text_digest(), F.struct("*").alias("row")), frequent)
+    rows = docs.select("doc_id", text_digest(), F.struct("*").alias("row"))
+    _, unsettled = _split(rows, frequent)
     ranked = unsettled.withColumn("place", F.row_number().over(_by_digest()))
     return ranked.where("place = 1").select("row.*")
 
@@ -55,7 +56,7 @@ def text_digest() -> Column:
 
 
 def frequent_digests(digests: DataFrame, n_counters: int | None = None) -> DataFrame:
-    """The `digest`, `keep_id` and `group_size` of all groups above 1 / (n_counters + 1) of the rows.
+    """The `digest`, `keep_id` and `group_size` of the groups above 1 / (n_counters + 1) of all.
 
     There are at most `n_counters` of them. The input is read three times.
     """

@@ -1,10 +1,10 @@
 """A multi-index over signatures, which brings all pairs within a Hamming distance together.
 
 If two signatures differ in at most 47 symbols, then by the pigeonhole principle one of their 24
-chunks differs in at most one (Norouzi, Punjani and Fleet 2012). So each chunk is indexed five times,
-once for every place where that error may be, with the symbol there left out. Any such pair shares
-one of these 120 *probes*. Two sets of similarity 0.75 lie within that distance with probability
-0.9998, and at 0.8 with probability 0.9999996.
+chunks differs in at most one (Norouzi, Punjani and Fleet 2012). So each chunk is indexed five
+times, once for every place where that error may be, with the symbol there left out. Any such pair
+shares one of these 120 *probes*. Two sets of similarity 0.75 lie within that distance with
+probability 0.9998, and at 0.8 with probability 0.9999996.
 """
 
 import numpy as np

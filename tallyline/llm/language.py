@@ -172,7 +172,7 @@ def _shared_grams(landmarks: np.ndarray) -> np.ndarray:
 
 
 def _presence_product(texts: pa.Array, grams: pd.Index, matrix: np.ndarray) -> np.ndarray:
-    """The texts' presence vectors, scaled to length 1, times a matrix with a row for each n-gram."""
+    """The texts' presence vectors, scaled to length 1, times a matrix with a row per n-gram."""
     rows, found = _distinct_grams(texts)
     lengths = np.sqrt(np.maximum(np.bincount(rows, minlength=len(texts)), 1))
     columns = grams.get_indexer(found)

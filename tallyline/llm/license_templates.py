@@ -51,5 +51,7 @@ TEMPLATES = (
         "without restriction",
     ),
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
 )

@@ -7,7 +7,7 @@ group of any size costs linear work:
 
 1. Documents with the same set are replaced by one of them.
 2. Each member of a bucket is compared with its first member, which connects most near copies.
-3. In buckets that still hold several groups, all pairs from different groups are compared, in tiles.
+3. Where a bucket still holds several groups, the pairs across them are compared, in tiles.
 
 Rows without a `doc_id` are left out. A text without words, a null one too, is linked with nothing.
 Rows that share a `doc_id` each get a result, and all stay if one of them does.
@@ -49,7 +49,7 @@ def find_near_copies(
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
     )
-    groups = _groups(sets.select("doc_id", "n_shingles", "signature"), texts, percent, tile_shingles)
+    groups = _groups(sets.drop("digest", "n_docs"), texts, percent, tile_shingles)
 
     repeated = sets.where("n_docs > 1").selectExpr("digest", "doc_id AS node")
     nodes = lookup_join(sketches.drop("signature"), repeated, "digest", "left")
@@ -132,9 +132,10 @@ def _tiles_across_groups(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
     drawn = f"pmod(xxhash64(doc_id), largest_weight) DIV {tile_shingles}"
     mixed = "n_pure + pmod(xxhash64(key, doc_id), n_parts - n_pure)"
+    part = f"if(component = largest AND {drawn} < n_pure, {drawn}, {mixed})"
     return (
         lookup_join(members, buckets, "key")
-        .withColumn("part", F.expr(f"if(component = largest AND {drawn} < n_pure, {drawn}, {mixed})"))
+        .withColumn("part", F.expr(part))
         .withColumn("other", F.expr("explode(sequence(if(part < n_pure, n_pure, 0), n_parts - 1))"))
         .selectExpr(
             "xxhash64(key, least(part, other), greatest(part, other)) AS tile",

@@ -22,7 +22,9 @@ from tallyline.workspace import scratch_table
 _PAIRS_AT_ONCE = 1 << 14
 
 
-def confirmed_links(tiles: DataFrame, signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(
+    tiles: DataFrame, signed: DataFrame, texts: DataFrame, percent: int
+) -> DataFrame:
     """Edges (`source`, `target`) that connect the components of all similar pairs in the tiles.
 
     `signed` has the `signature` and `n_shingles` of each `doc_id`, and `texts` its `text`. A tile

@@ -50,7 +50,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Router:
-    """The three steps, for windows of `window` bytes and anchors that are `crowded` above a count."""
+    """The three steps, for windows of `window` bytes. Anchors are `crowded` above that count."""
 
     window: int
     n_buckets: int
@@ -78,7 +78,7 @@ class Router:
         )
 
     def choose_routes(self, lists: pa.Table) -> pa.Table:
-        """From the lists of a bucket, a row for each block with the routes of its shared anchors."""
+        """From the lists of a bucket, a row per block with the routes of its shared anchors."""
         codes, offsets = _unpacked(lists["codes"], np.uint32)
         origins = np.repeat(lists["origin"].to_numpy(), np.diff(offsets))
         order = np.sort(codes.astype(np.int64) << 31 | np.arange(len(codes))) & 0x7FFFFFFF

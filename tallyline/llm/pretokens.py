@@ -70,7 +70,9 @@ def pretoken_offsets(
     return np.append(places[is_start[:-1]], len(data))
 
 
-def _special_spans(data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]) -> np.ndarray:
+def _special_spans(
+    data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]
+) -> np.ndarray:
     spans = []
     if specials:
         pattern = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))))

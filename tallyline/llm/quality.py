@@ -60,7 +60,7 @@ RULES = (
 def judge_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """For every row its `doc_id`, its `text_counts`, the names of its `broken_rules`, and `kept`."""
+    """For every row its `doc_id` and `text_counts`, the names of `broken_rules`, and `kept`."""
     names = F.array(*(F.when(rule.is_broken(), rule.name) for rule in rules))
     broken = F.array_compact(names.cast("array<string>"))
     counted = docs.select("doc_id", F.inline(F.array(text_counts(whole_text(), stop_words))))
@@ -87,7 +87,9 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": _count(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s")),
-            "n_ellipsis_lines": _count(lines, lambda line: line.endswith("...") | line.endswith("…")),
+            "n_ellipsis_lines": _count(
+                lines, lambda line: line.endswith("...") | line.endswith("…")
+            ),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

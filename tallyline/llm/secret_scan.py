@@ -78,7 +78,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     return docs.select("doc_id", spans.alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mask: str = MASK) -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, mask: str = MASK
+) -> DataFrame:
     """All rows, with each secret in `text` replaced by the mask. Overlapping secrets share one."""
     scanner = _compiled(tuple(rules))
     masked = map_values(whole_text(), lambda texts: scanner.masked(texts, mask), "string")

@@ -108,8 +108,8 @@ def _signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     multipliers = mix(np.arange(1, n_symbols + 1, dtype=np.uint64)).astype(np.uint32) | 1
     minima = np.full((n_symbols, len(starts)), np.iinfo(np.uint32).max, np.uint32)
     for first in range(0, len(hashes), _HASHED_AT_ONCE):
-        stretch = hashes[first : first + _HASHED_AT_ONCE]
-        sets = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(first + len(stretch)))
+        stretch, stop = hashes[first : first + _HASHED_AT_ONCE], first + _HASHED_AT_ONCE
+        sets = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(stop))
         cuts = np.maximum(starts[sets] - first, 0)
         found = [np.minimum.reduceat(stretch * multiplier, cuts) for multiplier in multipliers]
         minima[:, sets] = np.minimum(minima[:, sets], found)

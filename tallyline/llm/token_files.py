@@ -32,7 +32,8 @@ BLOCKS_PER_SECTION = 1024
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file` and `n_bytes` of everything in a folder or glob. No content is read."""
-    return spark.read.format("binaryFile").load(path).selectExpr("path AS file", "length AS n_bytes")
+    listed = spark.read.format("binaryFile").load(path)
+    return listed.selectExpr("path AS file", "length AS n_bytes")
 
 
 def count_tokens(
@@ -55,7 +56,8 @@ def count_tokens(
                     content = source.read_at(block["length"] * id_bytes, block["first"] * id_bytes)
                 is_separator = np.frombuffer(content, f"<u{id_bytes}") == separator
                 ends = block["first"] + np.flatnonzero(is_separator)
-                if block["first"] + block["length"] == block["file_tokens"] and not is_separator[-1]:
+                is_last = block["first"] + block["length"] == block["file_tokens"]
+                if is_last and not is_separator[-1]:
                     ends = np.append(ends, block["file_tokens"])
                 yield batch[row : row + 1].append_column("ends", pa.array([ends]))
 
@@ -72,7 +74,9 @@ def count_tokens(
     )
 
 
-def write_token_files(encoded: DataFrame, folder: str, separator: int, id_bytes: int = 2) -> DataFrame:
+def write_token_files(
+    encoded: DataFrame, folder: str, separator: int, id_bytes: int = 2
+) -> DataFrame:
     """Write the `ids` of each partition to a file in a new folder; null ids are an empty document.
 
     Returns the `file` and `ordinal` of every `doc_id`. Ids that do not fit into `id_bytes`, or that

@@ -8,8 +8,8 @@ from tallyline.llm.exact_dedup import drop_copies, find_copies, frequent_digests
 from tests.llm.support import bag, documents, odd_rows
 
 SKEWED = [
-    (number, "hot  text" if number % 3 == 1 else "warm" if number % 7 == 0 else f"text {number // 2}")
-    for number in reversed(range(900))
+    (n, "hot  text" if n % 3 == 1 else "warm" if n % 7 == 0 else f"text {n // 2}")
+    for n in reversed(range(900))
 ]
 
 
@@ -41,4 +41,5 @@ def test_dropping_keeps_one_whole_row_of_each_text(large):
     kept = drop_copies(docs, n_counters=6)
     assert kept.dtypes == docs.dtypes
     assert not bag(kept) - bag(docs)
-    assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 1, 3, 4, 5, 6, 8, 8, 9, 10, 11, 12]
+    kept_ids = sorted(row.doc_id for row in kept.collect())
+    assert kept_ids == [-(2**63), 1, 3, 4, 5, 6, 8, 8, 9, 10, 11, 12]

@@ -15,7 +15,8 @@ TEXTS = [prose(seed, 30, ALPHABETS[name]) for seed, name in enumerate(LABELS)]
 
 @pytest.fixture(scope="module")
 def model(large):
-    docs = documents(large, list(enumerate([*TEXTS, "12", None, "abc"])), lang=[*LABELS, "x", "y", None])
+    rows = list(enumerate([*TEXTS, "12", None, "abc"]))
+    docs = documents(large, rows, lang=[*LABELS, "x", "y", None])
     return fit_language_model(docs, ridge=0.05)
 
 

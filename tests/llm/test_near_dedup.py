@@ -34,7 +34,8 @@ def tangled_rows():
     texts = []
     for _ in range(120):
         edited = set(draw.sample(range(100), draw.randint(0, 5)))
-        texts.append(" ".join(prose(draw.random(), 1) if i in edited else base[i] for i in range(100)))
+        words = (prose(draw.random(), 1) if i in edited else base[i] for i in range(100))
+        texts.append(" ".join(words))
     texts += [" ".join(long[start : start + 74]) for start in range(0, 300, 10)]
     texts += [f"{prose(3, 40)} {prose(100 + n, n % 20)}" for n in range(100)]
     return list(zip(draw.sample(range(1000), len(texts)), texts))

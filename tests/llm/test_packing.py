@@ -39,7 +39,8 @@ def assert_gapless(pieces, capacity):
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-    assert sorted(filled) == list(range(len(filled))) and max(filled.values(), default=0) <= capacity
+    assert sorted(filled) == list(range(len(filled)))
+    assert max(filled.values(), default=0) <= capacity
     return len(filled)
 
 
@@ -94,7 +95,8 @@ def test_pieces_hold_the_ids_of_the_library_and_fill_few_sequences(spark, corpus
 
 
 def test_a_frequent_length_is_packed_alike_however_the_rows_are_partitioned(large):
-    pieces = large.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 20 + 1) AS length", "0 AS row")
+    length = "if(id % 3 = 0, 7, id % 20 + 1) AS length"
+    pieces = large.range(3000).selectExpr("id", length, "0 AS row")
     first, second = (pack_pieces(pieces.repartition(n), capacity=20).collect() for n in (1, 5))
     assert bag(first) == bag(second) and len(first) == 3000
     assert_gapless(first, 20)

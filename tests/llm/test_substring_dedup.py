@@ -38,7 +38,8 @@ def test_suffixes_and_their_common_prefixes(parts):
     assert order.tolist() == sorted(range(len(data)), key=lambda at: data[at:])
     suffixes = [b"", *(data[at:] for at in order)]
     expected = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
-    assert permuted_common_prefixes(np.frombuffer(data, np.uint8), order)[order].tolist() == expected
+    found = permuted_common_prefixes(np.frombuffer(data, np.uint8), order)
+    assert found[order].tolist() == expected
 
 
 def test_suffixes_of_a_long_text():
@@ -71,7 +72,7 @@ def test_blocks_and_shards_have_no_effect_on_the_result(large, window, block_byt
     texts = ["".join(part() for _ in range(draw.randint(0, 5))) for _ in range(300)] + [source] * 2
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     result = remove_repeated_text(documents(large, rows), window, block_bytes, shard_bytes)
-    found = [(i, n, tuple(map(tuple, spans)), bytes(kept)) for i, n, spans, kept in result.collect()]
+    found = [(i, n, tuple(map(tuple, spans)), kept) for i, n, spans, kept in result.collect()]
     assert bag(found) == bag(without_repeats(rows, window))
 
 
@@ -96,6 +97,7 @@ def test_a_passage_of_every_document_does_not_gather_in_one_route():
 
 
 def test_recut_batches_hold_whole_groups():
-    batches = [pa.record_batch({"key": pa.array(k, pa.int64())}) for k in ([1, 2], [2], [], [2], [3], [3, 4])]
+    keys = [1, 2], [2], [], [2], [3], [3, 4]
+    batches = [pa.record_batch({"key": pa.array(each, pa.int64())}) for each in keys]
     found = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
     assert found == [[1], [2, 2, 2], [3, 3], [4]]
