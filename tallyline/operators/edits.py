@@ -8,6 +8,7 @@ therefore emits a hash for each of its deletions, and an equi-join on the hashes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import salted_join
 from tallyline.session import shuffle_partitions
 
 _MIN_SEGMENT = 32
@@ -23,8 +24,8 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     as_written = _deletion_keys(spread, n_inserted=0)
     either = as_written.unionByName(_deletion_keys(spread, n_inserted=1))
     candidates = (
-        as_written.selectExpr("id AS a", "key")
-        .join(either.withColumnRenamed("id", "b").hint("merge"), "key")
+        salted_join(either, as_written.selectExpr("id AS a", "key"), "key", origin="id")
+        .withColumnRenamed("id", "b")
         .where("a < b OR is_longer")
         .groupBy("a", "b", "is_longer")
         .agg(F.min("position").alias("position"))

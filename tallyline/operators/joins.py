@@ -5,7 +5,7 @@ computed and measured first. A small lookup is broadcast, and the large table is
 Otherwise both are shuffled, with the rows of each hot key spread over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import dataclass
 
@@ -20,9 +20,10 @@ from tallyline.workspace import checkpoint_and_measure
 BROADCAST_SETTING = "spark.tallyline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_HASH = "_hash"
 _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 32
-_SAMPLE_FRACTION = 0.01
+_SAMPLED_ONE_IN = 100
 _MIN_SAMPLED_ROWS = 10
 
 Keys = str | Sequence[str]
@@ -33,12 +34,27 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner
     return Lookup(lookup).attach(facts, on, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join facts with a lookup that is known to be large, without storing or measuring it."""
-    hot = HotKeys.find(facts, _as_list(on))
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", origin: str = "line_id"
+) -> DataFrame:
+    """Join facts with a lookup that is known to be large, without storing or measuring it.
+
+    `origin` is as for `HotKeys.find`.
+    """
+    hot = HotKeys.find(facts, _as_list(on), origin)
     return hot.join(hot.scatter(facts), lookup, how)
 
 
+def having_keys_of(wanted: DataFrame, on: Keys) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose keys are among those of `wanted`. Nulls equal each other.
+
+    It compares hashes, which keeps the lookup narrow, and may thus let another key through.
+    """
+    hashed = F.xxhash64(*_as_list(on))
+    known = Lookup(wanted.select(hashed.alias(_HASH)).distinct())
+    return lambda rows: known.attach(rows.withColumn(_HASH, hashed), _HASH, "left_semi").drop(_HASH)
+
+
 class Lookup:
     """A checkpointed lookup of known size, for use in several joins.
 
@@ -112,22 +128,31 @@ class HotKeys:
     keys: list[str]
     hashes: list[int]
     n_salts: int
+    origin: str | None
 
     @classmethod
-    def find(cls, facts: DataFrame, keys: list[str]) -> "HotKeys":
-        """Find, in a sample, the keys that hold more than half of an average partition."""
+    def find(cls, facts: DataFrame, keys: list[str], origin: str = "line_id") -> "HotKeys":
+        """Find, in a sample, the keys that hold more than half of an average partition.
+
+        If the facts have the column `origin`, the id of the stored row that each comes from, the
+        sample is a filter on it. Spark moves that down to the scan, so the other rows are not even
+        parsed. Facts without it are computed in full, and had better be checkpointed.
+        """
         n_salts = 2 * shuffle_partitions(facts.sparkSession)
+        if origin in facts.columns:
+            sample = facts.where(F.xxhash64(origin) % _SAMPLED_ONE_IN == 0)
+        else:
+            sample, origin = facts.sample(1 / _SAMPLED_ONE_IN, seed=0), None
         # The rollup adds the size of the whole sample, under a null hash.
         counts = dict(
-            facts.sample(_SAMPLE_FRACTION, seed=0)
-            .select(F.xxhash64(*keys).alias("hash"))
+            sample.select(F.xxhash64(*keys).alias("hash"))
             .rollup("hash")
             .count()
             .orderBy(F.desc("count"))
             .take(n_salts + 1)
         )
         least = max(counts.pop(None, 0) / n_salts, _MIN_SAMPLED_ROWS)
-        return cls(keys, [hashed for hashed, n in counts.items() if n >= least], n_salts)
+        return cls(keys, [hashed for hashed, n in counts.items() if n >= least], n_salts, origin)
 
     @property
     def join_keys(self) -> list[str]:
@@ -135,10 +160,11 @@ class HotKeys:
         return [*self.keys, _SALT] if self.hashes else self.keys
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Salt the rows of hot keys by the partition they are in, as a retried task will again."""
+        """Salt the rows of hot keys by their origin or partition, as a retried task will again."""
         if not self.hashes:
             return facts
-        salt = F.when(self._is_hot(), F.spark_partition_id() % self.n_salts).otherwise(0)
+        source = F.hash(self.origin) if self.origin else F.spark_partition_id()
+        salt = F.when(self._is_hot(), F.pmod(source, F.lit(self.n_salts))).otherwise(0)
         return facts.withColumn(_SALT, salt)
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str) -> DataFrame:

@@ -88,7 +88,7 @@ def _audience_sizes(listed: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
     )
     return (
-        lookup_join(given(ratings).select("movie_id", "user_id"), masks, "movie_id")
+        lookup_join(given(ratings), masks, "movie_id")
         .groupBy("user_id", "word")
         .agg(F.bit_or("mask").alias("mask"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))

@@ -15,12 +15,13 @@ def genre_movies_with_ratings(movies: DataFrame, ratings: DataFrame, genre: str)
     and the movies that none of them found are added afterwards.
     """
     chosen = Lookup(titles_in_genre(movies, genre))
-    lines = ratings.selectExpr("movie_id", "line_id AS rating_line_id", "user_id", "rating")
-    rated = checkpoint(chosen.attach(lines, "movie_id"))
-    unrated = chosen.rows.join(rated.select("movie_id").distinct(), "movie_id", "left_anti")
-    return rated.unionByName(unrated, allowMissingColumns=True).select(
-        "movie_id", "rating_line_id", "title", "user_id", "rating"
+    rated = checkpoint(
+        chosen.attach(ratings, "movie_id").selectExpr(
+            "movie_id", "line_id AS rating_line_id", "title", "user_id", "rating"
+        )
     )
+    unrated = chosen.rows.join(rated.select("movie_id").distinct(), "movie_id", "left_anti")
+    return rated.unionByName(unrated, allowMissingColumns=True)
 
 
 def ratings_of_genre(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
@@ -31,9 +32,8 @@ def ratings_of_genre(movies: DataFrame, ratings: DataFrame, genre: str) -> DataF
 
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rated ids that no movie line lists, and whose ratings the rankings therefore drop."""
-    lines = ratings.select("movie_id", "user_id", "delivered_on")
     return (
-        lookup_join(lines, movies.select("movie_id").distinct(), "movie_id", "left_anti")
+        lookup_join(ratings, movies.select("movie_id").distinct(), "movie_id", "left_anti")
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("n_lines"),
