@@ -1,13 +1,14 @@
 """Listing pairs of group members, for results that consist of such pairs.
 
-Groups are cut into chunks of bounded size, and every pair of chunks is a unit of work of its own.
-So the pairs of a large group come from many tasks, and no task holds a whole group.
+Groups are cut into chunks of bounded size, and every pair of chunks, a tile, is a unit of work of
+its own. Tiles are made from the chunks' numbers and then fetch their members chunk by chunk. So the
+pairs of a large group come from many tasks, and no task holds a whole group.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import lookup_join
+from tallyline.operators.joins import Lookup
 from tallyline.session import shuffle_partitions
 from tallyline.workspace import checkpoint
 
@@ -16,10 +17,9 @@ CHUNK_SIZE = 256
 
 def pairs_within(members: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """From distinct rows (`group`, `member`), a row (`a`, `b`) with a < b per pair and group."""
-    sizes = members.groupBy("group").count().where("count > 1")
-    chunks = _chunks(members, sizes, chunk_size)
-    first = _side(chunks, "a").withColumn("group_b", F.col("group_a"))
-    return _expand(first.join(_side(chunks, "b").hint("merge"), "group_b"))
+    groups = _chunk_counts(members.groupBy("group").count().where("count > 1"), chunk_size)
+    links = groups.rows.select("*", "*").toDF("group_a", "n_chunks_a", "group_b", "n_chunks_b")
+    return _expand(links, _chunks(members, groups))
 
 
 def pairs_between(members: DataFrame, links: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -31,31 +31,37 @@ def pairs_between(members: DataFrame, links: DataFrame, chunk_size: int = CHUNK_
     links = checkpoint(links)
     linked = links.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
     sizes = members.groupBy("group").count().join(linked, "group", "left_semi")
-    chunks = _chunks(members, sizes, chunk_size)
-    return _expand(links.join(_side(chunks, "a"), "group_a").join(_side(chunks, "b"), "group_b"))
+    groups = _chunk_counts(sizes, chunk_size)
+    for side in "ab":
+        links = groups.renamed(f"group_{side}", f"n_chunks_{side}").attach(links, f"group_{side}")
+    return _expand(links, _chunks(members, groups))
 
 
-def _chunks(members: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFrame:
-    chunk = F.pmod(F.xxhash64("member"), F.ceil(F.col("count") / chunk_size))
+def _chunk_counts(sizes: DataFrame, chunk_size: int) -> Lookup:
+    return Lookup(sizes.select("group", F.ceil(F.col("count") / chunk_size).alias("n_chunks")))
+
+
+def _chunks(members: DataFrame, groups: Lookup) -> DataFrame:
     return checkpoint(
-        lookup_join(members, sizes, "group")
-        .groupBy("group", chunk.alias("chunk"))
+        groups.attach(members, "group")
+        .groupBy("group", F.pmod(F.xxhash64("member"), "n_chunks").alias("chunk"))
         .agg(F.collect_list("member").alias("members"))
     )
 
 
-def _side(chunks: DataFrame, side: str) -> DataFrame:
-    return chunks.toDF(f"group_{side}", f"chunk_{side}", f"members_{side}")
-
-
-def _expand(tiles: DataFrame) -> DataFrame:
+def _expand(links: DataFrame, chunks: DataFrame) -> DataFrame:
+    tiles = links
+    for side, first in (("a", "0L"), ("b", "if(group_a = group_b, chunk_a, 0L)")):
+        place = [f"group_{side}", f"chunk_{side}"]
+        numbers = F.expr(f"explode(sequence({first}, n_chunks_{side} - 1))")
+        described = chunks.toDF(*place, f"members_{side}").hint("merge")
+        tiles = tiles.withColumn(f"chunk_{side}", numbers).join(described, place)
     tile = ["group_a", "chunk_a", "group_b", "chunk_b"]
     return (
-        tiles.where("group_a != group_b OR chunk_a <= chunk_b")
-        .repartition(shuffle_partitions(tiles.sparkSession), *tile)
+        tiles.repartition(shuffle_partitions(tiles.sparkSession), *tile)
         .withColumn("a", F.explode("members_a"))
         .withColumn("b", F.explode("members_b"))
         .where("group_a != group_b OR chunk_a != chunk_b OR a < b")
         .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-        .drop(*tile, "members_a", "members_b")
+        .drop(*tile, "n_chunks_a", "n_chunks_b", "members_a", "members_b")
     )
