@@ -1,51 +1,38 @@
-"""MinHash bands, which put similar sets into common buckets, and the exact overlap of set pairs.
+"""MinHash bands, which propose pairs of similar sets, and the exact overlap of such pairs.
 
 Sets are given as distinct rows (`set_id`, `element`) and are never gathered into one row. Two sets
-of Jaccard similarity s agree on a band with probability s ** 4, so they share one of the 24 bands
-with probability 0.998 at s = 0.7 and 0.79 at s = 0.5 (Broder 1997; Indyk and Motwani 1998).
+of Jaccard similarity s agree on a band of r hashes with probability s ** r, and are proposed if
+they agree on any band (Broder 1997; Indyk and Motwani 1998). No other set has a say in that.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.pairs import pairs_within
 from tallyline.workspace import checkpoint
 
-N_BANDS = 24
-HASHES_PER_BAND = 4
-CROWDED_BUCKET = 32
 
-
-def buckets(elements: DataFrame) -> DataFrame:
-    """The rows (`set_id`, `bucket`), one for each band. Fastest on rows clustered by set."""
-    minima = (F.min(F.xxhash64("code", F.lit(seed))) for seed in range(HASHES_PER_BAND))
-    return (
+def candidate_pairs(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
+    """Each pair of sets (`a`, `b`) that agree on a band, once. Fastest on rows clustered by set."""
+    minima = (F.min(F.xxhash64("code", F.lit(seed))) for seed in range(hashes_per_band))
+    banded = checkpoint(
         elements.withColumn("code", F.xxhash64("element"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(N_BANDS))))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .withColumn("code", F.xxhash64("code", "band"))
         .groupBy("set_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
     )
-
-
-def shared_buckets(elements: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:
-    """The `buckets` that hold more than one set, with the crowded ones subdivided.
-
-    An element that is in a large share of all sets crowds some buckets with sets that have little
-    else in common. The members of a crowded bucket must therefore agree on a second band as well.
-    Even if all their buckets are crowded, two sets at s = 0.7 still meet with probability 0.988.
-    """
-    banded = checkpoint(buckets(elements))
-    sizes = banded.groupBy("bucket").count().where("count > 1")
-    shared = checkpoint(lookup_join(banded, sizes, "bucket"))
-    full = shared.where(F.col("count") > crowded).select("set_id", "bucket")
-    subdivided = (
-        full.join(full.toDF("set_id", "second"), "set_id")
-        .where("bucket < second")
-        .select("set_id", F.xxhash64("bucket", "second"))
+    shared = lookup_join(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket")
+    # A member brings its smaller buckets along, so a pair can tell the first one in which it meets.
+    members = checkpoint(
+        shared.groupBy("set_id")
+        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .selectExpr("*", "posexplode(buckets) AS (n_before, group)")
+        .selectExpr("group", "struct(set_id, slice(buckets, 1, n_before) AS earlier) AS member")
     )
-    return shared.where(F.col("count") <= crowded).select("set_id", "bucket").union(subdivided)
+    first_meetings = pairs_within(members).where("NOT arrays_overlap(a.earlier, b.earlier)")
+    return first_meetings.selectExpr("a.set_id AS a", "b.set_id AS b")
 
 
 def fingerprint(element: str) -> Column:

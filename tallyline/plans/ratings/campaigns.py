@@ -1,15 +1,23 @@
 """Finding groups of accounts that push movies up or down together.
 
-A burst is what one account rates on one UTC day. It is suspect if it covers many movies and lies,
-on the whole, well above or below what those movies usually get. Suspect bursts are linked if they
-lean the same way, fall within days of each other and cover mostly the same movies. A campaign is a
-connected group of linked bursts from several accounts. What its accounts rate on other days plays
-no part, so honest ratings neither hide a campaign nor get blamed for it.
+A rating *pushes* its movie by as much as it lies above or below what that usually gets. Time is cut
+into windows that overlap by half, short ones and long ones, so neither midnight nor a slow pace
+splits an attack. A push's *target* is its movie, direction and window. It is blamed in two ways:
+
+* A *wave* needs many accounts but only one movie: on some days it gets several times its usual
+  number of ratings, and their verdict is far from that of its other days. A rush on a new release
+  is no wave, since later raters agree with it or there are none to compare with.
+* *Lockstep* needs several movies but only two accounts. Their *bursts*, which are what they rate in
+  one window, cover mostly the same movies, too unusual a choice to be chance, and push hard on
+  several common targets. Mixing in some middling ratings does not hide that.
+
+A campaign is a group of accounts and days that blamed pushes on common targets connect. What its
+accounts rate on other days is not held against them.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import utc_date
@@ -21,68 +29,57 @@ from tallyline.plans.movies.rankings import top_movies
 from tallyline.plans.ratings.totals import STARS, given, rating_totals
 from tallyline.workspace import checkpoint, checkpoint_and_measure
 
-_BURST = ["user_id", "rated_on"]
+_ACCOUNT_DAY = ["user_id", "rated_on"]
+_BLAMED = [*_ACCOUNT_DAY, "movie_id", "push", "target"]
 _DAYS_AT_THE_MEAN = 5
+# Twice the standard deviation of honest ratings, in stars.
+_NOISE = 2.2
 
 
 @dataclass(frozen=True)
 class CampaignRules:
     """What it takes to be a campaign."""
 
-    min_movies: int = 8
     min_push: float = 0.5
+    # Ratings this many days apart always share a window, and those twice as far apart never.
+    days_apart: tuple[int, ...] = (1, 7)
+    # Lockstep.
+    min_movies: int = 5
     min_similarity: float = 0.5
-    # Bursts this many days apart are always close enough, and those twice as far apart never.
-    days_apart: int = 3
-    min_accounts: int = 2
+    # Waves.
+    min_wave_accounts: int = 20
+    min_surge: float = 3.0
+    min_other_days: int = 5
 
 
 def campaign_bursts(ratings: DataFrame, rules: CampaignRules = CampaignRules()) -> DataFrame:
-    """One row per account and day that belongs to a campaign.
+    """One row per account and UTC day that belongs to a campaign.
 
-    `campaign_id` is the campaign's first day and the smallest account of that day, `n_accounts`
-    its size, `n_movies` the movies of this burst and `push` how many stars the burst lies above
-    their usual rating. `direction` is `up` or `down`.
+    `campaign_id` is the campaign's first day and the smallest account of that day, and `n_accounts`
+    its size. The account pushed `n_movies` on that day, by `push` stars on average. `direction` is
+    `up`, `down` or `both`.
     """
     lines = checkpoint(
         given(ratings)
-        .where(F.col("rating").between(STARS[0], STARS[-1]))
-        .select("user_id", utc_date("rated_at").alias("rated_on"), "movie_id", "rating")
-        .groupBy(*_BURST, "movie_id")
+        .where(F.col("rating").between(STARS[0], STARS[-1]) & F.col("rated_at").isNotNull())
+        .groupBy("user_id", utc_date("rated_at").alias("rated_on"), "movie_id")
         .agg(F.avg("rating").alias("rating"))
     )
-    suspects = Lookup(
-        lookup_join(lines.where("rated_on IS NOT NULL"), _usual_ratings(lines), "movie_id")
-        .groupBy(*_BURST)
-        .agg(F.count("*").alias("n_movies"), F.expr("avg(rating - usual) AS push"))
-        .where((F.col("n_movies") >= rules.min_movies) & (F.abs("push") >= rules.min_push))
-        .withColumn("direction", F.when(F.col("push") > 0, "up").otherwise("down"))
-        .withColumn("set_id", F.expr("shiftleft(bigint(user_id), 32) + unix_date(rated_on)"))
-    )
-    movies = suspects.attach(lines, _BURST).selectExpr("set_id", "movie_id AS element")
-
-    links = _linked_bursts(suspects.rows, checkpoint(cluster_by(movies, "set_id")), rules)
-    grouped = checkpoint(
-        suspects.rows.join(connected_components(links).toDF("set_id", "component"), "set_id")
-    )
-    first = F.min(F.struct("rated_on", "user_id"))
-    campaigns = (
-        grouped.groupBy("component")
-        .agg(
-            F.concat_ws("/", first["rated_on"], first["user_id"]).alias("campaign_id"),
-            F.count_distinct("user_id").alias("n_accounts"),
-        )
-        .where(F.col("n_accounts") >= rules.min_accounts)
-    )
-    return lookup_join(grouped, campaigns, "component").select(
-        "campaign_id", *_BURST, "direction", "n_accounts", "n_movies", "push"
+    days, overall = checkpoint_and_measure(
+        lines.groupBy("movie_id", "rated_on").agg(F.expr("count(*) n"), F.expr("avg(rating) mean")),
+        mean=F.avg("mean"),
     )
+    compared = lookup_join(lines, _usual_ratings(days, overall["mean"] or 0.0), "movie_id")
+    pushes = checkpoint(compared.select(*lines.columns, F.expr("rating - usual AS push")))
+    in_waves = checkpoint(_in_waves(pushes, days, rules))
+    return _campaigns(checkpoint(in_waves.union(_in_lockstep(pushes, in_waves, rules))))
 
 
 def without_campaigns(ratings: DataFrame, bursts: DataFrame) -> DataFrame:
     """The rating lines that are in none of the given `campaign_bursts`."""
     dated = ratings.withColumn("rated_on", utc_date("rated_at"))
-    return lookup_join(dated, bursts.select(*_BURST), _BURST, "left_anti").select(*ratings.columns)
+    kept = lookup_join(dated, bursts.select(*_ACCOUNT_DAY), _ACCOUNT_DAY, "left_anti")
+    return kept.select(*ratings.columns)
 
 
 def honest_top_movies(movies: DataFrame, ratings: DataFrame, genre: str, k: int) -> DataFrame:
@@ -91,44 +88,148 @@ def honest_top_movies(movies: DataFrame, ratings: DataFrame, genre: str, k: int)
     return top_movies(titles_in_genre(movies, genre), totals, k).drop("rating_sum")
 
 
-def _usual_ratings(lines: DataFrame) -> DataFrame:
+def _usual_ratings(days: DataFrame, overall_mean: float) -> DataFrame:
     """`movie_id`, `usual`: a mean over days, pulled towards that of all movies.
 
     As every day counts once, even a campaign that gives most of a movie's ratings hardly moves it.
     """
-    movies, overall = checkpoint_and_measure(
-        lines.groupBy("movie_id", "rated_on")
-        .agg(F.avg("rating").alias("rating"))
-        .groupBy("movie_id")
-        .agg(F.sum("rating").alias("total"), F.count("*").alias("n_days")),
-        mean=F.sum("total") / F.sum("n_days"),
+    usual = (F.sum("mean") + _DAYS_AT_THE_MEAN * overall_mean) / (F.count("*") + _DAYS_AT_THE_MEAN)
+    return days.groupBy("movie_id").agg(usual.alias("usual"))
+
+
+def _in_windows(dated: DataFrame, rules: CampaignRules) -> DataFrame:
+    """Each row once for every `window` that holds its day."""
+    windows = [
+        F.xxhash64(F.lit(days), F.floor(F.unix_date("rated_on") / days) + later)
+        for days in rules.days_apart
+        for later in (0, 1)
+    ]
+    return dated.withColumn("window", F.explode(F.array(*windows)))
+
+
+def _target() -> Column:
+    return F.xxhash64("movie_id", F.col("push") > 0, "window")
+
+
+def _in_waves(pushes: DataFrame, days: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The pushes on the days of a wave that go at least as far as its typical rating."""
+    movie = Window.partitionBy("movie_id")
+    other_mean = F.when(~F.col("is_surge"), F.col("mean"))
+    surges = (
+        days.withColumn("is_surge", F.col("n") >= rules.min_surge * F.median("n").over(movie))
+        .withColumn("other_mean", F.avg(other_mean).over(movie))
+        .withColumn("n_other_days", F.count(other_mean).over(movie))
+        .where(F.col("is_surge") & (F.col("n_other_days") >= rules.min_other_days))
+    )
+    by_chance = _NOISE * F.sqrt(1 / F.col("n") + 1 / F.col("n_other_days"))
+    waves = (
+        _in_windows(surges, rules)
+        .groupBy("movie_id", "window", "other_mean", "n_other_days")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n * mean) / sum(n) AS mean"),
+            F.collect_list("rated_on").alias("days"),
+        )
+        .withColumn("shift", F.expr("mean - other_mean"))
+        .where(F.col("n") >= rules.min_wave_accounts)
+        .where(F.abs("shift") >= rules.min_push + by_chance)
+        .select("movie_id", F.explode("days").alias("rated_on"), "window", "mean", "shift")
+    )
+    return (
+        lookup_join(pushes, waves, ["movie_id", "rated_on"])
+        .where("push * shift > 0 AND (rating - round(mean)) * shift >= 0")
+        .withColumn("target", _target())
+        .select(*_BLAMED)
     )
-    pull = _DAYS_AT_THE_MEAN * (overall["mean"] or 0.0)
-    usual = (F.col("total") + pull) / (F.col("n_days") + _DAYS_AT_THE_MEAN)
-    return movies.select("movie_id", usual.alias("usual"))
 
 
-def _linked_bursts(suspects: DataFrame, movies: DataFrame, rules: CampaignRules) -> DataFrame:
-    """Edges between similar bursts.
+def _in_lockstep(pushes: DataFrame, in_waves: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The strong pushes of similar bursts, as far as another such burst has the same target."""
+    aimed = _in_windows(pushes, rules).withColumns(
+        {"target": _target(), "set_id": F.xxhash64("user_id", "window")}
+    )
+    suspected = checkpoint(lookup_join(aimed, _suspect_bursts(aimed, in_waves, rules), "set_id"))
+    movies = suspected.selectExpr("set_id", "xxhash64(movie_id, window) AS element").distinct()
+    bursts = checkpoint(cluster_by(movies, "set_id"))
+    proposed = minhash.candidate_pairs(bursts, n_bands=32, hashes_per_band=3)
+    linked = (
+        minhash.exact_similarity(proposed, bursts)
+        .where(F.col("similarity") >= rules.min_similarity)
+        .select(F.explode(F.array("a", "b")).alias("set_id"))
+        .distinct()
+    )
+    strong = lookup_join(suspected.where(F.abs("push") >= rules.min_push), linked, "set_id")
+    joint = checkpoint(lookup_join(strong, _common_targets(strong), "target"))
+    enough = joint.groupBy("set_id").count().where(F.col("count") >= rules.min_movies)
+    return lookup_join(joint, enough, "set_id").select(*_BLAMED)
+
+
+def _suspect_bursts(aimed: DataFrame, in_waves: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The `set_id` of the bursts that are worth comparing.
 
-    Each burst is compared only with one member of each of its MinHash buckets. That is enough to
-    connect a campaign, and keeps the work linear even if it has millions of accounts.
+    Enough of their targets must be someone else's too, and these together must be less likely than
+    one in all pairs of the window's bursts. Bursts whose days all belong to waves need no further
+    proof, which is why a ring of millions of accounts is never compared pair by pair.
     """
-    period = F.floor(F.unix_date("rated_on") / rules.days_apart)
-    bucketed = checkpoint(
-        minhash.buckets(movies)
-        .join(suspects, "set_id")
-        .withColumn("period", F.explode(F.array(period, period + 1)))
-        .select(F.xxhash64("bucket", "direction", "period").alias("bucket"), "set_id")
+    windows = Lookup(
+        aimed.groupBy("window").agg(
+            F.count("*").alias("n_pushes"), F.approx_count_distinct("user_id").alias("n_bursts")
+        )
     )
-    leaders = (
-        bucketed.groupBy("bucket")
-        .agg(F.min("set_id").alias("b"), F.count("*").alias("n"))
-        .where("n > 1")
+    settled = in_waves.select(*_ACCOUNT_DAY, F.lit(True).alias("in_wave")).distinct()
+    described = lookup_join(aimed, _common_targets(aimed), "target", "left")
+    bursts = (
+        lookup_join(described, settled, _ACCOUNT_DAY, "left")
+        .groupBy("set_id", "window")
+        .agg(
+            F.count("*").alias("size"),
+            F.count("n_hits").alias("n_common"),
+            F.avg(F.log("n_hits")).alias("log_hits"),
+            F.avg(F.when(F.col("n_hits") > 0, F.abs("push"))).alias("push"),
+            F.count("in_wave").alias("n_settled"),
+        )
+        .where(f"n_common >= greatest({rules.min_movies}, {rules.min_similarity} * size)")
+        .where(F.col("push") >= rules.min_push)
+        .where("n_settled < size")
     )
-    proposed = lookup_join(bucketed, leaders, "bucket").selectExpr("set_id AS a", "b")
-    return checkpoint(
-        minhash.exact_similarity(proposed.where("a != b").distinct(), movies)
-        .where(F.col("similarity") >= rules.min_similarity)
-        .selectExpr("a AS source", "b AS target")
+    surprise = "n_common * (ln(n_pushes / size) - log_hits)"
+    unusual = windows.attach(checkpoint(bursts), "window").where(f"{surprise} >= 2 * ln(n_bursts)")
+    return unusual.select("set_id")
+
+
+def _common_targets(aimed: DataFrame) -> DataFrame:
+    """Each `target` that several accounts push, with the number of its pushes as `n_hits`."""
+    return (
+        aimed.groupBy("target")
+        .agg(F.count("*").alias("n_hits"), F.expr("min(user_id) < max(user_id) AS is_common"))
+        .where("is_common")
+        .drop("is_common")
+    )
+
+
+def _campaigns(blamed: DataFrame) -> DataFrame:
+    """Group the accounts' days through their targets, and describe each."""
+    # Targets get the smaller names, so that the first contraction gathers each target's accounts.
+    node = F.shiftrightunsigned(F.xxhash64(*_ACCOUNT_DAY), 1)
+    links = blamed.select(node.alias("source"), F.expr("~shiftrightunsigned(target, 1) AS target"))
+    lean = F.sum("push") / F.sum(F.abs("push"))
+    direction = F.when(lean > 0.5, "up").when(lean < -0.5, "down").otherwise("both")
+    grouped = checkpoint(
+        blamed.drop("target")
+        .distinct()
+        .groupBy(*_ACCOUNT_DAY, node.alias("node"))
+        .agg(
+            direction.alias("direction"),
+            F.count("*").alias("n_movies"),
+            F.avg(F.abs("push")).alias("push"),
+        )
+        .join(connected_components(links), "node")
+    )
+    first = F.min(F.struct("rated_on", "user_id"))
+    campaigns = grouped.groupBy("component").agg(
+        F.concat_ws("/", first["rated_on"], first["user_id"]).alias("campaign_id"),
+        F.count_distinct("user_id").alias("n_accounts"),
+    )
+    return lookup_join(grouped, campaigns.where("n_accounts > 1"), "component").select(
+        "campaign_id", *_ACCOUNT_DAY, "direction", "n_accounts", "n_movies", "push"
     )

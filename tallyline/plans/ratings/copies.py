@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import minhash
 from tallyline.operators.joins import Lookup, cluster_by, lookup_join
-from tallyline.operators.pairs import pairs_between, pairs_within
+from tallyline.operators.pairs import pairs_between
 from tallyline.plans.ratings.totals import given
 from tallyline.workspace import checkpoint
 
+N_BANDS = 32
+HASHES_PER_BAND = 6
+
 
 def approx_similar_raters(
     ratings: DataFrame, min_movies: int = 10, min_similarity: float = 0.7
 ) -> DataFrame:
     """Pairs of users whose sets of movies reach a Jaccard similarity, with exact figures.
 
-    MinHash proposes the pairs, so about one in 500 of those right at 0.7 is missed, and more at
+    MinHash proposes the pairs, so about one in 50 of those right at 0.7 is missed, and more at
     lower thresholds. Accounts with identical sets are compared once, through the smallest of them.
     """
     seen = checkpoint(
@@ -37,7 +40,7 @@ def approx_similar_raters(
     originals = accounts.where("member = group").selectExpr("member AS set_id")
     compared = checkpoint(cluster_by(lookup_join(seen, originals, "set_id"), "set_id"))
 
-    proposed = pairs_within(minhash.shared_buckets(compared).toDF("member", "group")).distinct()
+    proposed = minhash.candidate_pairs(compared, N_BANDS, HASHES_PER_BAND)
     links = (
         minhash.exact_similarity(proposed, compared)
         .where(F.col("similarity") >= min_similarity)
