@@ -1,77 +1,116 @@
-"""Counting how many baskets hold two items, without making a row of every pair in a basket.
+"""Each item's most similar items by the baskets that they share, exactly, without rows for pairs.
 
-This is a sparse matrix product, done row by row (Gustavson 1978). Each item is sent the rest of
-each of its baskets as one array, and counts its partners in NumPy. Most pairs occur once or twice;
-they never leave the task.
+This is a sparse matrix product, done row by row (Gustavson 1978). Items are dealt to tiles. A tile
+is sent each basket that holds one of its items, once and as an array. It counts every item's
+partners in NumPy and lets only the best of them out. An item that is in too many baskets for one
+tile is counted in several, and its counts are added up afterwards.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.ordering import number_rows
+from tallyline.operators.ranking import check_k, top_k_per_group
 from tallyline.session import shuffle_partitions
-from tallyline.workspace import checkpoint
+from tallyline.workspace import checkpoint, checkpoint_and_measure
 
-Batches = Iterator[pa.RecordBatch]
+CHUNK_SIZE = 4096
+PAIRS_PER_TILE = 4_000_000
 
+# An item's code holds the number of its baskets and, in so many bits below, its place among all.
+_PLACE_BITS = 31
 
-def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
-    """The rows (`a`, `b`, `count`), with a < b, of items that share at least `min_count` baskets.
 
-    `baskets` has a sorted array `basket` of bounded size and the `n_copies` of it. Items are
-    numbered from 1, the commonest first. A pair is counted by its rarer item, so the commonest one
-    has no work at all. The next few are split over all tasks, and an item further down the list
-    cannot hold more than half of an average task's rows.
+def nearest_items(
+    contents: DataFrame, k: int, min_shared: int, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """From distinct rows (`basket`, `item`), each `item`'s k best by Jaccard `similarity`.
+
+    The rows also have the `other` item, its `place` and `n_shared`, which is at least `min_shared`.
+    Ties go to the smaller item. Baskets travel in arrays of about `chunk_size` items, which has no
+    effect on the result. The input should be checkpointed, and have fewer than 2 ** 31 items.
     """
-    n_tasks = shuffle_partitions(baskets.sparkSession)
-    n_split = 2 * n_tasks
-    is_split = F.col("b") <= n_split
-    counts = checkpoint(
-        baskets.selectExpr("*", "xxhash64(basket) AS salt")
-        .selectExpr("*", "posexplode(basket) AS (n_before, b)")
-        .where("n_before > 0")
-        .select(
-            "b",
-            F.slice("basket", 1, F.col("n_before")).alias("partners"),
-            "n_copies",
-            F.when(is_split, F.col("salt")).alias("salt"),
+    check_k(k)
+    competing = contents.groupBy("item").count().where(F.col("count") >= min_shared)
+    items = Lookup(
+        number_rows(competing, ["item"], "place").selectExpr(
+            "item", f"shiftleft(count, {_PLACE_BITS}) + place AS code"
         )
-        .repartition(n_tasks, "b", "salt")
-        .drop("salt")
-        .sortWithinPartitions("b")
-        .mapInArrow(_partner_counter(min_count, n_split), "a bigint, b bigint, count bigint")
     )
-    summed = counts.where(is_split).groupBy("a", "b").agg(F.sum("count").alias("count"))
-    return counts.where(~is_split).union(summed.where(F.col("count") >= min_count))
-
-
-def _partner_counter(min_count: int, n_split: int) -> Callable[[Batches], Batches]:
-    """The task of `frequent_pairs`. It holds one batch and the counts of one unfinished item."""
-
-    def tally(a: np.ndarray, b: np.ndarray, count: np.ndarray) -> np.ndarray:
-        # b is sorted, so its position among the batch's items can lead a combined sort key.
-        key = np.cumsum(np.diff(b, prepend=b[0]) > 0) * (a.max() + 1) + a
-        order = np.argsort(key)
-        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-        return np.stack([a[order[starts]], b[starts], np.add.reduceat(count[order], starts)])
-
-    def frequent(pairs: np.ndarray) -> pa.RecordBatch:
-        _, b, count = pairs
-        kept = pairs[:, (count >= min_count) | (b <= n_split)]
-        return pa.record_batch(list(kept), names=["a", "b", "count"])
-
-    def count_partners(batches: Batches) -> Batches:
-        unfinished = np.empty((3, 0), np.int64)
-        for batch in batches:
-            items, partners, n_copies = batch.columns
-            sizes = partners.value_lengths().to_numpy()
-            new = (partners.flatten(), np.repeat(items, sizes), np.repeat(n_copies, sizes))
-            pairs = tally(*map(np.concatenate, zip(unfinished, new)))
-            finished, unfinished = np.hsplit(pairs, [np.searchsorted(pairs[1], pairs[1, -1])])
-            yield frequent(finished)
-        yield frequent(unfinished)
+    coded = checkpoint(items.attach(contents, "item").drop("item"))
+    counts = checkpoint(
+        _tiles(coded, chunk_size)
+        .groupBy("tile")
+        .applyInArrow(_counter(k, min_shared), "a long, b long, n_shared long, is_whole boolean")
+    )
+    summed = counts.where("NOT is_whole").groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))
+    n_either = f"shiftright(a, {_PLACE_BITS}) + shiftright(b, {_PLACE_BITS}) - n_shared"
+    scored = (
+        counts.where("is_whole")
+        .drop("is_whole")
+        .union(summed.where(F.col("n_shared") >= min_shared))
+        .withColumn("similarity", F.expr(f"n_shared / ({n_either})"))
+    )
+    order = [F.desc("similarity"), F.col("b") % (1 << _PLACE_BITS)]
+    best = checkpoint(top_k_per_group(scored, ["a"], order, k))
+    named = items.renamed("other", "b").attach(items.renamed("item", "a").attach(best, "a"), "b")
+    return named.select("item", "other", "place", "n_shared", "similarity")
+
+
+def _tiles(coded: DataFrame, chunk_size: int) -> DataFrame:
+    """Rows of a `tile`, its `items` in one basket, and a chunk of that basket as `partners`."""
+    sizes, totals = checkpoint_and_measure(
+        coded.groupBy("basket").count(),
+        n_rows=F.expr("coalesce(sum(count), 1)"),
+        n_pairs=F.expr("coalesce(sum(double(count) * count), 0)"),
+    )
+    n_tasks = shuffle_partitions(coded.sparkSession)
+    n_tiles = max(4 * n_tasks, int(totals["n_pairs"] / PAIRS_PER_TILE))
+    n_parts = F.ceil(F.shiftright("code", _PLACE_BITS) * (n_tiles / totals["n_rows"]))
+    tile = F.pmod(F.xxhash64("code", F.pmod(F.xxhash64("basket"), n_parts)), F.lit(n_tiles))
+
+    large = sizes.where(F.col("count") > chunk_size)
+    sized = lookup_join(coded, large, "basket", "left").withColumn(
+        "n_chunks", F.ceil(F.coalesce("count", F.lit(1)) / chunk_size)
+    )
+    chunks = sized.groupBy("basket", F.pmod(F.xxhash64("code"), "n_chunks").alias("chunk")).agg(
+        F.collect_list("code").alias("partners")
+    )
+    return (
+        sized.groupBy("basket", "n_chunks", tile.alias("tile"))
+        .agg(F.collect_list("code").alias("items"))
+        .withColumn("chunk", F.expr("explode(sequence(0, n_chunks - 1))"))
+        .repartition(n_tasks, "basket", "chunk")
+        .join(chunks.hint("merge"), ["basket", "chunk"])
+        .select("tile", "items", "partners")
+        .repartition(n_tasks, "tile")
+    )
+
+
+def _counter(k: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
+    """What a tile does. An item whose baskets are not all here passes on all its counts."""
+
+    def count_partners(tile: pa.Table) -> pa.Table:
+        baskets = tile["partners"].to_numpy()
+        items = pc.list_flatten(tile["items"]).to_numpy()
+        order = items.argsort()
+        distinct, starts = np.unique(items[order], return_index=True)
+        rows = pc.list_parent_indices(tile["items"].combine_chunks()).to_numpy()[order]
+        found = []
+        for item, own in zip(distinct, np.split(rows, starts[1:])):
+            partners, shared = np.unique(np.concatenate(baskets[own]), return_counts=True)
+            size, kept = item >> _PLACE_BITS, np.flatnonzero(partners != item)
+            if is_whole := shared[partners.searchsorted(item)] == size:
+                kept = kept[shared[kept] >= min_shared]
+                sizes, places = np.divmod(partners[kept], 1 << _PLACE_BITS)
+                kept = kept[np.lexsort([places, -shared[kept] / (size + sizes - shared[kept])])[:k]]
+            found.append(np.broadcast_arrays(item, partners[kept], shared[kept], is_whole))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["a", "b", "n_shared", "is_whole"])
 
     return count_partners

@@ -1,112 +1,18 @@
-"""For each movie, the movies whose audience overlaps most with its own. The result is exact.
-
-Counting shared users costs the square of a user's number of movies, so it is done only for light
-users, for whom that number is bounded. Heavy users count too, but through classes: movies with the
-same heavy users form a class, and the overlap is worked out once per pair of classes. An account
-that has rated the whole catalog thus costs one row per movie, not one per pair of movies.
-"""
+"""For each movie, the movies whose audience overlaps most with its own. The result is exact."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyline.operators.cooccurrence import frequent_pairs
-from tallyline.operators.joins import Lookup, lookup_join
-from tallyline.operators.minhash import fingerprint
-from tallyline.operators.ordering import number_rows
-from tallyline.operators.pairs import pairs_within
-from tallyline.operators.ranking import top_k_per_group
+from tallyline.operators.cooccurrence import nearest_items
 from tallyline.plans.ratings.totals import given
 from tallyline.workspace import checkpoint
 
-MOVIES_OF_A_LIGHT_USER = 1000
-
 
-def similar_movies(
-    ratings: DataFrame, k: int = 10, min_shared: int = 3, light_limit: int = MOVIES_OF_A_LIGHT_USER
-) -> DataFrame:
+def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """Each movie's k nearest by the Jaccard similarity of their audiences.
 
     Only pairs with at least `min_shared` common users compete; ties go to the smaller id as text.
-    `light_limit` decides how the work is done and has no effect on the result.
+    All users are treated alike. Each costs arithmetic, but no rows, in the square of their movies.
     """
-    seen = checkpoint(given(ratings).select("user_id", "movie_id").distinct())
-    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("n_users"))
-    competing = audiences.where(F.col("n_users") >= min_shared)
-    catalog = Lookup(number_rows(competing, [F.desc("n_users"), "movie_id"], "movie"))
-    heavy_users = Lookup(seen.groupBy("user_id").count().where(F.col("count") > light_limit))
-    coded = catalog.attach(seen, "movie_id").select("user_id", "movie")
-
-    baskets = (
-        heavy_users.attach(coded, "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("movie")).alias("basket"))
-        .where("size(basket) > 1")
-        .groupBy("basket")
-        .agg(F.count("*").alias("n_copies"))
-    )
-    min_light = max(min_shared - heavy_users.n_rows, 1)
-    shared = frequent_pairs(baskets, min_light).withColumnRenamed("count", "n_shared")
-    if heavy_users.n_rows:
-        heavy = checkpoint(heavy_users.attach(coded, "user_id", "left_semi"))
-        shared = _add_heavy_users(shared, heavy, catalog.rows, k, min_shared)
-
-    for end in "ab":
-        shared = catalog.renamed(f"id_{end}", f"n_{end}", end).attach(shared, end)
-    scored = shared.selectExpr(
-        "id_a AS a", "id_b AS b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
-    )
-    best = top_k_per_group(_both_ways(scored), ["a"], [F.desc("similarity"), "b"], k)
-    return best.selectExpr(
-        "a AS movie_id", "b AS other_movie_id", "place", "n_shared", "similarity"
-    )
-
-
-def _add_heavy_users(
-    shared: DataFrame, heavy: DataFrame, catalog: DataFrame, k: int, min_shared: int
-) -> DataFrame:
-    """Add the heavy users to the counts, and add the pairs that can win through them alone."""
-    classes = Lookup(heavy.groupBy("movie").agg(fingerprint("user_id").alias("class")))
-    overlaps = checkpoint(_class_overlaps(classes.attach(heavy, "movie")))
-
-    for end in "ab":
-        shared = classes.renamed(end, f"class_{end}").attach(shared, end, "left")
-    with_light_users = lookup_join(shared, overlaps, ["class_a", "class_b"], "left").selectExpr(
-        "a", "b", "n_shared + coalesce(n_heavy, 0) AS n_shared"
-    )
-
-    # Among partners with equally many shared heavy users, the smaller audience is the more
-    # similar. Shared light users only help it, and those pairs are counted above. So the k + 1
-    # smallest, one of which may be the movie itself, are the only others that can win.
-    smallest_first = ["n_users", "movie_id"]
-    members = catalog.join(classes.rows, "movie").withColumnsRenamed({"class": "class_b"})
-    smallest = top_k_per_group(members, ["class_b"], smallest_first, k + 1)
-    reachable = lookup_join(overlaps.where(F.col("n_heavy") >= min_shared), smallest, "class_b")
-    partners = top_k_per_group(reachable, ["class_a", "n_heavy"], smallest_first, k + 1)
-    heavy_only = (
-        lookup_join(
-            classes.rows.toDF("one", "class_a"),
-            partners.selectExpr("class_a", "movie AS other", "n_heavy"),
-            "class_a",
-        )
-        .where("one != other")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "n_heavy AS n_shared")
-    )
-    return checkpoint(
-        with_light_users.where(F.col("n_shared") >= min_shared)
-        .unionByName(heavy_only)
-        .groupBy("a", "b")
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
-
-
-def _class_overlaps(heavy: DataFrame) -> DataFrame:
-    """(`class_a`, `class_b`, `n_heavy`) in both directions, and for each class with itself."""
-    members = checkpoint(heavy.selectExpr("user_id AS group", "class AS member").distinct())
-    across = _both_ways(pairs_within(members).groupBy("a", "b").count())
-    within = members.groupBy("member").count().selectExpr("member AS a", "member AS b", "count")
-    return within.unionByName(across).toDF("class_a", "class_b", "n_heavy")
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    rest = [column for column in pairs.columns if column not in ("a", "b")]
-    return pairs.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", *rest)
+    seen = checkpoint(given(ratings).selectExpr("user_id AS basket", "movie_id AS item").distinct())
+    nearest = nearest_items(seen, k, min_shared)
+    return nearest.withColumnsRenamed({"item": "movie_id", "other": "other_movie_id"})

@@ -23,6 +23,21 @@ def overlaps(sets: dict) -> list[tuple]:
     ]
 
 
+def nearest(sets: dict, k: int, min_shared: int) -> list[tuple]:
+    """(one, other, place, shared, similarity) for the k most similar others of each set."""
+    partners = grouped(
+        (one, (-similarity, other, shared))
+        for a, b, shared, similarity in overlaps(sets)
+        for one, other in ((a, b), (b, a))
+        if shared >= min_shared
+    )
+    return [
+        (one, other, place, shared, -negated)
+        for one in partners
+        for place, (negated, other, shared) in enumerate(sorted(partners[one])[:k], 1)
+    ]
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

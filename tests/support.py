@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from datetime import date
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 import pyarrow as pa
@@ -73,3 +75,25 @@ def stopping_at_commit(number: int):
         publish(*arguments)
 
     return mock.patch.object(files, "publish_small_text", publish_or_stop)
+
+
+def rows_moved(spark, action) -> int:
+    """How many rows an action shuffles or writes to files, by an event log of just that action."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = Path(folder, "events").read_text(encoding="utf-8")
+    return sum(map(int, re.findall(r'"(?:Shuffle )?Records Written":(\d+)', events)))

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import minhash
 from tallyline.operators.components import connected_components
-from tallyline.operators.cooccurrence import frequent_pairs
+from tallyline.operators.cooccurrence import nearest_items
 from tallyline.operators.edits import one_edit_pairs
-from tallyline.operators.joins import BROADCAST_SETTING, Lookup, RepeatedJoin, lookup_join
+from tallyline.operators.joins import BROADCAST_SETTING, HotKeys, Lookup, RepeatedJoin, lookup_join
 from tallyline.operators.kmeans import assign_clusters
 from tallyline.operators.ordering import number_rows, running_totals
 from tallyline.operators.pagerank import page_rank
 from tallyline.operators.pairs import pairs_between, pairs_within
 from tallyline.operators.ranking import latest_per_key, top_k, top_k_per_group
+from tallyline.sources.layouts import RATINGS
+from tallyline.workspace import checkpoint
 from tests import brute_force
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, lines, physical_plan
 
 
 def skewed(spark, n_rows=6000):
@@ -48,6 +50,14 @@ def test_a_hot_key_is_joined_in_several_tasks(large):
     assert largest_share(lookup_join(facts, lookup, "key")) < 0.65
 
 
+def test_hot_keys_are_found_without_parsing_the_lines_outside_the_sample(large):
+    hot = lines(large, ["1::7::4::0"] * 5000)
+    tripwire = F.expr("if(xxhash64(line_id) % 100 = 0, line, raise_error('parsed'))")
+    ratings = RATINGS.valid(checkpoint(hot).withColumn("line", tripwire))
+    joined = lookup_join(ratings, frame(large, [(1, "x")], "user_id int, name string"), "user_id")
+    assert len(HotKeys.find(joined, ["movie_id"]).hashes) == 1
+
+
 def test_a_lookup_is_measured_by_its_bytes_and_not_by_its_rows(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "10000")
@@ -103,6 +113,8 @@ def test_the_pairs_of_a_large_group_come_from_many_tasks(large):
     pairs = pairs_within(frame(large, members, "group string, member int"), chunk_size=4)
     assert bag(pairs) == Counter(p for each in groups.values() for p in combinations(each, 2))
     assert largest_share(pairs) < 0.5
+    shuffles = [line for line in physical_plan(pairs).splitlines() if "Exchange hash" in line]
+    assert shuffles and all("chunk_" in shuffle for shuffle in shuffles)
 
 
 def test_links_between_groups_become_pairs_of_members(spark):
@@ -113,15 +125,14 @@ def test_links_between_groups_become_pairs_of_members(spark):
     assert bag(pairs_between(members, links, chunk_size=3)) == bag(p for p in expected if p[0])
 
 
-@pytest.mark.parametrize("min_count", [1, 4])
-def test_frequent_pairs_when_an_item_spans_many_batches(spark, min_count):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+@pytest.mark.parametrize("min_shared, chunk_size", [(1, 1000), (4, 5)])
+def test_nearest_items_with_a_hot_item_and_baskets_in_chunks(large, min_shared, chunk_size):
     rng = random.Random(5)
-    baskets = [(sorted(rng.sample(range(1, 30), n % 9)), 1 + n % 2) for n in range(90)]
-    counts = Counter(p for basket, n in baskets for p in [*combinations(basket, 2)] * n)
-    found = frequent_pairs(frame(session, baskets, "basket array<long>, n_copies long"), min_count)
-    assert bag(found) == bag((*pair, n) for pair, n in counts.items() if n >= min_count)
+    sizes = [59, 59, 40, *(n % 9 for n in range(90))]
+    baskets = [[0, *rng.sample(range(1, 60), size)] for size in sizes]
+    contents = [(item, n) for n, basket in enumerate(baskets) for item in basket]
+    found = nearest_items(frame(large, contents, "item int, basket int"), 5, min_shared, chunk_size)
+    assert bag(found) == bag(brute_force.nearest(brute_force.sets_by_key(contents), 5, min_shared))
 
 
 def one_edit_apart(spark, scoped_texts):
@@ -151,26 +162,29 @@ def test_texts_of_a_hundred_thousand_characters(spark):
     assert one_edit_apart(spark, [("", text) for text in texts]) == bag(combinations(texts, 2))
 
 
-def test_a_common_element_does_not_crowd_the_buckets(spark):
-    sets = {n: ["hot", "warm", f"own {n}"] for n in range(600)} | {600: ["hot", "warm", "own 0"]}
+def candidates(spark, sets):
     elements = [(n, element) for n in sets for element in sets[n]]
-    rows = frame(spark, elements, "set_id int, element string")
+    return minhash.candidate_pairs(frame(spark, elements, "set_id int, element int"), 32, 6)
+
+
+def test_adding_other_sets_never_removes_a_candidate_pair(spark):
+    sets = {n: random.Random(n).sample(range(30), 22) for n in range(300)}
+    alone = bag(candidates(spark, {n: sets[n] for n in range(25)}))
+    assert 100 < len(alone) < 25 * 24 / 2
+    assert bag(candidates(spark, sets).where("b < 25")) == alone
 
-    def n_proposed(crowded):
-        shared = minhash.shared_buckets(rows, crowded).select("bucket", "set_id")
-        buckets = brute_force.sets_by_key(shared.collect()).values()
-        assert any({0, 600} <= bucket for bucket in buckets)
-        return len({pair for bucket in buckets for pair in combinations(sorted(bucket), 2)})
 
-    assert n_proposed(crowded=8) < n_proposed(crowded=1000)
+def test_a_large_ring_yields_each_candidate_once(spark):
+    ring = {n: [*range(-40, 0), n] for n in range(750)}
+    counts = candidates(spark, ring).agg(F.count("*"), F.count_distinct("a", "b")).first()
+    assert counts == (750 * 749 // 2,) * 2
 
 
-@pytest.mark.parametrize("remainder", [0, 100])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, remainder):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(2).sample(range(400), 400)
     edges = [*zip(chain, chain[1:]), *((500, n) for n in range(501, 700))]
     edges += [(800, 801), (801, 802), (802, 800), (801, 800), (800, 800)]
-    found = connected_components(frame(spark, edges, "source int, target int"), remainder)
+    found = connected_components(frame(spark, edges, "source int, target int"))
     groups = brute_force.sets_by_key(found.select("component", "node").collect())
     nodes = {node for edge in edges for node in edge}
     assert set(map(frozenset, groups.values())) == brute_force.components(nodes, edges)

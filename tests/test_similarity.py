@@ -10,7 +10,7 @@ from tallyline.plans.ratings.overlap import similar_movies
 from tallyline.plans.ratings.totals import given
 from tallyline.sources.layouts import MOVIES, RATINGS
 from tests import brute_force
-from tests.support import bag, lines
+from tests.support import bag, lines, rows_moved
 
 ODD_LINES = [None, "", "junk", "1::blank:: ::0", "1::1::3.5::0"]
 
@@ -20,26 +20,21 @@ def ratings_of(spark, seen):
     return RATINGS.valid(lines(spark, texts + texts[::7] + ODD_LINES))
 
 
-@pytest.mark.parametrize("session, light_limit", [("large", 8), ("spark", 0), ("spark", 1000)])
-def test_similar_movies_are_exact_however_many_users_are_heavy(request, session, light_limit):
+@pytest.mark.parametrize("session", ["large", "spark"])
+def test_similar_movies_are_exact_however_many_users_are_heavy(request, session):
     rng = random.Random(3)
     sizes = [60, 60, 50, 40, 30, *(rng.randint(1, 7) for _ in range(40))]
     seen = {user: rng.sample(range(60), size) for user, size in enumerate(sizes)}
     seen |= {100: seen[10], 101: seen[10]}
     audiences = brute_force.sets_by_key((str(m), user) for user in seen for m in seen[user])
-    partners = brute_force.grouped(
-        (one, (-similarity, other, shared))
-        for a, b, shared, similarity in brute_force.overlaps(audiences)
-        for one, other in ((a, b), (b, a))
-        if shared >= 3
-    )
-    expected = [
-        (movie, other, place, shared, -negated)
-        for movie in partners
-        for place, (negated, other, shared) in enumerate(sorted(partners[movie])[:4], 1)
-    ]
     ratings = ratings_of(request.getfixturevalue(session), seen)
-    assert bag(similar_movies(ratings, k=4, light_limit=light_limit)) == bag(expected)
+    assert bag(similar_movies(ratings, k=4)) == bag(brute_force.nearest(audiences, 4, 3))
+
+
+def test_the_pairs_of_heavy_users_never_become_rows(spark):
+    seen = {user: random.Random(user).sample(range(1500), 1100) for user in range(12)}
+    ratings = ratings_of(spark, seen)
+    assert rows_moved(spark, lambda: similar_movies(ratings).count()) < 10 * 12 * 1100
 
 
 def similar_raters(ratings):
@@ -111,3 +106,43 @@ def test_the_ranking_leaves_out_a_campaign_that_gave_most_ratings(spark):
     ratings = RATINGS.valid(lines(spark, honest + pushed + ODD_LINES))
     best = honest_top_movies(movies, ratings, "Fantasy", 5)
     assert best.collect() == [("50", "Liked", 2, 4.0), ("0", "Pushed", 20, 2.0)]
+
+
+def test_ordinary_attacks_are_found_and_an_honest_rush_is_not(spark):
+    rng, day = random.Random(6), 86_400
+
+    def rated(users, movies, stars, when):
+        return [f"{u}::{m}::{rng.choice(stars)}::{when(u, m)}" for u in users for m in movies]
+
+    honest = []
+    for user in range(600):
+        honest += rated([user], rng.sample(range(120), 15), [2, 3, 3, 4], lambda u, m: u % 90 * day)
+    honest += rated(range(9000, 9400), [200], [4, 5, 5], lambda u, m: (40 + u % 2) * day)
+    honest += rated(range(9400, 9440), [200], [4, 5, 5], lambda u, m: (45 + u % 20) * day)
+    honest += rated(range(9500, 9800), [201], [5], lambda u, m: 89 * day)
+
+    def ring(first, size, movies, stars, when):
+        return rated(range(first, first + size), movies, [stars], when)
+
+    rings = {
+        # Six movies up and their six rivals down.
+        (1000, "both"): ring(1000, 50, range(6), 5, lambda u, m: 10 * day)
+        + ring(1000, 50, range(6, 12), 1, lambda u, m: 10 * day),
+        # A large ring and a small one, each within minutes across midnight.
+        (2000, "up"): ring(2000, 50, range(20, 32), 5, lambda u, m: 20 * day + 60 * (m - 26)),
+        (6000, "up"): ring(6000, 3, range(80, 87), 5, lambda u, m: 70 * day + 60 * (m - 83)),
+        # Only seven movies, and only one.
+        (3000, "down"): ring(3000, 50, range(40, 47), 1, lambda u, m: 30 * day),
+        (5000, "down"): ring(5000, 80, [70], 1, lambda u, m: (60 + u % 4) * day),
+        # Two movies a day over six days.
+        (4000, "up"): ring(4000, 6, range(50, 62), 5, lambda u, m: (50 + (u + m) % 6) * day),
+    }
+    ratings = RATINGS.valid(lines(spark, sum(rings.values(), honest)))
+
+    bursts = campaign_bursts(ratings)
+    named = bursts.selectExpr("struct(campaign_id, direction)", "user_id").collect()
+    found = brute_force.sets_by_key(named)
+    assert {(min(users), direction): users for (_, direction), users in found.items()} == {
+        name: {int(text.partition("::")[0]) for text in texts} for name, texts in rings.items()
+    }
+    assert bag(without_campaigns(ratings, bursts).select("line")) == bag(zip(honest))
