@@ -38,6 +38,35 @@ def marked_movie_genres(movies: DataFrame) -> DataFrame:
     return movie_genres(movies).withColumn("is_first", F.col("genre") == first)
 
 
+def genre_combinations(movies: DataFrame) -> DataFrame:
+    """`movie_id`, its sorted `genres`, and their hash as `combination`, for movies with a genre."""
+    return (
+        movie_genres(movies)
+        .groupBy("movie_id")
+        .agg(F.sort_array(F.collect_list("genre")).alias("genres"))
+        .withColumn("combination", F.xxhash64("genres"))
+    )
+
+
+def catalog_history(listings: DataFrame) -> DataFrame:
+    """Every version of each movie, from one row for each movie and delivery that lists it.
+
+    A version holds from the delivery that changed the title or genres, `valid_from`, until the next
+    such one, `valid_to`. That day itself is excluded, and it is null for the current version.
+    """
+    in_time = Window.partitionBy("movie_id").orderBy("delivered_on")
+    values = F.struct("title", "genres")
+    changes = listings.withColumn("is_same", values.eqNullSafe(F.lag(values).over(in_time)))
+    return changes.where("NOT is_same").select(
+        "movie_id",
+        F.row_number().over(in_time).alias("version_no"),
+        "title",
+        "genres",
+        F.col("delivered_on").alias("valid_from"),
+        F.lead("delivered_on").over(in_time).alias("valid_to"),
+    )
+
+
 def conflicting_movie_lines(movies: DataFrame) -> DataFrame:
     """The movies whose lines disagree on the title or the list of genres.
 

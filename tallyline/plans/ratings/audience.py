@@ -1,12 +1,13 @@
-"""Who rates which genres. A rating counts once in every genre of its movie."""
+"""Who rates which genres, and for how long. A rating counts once in every genre of its movie."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import utc_month
 from tallyline.operators.joins import lookup_join
-from tallyline.plans.movies.catalog import marked_movie_genres, movie_genres
-from tallyline.plans.ratings.totals import given
+from tallyline.plans.movies.catalog import genre_combinations
+from tallyline.plans.ratings.totals import given, summed_totals
+from tallyline.session import shuffle_partitions
 from tallyline.workspace import checkpoint
 
 # HyperLogLog sketches of 2 ** 14 registers have a standard error of 0.8%.
@@ -16,17 +17,21 @@ _SKETCH_BITS = 14
 def user_favorite_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The genre that each user rates most, with its mean and its share of the user's ratings.
 
-    Ties go to the higher mean, then to the smaller genre.
+    Ties go to the higher mean, then to the smaller genre. Ratings are added up by user and
+    combination of genres, and become rows for single genres only after the last shuffle.
     """
-    lines = given(ratings).select("movie_id", "user_id", "rating")
+    combinations = checkpoint(genre_combinations(movies))
+    totals = checkpoint(
+        lookup_join(given(ratings), combinations.drop("genres"), "movie_id")
+        .groupBy("user_id", "combination")
+        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+    )
     by_genre = (
-        lookup_join(lines, marked_movie_genres(movies), "movie_id")
+        lookup_join(totals, combinations.drop("movie_id").distinct(), "combination")
+        .repartition(shuffle_partitions(ratings.sparkSession), "user_id")
+        .select("*", F.posexplode("genres").alias("position", "genre"))
         .groupBy("user_id", "genre")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.sum("rating").alias("rating_sum"),
-            F.count_if("is_first").alias("n_lines"),
-        )
+        .agg(*summed_totals(), F.expr("sum(if(position = 0, n_ratings, 0)) AS n_lines"))
     )
     preference = F.struct(-F.col("n_ratings"), -F.col("rating_sum"), "genre")
     return (
@@ -52,15 +57,14 @@ def approx_genre_audience(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     A rating goes into one sketch, that of its month and its movie's combination of genres. The
     figures per genre and the running figures come from merging those sketches.
     """
-    combination = F.bit_xor(F.xxhash64("genre")).over(Window.partitionBy("movie_id"))
-    listed = checkpoint(movie_genres(movies).withColumn("combination", combination))
-    lines = given(ratings).select("movie_id", "user_id", utc_month("rated_at").alias("month_start"))
+    combinations = checkpoint(genre_combinations(movies))
+    genres = combinations.select("combination", F.explode("genres").alias("genre")).distinct()
     monthly = (
-        lookup_join(lines, listed.select("movie_id", "combination").distinct(), "movie_id")
-        .where("month_start IS NOT NULL")
-        .groupBy("combination", "month_start")
+        lookup_join(given(ratings), combinations.drop("genres"), "movie_id")
+        .where("rated_at IS NOT NULL")
+        .groupBy("combination", utc_month("rated_at").alias("month_start"))
         .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
-        .join(listed.select("combination", "genre").distinct(), "combination")
+        .join(genres, "combination")
         .groupBy("genre", "month_start")
         .agg(F.hll_union_agg("users").alias("users"))
     )
@@ -71,3 +75,26 @@ def approx_genre_audience(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("users").alias("n_users"),
         F.hll_sketch_estimate(to_date).alias("n_users_to_date"),
     )
+
+
+def user_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """For the users who first rated in each UTC month, how many of them rate in each later one.
+
+    Each task reduces a user to a set of months. Ten digits of seconds span fewer than 4,000.
+    """
+    cohort_size = F.max("n_active").over(Window.partitionBy("cohort_month"))
+    return (
+        given(ratings)
+        .groupBy("user_id")
+        .agg(F.collect_set(utc_month("rated_at")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("n_active"))
+        .select(
+            "cohort_month",
+            F.round(F.months_between("month", "cohort_month")).cast("int").alias("months_since"),
+            cohort_size.alias("cohort_size"),
+            "n_active",
+            (F.col("n_active") / cohort_size).alias("retention"),
+        )
+    )

@@ -75,3 +75,8 @@ def top_fantasy_movies_without_campaigns(spark: SparkSession, archive_dir: str)
 def rating_delivery_lag(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How many days the ratings of each delivery took to arrive."""
     return lag.rating_delivery_lag(Archive(spark, archive_dir).ratings())
+
+
+def user_cohort_retention(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How many of the users who first rated in each month still rate in each later one."""
+    return audience.user_cohort_retention(Archive(spark, archive_dir).ratings())
