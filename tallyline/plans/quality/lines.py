@@ -1,9 +1,9 @@
 """How many lines of each delivery and file are usable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.sources.layouts import EMPTY, VALID, Layout
+from tallyline.sources.layouts import BAD_NUMBER, EMPTY, FIELD_COUNT, VALID, Layout
 
 
 def delivery_quality(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -12,28 +12,32 @@ def delivery_quality(lines: DataFrame, layout: Layout) -> DataFrame:
     A valid line is repeated if the same text came earlier, in any delivery. Counting first
     appearances instead reduces any number of copies to one row before the shuffle.
     """
-    status = F.col("status")
-    counts = (
+    # Every line counts for its day and status, and a valid one also for its text.
+    keys = f"""stack(
+        2, delivered_on, status, string(NULL),
+        date(NULL), 'first', if(status = '{VALID}', line, NULL)
+    ) AS (day, kind, text)"""
+
+    def n_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("n")).otherwise(0))
+
+    return (
         layout.classified(lines)
-        .groupBy("delivered_on")
+        .selectExpr("delivered_on", "line_id", keys)
+        .where("kind != 'first' OR text IS NOT NULL")
+        .groupBy("day", "kind", "text")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(status == VALID).alias("n_valid"),
-            F.count_if(status == EMPTY).alias("n_empty"),
+            F.min_by("delivered_on", "line_id").alias("delivered_on"),
+            F.expr("if(kind = 'first', 1, count(*)) AS n"),
+        )
+        .groupBy(F.lit(layout.table).alias("table_name"), "delivered_on")
+        .agg(
+            n_of(VALID, EMPTY, FIELD_COUNT, BAD_NUMBER).alias("n_lines"),
+            n_of(VALID).alias("n_valid"),
+            n_of(EMPTY).alias("n_empty"),
+            n_of(FIELD_COUNT, BAD_NUMBER).alias("n_malformed"),
+            (n_of(VALID) - n_of("first")).alias("n_repeated"),
         )
-    )
-    firsts = (
-        layout.valid(lines)
-        .groupBy("line")
-        .agg(F.min_by("delivered_on", "line_id").alias("delivered_on"))
-        .groupBy("delivered_on")
-        .agg(F.count("*").alias("n_first"))
-    )
-    return counts.join(firsts, "delivered_on", "left").select(
-        F.lit(layout.table).alias("table_name"),
-        *counts.columns,
-        F.expr("n_lines - n_valid - n_empty AS n_malformed"),
-        F.expr("n_valid - zeroifnull(n_first) AS n_repeated"),
     )
 
 

@@ -96,14 +96,18 @@ def _candidates(tastes: DataFrame, shelves: Lookup) -> DataFrame:
     """(`user_id`, `movie_id`, `score`) for every movie that can be among a user's k best.
 
     The first `depth` slots of a shelf hold at least k movies that the user has not rated, so
-    nothing that scores less than the last of those slots can win, on any shelf.
+    nothing that scores less than the last of those slots can win, on any shelf. A shelf whose
+    first slot scores less is not opened at all.
     """
     least = F.max(F.col("taste") * F.zeroifnull("pull")).over(Window.partitionBy("user_id"))
     bounded = shelves.attach(tastes.withColumn("slot", F.col("depth")), ["shelf", "slot"], "left")
+    bounded = checkpoint(bounded.select("user_id", "shelf", "taste", "depth", least.alias("least")))
     last = F.least(F.col("first") + _SLOTS_PER_ROW - 1, "depth")
     # The slots of a user who rated a large part of the catalog are dealt out to many tasks.
     slots = (
-        bounded.select("user_id", "shelf", "taste", "depth", least.alias("least"))
+        lookup_join(bounded, shelves.rows.where("slot = 1").select("shelf", "pull"), "shelf")
+        .where("taste * pull >= least")
+        .drop("pull")
         .withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_SLOTS_PER_ROW))))
         .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "shelf", "first")
         .withColumn("slot", F.explode(F.sequence("first", last)))
