@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds a path, and the path as a Hadoop object."""
+    """The file system through which Spark reaches a path, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -23,10 +23,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isFile()
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob matches a file or folder."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths of the files and folders that a glob matches, hidden ones included."""
     system, located = _locate(spark, pattern)
-    return bool(system.globStatus(located))
+    return [status.getPath().toString() for status in system.globStatus(located) or []]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -55,18 +61,29 @@ def read_small_text(spark: SparkSession, path: str) -> str:
 
 def publish_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all. It must not exist yet."""
-    folder = path.rpartition("/")[0]
-    system, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, located = _locate(spark, draft)
+    stream = system.create(located, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    _, final = _locate(spark, path)
-    if system.exists(final) or not system.rename(draft, final):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name in one step. That must not exist yet."""
+    (system, source), (_, final) = _locate(spark, draft), _locate(spark, path)
+    if system.exists(final) or not system.rename(source, final):
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def remove(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder. Callers pass only what they themselves have made in this run."""
+    system, located = _locate(spark, own_path)
+    system.delete(located, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"

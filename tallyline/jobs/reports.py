@@ -6,7 +6,8 @@ on the input leaves the last good report in place.
 """
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,16 +63,19 @@ def write_weekday_totals(
     fallback_date: date | None = None,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Write `base,DAY<TAB>trips,vehicles`, by base and from Sunday, in place of any earlier output.
+    """Write `base,DAY<TAB>trips,vehicles` in place of any earlier output.
 
-    Bad dates count under the weekday of `fallback_date`, or under the weekday `0` without one.
+    Lines are in byte order of the text `base,N`, where N runs from 0 for Sunday to 6. Bad dates
+    count under the weekday of `fallback_date`, or without one under the weekday `0`, before Sunday.
     """
     check_apart(spark, [input_path], [output_path, quarantine_path])
     summary = partial(base_weekday_totals, fallback_date=fallback_date)
     report = summarize(read_lines(spark, input_path), TRIPS, summary, quarantine_path).withColumn(
         "report_line", key_value_line(["base", "weekday"], ["trips", "active_vehicles"])
     )
-    in_order = report.orderBy("base", F.array_position(F.lit(list(WEEKDAYS)), F.col("weekday")))
+    place = F.array_position(F.lit(list(WEEKDAYS)), F.col("weekday"))
+    number = F.when(place > 0, (place - 1).cast("string")).otherwise("")
+    in_order = report.orderBy(join_fields(",", "base", number))
     write_lines(in_order, "report_line", output_path, replace=True)
     return report
 
@@ -114,7 +118,7 @@ def write_top_movies(
     check_k(k)
     movie_path, rating_path = (f"{input_path}/{layout.file_name}" for layout in (MOVIES, RATINGS))
     check_apart(spark, [movie_path, rating_path], [output_path, quarantine_path])
-    in_genre = partial(_titles_if_in_genre, genre=genre)
+    in_genre = partial(_titles_in_genre, genre=genre)
     candidates, totals = run_together(
         spark,
         lambda: summarize(read_lines(spark, movie_path), MOVIES, in_genre, quarantine_path),
@@ -122,7 +126,7 @@ def write_top_movies(
     )
     mean = format_ratio(F.col("rating_sum"), F.col("n_ratings"), 1)
     report = checkpoint(
-        top_movies(candidates.dropna(), totals, k).select(
+        top_movies(candidates, totals, k).select(
             "movie_id",
             "title",
             "avg_rating",
@@ -156,7 +160,7 @@ def write_top_categories(
     return report
 
 
-def _titles_if_in_genre(movies: DataFrame, *also_by: str, genre: str) -> DataFrame:
-    """Each movie's smallest title on the lines that have the genre; null if none has it."""
-    title = F.min(F.when(F.array_contains("genres", genre), F.col("title")))
-    return movies.groupBy("movie_id", *also_by).agg(title.alias("title"))
+def _titles_in_genre(movies: DataFrame, *also_by: str, genre: str) -> DataFrame:
+    """Each movie's smallest title on the lines that have the genre, or any of the further keys."""
+    wanted = reduce(or_, map(F.isnotnull, also_by), F.array_contains("genres", genre))
+    return movies.where(wanted).groupBy("movie_id", *also_by).agg(F.min("title").alias("title"))

@@ -42,9 +42,11 @@ def check_unused(spark: SparkSession, path: str) -> None:
 def check_apart(spark: SparkSession, inputs: list[str], outputs: list[str | None]) -> None:
     """Fail if an output holds, or lies in, an input or another output.
 
-    Replacing it would destroy the other, or a rerun would read it as input.
+    Replacing it would destroy the other, or a rerun would read it as input. An input that is a
+    glob stands for everything that it matches.
     """
-    taken = [f"{files.qualified(spark, path)}/" for path in inputs]
+    matched = [match for path in inputs for match in files.glob(spark, path) or [path]]
+    taken = [f"{files.qualified(spark, path)}/" for path in matched]
     for path in filter(None, outputs):
         output = f"{files.qualified(spark, path)}/"
         for other in taken:

@@ -1,12 +1,13 @@
 """The reports from text files to exact output lines. All input is made up for the tests."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyline.cli import main
 from tallyline.jobs import all_reports, reports
-from tests.support import bag, write_text, written_lines
+from tests.support import bag, rows_moved, write_text, written_lines
 
 FILES = {
     "movies.dat": [
@@ -173,6 +174,27 @@ def test_an_output_may_not_overlap_the_input(spark, inputs, tmp_path, target):
     assert (inputs / "movies.dat").exists()
 
 
+def test_an_output_may_not_overlap_what_a_glob_matches(spark, inputs, tmp_path):
+    with pytest.raises(ValueError, match="overlaps"):
+        reports.write_genre_counts(spark, f"{tmp_path}/*/movies.dat", str(inputs))
+    assert (inputs / "movies.dat").exists()
+
+
+def test_weekday_lines_are_ordered_by_base_and_day_number_as_one_text(spark, tmp_path, output):
+    texts = ["B1,1/3/2015,1,1", "B1,1/4/2015,1,1", "B10,1/4/2015,1,1", "B1 ,1/3/2015,1,1"]
+    reports.write_weekday_totals(spark, write_text(tmp_path / "log", texts), output)
+    keys = [line.partition("\t")[0] for line in written_lines(output)]
+    assert keys == ["B1 ,SAT", "B1,SUN", "B1,SAT", "B10,SUN"]
+
+
+def test_movies_of_other_genres_are_not_shuffled(spark, inputs, tmp_path, output):
+    others = [f"{n}::T::War" for n in range(99, 999)]
+    write_text(inputs / "movies.dat", [*FILES["movies.dat"], *others])
+    write = partial(reports.write_top_movies, quarantine_path=f"{tmp_path}/bad")
+    assert rows_moved(spark, lambda: write(spark, str(inputs), output, 3)) < 50
+    assert written_lines(output) == TOP_MOVIES
+
+
 def test_sums_pass_32_bits_and_bad_dates_stay_apart_without_a_fallback(spark, tmp_path, output):
     source = write_text(tmp_path / "log", ["B,soon,1,2147483647", "B,later,-3,2147483647"])
     reports.write_weekday_totals(spark, source, output)
