@@ -8,7 +8,7 @@ from tallyline.jobs.folders import replay_as_text
 from tallyline.sources.archive import Archive
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS, Layout
 from tallyline.sources.text import read_lines, stream_lines
-from tallyline.streaming import ratings, sessions, totals, videos
+from tallyline.streaming import joined_ratings, ratings, sessions, top_movies, totals, videos
 from tallyline.workspace import scratch_folder
 
 N_BATCHES = 3
@@ -30,7 +30,7 @@ def stream_top_fantasy_movies(spark: SparkSession, archive_dir: str) -> DataFram
     """The hundred best-rated Fantasy movies, kept current while ratings arrive."""
     lines, folder = _replay(spark, archive_dir, RATINGS)
     movies = Archive(spark, archive_dir).movies()
-    return totals.keep_top_movies(lines, folder, movies).catch_up()
+    return top_movies.keep_top_movies(lines, folder, movies).catch_up()
 
 
 def stream_top_video_categories(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -41,13 +41,8 @@ def stream_top_video_categories(spark: SparkSession, archive_dir: str) -> DataFr
 
 def stream_current_category_means(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Category means over each video's latest sighting, kept current while sightings arrive."""
-    folder = scratch_folder(spark, "stream")
-    # Which sighting is the latest depends on line ids, so these files are Parquet and not text.
-    inbox = Archive(spark, f"{folder}/inbox")
-    archived = Archive(spark, archive_dir).lines(VIDEOS)
-    archived.write.partitionBy("delivered_on").parquet(inbox.path(VIDEOS.table))
-    lines = inbox.stream(VIDEOS, _files_per_batch(inbox.lines(VIDEOS)))
-    return videos.keep_current_category_means(lines, f"{folder}/job").catch_up()
+    lines, folder = _replay_with_ids(spark, archive_dir, VIDEOS)
+    return videos.keep_current_category_means(lines, folder).catch_up()
 
 
 def stream_distinct_ratings(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -69,6 +64,24 @@ def stream_rating_sessions(spark: SparkSession, archive_dir: str) -> DataFrame:
     return sessions.keep_rating_sessions(lines, folder).catch_up()
 
 
+def stream_ratings_with_movies(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each arriving rating with its movie as it was listed at the time, or as soon as it is."""
+    lines, folder = _replay_with_ids(spark, archive_dir, RATINGS)
+    movie_lines, _ = _replay_with_ids(spark, archive_dir, MOVIES)
+    return joined_ratings.keep_ratings_with_movies(lines, folder, movie_lines).catch_up()
+
+
+def _replay_with_ids(
+    spark: SparkSession, archive_dir: str, layout: Layout
+) -> tuple[DataFrame, str]:
+    """Like `_replay`, from Parquet files, for the jobs that depend on line ids."""
+    folder = scratch_folder(spark, "stream")
+    inbox = Archive(spark, f"{folder}/inbox")
+    archived = Archive(spark, archive_dir).lines(layout)
+    archived.write.partitionBy("delivered_on").parquet(inbox.path(layout.table))
+    return inbox.stream(layout, _files_per_batch(inbox.lines(layout))), f"{folder}/job"
+
+
 def _replay(spark: SparkSession, archive_dir: str, layout: Layout) -> tuple[DataFrame, str]:
     """A stream of an input's lines from text files, and a new folder for the job."""
     folder = scratch_folder(spark, "stream")

@@ -5,7 +5,11 @@ A step writes its rows to a new folder under `data/` and then publishes a small
 so a run that stops halfway leaves no trace in the table. The same file carries the writer's
 `progress`, such as the deliveries taken in so far, which therefore never disagrees with the rows.
 
-Nothing is overwritten or removed. A table has one writer at a time.
+When a table has more than a few folders, the newest ones of similar size are rewritten as one. So
+the list stays logarithmic in the table's size, and so does the number of times a row is written.
+
+A table has one writer at a time. Nothing is overwritten. On request a writer removes superseded
+files, but only those that it wrote itself; `unused_folders` lists the others for their owner.
 """
 
 import json
@@ -19,6 +23,12 @@ from pyspark.sql import functions as F
 
 from tallyline import files
 
+# If set, each step removes what this writer made for all but so many of the latest versions.
+KEEP_VERSIONS_SETTING = "spark.tallyline.keepVersions"
+MAX_FOLDERS = 8
+
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -30,12 +40,19 @@ class Commit:
 
 
 class StoredTable:
-    """A table that is added to or replaced as a whole."""
+    """A table that is added to or replaced as a whole.
+
+    With a `period`, an integer expression over its columns that is never null, each folder is split
+    by period, so that a step can read only those it touches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.period = period
+        self._own_folders: set[str] = set()
+        self._own_commits: list[Commit] = []
 
     def latest(self) -> Commit:
         """The last published step; version 0 if there is none."""
@@ -48,106 +65,133 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self.latest().folders)
+        return self.read_stored()
+
+    def read_stored(self, periods: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they lie in the current folders, of all periods or of some."""
+        folders = self.latest().folders
+        if periods is not None:
+            wanted = {f"period={period}" for period in periods}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self.spark, self._data_path(folder))
+                if name in wanted
+            ]
+        return self._scan(folders)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows."""
         before = self.latest()
-        self._publish(before, before.folders + self._write(rows), progress)
+        self._publish(before, self._tidied([*before.folders, self._write(rows)]), progress)
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make these the only rows."""
-        self._publish(self.latest(), self._write(rows), progress)
+        self._publish(self.latest(), [self._write(rows)], progress)
 
     def compact(self) -> None:
-        """Rewrite the current rows in one piece, which is the fastest form to read."""
-        self.replace(self.read())
+        """Rewrite the current rows as one folder of large files, the fastest form to read."""
+        self.replace(self.read().hint("rebalance"))
+
+    def remove_superseded(self, keep_versions: int = 1) -> None:
+        """Remove the folders and commits that this object wrote and its last versions do not need.
+
+        A reader that is still at work on an older version will fail.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        while len(self._own_commits) > keep_versions:
+            files.remove(self.spark, self._commit_path(self._own_commits.pop(0).version))
+        needed = [*self._own_commits, self.latest()]
+        for folder in self._own_folders.difference(*(commit.folders for commit in needed)):
+            files.remove(self.spark, self._data_path(folder))
+            self._own_folders.remove(folder)
 
     def unused_folders(self) -> list[str]:
         """The data folders of superseded or stopped steps, for the owner's retention policy."""
-        in_use = {folder.partition("/")[0] for folder in self.latest().folders}
-        names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
+        names = set(files.list_names(self.spark, f"{self.path}/data")) - set(self.latest().folders)
+        return sorted(map(self._data_path, names))
+
+    def _tidied(self, folders: list[str]) -> list[str]:
+        """Unite the folders from the first one on that is no larger than all after it together."""
+        if len(folders) > MAX_FOLDERS:
+            sizes = [files.total_bytes(self.spark, self._data_path(folder)) for folder in folders]
+            for first, size in enumerate(sizes[:-1]):
+                if size <= sum(sizes[first + 1 :]):
+                    return [*folders[:first], self._write(self._united(folders[first:]))]
+        return folders
+
+    def _united(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders).hint("rebalance")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        paths = list(map(self._data_path, folders))
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths) if paths else reader.parquet().where(F.lit(False))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return [folder]
+    def _write(self, rows: DataFrame) -> str:
+        folder, writer = uuid.uuid4().hex, rows.write
+        if self.period is not None:
+            # Rebalancing gives a small period one file and splits a large one over many tasks.
+            by_period = rows.withColumn("period", self.period).hint("rebalance", "period")
+            writer = by_period.write.partitionBy("period")
+        self._own_folders.add(folder)
+        writer.parquet(self._data_path(folder))
+        return folder
 
     def _publish(self, before: Commit, folders: list[str], progress: dict[str, Any]) -> None:
         commit = Commit(before.version + 1, folders, before.progress | progress)
-        path = f"{self.path}/commits/{commit.version:010d}.json"
+        path = self._commit_path(commit.version)
         files.publish_small_text(self.spark, path, json.dumps(asdict(commit)))
+        self._own_commits.append(commit)
+        if keep_versions := self.spark.conf.get(KEEP_VERSIONS_SETTING, None):
+            self.remove_superseded(int(keep_versions))
+
+    def _data_path(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
 
 
 class MergedTable(StoredTable):
     """A table with one row per key, into which new rows are merged.
 
     `combine` reduces rows of the table's schema to one per key, and must give the same result
-    however they are grouped or ordered. That lets a step leave most of the table alone: it rewrites
-    only the newest folders, and `read` combines the few that remain.
+    however they are grouped or ordered. That lets a step leave the table alone and write only its
+    own rows, while `read` combines the few folders that there are.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Selection,
+        period: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, period)
         self.combine = combine
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         folders = self.latest().folders
-        rows = self._scan(folders)
-        return self.combine(rows) if len(folders) > 1 else rows
+        return self._united(folders) if len(folders) > 1 else self._scan(folders)
+
+    def read_some(self, select: Selection, periods: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of the keys that `select` lets through, shuffling no others."""
+        return self.combine(select(self.read_stored(periods)))
 
     def merge(self, rows: DataFrame, **progress: Any) -> None:
         """Merge rows in. Columns that the table lacks are ignored."""
-        before = self.latest()
-        # Every second step takes in the last folder, every fourth the last two, and so on. After
-        # n steps there are at most log2(n) + 1 folders, and no row was written more often.
-        step = before.version + 1
-        n_kept = max(len(before.folders) - ((step & -step).bit_length() - 1), 0)
-        newest = self._scan(before.folders[n_kept:])
-        merged = self.combine(newest.union(rows.select(*newest.columns)))
-        self._publish(before, before.folders[:n_kept] + self._write(merged), progress)
-
+        typed = self._scan([])
+        self.append(self.combine(typed.union(rows.select(*typed.columns))), **progress)
 
-class PeriodTable(StoredTable):
-    """A table that is split by period, so that a step reads and rewrites only those it touches.
+    def _united(self, folders: list[str]) -> DataFrame:
+        return self.combine(self._scan(folders))
 
-    `period` is an integer expression over the table's columns that is never null.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column):
-        super().__init__(spark, path, schema)
-        self.period = period
 
-    def read_periods(self, periods: Iterable[int]) -> DataFrame:
-        """The current rows of some periods."""
-        return self._scan(self._folders_of(self.latest(), periods))
-
-    def replace_periods(self, periods: Iterable[int], rows: DataFrame, **progress: Any) -> None:
-        """Take out all rows of these periods and add the given ones."""
-        before = self.latest()
-        superseded = set(self._folders_of(before, periods))
-        kept = [folder for folder in before.folders if folder not in superseded]
-        self._publish(before, kept + self._write(rows), progress)
-
-    @staticmethod
-    def _folders_of(commit: Commit, periods: Iterable[int]) -> list[str]:
-        names = {f"period={period}" for period in periods}
-        return [folder for folder in commit.folders if folder.partition("/")[2] in names]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
-        by_period = rows.withColumn("period", self.period).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(path)
-        names = files.list_names(self.spark, path)
-        return [f"{folder}/{name}" for name in names if name.startswith("period=")]
+def net_weights(rows: DataFrame) -> DataFrame:
+    """A `combine` that adds up the `weight` of equal rows, so that one of -1 cancels one of 1."""
+    others = [column for column in rows.columns if column != "weight"]
+    return rows.groupBy(*others).agg(F.sum("weight").alias("weight")).where("weight != 0")

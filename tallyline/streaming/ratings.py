@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.defaults import MAX_DAYS_LATE
-from tallyline.functions.dates import month_number, utc_date
+from tallyline.functions.dates import SECONDS_PER_DAY, utc_date
 from tallyline.functions.numbers import parse_count
+from tallyline.operators.joins import having_keys_of
 from tallyline.plans.movies.catalog import movie_genres
 from tallyline.plans.ratings.totals import given, mean_rating, rating_totals, summed_totals
-from tallyline.sinks.tables import MergedTable, PeriodTable, StoredTable
+from tallyline.sinks.tables import MergedTable, StoredTable
 from tallyline.sources.layouts import RATINGS
 from tallyline.streaming.job import StreamJob, lacks_batch
 from tallyline.workspace import checkpoint, checkpoint_and_measure
@@ -17,32 +18,35 @@ QUARANTINE_SCHEMA = "table_name string, line string, n_fields int, reason string
 LATE_SCHEMA = "delivered_on date, line string"
 
 _RECORD = ["user_id", "movie_id", "rating", "extra"]
+_TIMELESS_PERIODS = 16
 
 
 def keep_distinct_ratings(lines: DataFrame, folder: str) -> StreamJob:
     """Append each rating record to `result` once, and malformed lines to `quarantine`.
 
     A record may be sent again after any time, so the table itself is the memory, not a state store
-    that would have to copy it. It is split by the month in `extra`, which a repeat shares, and a
-    batch is compared only with the months that it names.
+    that would have to copy it. It is split by the week in `extra`, which a repeat shares, or by a
+    hash where that is no time. A batch reads only the weeks that it names, and shuffles only the
+    stored records that look like one of its own.
     """
     spark = lines.sparkSession
-    month = F.zeroifnull(month_number(F.timestamp_seconds(parse_count(F.col("extra")))))
-    records = PeriodTable(
-        spark, f"{folder}/result", "user_id int, movie_id string, rating int, extra string", month
+    timeless = -1 - F.pmod(F.xxhash64(*_RECORD), F.lit(_TIMELESS_PERIODS))
+    week = F.coalesce(F.floor(parse_count(F.col("extra")) / (7 * SECONDS_PER_DAY)), timeless)
+    records = StoredTable(
+        spark, f"{folder}/result", "user_id int, movie_id string, rating int, extra string", week
     )
     quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         arrived, named = checkpoint_and_measure(
-            RATINGS.flagged(batch).select(*_RECORD, "fault"), months=F.collect_set(month)
+            RATINGS.flagged(batch).select(*_RECORD, "fault"), weeks=F.collect_set(week)
         )
         if lacks_batch(quarantine, batch_id):
             malformed = arrived.where("fault IS NOT NULL").hint("rebalance")
             quarantine.append(malformed.select("fault.row.*"), batch_id=batch_id)
         if lacks_batch(records, batch_id):
             valid = arrived.where("fault IS NULL").drop("fault")
-            stored = records.read_periods(named["months"])
+            stored = having_keys_of(valid, _RECORD)(records.read_stored(named["weeks"]))
             records.append(_unknown(valid, stored), batch_id=batch_id)
 
     return StreamJob(lines.select("line"), step, records.read, folder)

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_number
+from tallyline.operators.joins import having_keys_of
 from tallyline.plans.ratings.sessions import MAX_PAUSE_SECONDS, session_pieces, unite_pieces
 from tallyline.plans.ratings.totals import mean_rating
-from tallyline.sinks.tables import PeriodTable
+from tallyline.sinks.tables import MergedTable, net_weights
 from tallyline.sources.layouts import RATINGS
 from tallyline.streaming.job import StreamJob, lacks_batch
-from tallyline.workspace import checkpoint_and_measure
+from tallyline.workspace import checkpoint, checkpoint_and_measure
 
 SESSION_SCHEMA = (
     "user_id int, started_at timestamp, ended_at timestamp, n_lines bigint, n_ratings bigint, "
-    "rating_sum bigint"
+    "rating_sum bigint, weight bigint"
 )
 # The period of the few sessions that run from one month into another.
 _ACROSS_MONTHS = 0
@@ -22,12 +23,13 @@ _ACROSS_MONTHS = 0
 def keep_rating_sessions(lines: DataFrame, folder: str) -> StreamJob:
     """Keep every user's sessions, the open ones too, in the table `result`.
 
-    The table is split by month. A batch rewrites the months that lie within a pause of one of its
-    lines, and the sessions that span months; it cannot affect any other.
+    A batch fetches only its own users' sessions, from the months that lie within a pause of one of
+    its lines and from those that span months. It writes the sessions that are new, and cancels the
+    ones that they replace by a copy of weight -1.
     """
     first, last = month_number("started_at"), month_number("ended_at")
     period = F.when(first == last, first).otherwise(_ACROSS_MONTHS)
-    table = PeriodTable(lines.sparkSession, f"{folder}/result", SESSION_SCHEMA, period)
+    table = MergedTable(lines.sparkSession, f"{folder}/result", SESSION_SCHEMA, net_weights, period)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(table, batch_id):
@@ -38,8 +40,10 @@ def keep_rating_sessions(lines: DataFrame, folder: str) -> StreamJob:
             after=_months_of("ended_at", MAX_PAUSE_SECONDS),
         )
         touched = {_ACROSS_MONTHS, *reach["before"], *reach["after"]}
-        sessions = unite_pieces(table.read_periods(touched).unionByName(pieces))
-        table.replace_periods(touched, sessions, batch_id=batch_id)
+        stored = table.read_some(having_keys_of(pieces, "user_id"), touched)
+        before = checkpoint(stored.drop("weight"))
+        after = unite_pieces(before.unionByName(pieces)).withColumn("weight", F.lit(1))
+        table.merge(after.unionByName(before.withColumn("weight", F.lit(-1))), batch_id=batch_id)
 
     def result() -> DataFrame:
         return table.read().select("user_id", "started_at", "ended_at", "n_lines", mean_rating())

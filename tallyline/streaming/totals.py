@@ -1,8 +1,8 @@
-"""The four reports as streams. No line is too late, and no empty or malformed one stops them.
+"""Three reports as streams. No line is too late, and no empty or malformed one stops them.
 
 Each function takes a stream of lines and the job's folder, whose table `result` it keeps current.
 
-The totals of bases and movies grow with the data and live in Spark's state store. Genres and
+The totals of bases grow with the data and live in Spark's state store. Genres and
 categories are few, and their totals live in a small table instead: a state store would write files
 for each of the session's shuffle partitions in every batch, however little it holds.
 """
@@ -10,18 +10,14 @@ for each of the session's shuffle partitions in every batch, however little it h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.defaults import GENRE, TOP_CATEGORIES, TOP_MOVIES
+from tallyline.defaults import TOP_CATEGORIES
 from tallyline.operators.ranking import check_k, latest_per_key
-from tallyline.plans.movies.catalog import titles_in_genre
 from tallyline.plans.movies.genres import genre_counts
-from tallyline.plans.movies.rankings import top_movies
-from tallyline.plans.ratings.totals import rating_totals
 from tallyline.plans.trips.totals import base_weekday_totals
 from tallyline.plans.videos.categories import category_means, pooled_means, top_categories
 from tallyline.sinks.tables import MergedTable, StoredTable
-from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS
+from tallyline.sources.layouts import MOVIES, TRIPS, VIDEOS
 from tallyline.streaming.job import StreamJob, lacks_batch
-from tallyline.workspace import checkpoint
 
 
 def keep_genre_counts(lines: DataFrame, folder: str) -> StreamJob:
@@ -54,26 +50,6 @@ def keep_weekday_totals(lines: DataFrame, folder: str) -> StreamJob:
     return StreamJob(totals, upsert, lambda: table.read().drop("batch_id"), folder, "update")
 
 
-def keep_top_movies(
-    lines: DataFrame, folder: str, movies: DataFrame, k: int = TOP_MOVIES, genre: str = GENRE
-) -> StreamJob:
-    """Keep the k best-rated of a genre's known movies current while rating files arrive.
-
-    The list is chosen anew from all totals, so a movie that dropped out can return.
-    """
-    check_k(k)
-    candidates = checkpoint(titles_in_genre(movies, genre))
-    schema = "movie_id string, title string, n_ratings bigint, avg_rating double"
-    table = StoredTable(lines.sparkSession, f"{folder}/result", schema)
-
-    def choose(totals: DataFrame, batch_id: int) -> None:
-        # Spark saves a partition's state only once it is read, which a join may see no need for.
-        best = top_movies(candidates, checkpoint(totals), k)
-        table.replace(best.drop("rating_sum"), batch_id=batch_id)
-
-    return StreamJob(rating_totals(RATINGS.valid(lines)), choose, table.read, folder, "complete")
-
-
 def keep_top_categories(lines: DataFrame, folder: str, k: int = TOP_CATEGORIES) -> StreamJob:
     """Keep the k best-rated categories current while video files arrive.
 

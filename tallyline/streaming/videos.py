@@ -1,19 +1,23 @@
 """Category means in which a new sighting replaces a video's earlier rating and category."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyline.plans.videos.categories import category_means
+from tallyline.functions.numbers import weighted_mean
+from tallyline.operators.joins import having_keys_of
 from tallyline.plans.videos.latest import current_videos
-from tallyline.sinks.tables import MergedTable, StoredTable
+from tallyline.sinks.tables import MergedTable, StoredTable, net_weights
 from tallyline.sources.layouts import VIDEOS
 from tallyline.streaming.job import StreamJob, lacks_batch
+from tallyline.workspace import checkpoint
 
 
 def keep_current_category_means(lines: DataFrame, folder: str) -> StreamJob:
     """Keep each video's last line in the table `videos`, and their means in `result`.
 
-    The lines need a `line_id`, as those of the archive have. The means are taken afresh from the
-    stored videos: subtracting a replaced rating from a sum of doubles would leave a trace of it.
+    The lines need a `line_id`, as those of the archive have. A batch fetches only its own videos,
+    and moves them in `counts`, the number of videos per category and rating. The means come from
+    those counts: subtracting a replaced rating from a sum of doubles would leave a trace of it.
     """
     spark = lines.sparkSession
     videos = MergedTable(
@@ -22,14 +26,25 @@ def keep_current_category_means(lines: DataFrame, folder: str) -> StreamJob:
         "video_id string, category string, rating double, line_id bigint",
         lambda rows: current_videos(rows, "category", "rating", "line_id"),
     )
+    counts = MergedTable(
+        spark, f"{folder}/counts", "category string, rating double, weight bigint", net_weights
+    )
     means = StoredTable(
         spark, f"{folder}/result", "category string, n_videos bigint, avg_rating double"
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        arrived = checkpoint(videos.combine(batch))
+        # The counts go first, as they need the videos as they were before the batch.
+        if lacks_batch(counts, batch_id):
+            before = checkpoint(videos.read_some(having_keys_of(arrived, "video_id")))
+            after = videos.combine(before.union(arrived))
+            moves = after.selectExpr("*", "1L AS weight").union(before.selectExpr("*", "-1L"))
+            counts.merge(moves, batch_id=batch_id)
         if lacks_batch(videos, batch_id):
-            videos.merge(batch, batch_id=batch_id)
-        current = category_means(videos.read()).withColumnRenamed("n_lines", "n_videos")
+            videos.append(arrived, batch_id=batch_id)
+        mean = weighted_mean(F.col("rating"), F.col("weight")).alias("avg_rating")
+        current = counts.read().groupBy("category").agg(F.sum("weight").alias("n_videos"), mean)
         means.replace(current, batch_id=batch_id)
 
     sightings = VIDEOS.valid(lines).select("video_id", "category", "rating", "line_id")

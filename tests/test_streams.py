@@ -2,18 +2,19 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline.plans.movies.genres import genre_counts
-from tallyline.sinks.tables import StoredTable
+from tallyline.sinks.tables import MAX_FOLDERS, StoredTable
 from tallyline.sources.archive import LINE_SCHEMA, Archive
-from tallyline.sources.layouts import MOVIES, VIDEOS
+from tallyline.sources.layouts import MOVIES, RATINGS, VIDEOS
 from tallyline.sources.text import stream_lines
-from tallyline.streaming import ratings, sessions, totals, videos
-from tests.support import DAY, arrow_table, bag, lines, stopping_at_commit, write_text
+from tallyline.streaming import joined_ratings, ratings, sessions, top_movies, totals, videos
+from tests.support import DAY, arrow_table, bag, lines, rows_moved, stopping_at_commit, write_text
 
 FIRST_OF_FEBRUARY = 1_675_209_600
 
@@ -40,6 +41,13 @@ def run_to_the_end(job, stop_at):
     return job().catch_up()
 
 
+def add_file(inbox, layout, texts, on=DAY):
+    """Add a Parquet file with the given text for each line id."""
+    Path(inbox.path(layout.table)).mkdir(exist_ok=True)
+    rows = arrow_table([(n, on, text) for n, text in texts.items()], LINE_SCHEMA)
+    pq.write_table(rows, f"{inbox.path(layout.table)}/{min(texts)}.parquet")
+
+
 def test_genre_counts(spark, tmp_path):
     feed = Feed(spark, tmp_path, totals.keep_genre_counts)
     assert dict(feed.deliver("1::A::War|War", "junk", "").collect()) == {"War": 2}
@@ -60,11 +68,20 @@ def test_weekday_totals(spark, tmp_path):
 
 def test_a_movie_that_dropped_out_returns(spark, tmp_path):
     movies = MOVIES.valid(lines(spark, ["1::A::Fantasy", "2::B::Fantasy", "3::C::War"]))
-    feed = Feed(spark, tmp_path, totals.keep_top_movies, movies, 1)
+    feed = Feed(spark, tmp_path, top_movies.keep_top_movies, movies, 1)
     assert feed.deliver("1::1::4::0", "1::2::5::0", "1::3::9::0").collect() == [("2", "B", 1, 5.0)]
     assert feed.deliver("2::2::1::0", stop_at=1).collect() == [("1", "A", 1, 4.0)]
 
 
+def test_a_movie_returns_from_beyond_the_shortlist(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(top_movies, "SHORTLIST_FACTOR", 2)
+    movies = MOVIES.valid(lines(spark, [f"{n}::T::Fantasy" for n in range(6)]))
+    feed = Feed(spark, tmp_path, top_movies.keep_top_movies, movies, 1)
+    feed.deliver(*(f"1::{n}::{n}::0" for n in range(6)))
+    assert feed.deliver("2::5::0::0", "2::4::0::0", stop_at=2).collect() == [("3", "T", 1, 3.0)]
+    assert feed.deliver("2::1::9::0", stop_at=3).collect() == [("1", "T", 2, 5.0)]
+
+
 def test_a_category_that_dropped_out_returns(spark, tmp_path):
     feed = Feed(spark, tmp_path, totals.keep_top_categories, 1)
     assert feed.deliver("v|u|1|a|4", "v|u|1|b|5").collect() == [("b", 1, 5.0)]
@@ -73,14 +90,12 @@ def test_a_category_that_dropped_out_returns(spark, tmp_path):
 
 def test_a_replaced_sighting_leaves_no_trace(spark, tmp_path):
     inbox = Archive(spark, str(tmp_path))
-    (tmp_path / "video_lines.parquet").mkdir()
 
     def job():
         return videos.keep_current_category_means(inbox.stream(VIDEOS), f"{tmp_path}/job")
 
     def deliver(texts, stop_at=None):
-        rows = arrow_table([(n, DAY, text) for n, text in texts.items()], LINE_SCHEMA)
-        pq.write_table(rows, f"{inbox.path(VIDEOS.table)}/{min(texts)}.parquet")
+        add_file(inbox, VIDEOS, texts)
         return run_to_the_end(job, stop_at)
 
     deliver({5: "v|u|1|a|1e30", 6: "w|u|1|a|2", 7: "x|u|1|gone|1"})
@@ -141,3 +156,52 @@ def test_a_stop_after_the_table_but_before_the_checkpoint(spark, tmp_path, build
     with pytest.raises(StreamingQueryException, match="stopped"):
         replace(job, step=store_and_stop).catch_up()
     assert feed.deliver(line).select(column).collect() == [(2,)]
+
+
+def test_ratings_wait_for_their_movie_and_follow_a_listing_that_comes_late(spark, tmp_path):
+    inbox = Archive(spark, str(tmp_path))
+
+    def job():
+        streams = inbox.stream(RATINGS), f"{tmp_path}/job", inbox.stream(MOVIES)
+        return joined_ratings.keep_ratings_with_movies(*streams)
+
+    def joined(stop_at=None):
+        return [row[-3:-1] for row in sorted(run_to_the_end(job, stop_at).collect())]
+
+    add_file(inbox, MOVIES, {1: "1::Old::War"}, date(2023, 1, 1))
+    add_file(inbox, RATINGS, {1: "5::1::4::0", 2: "5::2:: ::0"}, date(2023, 1, 1))
+    add_file(inbox, RATINGS, {3: "5::1::4::0", 4: "5::9::4::0", 5: "junk"}, date(2023, 3, 1))
+    assert joined() == [("listed", "Old"), ("unlisted", None)] * 2
+    late = {2: "1::New::War", 3: "2::Draft::War", 4: "2::B::War"}
+    add_file(inbox, MOVIES, late, date(2023, 2, 1))
+    assert joined(2) == [("listed", "Old"), ("waited", "B"), ("listed", "New"), ("unlisted", None)]
+
+
+@pytest.mark.parametrize(
+    "build, layout, template",
+    [
+        (videos.keep_current_category_means, VIDEOS, "v{n}|u|1|a|{stars}"),
+        (top_movies.keep_top_movies, RATINGS, "1::{n}::{stars}::100"),
+        (sessions.keep_rating_sessions, RATINGS, "{n}::7::{stars}::100"),
+        (ratings.keep_distinct_ratings, RATINGS, "{n}::7::{stars}::100"),
+    ],
+)
+def test_a_one_line_batch_moves_few_rows_of_a_large_table(spark, tmp_path, build, layout, template):
+    inbox, size = Archive(spark, str(tmp_path)), 5000
+    movies = MOVIES.valid(lines(spark, [f"{n}::T::Fantasy" for n in range(size)]))
+    further = (movies, 2) if build is top_movies.keep_top_movies else ()
+    add_file(inbox, layout, {n: template.format(n=n, stars=3) for n in range(size)})
+    job = build(inbox.stream(layout), f"{tmp_path}/job", *further)
+    assert rows_moved(spark, job.catch_up) >= size
+    add_file(inbox, layout, {size: template.format(n=17, stars=5)})
+    assert 0 < rows_moved(spark, job.catch_up) < 100
+
+
+def test_a_stream_of_many_batches_keeps_a_short_list_of_folders(spark, tmp_path):
+    inbox = Archive(spark, str(tmp_path))
+    for n in range(MAX_FOLDERS + 3):
+        add_file(inbox, RATINGS, {2 * n: f"{n}::7::4::{n * 10**6}", 2 * n + 1: "0::7::4::0"})
+    job = ratings.keep_distinct_ratings(inbox.stream(RATINGS, 1), f"{tmp_path}/job")
+    assert job.catch_up().count() == MAX_FOLDERS + 3
+    for name in ("result", "quarantine"):
+        assert len(StoredTable(spark, f"{tmp_path}/job/{name}", "").latest().folders) <= MAX_FOLDERS
