@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 from tallyline.defaults import GENRE
 from tallyline.jobs import folders, loads, reports, upserts
 from tallyline.jobs.all_reports import write_all_reports
+from tallyline.jobs.archiving import archive_text
+from tallyline.jobs.retention import LineStore
 from tallyline.queries.registry import QUERIES
 from tallyline.session import build_session
 from tallyline.sinks.text import check_apart
 from tallyline.sources.archive import Archive
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS
-from tallyline.streaming import ratings, sessions, totals, videos
+from tallyline.streaming import joined_ratings, ratings, sessions, top_movies, totals, videos
 
 LOADS = {
     "movies": loads.MOVIE_TABLE,
@@ -26,20 +28,26 @@ LOADS = {
 }
 UPSERTS = {
     "movie-catalog": upserts.MOVIE_CATALOG,
+    "movie-listings": upserts.MOVIE_LISTINGS,
     "latest-ratings": upserts.LATEST_RATINGS,
     "trip-days": upserts.TRIP_DAYS,
     "movie-rating-totals": upserts.MOVIE_RATING_TOTALS,
 }
-# For each stream its input, the function that builds it, and whether that takes the movies too.
+# For each stream its input, the function that builds it, and readers of its further arguments.
 STREAMS = {
-    "genre-counts": (MOVIES, totals.keep_genre_counts, False),
-    "weekday-totals": (TRIPS, totals.keep_weekday_totals, False),
-    "top-movies": (RATINGS, totals.keep_top_movies, True),
-    "top-categories": (VIDEOS, totals.keep_top_categories, False),
-    "current-category-means": (VIDEOS, videos.keep_current_category_means, False),
-    "distinct-ratings": (RATINGS, ratings.keep_distinct_ratings, False),
-    "daily-genre-ratings": (RATINGS, ratings.keep_daily_genre_ratings, True),
-    "rating-sessions": (RATINGS, sessions.keep_rating_sessions, False),
+    "genre-counts": (MOVIES, totals.keep_genre_counts),
+    "weekday-totals": (TRIPS, totals.keep_weekday_totals),
+    "top-movies": (RATINGS, top_movies.keep_top_movies, Archive.movies),
+    "top-categories": (VIDEOS, totals.keep_top_categories),
+    "current-category-means": (VIDEOS, videos.keep_current_category_means),
+    "distinct-ratings": (RATINGS, ratings.keep_distinct_ratings),
+    "daily-genre-ratings": (RATINGS, ratings.keep_daily_genre_ratings, Archive.movies),
+    "rating-sessions": (RATINGS, sessions.keep_rating_sessions),
+    "ratings-with-movies": (
+        RATINGS,
+        joined_ratings.keep_ratings_with_movies,
+        lambda archive: archive.stream(MOVIES),
+    ),
 }
 
 
@@ -51,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(
-    spark: SparkSession, name: str, input_path: str, output_path: str, **options: str
+    spark: SparkSession, name: str, input_path: str, output_path: str, **options: Any
 ) -> None:
     """Load text files into a typed Parquet table."""
     LOADS[name].from_text(spark, input_path, output_path, **options)
@@ -59,8 +67,19 @@ def _load(
 
 def _archive(spark: SparkSession, name: str, input_path: str, archive_dir: str) -> None:
     """Number the lines of delivered text files and store them in the archive."""
-    new = folders.archive_text(Archive(spark, archive_dir), LOADS[name].layout, input_path)
-    print(f"new deliveries: {len(new)}")
+    new = archive_text(Archive(spark, archive_dir), LOADS[name].layout, input_path)
+    print(f"new files: {len(new)}")
+
+
+def _compact(
+    spark: SparkSession, name: str, archive_dir: str, output_path: str, days: int | None = None
+) -> None:
+    """Add the archive's new lines to a stored table of lines, and rewrite that as large files."""
+    store = LineStore(spark, output_path)
+    store.add(Archive(spark, archive_dir).lines(LOADS[name].layout))
+    store.maintain(days)
+    for folder in store.unused_folders():
+        print(f"no longer needed: {folder}")
 
 
 def _route(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -81,9 +100,9 @@ def _stream(
 ) -> None:
     """Keep a stored table current while files are added to the archive."""
     archive = Archive(spark, archive_dir)
-    layout, build, takes_movies = STREAMS[name]
-    known = {"movies": archive.movies()} if takes_movies else {}
-    build(archive.stream(layout), output_path, **known).start(every).awaitTermination()
+    layout, build, *readers = STREAMS[name]
+    further = (read(archive) for read in readers)
+    build(archive.stream(layout), output_path, *further).start(every).awaitTermination()
 
 
 def _query(spark: SparkSession, name: str, archive_dir: str, output_path: str) -> None:
@@ -106,6 +125,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--genre": {"help": f"the genre to rank; {GENRE} if omitted"},
     "--fallback-date": {"type": date.fromisoformat, "help": "the day that stands in for bad dates"},
     "--quarantine": {"dest": "quarantine_path", "help": "set malformed lines aside here"},
+    "--with-ids": {"action": "store_true", "help": "each line follows its id and a tab"},
+    "--days": {"type": int, "help": "expire deliveries more than so many days before the latest"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
 }
 
@@ -133,9 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     add("top-movies", reports.write_top_movies, *paths, "k", "--genre", "--quarantine")
     add("top-categories", reports.write_top_categories, *paths, "k", "--quarantine")
     add("all-reports", write_all_reports, *paths, "--fallback-date")
-    add("load", _load, *paths, "--quarantine", one_of=LOADS)
+    add("load", _load, *paths, "--quarantine", "--with-ids", one_of=LOADS)
     add("route", _route, *paths)
     add("archive", _archive, "input_path", "archive_dir", one_of=LOADS)
+    add("compact", _compact, "archive_dir", "output_path", "--days", one_of=LOADS)
     add("upsert", _upsert, "archive_dir", "output_path", one_of=UPSERTS)
     add("stream", _stream, "archive_dir", "output_path", "--every", one_of=STREAMS)
     add("query", _query, "archive_dir", "output_path", one_of=QUERIES)

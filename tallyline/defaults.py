@@ -7,6 +7,7 @@ TOP_MOVIES = 100
 TOP_CATEGORIES = 10
 # A rating may miss one monthly delivery and still count towards its day.
 MAX_DAYS_LATE = 62
+RETENTION_DAYS = 365
 
 # The dates with which the functions in `queries` run. The jobs and plans take them as arguments.
 FALLBACK_DATE = date(2024, 1, 2)

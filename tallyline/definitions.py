@@ -7,7 +7,11 @@ Each lies in a .sql file beside the code that it describes, and may use the tabl
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+_FILES = {
+    path.stem: path
+    for package in ("sources", "plans", "jobs", "streaming")
+    for path in Path(__file__).with_name(package).rglob("*.sql")
+}
 _TYPED_LINES = "typed_lines"
 
 

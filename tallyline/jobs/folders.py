@@ -1,49 +1,37 @@
-"""Between delivery folders and the archive: taking text files in, and laying lines out again."""
+"""Delivery folders: listing where their files go, and laying archived lines out as files again."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline import files
+from tallyline.operators.joins import lookup_join
 from tallyline.operators.subtotals import stack
 from tallyline.plans.quality.lines import file_counts
 from tallyline.sinks.text import BYTE_ORDER_MARK, keep_leading_mark
-from tallyline.sources.archive import Archive, deliveries_in
-from tallyline.sources.deliveries import ROUTES, place_columns, read_routed, read_strays
-from tallyline.sources.layouts import Layout
-from tallyline.sources.text import read_numbered_lines
+from tallyline.sources import deliveries
 
 IGNORED = "ignored"
+LINES_PER_FILE = 4_000_000
 
 
-def archive_text(archive: Archive, layout: Layout, input_path: str) -> list[date]:
-    """Number the lines of some text files and add their new deliveries to the archive.
+def route_files(spark: SparkSession, root: str) -> DataFrame:
+    """List each file of each delivery folder with the table it goes to and its line counts.
 
-    A delivery is stored once and whole: its folder is moved into place when it is complete, and one
-    that is already there is skipped. So a stopped run is simply started again, and no stream sees a
-    line twice. Returns the deliveries that were added.
+    A file of which no line can be read has a null `n_lines`. It is empty, damaged, or has a name
+    that Spark takes for hidden.
     """
-    path = archive.path(layout.table)
-    lines = read_numbered_lines(archive.spark, input_path)
-    stored = files.list_names(archive.spark, path)
-    new = [day for day in deliveries_in(lines) if f"delivered_on={day}" not in stored]
-    if new:
-        writer = lines.where(F.col("delivered_on").isin(new)).write.partitionBy("delivered_on")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return new
-
-
-def route_files(spark: SparkSession, root: str) -> DataFrame:
-    """List each file of each delivery folder with the table it goes to and its line counts."""
-    tables = {
-        name: file_counts(read_routed(spark, root, layout), layout)
-        for name, layout in ROUTES.items()
-    }
-    tables[IGNORED] = file_counts(read_strays(spark, root), None)
-    listed = stack(counts.withColumn("routed_to", F.lit(name)) for name, counts in tables.items())
+    routes = deliveries.ROUTES
+    counts = [
+        *(file_counts(deliveries.read_routed(spark, root, each), each) for each in routes.values()),
+        file_counts(deliveries.read_strays(spark, root), None),
+        deliveries.list_entries(spark, root).selectExpr("*", "bigint(NULL) n_lines", "0L n_valid"),
+    ]
+    tables = (F.when(F.col("file_name") == each.file_name, name) for name, each in routes.items())
     return (
-        listed.withColumns(place_columns(spark, root))
+        stack(counts)
+        .withColumns(deliveries.place_columns(spark, root))
+        .withColumn("routed_to", F.coalesce(*tables, F.lit(IGNORED)))
         .groupBy("delivered_on", "file_name", "routed_to")
         .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_valid").alias("n_valid"))
     )
@@ -61,6 +49,39 @@ def replay_as_text(lines: DataFrame, path: str, by_delivery: bool = False) -> No
     lines.select(*folders, text).write.partitionBy(*folders).text(path)
 
 
+def replay_with_ids(lines: DataFrame, path: str) -> None:
+    """Write archived lines as `line_id<TAB>line` into new, dated folders, null ones as empty."""
+    text = F.expr(r"concat(line_id, '\t', coalesce(line, ''))")
+    lines.select("delivered_on", text).write.partitionBy("delivered_on").text(path)
+
+
+def replay_in_order(lines: DataFrame, root: str, cut_on: date) -> None:
+    """Write each delivery as two or more files that, in name order, hold all its lines in order.
+
+    Those up to the first file of the day `cut_on` go under `root/drop=1`, the rest under `drop=2`.
+    A null line becomes a zero-length one.
+    """
+    extents = lines.groupBy("delivered_on").agg(
+        F.min("line_id").cast("double").alias("first"),
+        F.max("line_id").cast("double").alias("last"),
+        F.expr(f"count(*) DIV {LINES_PER_FILE} + 2 AS n_files"),
+    )
+    number = F.expr("floor(n_files * (line_id - first) / (last - first + 1))")
+    is_early = F.struct("delivered_on", number) <= F.struct(F.lit(cut_on), F.lit(0).cast("long"))
+    place = ["drop", "delivered_on", "file"]
+    is_first = F.row_number().over(Window.partitionBy(*place).orderBy("line_id")) == 1
+    (
+        lookup_join(lines, extents, "delivered_on")
+        # File numbers have one width, so that they sort alike as text.
+        .withColumns({"drop": F.when(is_early, 1).otherwise(2), "file": 10**9 + number})
+        .withColumn("line", keep_leading_mark(F.coalesce("line", F.lit("")), is_first))
+        .sortWithinPartitions(*place, "line_id")
+        .select(*place, "line")
+        .write.partitionBy(*place)
+        .text(root)
+    )
+
+
 def lay_out_deliveries(lines: DataFrame, root: str) -> None:
     """Write lines (`delivered_on`, `file_name`, `line`) as the files of new delivery folders.
 
@@ -69,7 +90,8 @@ def lay_out_deliveries(lines: DataFrame, root: str) -> None:
     of their own, behind a real byte order mark.
     """
     place = ["delivered_on", "file_name"]
-    lines = lines.select(*place, "line")
+    folder_name = F.concat("file_name", F.lit(deliveries.PARTS_SUFFIX)).alias("file_name")
+    lines = lines.select("delivered_on", folder_name, "line")
     is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
     is_first = F.row_number().over(Window.partitionBy(*place).orderBy("line")) == 1
     marked = lines.where(is_marked).withColumn("line", keep_leading_mark(F.col("line"), is_first))

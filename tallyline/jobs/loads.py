@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tallyline.jobs.intake import write_quarantine
 from tallyline.sinks.text import check_apart
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS, Layout
-from tallyline.sources.text import read_numbered_lines
-from tallyline.workspace import run_together
+from tallyline.sources.text import read_lines_with_ids, read_numbered_lines
+from tallyline.workspace import checkpoint, run_together
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,15 @@ class Load:
         input_path: str,
         table_path: str,
         quarantine_path: str | None = None,
+        with_ids: bool = False,
     ) -> DataFrame:
-        """Like `from_lines`, for the lines of a text file, folder or glob."""
+        """Like `from_lines`, for the lines of a text file, folder or glob.
+
+        They are numbered, unless they come `with_ids`, as `line_id<TAB>line`.
+        """
         check_apart(spark, [input_path], [table_path, quarantine_path])
-        return self.from_lines(read_numbered_lines(spark, input_path), table_path, quarantine_path)
+        read = read_lines_with_ids if with_ids else read_numbered_lines
+        return self.from_lines(read(spark, input_path), table_path, quarantine_path)
 
     def from_lines(
         self, lines: DataFrame, table_path: str, quarantine_path: str | None = None
@@ -44,13 +49,14 @@ class Load:
         Without a `quarantine_path`, a malformed line fails the load before the table is touched.
         """
         spark, layout, schema = lines.sparkSession, self.layout, self.schema
-        table_writer = layout.valid(lines).to(schema).write.mode("overwrite")
-        writes = [partial(table_writer.parquet, table_path)]
         if quarantine_path is None:
-            layout.valid_or_fail(lines).count()
+            valid, writes = checkpoint(layout.valid_or_fail(lines).to(schema)), []
         else:
-            path = f"{quarantine_path}/{layout.table}"
-            writes.append(partial(write_quarantine, layout.malformed(lines), path))
+            parsed = checkpoint(layout.flagged(lines).select(*schema.names, "fault"))
+            malformed = parsed.where("fault IS NOT NULL").select("fault.row.*")
+            valid = parsed.where("fault IS NULL").to(schema)
+            writes = [partial(write_quarantine, malformed, f"{quarantine_path}/{layout.table}")]
+        writes.append(partial(valid.write.mode("overwrite").parquet, table_path))
         run_together(spark, *writes)
         return spark.read.schema(schema).parquet(table_path)
 

@@ -1,8 +1,9 @@
 """Stored tables that take in one delivery after another.
 
-A run reads only the deliveries that its table has not seen, and records them in the same step that
-adds their rows. So a delivery that is sent twice changes nothing, a stopped run is simply started
-again, and neither the order of the deliveries nor their grouping into runs affects the table.
+A run reads only the lines that its table has not seen, and records the last id of each delivery in
+the same step that adds their rows. So a delivery that is sent twice changes nothing, one that has
+gained a file is continued, and a stopped run is simply started again. Neither the order of the
+deliveries nor their grouping into runs affects the table.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from tallyline.operators.ranking import latest_per_key
 from tallyline.plans.ratings.totals import given, mean_rating, summed_totals
 from tallyline.plans.trips.days import dated
 from tallyline.sinks.tables import MergedTable
-from tallyline.sources.archive import deliveries_in
+from tallyline.sources.archive import last_line_ids, lines_after
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, Layout
 
 
@@ -34,18 +35,21 @@ class Upsert:
         return MergedTable(spark, path, self.schema, self.combine)
 
     def run(self, lines: DataFrame, path: str, deliveries: list[date] | None = None) -> list[date]:
-        """Merge deliveries, by default all in `lines`, and return those that were new.
+        """Merge deliveries, by default all in `lines`, and return those that had new lines.
 
-        `lines` must hold each of these deliveries in full. Its malformed lines change nothing.
+        `lines` must hold all that has come of these so far. Its malformed lines change nothing.
         """
         table = self.table(lines.sparkSession, path)
-        applied = table.latest().progress.get("deliveries", [])
-        offered = deliveries_in(lines) if deliveries is None else deliveries
-        new = sorted(set(offered) - set(map(date.fromisoformat, applied)))
-        if new:
-            rows = self.layout.valid(lines.where(F.col("delivered_on").isin(new)))
-            table.merge(self.prepare(rows), deliveries=applied + [day.isoformat() for day in new])
-        return new
+        noted = table.latest().progress.get("deliveries", {})
+        if deliveries is not None:
+            lines = lines.where(F.col("delivered_on").isin(deliveries))
+        offered = last_line_ids(lines)
+        taken = {day: noted[str(day)] for day in offered if str(day) in noted}
+        new, days = lines_after(lines, offered, taken)
+        if days:
+            reached = noted | {str(day): offered[day] for day in days}
+            table.merge(self.prepare(self.layout.valid(new)), deliveries=reached)
+        return days
 
 
 def _catalog_rows(movies: DataFrame) -> DataFrame:
@@ -106,6 +110,15 @@ MOVIE_CATALOG = Upsert(
     _combine_catalog,
 )
 
+# The last line of each movie in each delivery, from which `catalog_history` reads the versions. A
+# line that changed nothing stays too, as a delivery from before it may yet come and differ.
+MOVIE_LISTINGS = Upsert(
+    MOVIES,
+    "movie_id string, delivered_on date, title string, genres array<string>, line_id bigint",
+    lambda movies: movies,
+    lambda rows: latest_per_key(rows, ["movie_id", "delivered_on"], ["title", "genres", "line_id"]),
+)
+
 # Each user's current rating of each movie. The latest time wins, so an old rating that arrives late
 # replaces nothing. A rating without a time is older than any other.
 LATEST_RATINGS = Upsert(

@@ -1,17 +1,24 @@
 """Loads, checks, exports and upserts over the archive."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.defaults import GENRE
+from tallyline.defaults import GENRE, RETENTION_DAYS
 from tallyline.jobs import exports, folders, loads, upserts
+from tallyline.jobs.archiving import archive_text
 from tallyline.jobs.intake import write_quarantine
+from tallyline.jobs.retention import LineStore
+from tallyline.operators.ordering import number_rows
 from tallyline.operators.subtotals import stack
+from tallyline.plans.movies.catalog import catalog_history
 from tallyline.plans.quality.lines import delivery_quality
 from tallyline.sources.archive import Archive, deliveries_in
 from tallyline.sources.deliveries import ROUTES
-from tallyline.sources.layouts import INPUTS, MOVIES, RATINGS
-from tallyline.workspace import scratch_folder
+from tallyline.sources.layouts import INPUTS, MOVIES, RATINGS, Layout
+from tallyline.workspace import run_together, scratch_folder
 
 # A stored table is built up from the archive in this many runs.
 N_RUNS = 3
@@ -103,19 +110,58 @@ def merge_movie_rating_totals(spark: SparkSession, archive_dir: str) -> DataFram
     return _build_up(spark, archive_dir, upserts.MOVIE_RATING_TOTALS)
 
 
+def movie_catalog_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every stored version of each movie's title and genres, with the dates on which it held."""
+    return catalog_history(_build_up(spark, archive_dir, upserts.MOVIE_LISTINGS))
+
+
+def archive_text_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """All lines of a new archive that took them in from text files, over two runs."""
+    old, new = Archive(spark, archive_dir), Archive(spark, _new_path(spark, "archive"))
+    return stack(run_together(spark, *(partial(_rearchive, old, new, each) for each in INPUTS)))
+
+
+def compact_rating_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The stored rating lines after compaction and the expiry of all but the last year."""
+    lines = Archive(spark, archive_dir).lines(RATINGS)
+    store = LineStore(spark, _new_path(spark, "lines"))
+    for deliveries in _runs(lines):
+        store.add(lines.where(F.col("delivered_on").isin(deliveries)))
+    store.maintain(RETENTION_DAYS)
+    return store.read()
+
+
 def _new_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark, label)}/output"
 
 
 def _load(spark: SparkSession, archive_dir: str, load: loads.Load) -> DataFrame:
     lines, folder = Archive(spark, archive_dir).lines(load.layout), scratch_folder(spark, "load")
-    return load.from_lines(lines, f"{folder}/table", f"{folder}/quarantine")
+    folders.replay_with_ids(lines, f"{folder}/text")
+    paths = (f"{folder}/{name}" for name in ("text", "table", "quarantine"))
+    return load.from_text(spark, *paths, with_ids=True)
 
 
-def _build_up(spark: SparkSession, archive_dir: str, upsert: upserts.Upsert) -> DataFrame:
+def _runs(lines: DataFrame) -> list[list[date]]:
     """Each run is offered all deliveries up to some day, and takes those that are new to it."""
-    lines, path = Archive(spark, archive_dir).lines(upsert.layout), _new_path(spark, "upsert")
     deliveries = deliveries_in(lines)
-    for run in range(1, N_RUNS + 1):
-        upsert.run(lines, path, deliveries[: len(deliveries) * run // N_RUNS])
+    return [deliveries[: len(deliveries) * run // N_RUNS] for run in range(1, N_RUNS + 1)]
+
+
+def _build_up(spark: SparkSession, archive_dir: str, upsert: upserts.Upsert) -> DataFrame:
+    lines, path = Archive(spark, archive_dir).lines(upsert.layout), _new_path(spark, "upsert")
+    for deliveries in _runs(lines):
+        upsert.run(lines, path, deliveries)
     return upsert.table(spark, path).read()
+
+
+def _rearchive(old: Archive, new: Archive, layout: Layout) -> DataFrame:
+    """The first run ends in the middle of a day, and the second is offered all files again."""
+    lines, inbox = old.lines(layout), _new_path(old.spark, "inbox")
+    if deliveries := deliveries_in(lines):
+        folders.replay_in_order(lines, inbox, cut_on=deliveries[len(deliveries) // 2])
+        archive_text(new, layout, f"{inbox}/drop=1")
+        archive_text(new, layout, inbox)
+        lines = new.lines(layout)
+    numbered = number_rows(lines, ["line_id"], "line_no")
+    return numbered.select(F.lit(layout.table).alias("table_name"), "line_no", *lines.columns)

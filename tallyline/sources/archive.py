@@ -1,9 +1,11 @@
 """The archive: a folder of Parquet tables that keep every delivered line, unparsed."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import files
 from tallyline.sources.layouts import MOVIES, RATINGS, TRIPS, VIDEOS, Layout
@@ -13,12 +15,35 @@ LINE_SCHEMA = "line_id bigint, delivered_on date, line string"
 STRAY_SCHEMA = "line_id bigint, delivered_on date, file_name string, line string"
 STRAY_TABLE = "other_lines"
 
+_LINE_COLUMNS = ["line_id", "delivered_on", "line"]
+
 
 def deliveries_in(lines: DataFrame) -> list[date]:
     """The days on which the lines arrived, in order. The calendar bounds their number."""
     return sorted(day for (day,) in lines.select("delivered_on").distinct().collect())
 
 
+def last_line_ids(lines: DataFrame) -> dict[date, int]:
+    """The greatest `line_id` of each delivery. It tells how far a day that grows has been read."""
+    return dict(lines.groupBy("delivered_on").agg(F.max("line_id")).collect())
+
+
+def by_delivery(numbers: Mapping[date, int]) -> Column:
+    """The number that belongs to a row's `delivered_on`, or null."""
+    entries = ", ".join(f"DATE '{day}', {number}L" for day, number in numbers.items())
+    return F.expr(f"map({entries})[delivered_on]" if numbers else "bigint(NULL)")
+
+
+def lines_after(
+    lines: DataFrame, offered: Mapping[date, int], taken: Mapping[date, int]
+) -> tuple[DataFrame, list[date]]:
+    """The lines beyond one set of `last_line_ids` and up to another, and their deliveries."""
+    days = sorted(day for day, last in offered.items() if day not in taken or last > taken[day])
+    is_new = F.coalesce(F.col("line_id") > by_delivery(taken), F.lit(True))
+    is_offered = F.col("line_id") <= by_delivery(offered)
+    return lines.where(F.col("delivered_on").isin(days) & is_new & is_offered), days
+
+
 @dataclass(frozen=True)
 class Archive:
     """Reads the tables `<folder>/<name>.parquet`, as raw lines or as valid, typed rows."""
@@ -32,7 +57,8 @@ class Archive:
 
     def lines(self, layout: Layout) -> DataFrame:
         """All lines of one input."""
-        return self.spark.read.schema(LINE_SCHEMA).parquet(self.path(layout.table))
+        reader = self.spark.read.schema(LINE_SCHEMA)
+        return reader.parquet(self.path(layout.table)).select(*_LINE_COLUMNS)
 
     def stream(self, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
         """The lines of one input as a stream, which picks up the files that are added later."""
@@ -43,7 +69,7 @@ class Archive:
         if files.is_file(self.spark, path):
             # Spark streams from folders and globs only, so a single file is named by a glob.
             path = self.path(f"{{{layout.table}}}")
-        return reader.parquet(path)
+        return reader.parquet(path).select(*_LINE_COLUMNS)
 
     def stray_lines(self) -> DataFrame:
         """The lines of the files that came with a delivery but belong to no input."""

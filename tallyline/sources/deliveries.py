@@ -1,10 +1,13 @@
 """Delivery folders, in which the exact name of a file says which table it belongs to.
 
 Files lie at `root/2023-05-01/movies.dat`, or, as Spark writes them, in parts under
-`root/delivered_on=2023-05-01/file_name=movies.dat/`. Like all of Spark, the readers pass over
-hidden files, whose names begin with `.` or `_`.
+`root/delivered_on=2023-05-01/file_name=movies.dat.parts/`. In that second form, Spark takes no name
+for hidden, however it begins or ends.
 """
 
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +18,14 @@ from tallyline.sources.text import read_lines
 
 ROUTES = {"movies": MOVIES, "ratings": RATINGS}
 
-_PARTITION_PREFIX = "file_name="
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARTS_SUFFIX = ".parts"
+_PARTS_PREFIX = "file_name="
 
 
 def read_routed(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     """`source_file`, `line` from the files that bear the layout's name. No other is opened."""
-    pattern = f"{root}/*/{{{layout.file_name},{_PARTITION_PREFIX}{layout.file_name}}}"
-    if files.matches_any(spark, pattern):
+    pattern = f"{root}/*/{{{layout.file_name},{_PARTS_PREFIX}{layout.file_name}{PARTS_SUFFIX}}}"
+    if files.glob(spark, pattern):
         return read_lines(spark, pattern)
     return read_lines(spark, root).where(F.lit(False))
 
@@ -34,15 +37,22 @@ def read_strays(spark: SparkSession, root: str) -> DataFrame:
     return lines.where(~place_columns(spark, root)["file_name"].isin(routed))
 
 
+def list_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The `source_file` of everything in the delivery folders, whether Spark can read it or not."""
+    paths = [quote(path, safe=":/=") for path in files.glob(spark, f"{root}/*/*")]
+    return spark.createDataFrame(pa.table({"source_file": pa.array(paths, pa.string())}))
+
+
 def place_columns(spark: SparkSession, root: str) -> dict[str, Column]:
     """`delivered_on` and `file_name`, as the `source_file` of a line under the root gives them."""
     depth = files.qualified(spark, root).count("/") + 1
     folder, entry = (_unescaped(F.get(F.split("source_file", "/"), depth + n)) for n in range(2))
+    in_parts = entry.startswith(_PARTS_PREFIX) & entry.endswith(PARTS_SUFFIX)
+    inner_length = F.length(entry) - len(_PARTS_PREFIX + PARTS_SUFFIX)
+    inner = _unescaped(F.substring(entry, len(_PARTS_PREFIX) + 1, inner_length))
     return {
         "delivered_on": F.substring_index(folder, "=", -1).try_cast("date"),
-        "file_name": F.when(~entry.startswith(_PARTITION_PREFIX), entry)
-        .when(entry == _PARTITION_PREFIX + _EMPTY_PARTITION, "")
-        .otherwise(_unescaped(F.substring_index(entry, "=", -1))),
+        "file_name": F.when(in_parts, inner).otherwise(entry),
     }
 
 

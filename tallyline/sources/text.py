@@ -30,11 +30,42 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.text(path).select(*_line_columns())
 
 
+def list_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each file that `read_lines` would read, with its plain `path`, size and time."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listed.selectExpr(
+        "_metadata.file_path AS source_file",
+        "path",
+        "length AS n_bytes",
+        "unix_millis(modificationTime) AS changed_at",
+    )
+
+
+def read_lines_with_ids(spark: SparkSession, path: str) -> DataFrame:
+    """`line_id`, `delivered_on`, `line` from files in which each line follows its id and a tab.
+
+    A line without an id fails the job.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(*_line_columns())
+    return lines.selectExpr(
+        r"bigint(substring_index(line, '\t', 1)) AS line_id",
+        "delivered_on",
+        r"substr(line, instr(line, '\t') + 1) AS line",
+    )
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line in the form of the archive: `line_id`, `delivered_on`, `line`.
 
     Ids ascend by delivery, file name and position in the file. A delivery's ids depend on its own
     files only, so deliveries that are read in separate runs still come in the right order.
+    """
+    return read_placed_lines(spark, path).drop("source_file", "line_no")
+
+
+def read_placed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """`read_numbered_lines` with each line's `source_file` and its `line_no` there.
+
     No line is shuffled: each block of a file is counted and learns how many lines precede it.
     """
     lines = checkpoint(
@@ -49,13 +80,19 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.unix_date("delivered_on").cast("bigint") * IDS_PER_DELIVERY
         + F.sum("n_lines").over(in_delivery)
     )
-    shifts = (
+    in_file = Window.partitionBy("delivered_on", "source_file").orderBy("block")
+    last_no = F.sum("n_lines").over(in_file)
+    blocks = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("n_lines"), F.max("scan_no").alias("last_scan_no"))
-        .select(*block, (last_id - F.col("last_scan_no")).alias("shift"))
+        .select(*block, "last_scan_no", last_id.alias("last_id"), last_no.alias("last_no"))
     )
-    return lookup_join(lines, shifts, block).selectExpr(
-        "scan_no + shift AS line_id", "delivered_on", "line"
+    return lookup_join(lines, blocks, block).selectExpr(
+        "scan_no - last_scan_no + last_id AS line_id",
+        "delivered_on",
+        "line",
+        "source_file",
+        "scan_no - last_scan_no + last_no AS line_no",
     )
 
 

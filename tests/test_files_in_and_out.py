@@ -5,15 +5,24 @@ from datetime import date
 
 import pytest
 
-from tallyline.cli import main
+from tallyline.cli import LOADS, main
 from tallyline.jobs import exports, folders, loads, upserts
-from tallyline.queries.tables import route_folder_files
+from tallyline.jobs.archiving import archive_text
+from tallyline.queries.tables import archive_text_deliveries, route_folder_files
 from tallyline.sinks.tables import StoredTable
 from tallyline.sinks.text import write_lines
 from tallyline.sources.archive import Archive
-from tallyline.sources.layouts import MOVIES, RATINGS
+from tallyline.sources.layouts import INPUTS, MOVIES, RATINGS
 from tallyline.sources.text import IDS_PER_DELIVERY, read_lines, read_numbered_lines
-from tests.support import DAY, bag, lines, write_archive, write_text, written_lines
+from tests.support import (
+    DAY,
+    bag,
+    lines,
+    stopping_at_commit,
+    write_archive,
+    write_text,
+    written_lines,
+)
 
 
 def test_line_ids_follow_delivery_file_and_position_however_files_are_split(spark, tmp_path):
@@ -51,6 +60,55 @@ def test_a_load_fails_on_a_malformed_line_or_quarantines_it(spark, tmp_path):
     assert set_aside.select("line", "reason").collect() == [("id::title::genres", "bad_number")]
 
 
+@pytest.mark.parametrize("name", LOADS)
+def test_every_layout_loads_from_a_file_a_folder_and_a_glob(spark, tmp_path, name):
+    load, table, quarantine = LOADS[name], f"{tmp_path}/table", f"{tmp_path}/bad"
+    write_text(tmp_path / "in/2023-01-01/a", [f"-7\t{load.layout.stand_in}", "8\t", "9\tjunk\t!"])
+    for source in (f"{tmp_path}/in/{path}" for path in ("2023-01-01/a", "", "*/?")):
+        with pytest.raises(Exception, match="'junk\t!'"):
+            main(["load", name, source, table, "--with-ids"])
+        loaded = load.from_text(spark, source, table, quarantine, with_ids=True)
+        assert [row[:2] for row in loaded.collect()] == [(-7, DAY)]
+        set_aside = spark.read.parquet(f"{quarantine}/{load.layout.table}")
+        assert set_aside.select("line_id", "line").collect() == [(9, "junk\t!")]
+
+
+def test_a_later_file_of_the_same_day_reaches_the_archive_and_its_tables(spark, tmp_path):
+    archive, inbox = Archive(spark, f"{tmp_path}/archive"), f"{tmp_path}/in"
+    drops = {"z [1]": ["1::Old::War", ""], "a": ["1::New::War"], "b": ["1::New::War"]}
+    for name, texts in drops.items():
+        source = write_text(tmp_path / "in/2023-01-01" / name, texts)
+        with stopping_at_commit(1), pytest.raises(InterruptedError):
+            archive_text(archive, MOVIES, inbox)
+        assert archive_text(archive, MOVIES, inbox) == [f"file:{source}"]
+        assert upserts.MOVIE_CATALOG.run(archive.lines(MOVIES), f"{tmp_path}/catalog") == [DAY]
+
+    assert archive_text(archive, MOVIES, inbox) == []
+    stored = archive.lines(MOVIES).orderBy("line_id").collect()
+    assert [row.line for row in stored] == ["1::Old::War", "", "1::New::War", "1::New::War"]
+    catalog = upserts.MOVIE_CATALOG.table(spark, f"{tmp_path}/catalog").read()
+    assert catalog.select("title", "n_lines").collect() == [("New", 3)]
+
+
+def test_a_changed_or_unreadable_file_is_named_and_nothing_is_archived(spark, tmp_path):
+    archive = Archive(spark, f"{tmp_path}/archive")
+    archive_text(archive, MOVIES, write_text(tmp_path / "swapped.dat", ["a", "b"]))
+    with pytest.raises(ValueError, match="swapped.dat has changed"):
+        archive_text(archive, MOVIES, write_text(tmp_path / "swapped.dat", ["b", "a"]))
+    with pytest.raises(Exception, match="plain.gz"):
+        archive_text(archive, MOVIES, write_text(tmp_path / "plain.gz", ["not compressed"]))
+    assert archive.lines(MOVIES).count() == 2
+
+
+def test_lines_keep_their_order_and_content_through_files_into_a_new_archive(odd):
+    expected = [
+        (layout.table, number, row.delivered_on, row.line or "")
+        for layout in INPUTS
+        for number, row in enumerate(odd.lines(layout).sort("delivered_on", "line_id").collect(), 1)
+    ]
+    assert bag(archive_text_deliveries(odd.spark, odd.folder).drop("line_id")) == bag(expected)
+
+
 def test_from_delivered_text_through_the_archive_to_tables(spark, tmp_path):
     archive = f"{tmp_path}/archive"
     deliveries = {"2023-01-01": ["1::Old::War", "2::Other::War"], "2023-02-01": ["1::New::Drama"]}
@@ -75,13 +133,23 @@ def test_files_are_routed_by_their_exact_name(spark, tmp_path):
     strays = ["Movies.dat", "movies.dat.bak", "old/movies.dat", "read me+%41"]
     for name in strays:
         write_text(day / name, ["1::A::B"])
-    write_text(day / "not really.gz", ["no archive"])
+    unreadable = ["not really.gz", ".DS_Store", "_SUCCESS", "ratings.dat._COPYING_"]
+    for name in unreadable:
+        write_text(day / name, ["no archive"])
     main(["route", str(day.parent), f"{tmp_path}/routed"])
     routed = spark.read.parquet(f"{tmp_path}/routed")
     ignored = [(DAY, name.split("/")[0], "ignored", 1, 0) for name in strays]
+    ignored += [(DAY, name, "ignored", None, 0) for name in unreadable]
     assert bag(routed) == bag([(DAY, "movies.dat", "movies", 3, 1), *ignored])
 
 
+def test_laid_out_files_are_counted_whatever_their_names(spark, tmp_path):
+    names = ["ratings.dat._COPYING_", "_SUCCESS", ".hidden", "x.gz", "", "a=b.parts", "a/b %41"]
+    strays = [(n, DAY, name, "") for n, name in enumerate(names)]
+    archive = write_archive(tmp_path, other_lines=strays)
+    assert bag(route_folder_files(spark, archive)) == bag((DAY, n, "ignored", 1, 0) for n in names)
+
+
 def test_stray_lines_under_a_routed_name_share_its_file(spark, tmp_path):
     strays = [(1, DAY, "movies.dat", "2::B::War"), (2, DAY, "ratings.dat", "2::B::War")]
     archive = write_archive(tmp_path, movie_lines=[(1, DAY, None)], other_lines=strays)

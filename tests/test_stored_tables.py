@@ -1,12 +1,15 @@
 """Stored tables and the upserts that fill them."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline import files
 from tallyline.jobs import upserts
-from tallyline.sinks.tables import MergedTable, PeriodTable, StoredTable
-from tests.support import bag, frame, stopping_at_commit
+from tallyline.jobs.retention import LineStore
+from tallyline.sinks.tables import KEEP_VERSIONS_SETTING, MAX_FOLDERS, MergedTable, StoredTable
+from tests.support import bag, frame, lines, stopping_at_commit
 
 SCHEMA = "key int, n bigint"
 
@@ -35,29 +38,59 @@ def test_a_second_writer_cannot_publish_the_same_step(spark, tmp_path):
 
 def test_merging_rewrites_only_the_newest_folders(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), SCHEMA, add_up)
+    table.merge(spark.range(3, 9000).selectExpr("int(id) AS key", "id AS n"))
     folders = []
-    for step in range(7):
+    for step in range(17):
         table.merge(frame(spark, [(step % 2, 1), (2, 1)], SCHEMA))
         folders.append(table.latest().folders)
-    assert [len(listed) for listed in folders] == [1, 1, 2, 1, 2, 2, 3]
-    assert folders[6][0] == folders[3][0]
-    assert dict(table.read().collect()) == {0: 4, 1: 3, 2: 7}
+    assert max(map(len, folders)) == MAX_FOLDERS
+    assert len({listed[0] for listed in folders}) == 1
+    merged = table.read_some(lambda rows: rows.where("key < 3"))
+    assert dict(merged.collect()) == {0: 9, 1: 8, 2: 17}
     table.compact()
     assert len(table.latest().folders) == 1
-    assert dict(table.read().collect()) == {0: 4, 1: 3, 2: 7}
+    assert dict(table.read().where("key < 4").collect()) == {0: 9, 1: 8, 2: 17, 3: 3}
 
 
-def test_replacing_periods_leaves_the_others_alone(spark, tmp_path):
-    table = PeriodTable(spark, str(tmp_path), SCHEMA, F.col("key"))
+def test_reading_some_periods_opens_no_others(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, period=F.col("key"))
     table.append(frame(spark, [(1, 1), (2, 2), (3, 3)], SCHEMA))
-    untouched = table.read_periods([1]).inputFiles()
-    table.replace_periods([2, 3], frame(spark, [(2, 5)], SCHEMA))
-    assert bag(table.read()) == bag([(1, 1), (2, 5)])
-    assert table.read_periods([1]).inputFiles() == untouched
+    table.append(frame(spark, [(2, 5)], SCHEMA))
+    assert bag(table.read_stored([2, 9])) == bag([(2, 2), (2, 5)])
+    assert len(table.read_stored([2, 9]).inputFiles()) == 2
+
+
+def test_a_writer_removes_only_what_it_wrote_itself_and_only_if_asked(spark, tmp_path):
+    earlier = StoredTable(spark, str(tmp_path), SCHEMA)
+    tidy = spark.newSession()
+    tidy.conf.set(KEEP_VERSIONS_SETTING, "2")
+    later = StoredTable(tidy, str(tmp_path), SCHEMA)
+    for n, table in enumerate([earlier] * 3 + [later] * 5):
+        table.replace(frame(spark, [(1, n)], SCHEMA))
+    assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("commits/*.json"))) == 3 + 2
+    assert earlier.read().collect() == later.read().collect() == [(1, 7)]
+
+
+def test_maintenance_compacts_expires_on_request_and_survives_a_stop(spark, tmp_path):
+    days = [date(2023, 1, 1), date(2023, 1, 2), date(2023, 1, 12)]
+    old, oldest_kept, latest = (lines(spark, ["a", None], day) for day in days)
+    store = LineStore(spark, str(tmp_path))
+    assert [store.add(each) for each in (latest, old, old)] == [days[2:], days[:1], []]
+    store.maintain()
+    with stopping_at_commit(1), pytest.raises(InterruptedError):
+        store.maintain(retention_days=10)
+    assert bag(store.read()) == bag(old) + bag(latest)
+
+    store.maintain(retention_days=10)
+    assert [store.add(each) for each in (old, latest, oldest_kept)] == [[], [], days[1:2]]
+    store.maintain(retention_days=10)
+    assert bag(store.read()) == bag(oldest_kept) + bag(latest)
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(list(tmp_path.rglob("*.json"))) == 1
 
 
 @pytest.mark.parametrize(
-    "name", ["MOVIE_CATALOG", "LATEST_RATINGS", "TRIP_DAYS", "MOVIE_RATING_TOTALS"]
+    "name",
+    ["MOVIE_CATALOG", "MOVIE_LISTINGS", "LATEST_RATINGS", "TRIP_DAYS", "MOVIE_RATING_TOTALS"],
 )
 def test_order_repeats_and_stops_do_not_change_an_upserted_table(odd, tmp_path, name):
     upsert = getattr(upserts, name)
