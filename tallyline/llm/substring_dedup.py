@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.batches import flatten, offsets_of, ranges, run_offsets, unflatten, whole_groups
+from tallyline.llm.batches import flatten, offsets_of, ranges, slices, unflatten
 from tallyline.llm.corpus import identified
 from tallyline.llm.passage_routing import ANCHOR_SCHEMA, PASSAGE_SCHEMA, ROUTE_SCHEMA, Block, Router
 from tallyline.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -40,7 +40,8 @@ def remove_repeated_text(
     """For each document its `doc_id`, `n_bytes`, the maximal `removed` spans and the `kept` bytes.
 
     Spans count UTF-8 bytes, so `kept` may hold parts of characters. The sizes of blocks and shards
-    bound the memory of a task and have no effect on the result.
+    bound the memory of a task and have no effect on the result. A task may get one small entry from
+    every block, so choose `block_bytes` such that there are no more than a few million.
     """
     if window < 8:
         raise ValueError("a window must have at least 8 bytes")
@@ -65,7 +66,7 @@ def remove_repeated_text(
         .cogroup(routes.groupBy("origin"))
         .applyInArrow(lambda rows, answers: router.cut_passages(rows, answers), PASSAGE_SCHEMA)
         .repartition("route")
-        .sortWithinPartitions("route")
+        .sortWithinPartitions("route", "doc_id")
         .mapInArrow(
             lambda batches: (_repeats(shard, window) for shard in _shards(batches, shard_bytes)),
             "origin long, start long, end long",
@@ -75,18 +76,25 @@ def remove_repeated_text(
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Gather whole routes until they hold so many bytes."""
-    gathered, room = [], shard_bytes
-    for batch in whole_groups(batches, "route"):
-        routes = run_offsets(batch["route"].to_numpy())
-        bytes_before = flatten(batch["passage"])[1][routes]
-        done = 0
-        while (full := bytes_before.searchsorted(bytes_before[done] + room)) < len(routes):
-            yield pa.concat_batches([*gathered, batch[routes[done] : routes[full]]])
-            gathered, room, done = [], shard_bytes, full
-        gathered.append(batch[routes[done] :])
-        room -= bytes_before[-1] - bytes_before[done]
-    if room < shard_bytes:
+    """Gather passages, which come in order of route and `doc_id`, until they hold so many bytes.
+
+    If a route goes on in the next shard, the first copy of each of its passages so far goes along.
+    So no number of copies can overfill a shard.
+    """
+    gathered, room, full = [], shard_bytes, None
+    for batch in batches:
+        for rows in slices(batch["passage"], shard_bytes // 8):
+            if full is not None and not gathered:
+                route = batch["route"][rows.start].as_py()
+                begun = full[int(full["route"].to_numpy().searchsorted(route)) :]
+                kinds = begun["passage"].dictionary_encode().indices
+                gathered.append(begun.take(np.unique(kinds, return_index=True)[1]))
+            gathered.append(batch[rows])
+            room -= len(flatten(batch["passage"][rows])[0])
+            if room <= 0:
+                yield (full := pa.concat_batches(gathered))
+                gathered, room = [], shard_bytes
+    if gathered:
         yield pa.concat_batches(gathered)
 
 
