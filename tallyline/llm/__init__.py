@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code of this package with them, so executors need not have it installed.
+# Tasks carry the code of this package with them, so executors need not have it installed. That does
+# not extend to functions under `functools.cache`, which code for tasks must therefore not name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

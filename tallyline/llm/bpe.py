@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.batches import flatten, map_values, unflatten
 from tallyline.llm.bpe_tables import NO_TOKEN, PairTable, TokenAutomaton
 from tallyline.llm.corpus import whole_text
-from tallyline.llm.pretokens import character_classes, pretoken_offsets
+from tallyline.llm.pretokens import pretoken_offsets
 from tallyline.llm.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -61,7 +61,7 @@ class Encoder:
     """The tables of a vocabulary, which are built once and sent to the tasks."""
 
     def __init__(self, vocabulary: Vocabulary, find_specials: bool = True):
-        self._classes = character_classes()
+        self._classes = vocabulary.classes
         self._specials = vocabulary.specials if find_specials else {}
         self.pairs = PairTable(vocabulary)
         ids = {vocabulary.tokens[token]: token for token in self.pairs.origins}

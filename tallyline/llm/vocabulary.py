@@ -5,6 +5,10 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+
+from tallyline.llm.pretokens import character_classes
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = b"<|endoftext|>"
@@ -16,11 +20,15 @@ _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "i
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the merges as (left, right, result) by rank, and the special ids."""
+    """The bytes of each id, the merges as (left, right, result) by rank, and the special ids.
+
+    `classes` are the `character_classes` by which texts are split before merging.
+    """
 
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
     specials: dict[bytes, int]
+    classes: np.ndarray
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
@@ -52,4 +60,5 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
         [tokens.get(number, b"") for number in range(max(tokens) + 1)],
         [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
         specials,
+        character_classes(),
     )
