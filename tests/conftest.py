@@ -17,6 +17,8 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
+            # As on a cluster, Python workers cannot import the library from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC, to show that no result depends on it.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
