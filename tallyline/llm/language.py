@@ -35,7 +35,8 @@ from tallyline.workspace import checkpoint
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MIN_SCORE = 0.5
+# Low enough for a text that is half in one language and half in another.
+MIN_SCORE = 0.4
 
 # The regressions aim at 0 and 1. A softmax of this sharpness turns them into scores.
 _SHARPNESS = 10
