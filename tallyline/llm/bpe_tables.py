@@ -85,27 +85,36 @@ class TokenAutomaton:
                     depths.append(depths[parent] + 1)
             final_states.append(state)
 
-        parents, digits = np.divmod([0, *children], 16)
-        table = np.zeros((len(depths), 16), np.int32)
-        table[parents[1:], digits[1:]] = np.arange(1, len(depths))
-        longest = np.full(len(depths), NO_TOKEN, np.int32)
-        longest[final_states] = list(tokens.values())
-        depths, fallbacks = np.array(depths), np.zeros(len(depths), np.int32)
-        for depth in range(2, depths.max() + 1):
-            level = np.flatnonzero(depths == depth)
+        self._edges, self._depths = np.array([[0, *children], depths], np.int32)
+        self._longest = np.full(len(depths), NO_TOKEN, np.int32)
+        self._longest[final_states] = list(tokens.values())
+        self._reach = max(map(len, tokens))
+        # Tasks are sent the trie alone, and each makes the far larger table from it.
+        self._steps: np.ndarray | None = None
+
+    def _complete(self) -> None:
+        """Level by level, let each state take what it lacks from that of its longest suffix."""
+        parents, digits = np.divmod(self._edges, 16)
+        table, longest = np.zeros((len(parents), 16), np.int32), self._longest
+        table[parents[1:], digits[1:]] = np.arange(1, len(parents))
+        fallbacks = np.zeros(len(parents), np.int32)
+        for depth in range(2, 2 * self._reach + 1):
+            level = np.flatnonzero(self._depths == depth)
             if depth > 2:
                 fallbacks[level] = table[fallbacks[parents[level]], digits[level]]
             shorter = fallbacks[level]
             table[level] = np.where(table[level] > 0, table[level], table[shorter])
             longest[level] = np.where(longest[level] != NO_TOKEN, longest[level], longest[shorter])
-        self._steps, self._longest = 16 * table.ravel(), longest
-        self._reach = max(map(len, tokens))
+        table *= 16
+        self._steps = table.ravel()
 
     def longest_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The longest token at each byte that stays within its non-empty, flattened text.
 
         Lanes of bytes are read side by side, each after a run-up as long as the longest token.
         """
+        if self._steps is None:
+            self._complete()
         n_lanes, width = len(data) // _LANE_BYTES + 1, _LANE_BYTES + self._reach
 
         def in_lanes(values: np.ndarray) -> np.ndarray:
