@@ -38,18 +38,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, find_specials: bool = True)
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of a column of ids. Unknown ids are skipped, and broken characters become U+FFFD."""
-    # All tokens' bytes in one buffer, with a table of the offsets at which they start.
-    table = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+    spelled = map_values(F.coalesce(ids, F.lit(b"")), Decoder(vocabulary).decode, "binary")
+    return F.make_valid_utf8(spelled.cast("string"))
 
-    def spell(packed: pa.Array) -> pa.Array:
-        data, offsets = flatten(packed)
-        if (offsets % ID_TYPE.itemsize).any():
-            raise ValueError(f"ids must have {ID_TYPE.itemsize} bytes each")
-        spelled, places = flatten(table.take(np.minimum(data.view(ID_TYPE), len(table) - 1)))
-        return unflatten(spelled, places[offsets // ID_TYPE.itemsize])
 
-    spelled = map_values(F.coalesce(ids, F.lit(b"")), spell, "binary")
-    return F.make_valid_utf8(spelled.cast("string"))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode`, with the text that the ids are `decoded` to. One Python worker does both."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "spelled"])
+
+    trip = map_values(whole_text(), there_and_back, "ids binary, spelled binary")
+    return docs.select("doc_id", trip.alias("trip")).selectExpr(
+        "doc_id", "trip.ids", "make_valid_utf8(string(trip.spelled)) AS decoded"
+    )
 
 
 def count_ids(ids: Column) -> Column:
@@ -57,6 +61,22 @@ def count_ids(ids: Column) -> Column:
     return (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
 
 
+class Decoder:
+    """All tokens' bytes in one buffer, with a table of the offsets at which they start."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._table = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The bytes that each row of packed ids stands for."""
+        data, offsets = flatten(packed)
+        if (offsets % ID_TYPE.itemsize).any():
+            raise ValueError(f"ids must have {ID_TYPE.itemsize} bytes each")
+        ids = np.minimum(data.view(ID_TYPE), len(self._table) - 1)
+        spelled, places = flatten(self._table.take(ids))
+        return unflatten(spelled, places[offsets // ID_TYPE.itemsize])
+
+
 class Encoder:
     """The tables of a vocabulary, which are built once and sent to the tasks."""
 

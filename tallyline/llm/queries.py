@@ -98,10 +98,9 @@ def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the number and digest of its ids, and the digest of their decoding."""
-    vocabulary, ids = read_vocabulary(), F.col("ids")
-    return bpe.encode(read_documents(spark, folder), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, folder), read_vocabulary()).select(
         "doc_id",
-        bpe.count_ids(ids).alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        bpe.count_ids(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
