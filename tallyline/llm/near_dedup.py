@@ -8,6 +8,8 @@ group of any size costs linear work:
 1. Documents with the same set are replaced by one of them.
 2. Each member of a bucket is compared with its first member, which connects most near copies.
 3. Where a bucket still holds several groups, the pairs across them are compared, in tiles.
+   A frequent passage crowds some buckets with documents that have little else in common. Counting
+   shingles first takes out those that cannot have a link there, which loses none.
 
 Rows without a `doc_id` are left out. A text without words, a null one too, is linked with nothing.
 Rows that share a `doc_id` each get a result, and all stay if one of them does.
@@ -20,7 +22,7 @@ from tallyline.llm.batches import map_values
 from tallyline.llm.corpus import identified
 from tallyline.llm.hamming import PROBE_SHIFT, index_keys
 from tallyline.llm.near_links import confirmed_links
-from tallyline.llm.shingles import SKETCH_TYPE, sketch_texts
+from tallyline.llm.shingles import SKETCH_TYPE, hash_shingles, sketch_texts
 from tallyline.operators.components import connected_components
 from tallyline.operators.joins import Lookup, lookup_join, salted_join
 from tallyline.workspace import scratch_table
@@ -80,7 +82,12 @@ def _groups(signed: DataFrame, texts: DataFrame, percent: int, tile_shingles: in
     labelled = known.attach(members.where("n_members > 2"), "doc_id", "left").select(
         "key", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component")
     )
-    links = confirmed_links(_tiles_across_groups(labelled, tile_shingles), signed, texts, percent)
+    buckets = _open_buckets(labelled, tile_shingles)
+    if buckets.totals["n_crowded"]:
+        labelled = _without_loners(buckets.attach(labelled, "key"), texts, percent)
+        buckets = _open_buckets(labelled, tile_shingles)
+    tiles = _tiles_across_groups(buckets.attach(labelled, "key"), tile_shingles)
+    links = confirmed_links(tiles, signed, texts, percent)
     components = scratch_table(connected_components(links.union(known.rows)))
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     return lookup_join(components, smallest, "component").select("node", "smallest")
@@ -110,13 +117,13 @@ def _tiles_with_first(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_across_groups(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket's members from two different components.
+def _open_buckets(members: DataFrame, tile_shingles: int) -> Lookup:
+    """The buckets with members of several components, and how they are cut into parts.
 
-    A bucket is cut into parts that fit one side of a tile. As many as possible are filled from its
-    largest component alone. These are *pure*, and need not meet each other.
+    A part fits one side of a tile. As many as possible are filled from the bucket's `largest`
+    component alone. These are *pure*, and need not meet each other.
     """
-    buckets = (
+    return Lookup(
         members.groupBy("key", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("key")
@@ -128,14 +135,38 @@ def _tiles_across_groups(members: DataFrame, tile_shingles: int) -> DataFrame:
             "top.weight AS largest_weight",
             f"top.weight DIV {tile_shingles} AS n_pure",
             f"ceil(total / {tile_shingles}) AS n_parts",
-        )
+            f"total - top.weight > {tile_shingles} AS is_crowded",
+        ),
+        n_crowded=F.count_if("is_crowded"),
+    )
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Rid crowded buckets of documents that share too few shingles with all other components."""
+    crowded = members.where("is_crowded")
+    spelled = lookup_join(texts, crowded.select("doc_id", "component").distinct(), "doc_id")
+    hashed = map_values(F.col("text"), hash_shingles, "array<long>")
+    sets = scratch_table(spelled.select("doc_id", "component", hashed.alias("set")))
+    shingles = sets.selectExpr("doc_id", "component", "size(set) AS n", "explode(set) AS shingle")
+    bridging = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS bridges"))
+    linkable = (
+        lookup_join(shingles, bridging.where("bridges").select("shingle"), "shingle")
+        .groupBy("doc_id", "n")
+        .count()
+        .where(f"100 * count >= {percent}L * n")
     )
+    kept = lookup_join(crowded, linkable, "doc_id", "left_semi")
+    kept = kept.unionByName(members.where("NOT is_crowded"))
+    return scratch_table(kept.select("key", "doc_id", "weight", "component"))
+
+
+def _tiles_across_groups(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tiles that hold every pair of an open bucket's members from two different components."""
     drawn = f"pmod(xxhash64(doc_id), largest_weight) DIV {tile_shingles}"
     mixed = "n_pure + pmod(xxhash64(key, doc_id), n_parts - n_pure)"
     part = f"if(component = largest AND {drawn} < n_pure, {drawn}, {mixed})"
     return (
-        lookup_join(members, buckets, "key")
-        .withColumn("part", F.expr(part))
+        members.withColumn("part", F.expr(part))
         .withColumn("other", F.expr("explode(sequence(if(part < n_pure, n_pure, 0), n_parts - 1))"))
         .selectExpr(
             "xxhash64(key, least(part, other), greatest(part, other)) AS tile",

@@ -25,14 +25,7 @@ _HASHED_AT_ONCE = 1 << 16
 
 def sketch_texts(texts: pa.Array) -> pa.Array:
     """For each text the size of its set, a 128-bit digest of the set, and its signature."""
-    spellings, shingles, offsets = _shingles(texts)
-    spelled = spellings.to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, [*spelled, b""]), np.uint64)
-    hashes = np.zeros(offsets[-1], np.uint64)
-    for words in shingles:
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes.take(words)
-    hashes, offsets = _distinct_per_text(mix(hashes), offsets)
-
+    hashes, offsets = _hashed_sets(texts)
     filled = np.flatnonzero(np.diff(offsets))
     digests = np.zeros((len(texts), 2), np.uint64)
     digests[filled] = np.add.reduceat(np.column_stack([hashes, mix(hashes)]), offsets[filled])
@@ -47,6 +40,12 @@ def sketch_texts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(sketches.values(), list(sketches))
 
 
+def hash_shingles(texts: pa.Array) -> pa.Array:
+    """For each text a list with a 64-bit hash of each member of its set."""
+    hashes, offsets = _hashed_sets(texts)
+    return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+
 class ShingleSets:
     """The full sets of some texts, with shingles told apart by their words and not by a hash."""
 
@@ -92,6 +91,16 @@ def _shingles(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, shingles, offsets_of(n_shingles)
 
 
+def _hashed_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    spellings, shingles, offsets = _shingles(texts)
+    spelled = spellings.to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, [*spelled, b""]), np.uint64)
+    hashes = np.zeros(offsets[-1], np.uint64)
+    for words in shingles:
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes.take(words)
+    return _distinct_per_text(mix(hashes), offsets)
+
+
 def _distinct_per_text(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the values of each text in place, and leave out repeats."""
     for own in np.split(values, offsets[1:-1]):

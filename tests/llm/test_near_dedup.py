@@ -1,11 +1,12 @@
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyline.llm import queries
+from tallyline.llm import near_dedup, queries
 from tallyline.llm.hamming import MAX_DISTANCE, PROBE_SHIFT, are_close, index_keys
 from tallyline.llm.near_dedup import drop_near_copies, find_near_copies
 from tallyline.llm.shingles import sketch_texts
@@ -51,6 +52,15 @@ def test_no_link_is_lost_when_buckets_are_cut_into_tiles(large):
     assert bag(find_near_copies(documents(large, rows), tile_shingles=2000)) == bag(grouped(rows))
 
 
+def test_a_frequent_passage_alone_brings_no_documents_into_tiles(spark, monkeypatch):
+    rows = [(n, f"{prose(0, 70)} {prose(n, 30)}") for n in range(1, 400)]
+    compared = mock.Mock(wraps=near_dedup.confirmed_links)
+    monkeypatch.setattr(near_dedup, "confirmed_links", compared)
+    assert find_near_copies(documents(spark, rows), tile_shingles=500).where("kept").count() == 399
+    tiles = compared.call_args.args[0]
+    assert max(bag(tiles.select("tile")).values()) <= 4 and tiles.count() < len(rows)
+
+
 def test_dropping_keeps_whole_rows_and_follows_a_stricter_threshold(spark):
     rows = [*odd_rows(), *((doc_id + 100, text) for doc_id, text in tangled_rows())]
     docs, staying = documents(spark, rows), {row[0] for row in grouped(rows, 90) if row[3]}
