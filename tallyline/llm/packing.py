@@ -9,8 +9,6 @@ its end marker alone. Pieces of one length take their slots in an order that dep
 values only, so a task that runs again gives the same result.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -57,8 +55,8 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add `sequence_id` and `offset`, both gapless from 0, to rows with a `length`.
 
-    All other columns are kept; earlier ones of these two names are replaced. A length that is null
-    or not between 1 and the capacity is an error.
+    All other columns are kept, and must be sortable; earlier ones of these two names are replaced.
+    A length that is null or not between 1 and the capacity is an error.
     """
     kept = pieces.drop("sequence_id", "offset")
     stored = scratch_table(kept).select("length", F.struct("*").alias("row"))

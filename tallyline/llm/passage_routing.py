@@ -21,7 +21,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh32_intdigest
 
-from tallyline.llm.batches import flatten, mix, offsets_of, ranges, run_offsets, unflatten
+from tallyline.llm.batches import flatten, mix, ranges, run_offsets, unflatten
 
 ANCHOR_SCHEMA = "bucket long, origin long, codes binary, cells binary, counts binary"
 ROUTE_SCHEMA = "origin long, bucket long, codes binary, routes binary"
