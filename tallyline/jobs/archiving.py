@@ -39,7 +39,7 @@ def archive_text(archive: Archive, layout: Layout, input_path: str) -> list[str]
     for name in intakes:
         taken |= json.loads(files.read_small_text(spark, f"{table}/{name}/{_RECORD_NAME}"))
 
-    # One row per file, as in the listing that Spark itself keeps on the driver.
+    # One row per file, no more than the listing that Spark itself holds to plan a scan.
     listed = list_text_files(spark, input_path).collect()
     offered = {row.source_file: row.asDict() for row in listed}
     _check_unchanged(spark, offered, taken)
