@@ -25,6 +25,7 @@ from tallyline.llm.near_links import confirmed_links
 from tallyline.llm.shingles import SKETCH_TYPE, hash_shingles, sketch_texts
 from tallyline.operators.components import connected_components
 from tallyline.operators.joins import Lookup, lookup_join, salted_join
+from tallyline.session import shuffle_partitions
 from tallyline.workspace import scratch_table
 
 MIN_PERCENT = 75
@@ -75,7 +76,9 @@ def drop_near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
 def _groups(signed: DataFrame, texts: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """For each linked document (`node`), the `smallest` id of its group."""
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    members = _bucket_members(index_keys(signed.select("doc_id", weight, "signature")))
+    # Each row turns into 120 keys, so a task must get far fewer rows than a file split holds.
+    spread = signed.repartition(shuffle_partitions(signed.sparkSession), "doc_id")
+    members = _bucket_members(index_keys(spread.select("doc_id", weight, "signature")))
     links = confirmed_links(_tiles_with_first(members), signed, texts, percent)
     known = Lookup(connected_components(links).toDF("doc_id", "component"))
 
@@ -96,7 +99,7 @@ def _groups(signed: DataFrame, texts: DataFrame, percent: int, tile_shingles: in
 def _bucket_members(keys: DataFrame) -> DataFrame:
     """All members of buckets but the `first`, with the bucket's `n_members`."""
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.expr("count(*) n_members"))
-    shared = salted_join(keys, buckets.where("n_members > 1"), "key")
+    shared = salted_join(keys, buckets.where("n_members > 1"), "key", origin="doc_id")
     return scratch_table(shared.where("doc_id != first"))
 
 
