@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline import files
-from tallyline.llm.batches import flatten
-from tallyline.llm.bpe import ID_TYPE
+from tallyline.llm.batches import flatten, slices
+from tallyline.llm.bpe import ID_TYPE, Encoder
+from tallyline.llm.corpus import whole_text
+from tallyline.llm.vocabulary import END_OF_TEXT, Vocabulary
 from tallyline.session import shuffle_partitions
 from tallyline.workspace import scratch_table
 
@@ -75,17 +77,20 @@ def count_tokens(
 
 
 def write_token_files(
-    encoded: DataFrame, folder: str, separator: int, id_bytes: int = 2
+    docs: DataFrame, vocabulary: Vocabulary, folder: str, id_bytes: int = 2
 ) -> DataFrame:
-    """Write the `ids` of each partition to a file in a new folder; null ids are an empty document.
+    """Encode each partition into a file of a new folder, with the id of `END_OF_TEXT` as separator.
 
-    Returns the `file` and `ordinal` of every `doc_id`. Ids that do not fit into `id_bytes`, or that
-    equal the separator, are an error. A file gets its name only when it is complete, and a task
-    that runs again replaces its own file.
+    Returns the `file` and `ordinal` of every row's `doc_id`. A null text is an empty document, and
+    the name of the separator in a text is ordinary text. A file gets its name only when it is
+    complete, and a task that runs again replaces its own file.
     """
-    if files.list_names(encoded.sparkSession, folder):
+    if len(vocabulary.tokens) > 1 << 8 * id_bytes:
+        raise ValueError(f"the ids do not fit into {id_bytes} bytes")
+    encoder, separator = Encoder(vocabulary, find_specials=False), vocabulary.specials[END_OF_TEXT]
+    if files.list_names(docs.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
-    folder = files.qualified(encoded.sparkSession, folder)
+    folder = files.qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, n_written = f"tokens-{TaskContext.get().partitionId():06d}.bin", 0
@@ -93,12 +98,9 @@ def write_token_files(
         system.create_dir(path)
         draft = f"{path}/.draft-{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as sink:
-            for batch in batches:
-                data, offsets = flatten(batch["ids"])
-                ids = data.view(ID_TYPE)
-                if ids.max(initial=separator) >= 1 << 8 * id_bytes or separator in ids:
-                    raise ValueError("an id is too large, or is the separator")
-                ids = np.insert(ids, offsets[1:] // ID_TYPE.itemsize, separator)
+            for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
+                data, offsets = flatten(encoder.encode(batch["text"]))
+                ids = np.insert(data.view(ID_TYPE), offsets[1:] // ID_TYPE.itemsize, separator)
                 sink.write(ids.astype(f"<u{id_bytes}"))
                 ordinals = n_written + np.arange(len(batch))
                 n_written += len(batch)
@@ -106,7 +108,7 @@ def write_token_files(
                 yield pa.record_batch(places, ["file", "ordinal", "doc_id"])
         system.move(draft, f"{path}/{name}")
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return scratch_table(rows.mapInArrow(write, "file string, ordinal long, doc_id long"))
 
 

@@ -4,10 +4,9 @@ import numpy as np
 import pytest
 
 from tallyline.llm import token_files
-from tallyline.llm.bpe import encode
 from tallyline.llm.corpus import read_documents
 from tallyline.llm.token_files import count_tokens, list_token_files, write_token_files
-from tests.llm.support import bag
+from tests.llm.support import bag, documents
 
 SEPARATOR = 0x0101
 
@@ -43,16 +42,22 @@ def test_written_documents_are_counted_as_the_library_counts(
     spark, corpus, vocabulary, tokenizer, tmp_path
 ):
     folder, rows = corpus
-    encoded = encode(read_documents(spark, folder), vocabulary, find_specials=False)
-    names = write_token_files(encoded, str(tmp_path), separator=50256)
+    names = write_token_files(read_documents(spark, folder), vocabulary, str(tmp_path))
     counts = count_tokens(list_token_files(spark, str(tmp_path)), separator=50256)
     found = counts.join(names, ["file", "ordinal"], "full").select("doc_id", "n_tokens")
     assert bag(found) == bag((i, len(tokenizer.encode(text or "").ids)) for i, text in rows)
 
 
-def test_writing_refuses_a_used_folder_and_a_separator_inside_a_document(spark, tmp_path):
-    encoded = spark.sql("SELECT 1 AS doc_id, X'07000000' AS ids")
-    with pytest.raises(Exception, match="is the separator"):
-        write_token_files(encoded, str(tmp_path / "new"), separator=7)
+def test_the_separator_is_never_written_inside_a_document(spark, vocabulary, tmp_path):
+    write_token_files(documents(spark, [(1, "a<|endoftext|>b")]), vocabulary, str(tmp_path))
+    ids = np.fromfile(next(tmp_path.glob("*.bin")), "<u2")
+    assert np.flatnonzero(ids == 50256).tolist() == [len(ids) - 1]
+
+
+def test_writing_refuses_a_used_folder_and_ids_that_do_not_fit(spark, vocabulary, tmp_path):
+    docs = documents(spark, [(1, "a")])
+    with pytest.raises(ValueError, match="do not fit"):
+        write_token_files(docs, vocabulary, str(tmp_path), id_bytes=1)
+    (tmp_path / "other").touch()
     with pytest.raises(FileExistsError):
-        write_token_files(encoded, str(tmp_path), separator=8)
+        write_token_files(docs, vocabulary, str(tmp_path))
