@@ -25,6 +25,8 @@ from tallyline.llm.batches import (
     flatten,
     map_values,
     mix,
+    offsets_of,
+    ranges,
     run_offsets,
     slices,
     unflatten,
@@ -76,20 +78,26 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, examples_per_language: int = 1000, n_landmarks: int = 256, ridge: float = 0.05
+    docs: DataFrame,
+    examples_per_language: int = 1000,
+    n_landmarks: int = 256,
+    ridge: float = 0.05,
+    landmark_grams: int = 4096,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, leaving out rows without a language or without a letter.
 
     At most `examples_per_language` rows of each language are used, drawn by a hash of the row. The
-    languages take turns in providing the landmarks.
+    languages take turns in providing the landmarks. A landmark has at most `landmark_grams` of its
+    text's n-grams, drawn by their hash, so the model has at most `n_landmarks` times as many
+    however long the texts are. Examples are always compared with the landmarks in full.
     """
     examples = checkpoint(_draw_examples(docs, examples_per_language).repartition(_FITTING_TASKS))
     languages = sorted(examples.agg(F.collect_set("lang")).first()[0])
     if not languages:
         return LanguageModel([], pd.Index([]), np.empty((0, 0)))
 
-    grams, landmarks = _landmarks(examples, n_landmarks)
-    scale = 1 / np.sqrt(landmarks.sum(axis=0))
+    landmarks = _choose_landmarks(examples, n_landmarks, landmark_grams)
+    grams, scale = landmarks.grams, 1 / np.sqrt(landmarks.sizes)
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(scale), len(scale) + len(languages)))
@@ -103,10 +111,10 @@ def fit_language_model(
     parts = examples.mapInArrow(normal_equations, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(scale), -1)
     products, targets = np.hsplit(sums, [len(scale)])
-    penalty = ridge * _shared_grams(landmarks) * np.outer(scale, scale)
+    penalty = ridge * sum(slab.T @ slab for slab in landmarks.slabs()) * np.outer(scale, scale)
     # Landmarks may be copies of each other, so the system can be singular.
     coefficients = np.linalg.lstsq(products + penalty, targets, rcond=1e-12)[0] * scale[:, None]
-    weights = np.vstack([slab @ coefficients for slab in _slabs(landmarks)])
+    weights = np.vstack([slab @ coefficients for slab in landmarks.slabs()])
     return LanguageModel(languages, grams, weights)
 
 
@@ -146,47 +154,62 @@ def _draw_examples(docs: DataFrame, most: int) -> DataFrame:
     return thinned.select("lang", "text", place.alias("place")).where(F.col("place") <= most)
 
 
-def _landmarks(examples: DataFrame, n_landmarks: int) -> tuple[pd.Index, np.ndarray]:
-    """All n-grams of the landmarks, and a matrix that says which landmark has which."""
+class _Landmarks:
+    """A matrix of one bit per cell: a row for each of the `grams`, and a column per landmark."""
 
+    dtype = np.dtype(np.float32)
+
+    def __init__(self, gram_sets: list[np.ndarray]):
+        grams = np.unique(np.concatenate(gram_sets))
+        self.grams = pd.Index(grams)
+        self.sizes = np.array([len(own) for own in gram_sets])
+        self.shape = len(grams), len(gram_sets)
+        self._bits = np.zeros((len(grams), len(gram_sets) // 8 + 1), np.uint8)
+        for column, own in enumerate(gram_sets):
+            self._bits[grams.searchsorted(own), column // 8] |= 0x80 >> column % 8
+
+    def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
+        return np.unpackbits(self._bits[rows], axis=1, count=self.shape[1]).astype(self.dtype)
+
+    def slabs(self) -> Iterator[np.ndarray]:
+        """All rows, a bounded number at a time."""
+        return (self[rows].astype(np.float64) for rows in _row_ranges(*self.shape))
+
+
+def _choose_landmarks(examples: DataFrame, n_landmarks: int, most_grams: int) -> _Landmarks:
     def gram_sets(texts: pa.Array) -> pa.Array:
         rows, grams = _distinct_grams(texts)
-        return unflatten(grams, rows.searchsorted(np.arange(len(texts) + 1)))
+        offsets = rows.searchsorted(np.arange(len(texts) + 1))
+        sizes = np.minimum(np.diff(offsets), most_grams)
+        return unflatten(grams[ranges(offsets[:-1], sizes)], offsets_of(sizes))
 
     chosen = examples.orderBy("place", "lang").limit(n_landmarks)
     found = chosen.select(map_values(F.col("text"), gram_sets, "binary")).collect()
-    sets = [np.frombuffer(row[0], np.uint64) for row in found]
-    grams = np.unique(np.concatenate(sets))
-    presence = np.zeros((len(grams), len(sets)), bool)
-    for column, own in enumerate(sets):
-        presence[grams.searchsorted(own), column] = True
-    return pd.Index(grams), presence
-
-
-def _slabs(landmarks: np.ndarray) -> Iterator[np.ndarray]:
-    for slab in np.array_split(landmarks, landmarks.size // _MATRIX_CELLS + 1):
-        yield slab.astype(np.float64)
+    return _Landmarks([np.frombuffer(row[0], np.uint64) for row in found])
 
 
-def _shared_grams(landmarks: np.ndarray) -> np.ndarray:
-    return sum(slab.T @ slab for slab in _slabs(landmarks))
+def _row_ranges(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Consecutive ranges of a matrix's rows with a bounded number of cells, or else one row."""
+    height = max(_MATRIX_CELLS // n_columns, 1)
+    return (slice(top, min(top + height, n_rows)) for top in range(0, n_rows, height))
 
 
-def _presence_product(texts: pa.Array, grams: pd.Index, matrix: np.ndarray) -> np.ndarray:
+def _presence_product(
+    texts: pa.Array, grams: pd.Index, matrix: np.ndarray | _Landmarks
+) -> np.ndarray:
     """The texts' presence vectors, scaled to length 1, times a matrix with a row per n-gram."""
     rows, found = _distinct_grams(texts)
     lengths = np.sqrt(np.maximum(np.bincount(rows, minlength=len(texts)), 1))
     columns = grams.get_indexer(found)
     rows, columns = rows[columns >= 0], columns[columns >= 0]
     product = np.zeros((len(texts), matrix.shape[1]))
-    height = max(_MATRIX_CELLS // len(grams), 1)
-    for top in range(0, len(texts), height):
-        part = slice(*rows.searchsorted([top, top + height]))
+    for some in _row_ranges(len(texts), len(grams)):
+        part = slice(*rows.searchsorted([some.start, some.stop]))
         places, used = pd.factorize(columns[part])
-        factor = matrix[used].astype(np.result_type(matrix, np.float32))
-        presence = np.zeros((min(height, len(texts) - top), len(used)), factor.dtype)
-        presence[rows[part] - top, places] = 1
-        product[top : top + height] = presence @ factor
+        presence = np.zeros((some.stop - some.start, len(used)), matrix.dtype)
+        presence[rows[part] - some.start, places] = 1
+        for band in _row_ranges(len(used), matrix.shape[1]):
+            product[some] += presence[:, band] @ matrix[used[band]]
     return product / lengths[:, None]
 
 

@@ -54,6 +54,17 @@ def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
     assert bag(identify_languages(docs, model).drop("score")) == bag(enumerate(labels))
 
 
+def test_long_texts_in_large_scripts_do_not_enlarge_the_model(spark):
+    scripts = {"han": 0x4E00, "hangul": 0xAC00}
+    letters = {name: "".join(map(chr, range(at, at + 2000))) for name, at in scripts.items()}
+    labels = list(scripts) * 6
+    rows = [(n, prose(n, 3000, letters[name])) for n, name in enumerate(labels)]
+    docs = documents(spark, rows, lang=labels)
+    model = fit_language_model(docs.where("doc_id < 10"), n_landmarks=9, landmark_grams=500)
+    assert 500 < len(model.grams) == len(model.weights) <= 9 * 500
+    assert bag(identify_languages(docs, model).drop("score")) == bag(enumerate(labels))
+
+
 def test_held_out_documents_are_identified(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = queries.predicted_languages(spark, folder).join(read_documents(spark, folder), "doc_id")
