@@ -52,8 +52,7 @@ def remove_repeated_text(
 
     # All three uses of the blocks read the same shuffle.
     def blocks():
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-        return texts.withColumn("block", block).groupBy("block")
+        return deal_blocks(texts, n_blocks).groupBy("block")
 
     routes = (
         blocks()
@@ -75,6 +74,11 @@ def remove_repeated_text(
     return blocks().cogroup(repeats.groupBy("origin")).applyInArrow(_cut_out, _RESULT_SCHEMA)
 
 
+def deal_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """Add the `block` of each row. The text has a say, since any number may share a `doc_id`."""
+    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Gather passages, which come in order of route and `doc_id`, until they hold so many bytes.
 

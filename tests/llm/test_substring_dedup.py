@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tallyline.llm import queries
 from tallyline.llm.batches import whole_groups
 from tallyline.llm.passage_routing import Router
-from tallyline.llm.substring_dedup import remove_repeated_text
+from tallyline.llm.substring_dedup import deal_blocks, remove_repeated_text
 from tallyline.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.support import bag, documents, plan_of, prose
 
@@ -76,6 +76,15 @@ def test_blocks_and_shards_have_no_effect_on_the_result(large, window, block_byt
     assert bag(found) == bag(without_repeats(rows, window))
 
 
+def test_texts_that_share_an_id_are_spread_and_remove_nothing_from_each_other(large):
+    rows = [(n if n % 3 else 100, f"{prose(n, 9)} {prose(-n % 150, 15)}") for n in range(300)]
+    docs = documents(large, rows)
+    assert max(bag(deal_blocks(docs, 30).select("block")).values()) < 30
+    result = remove_repeated_text(docs, block_bytes=2000)
+    found = [(i, n, tuple(map(tuple, spans)), kept) for i, n, spans, kept in result.collect()]
+    assert bag(found) == bag(without_repeats(rows))
+
+
 def test_the_texts_are_shuffled_once(spark, data_dir):
     result = queries.repeated_text(spark, f"{data_dir}/sf0.001")
     result.collect()
