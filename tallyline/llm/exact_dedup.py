@@ -27,23 +27,31 @@ COUNTERS_PER_PARTITION = 4
 
 def find_copies(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
     """For every row its `doc_id`, `keep_id`, `group_size`, `kept` and binary SHA-256 `digest`."""
-    digests = scratch_table(docs.select("doc_id", text_digest()))
-    settled, unsettled = _split(digests, frequent_digests(digests, n_counters))
+    # Once stored, the serial numbers are fixed, and tell apart rows that share the winning id.
+    serial = F.monotonically_increasing_id().alias("serial")
+    digests = scratch_table(docs.select("doc_id", text_digest(), serial))
+    winner = F.expr("min(struct(doc_id IS NULL, doc_id, serial)).serial AS winner")
+    marked = _marked(digests, frequent_digests(digests, n_counters, winner))
+    settled = marked.where("group_size IS NOT NULL").selectExpr(
+        "doc_id", "keep_id", "group_size", "serial = winner AS kept", "digest"
+    )
     group = _by_digest().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return unsettled.select(
+    shuffled = marked.where("group_size IS NULL").select(
         "doc_id",
         F.min("doc_id").over(group).alias("keep_id"),
-        F.coalesce("group_size", F.count("*").over(group)).alias("group_size"),
+        F.count("*").over(group).alias("group_size"),
         (F.row_number().over(_by_digest()) == 1).alias("kept"),
         "digest",
-    ).unionByName(settled.withColumn("kept", F.lit(False)))
+    )
+    return shuffled.unionByName(settled)
 
 
 def drop_copies(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
     """The rows that stay, with all their columns."""
     frequent = frequent_digests(scratch_table(docs.select("doc_id", text_digest())), n_counters)
     rows = docs.select("doc_id", text_digest(), F.struct("*").alias("row"))
-    _, unsettled = _split(rows, frequent)
+    unsettled = _marked(rows, frequent).where("group_size IS NULL OR doc_id <=> keep_id")
+    # Spark keeps only each task's first row of a digest before it shuffles for this window.
     ranked = unsettled.withColumn("place", F.row_number().over(_by_digest()))
     return ranked.where("place = 1").select("row.*")
 
@@ -55,10 +63,13 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(normalized, 256)).alias("digest")
 
 
-def frequent_digests(digests: DataFrame, n_counters: int | None = None) -> DataFrame:
+def frequent_digests(
+    digests: DataFrame, n_counters: int | None = None, *aggregates: Column
+) -> DataFrame:
     """The `digest`, `keep_id` and `group_size` of the groups above 1 / (n_counters + 1) of all.
 
-    There are at most `n_counters` of them. The input is read three times.
+    There are at most `n_counters` of them, each with any further `aggregates` over its rows. The
+    input is read three times.
     """
     n_counters = n_counters or max(
         MIN_COUNTERS, COUNTERS_PER_PARTITION * shuffle_partitions(digests.sparkSession)
@@ -75,7 +86,7 @@ def frequent_digests(digests: DataFrame, n_counters: int | None = None) -> DataF
     return checkpoint(
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"), *aggregates)
         .where(F.col("group_size") > digests.count() // (n_counters + 1))
     )
 
@@ -94,11 +105,8 @@ def _misra_gries(batches: Iterator[pa.RecordBatch], n_counters: int) -> Iterator
     yield from summary.to_batches()
 
 
-def _split(rows: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that lose to the winner of a frequent digest, and all the others."""
-    marked = rows.join(F.broadcast(frequent), "digest", "left")
-    loses = F.expr("group_size IS NOT NULL AND NOT doc_id <=> keep_id")
-    return marked.where(loses), marked.where(~loses)
+def _marked(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(frequent), "digest", "left")
 
 
 def _by_digest():

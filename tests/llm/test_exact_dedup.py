@@ -2,10 +2,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from tallyline.llm import exact_dedup, queries
 from tallyline.llm.exact_dedup import drop_copies, find_copies, frequent_digests, text_digest
-from tests.llm.support import bag, documents, odd_rows
+from tests.llm.support import bag, documents, odd_rows, plan_of
 
 SKEWED = [
     (n, "hot  text" if n % 3 == 1 else "warm" if n % 7 == 0 else f"text {n // 2}")
@@ -36,6 +37,15 @@ def test_the_number_of_counters_has_no_effect_on_the_result(large):
     assert few[1, 1, 302, True] == few[1, 1, 302, False] == few[None, 1, 302, False] == 1
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_one_row_stays_when_a_third_of_all_rows_are_the_same(large, doc_id):
+    docs = documents(large, [(doc_id, "same") if n % 3 == 0 else (n, f"{n}") for n in range(900)])
+    found = bag(find_copies(docs, n_counters=4).where("group_size > 1").drop("digest"))
+    assert found == {(doc_id, doc_id, 300, True): 1, (doc_id, doc_id, 300, False): 299}
+    kept = drop_copies(docs, n_counters=4)
+    assert len(kept.collect()) == 601 and "row_number(), 1, Partial" in plan_of(kept)
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(large):
     docs = documents(large, odd_rows())
     kept = drop_copies(docs, n_counters=6)
