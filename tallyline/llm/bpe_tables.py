@@ -7,6 +7,7 @@ from tallyline.llm.vocabulary import Vocabulary
 
 NO_TOKEN = -1
 
+_NEVER = 1 << 62
 _PAIR_SLOT_BITS = 20
 _LANE_BYTES = 512
 
@@ -30,14 +31,18 @@ class PairTable:
             if left in self.origins and right in self.origins and self.allows(left, right):
                 self.origins[merged] = (rank, left, right)
                 self._ranks[left, right] = rank
+        # The same as arrays. The last merge is a sentinel, at which any search ends.
+        self._origin_table = np.zeros((3, len(vocabulary.tokens)), np.int32)
+        self._origin_table.T[list(self.origins)] = list(self.origins.values())
+        merges = sorted((left << 31 | right, rank) for (left, right), rank in self._ranks.items())
+        self._merge_table = np.array([*merges, (_NEVER, _NEVER)], np.int64).T.copy()
 
     def allows(self, left: int, right: int) -> bool:
         """Undo the merges of two tokens, latest first, to see if one across them came earlier."""
         if left == NO_TOKEN:
             return True
-        ranks, origins = self._ranks, self.origins
-        limit = never = len(origins) ** 2
-        while ranks.get((left, right), never) >= limit:
+        ranks, origins, limit = self._ranks, self.origins, _NEVER
+        while ranks.get((left, right), _NEVER) >= limit:
             (left_rank, _, inner_left), (right_rank, inner_right, _) = origins[left], origins[right]
             if left_rank > right_rank:
                 limit, left = left_rank, inner_left
@@ -56,11 +61,30 @@ class PairTable:
         entries = self._slots.take(self._slot_of(pairs))
         missing = np.flatnonzero(entries >> 1 != pairs)
         new, which = np.unique(pairs[missing], return_inverse=True)
-        answers = map(self.allows, (new >> 31).tolist(), (new & 0x7FFFFFFF).tolist())
-        learned = new << 1 | np.fromiter(answers, bool, len(new))
+        learned = new << 1 | self._work_out(new >> 31, new & 0x7FFFFFFF)
         self._slots[self._slot_of(new)], entries[missing] = learned, learned[which]
         return entries & 1 == 1
 
+    def _work_out(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The steps of `allows` side by side, each undoing one merge of every undecided pair."""
+        ranks, first_parts, last_parts = self._origin_table
+        merges, merge_ranks = self._merge_table
+        allowed, rows = np.ones(len(left), bool), np.flatnonzero(left != NO_TOKEN)
+        left, right, limit = left[rows], right[rows], _NEVER
+        while len(rows):
+            pairs = left << 31 | right
+            found = merges.searchsorted(pairs)
+            is_merged = (merges[found] == pairs) & (merge_ranks[found] < limit)
+            allowed[rows[is_merged]] = False
+            left_rank, right_rank = ranks[left], ranks[right]
+            on_left = left_rank > right_rank
+            going = np.flatnonzero(~is_merged & (on_left | (right_rank >= 0)))
+            limit = np.where(on_left, left_rank, right_rank + 1)[going]
+            left = np.where(on_left, last_parts[left], left)[going]
+            right = np.where(on_left, right, first_parts[right])[going]
+            rows = rows[going]
+        return allowed
+
     @staticmethod
     def _slot_of(pairs: np.ndarray) -> np.ndarray:
         hashes = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import bpe, queries
+from tallyline.llm.bpe_tables import NO_TOKEN, PairTable
 from tallyline.llm.vocabulary import FOLDER_VARIABLE, read_vocabulary
 from tests.llm.support import bag, documents, prose
 
@@ -72,3 +73,13 @@ def test_special_tokens_can_be_read_as_ordinary_text(spark, vocabulary):
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(os.path.join(os.environ[FOLDER_VARIABLE], "word_bpe_49k.json"))
+
+
+def test_pairs_judged_together_equal_those_judged_singly(vocabulary):
+    table = PairTable(vocabulary)
+    # Early tokens are short, so that many of their pairs are incompatible.
+    tokens = [*table.origins, *list(table.origins)[:1000] * 50]
+    left, right = np.random.default_rng(0).choice(tokens, (2, 50_000))
+    left[:100], left[100:2000] = NO_TOKEN, right[100:2000]
+    expected = list(map(table.allows, left.tolist(), right.tolist()))
+    assert table.allows_each(left, right).tolist() == expected and expected.count(False) > 1000
