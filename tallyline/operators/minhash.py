@@ -8,13 +8,60 @@ they agree on any band (Broder 1997; Indyk and Motwani 1998). No other set has a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, lookup_join
-from tallyline.operators.pairs import pairs_within
+from tallyline.operators.joins import Lookup, cluster_by, lookup_join
+from tallyline.operators.pairs import pairs_between, pairs_within
 from tallyline.workspace import checkpoint
 
 
 def candidate_pairs(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
     """Each pair of sets (`a`, `b`) that agree on a band, once. Fastest on rows clustered by set."""
+    return _first_meetings(pairs_within(_bucket_members(elements, n_bands, hashes_per_band)))
+
+
+def sets_with_a_match(
+    elements: DataFrame, n_bands: int, hashes_per_band: int, min_similarity: float
+) -> DataFrame:
+    """The `set_id` of every set that reaches `min_similarity` in one of its `candidate_pairs`.
+
+    One match settles a set, so the pairs within a crowd of similar sets are not listed. Equal sets
+    are banded once. Each set first tries the smallest member of its buckets, and only those still
+    without a match try all other members. The elements should be checkpointed.
+    """
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        similar = exact_similarity(pairs, compared).where(F.col("similarity") >= min_similarity)
+        return similar.select(F.explode(F.array("a", "b")).alias("set_id"))
+
+    sets = checkpoint(elements.groupBy("set_id").agg(fingerprint("element").alias("fingerprint")))
+    kinds = checkpoint(
+        sets.groupBy("fingerprint").agg(F.expr("min(set_id) original"), F.expr("count(*) n"))
+    )
+    copies = lookup_join(sets, kinds.where("n > 1"), "fingerprint").select("set_id")
+    originals = lookup_join(elements, kinds.selectExpr("original AS set_id"), "set_id")
+    compared = checkpoint(cluster_by(originals, "set_id"))
+
+    members = _bucket_members(compared, n_bands, hashes_per_band)
+    members = members.withColumn("set_id", F.col("member.set_id"))
+    smallest = members.groupBy("group").agg(F.min("set_id").alias("b"))
+    first_tries = lookup_join(members, smallest, "group").selectExpr("set_id AS a", "b")
+    found = copies.union(matched(first_tries.where("a != b").distinct()))
+    settled = Lookup(found.distinct().withColumn("is_settled", F.lit(True)))
+
+    halves = settled.attach(members, "set_id", "left").selectExpr(
+        "group AS bucket", "is_settled IS NULL AS is_open", "member"
+    )
+    links = (
+        halves.where("is_open")
+        .select("bucket", F.explode(F.array(F.lit(True), F.lit(False))).alias("is_open"))
+        .selectExpr("xxhash64(bucket, true) AS group_a", "xxhash64(bucket, is_open) AS group_b")
+        .distinct()
+    )
+    rest = pairs_between(halves.selectExpr("xxhash64(bucket, is_open) AS group", "member"), links)
+    return settled.rows.select("set_id").union(matched(_first_meetings(rest))).distinct()
+
+
+def _bucket_members(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
+    """A row (`group`, `member`) for each set in each bucket that holds several."""
     minima = (F.min(F.xxhash64("code", F.lit(seed))) for seed in range(hashes_per_band))
     banded = checkpoint(
         elements.withColumn("code", F.xxhash64("element"))
@@ -25,13 +72,16 @@ def candidate_pairs(elements: DataFrame, n_bands: int, hashes_per_band: int) ->
     )
     shared = lookup_join(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket")
     # A member brings its smaller buckets along, so a pair can tell the first one in which it meets.
-    members = checkpoint(
+    return checkpoint(
         shared.groupBy("set_id")
         .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
         .selectExpr("*", "posexplode(buckets) AS (n_before, group)")
         .selectExpr("group", "struct(set_id, slice(buckets, 1, n_before) AS earlier) AS member")
     )
-    first_meetings = pairs_within(members).where("NOT arrays_overlap(a.earlier, b.earlier)")
+
+
+def _first_meetings(pairs: DataFrame) -> DataFrame:
+    first_meetings = pairs.where("NOT arrays_overlap(a.earlier, b.earlier)")
     return first_meetings.selectExpr("a.set_id AS a", "b.set_id AS b")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import utc_date
 from tallyline.operators import minhash
 from tallyline.operators.components import connected_components
-from tallyline.operators.joins import Lookup, cluster_by, lookup_join
+from tallyline.operators.joins import Lookup, lookup_join
 from tallyline.plans.movies.catalog import titles_in_genre
 from tallyline.plans.movies.rankings import top_movies
 from tallyline.plans.ratings.totals import STARS, given, rating_totals
@@ -34,6 +34,8 @@ _BLAMED = [*_ACCOUNT_DAY, "movie_id", "push", "target"]
 _DAYS_AT_THE_MEAN = 5
 # Twice the standard deviation of honest ratings, in stars.
 _NOISE = 2.2
+# Ratings with this standard deviation come from two camps, whose pushes may cancel out.
+_TWO_CAMPS = 1.5
 
 
 @dataclass(frozen=True)
@@ -148,15 +150,11 @@ def _in_lockstep(pushes: DataFrame, in_waves: DataFrame, rules: CampaignRules) -
     aimed = _in_windows(pushes, rules).withColumns(
         {"target": _target(), "set_id": F.xxhash64("user_id", "window")}
     )
-    suspected = checkpoint(lookup_join(aimed, _suspect_bursts(aimed, in_waves, rules), "set_id"))
+    suspects = _suspect_bursts(aimed, _target_chances(pushes, aimed, rules), in_waves, rules)
+    suspected = checkpoint(lookup_join(aimed, suspects, "set_id"))
     movies = suspected.selectExpr("set_id", "xxhash64(movie_id, window) AS element").distinct()
-    bursts = checkpoint(cluster_by(movies, "set_id"))
-    proposed = minhash.candidate_pairs(bursts, n_bands=32, hashes_per_band=3)
-    linked = (
-        minhash.exact_similarity(proposed, bursts)
-        .where(F.col("similarity") >= rules.min_similarity)
-        .select(F.explode(F.array("a", "b")).alias("set_id"))
-        .distinct()
+    linked = minhash.sets_with_a_match(
+        checkpoint(movies), n_bands=32, hashes_per_band=3, min_similarity=rules.min_similarity
     )
     strong = lookup_join(suspected.where(F.abs("push") >= rules.min_push), linked, "set_id")
     joint = checkpoint(lookup_join(strong, _common_targets(strong), "target"))
@@ -164,27 +162,27 @@ def _in_lockstep(pushes: DataFrame, in_waves: DataFrame, rules: CampaignRules) -
     return lookup_join(joint, enough, "set_id").select(*_BLAMED)
 
 
-def _suspect_bursts(aimed: DataFrame, in_waves: DataFrame, rules: CampaignRules) -> DataFrame:
+def _suspect_bursts(
+    aimed: DataFrame, chances: DataFrame, in_waves: DataFrame, rules: CampaignRules
+) -> DataFrame:
     """The `set_id` of the bursts that are worth comparing.
 
     Enough of their targets must be someone else's too, and these together must be less likely than
-    one in all pairs of the window's bursts. Bursts whose days all belong to waves need no further
-    proof, which is why a ring of millions of accounts is never compared pair by pair.
+    one in all pairs of the window's bursts. All who share a burst's most pushed target count as two
+    there, so a ring does not raise the bar by its size. Bursts whose days all belong to waves need
+    no further proof.
     """
-    windows = Lookup(
-        aimed.groupBy("window").agg(
-            F.count("*").alias("n_pushes"), F.approx_count_distinct("user_id").alias("n_bursts")
-        )
-    )
+    windows = Lookup(aimed.groupBy("window").agg(F.count_distinct("user_id").alias("n_bursts")))
     settled = in_waves.select(*_ACCOUNT_DAY, F.lit(True).alias("in_wave")).distinct()
-    described = lookup_join(aimed, _common_targets(aimed), "target", "left")
+    described = lookup_join(aimed, chances, "target", "left")
     bursts = (
         lookup_join(described, settled, _ACCOUNT_DAY, "left")
         .groupBy("set_id", "window")
         .agg(
             F.count("*").alias("size"),
             F.count("n_hits").alias("n_common"),
-            F.avg(F.log("n_hits")).alias("log_hits"),
+            F.max("n_hits").alias("most_hits"),
+            F.sum(F.log("chance")).alias("log_chance"),
             F.avg(F.when(F.col("n_hits") > 0, F.abs("push"))).alias("push"),
             F.count("in_wave").alias("n_settled"),
         )
@@ -192,9 +190,47 @@ def _suspect_bursts(aimed: DataFrame, in_waves: DataFrame, rules: CampaignRules)
         .where(F.col("push") >= rules.min_push)
         .where("n_settled < size")
     )
-    surprise = "n_common * (ln(n_pushes / size) - log_hits)"
-    unusual = windows.attach(checkpoint(bursts), "window").where(f"{surprise} >= 2 * ln(n_bursts)")
-    return unusual.select("set_id")
+    surprise = F.expr("-log_chance - n_common * ln(size)")
+    bar = F.expr("2 * ln(greatest(n_bursts - most_hits, 0) + 2)")
+    return windows.attach(checkpoint(bursts), "window").where(surprise >= bar).select("set_id")
+
+
+def _target_chances(pushes: DataFrame, aimed: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The `_common_targets`, each with the `chance` that an honest rating in its window hits it.
+
+    Either direction gets half of the movie's mean share of the ratings on the days outside the
+    window. Every day counts once, and one is added on which all movies have the same share. A rush
+    that leaves the movie's usual rating as it is raises the chance, but only by the ratings that
+    go the other way. A target's own hits are an upper bound, so a ring cannot pass for popularity.
+    """
+    days = Lookup(pushes.groupBy("rated_on").agg(F.count("*").alias("n_of_day")))
+    shares = F.sum(1 / F.col("n_of_day"))
+    movies = Lookup(days.attach(pushes, "rated_on").groupBy("movie_id").agg(shares.alias("shares")))
+    windows = (
+        _in_windows(days.rows, rules)
+        .groupBy("window")
+        .agg(F.count("*").alias("n_days"), F.sum("n_of_day").alias("n_pushes"))
+    )
+    is_calm = (F.abs(F.avg("push")) < rules.min_push) & (F.stddev_pop("push") < _TWO_CAMPS)
+    targets = checkpoint(
+        days.attach(aimed, "rated_on")
+        .groupBy("movie_id", "window")
+        .agg(
+            F.count("*").alias("n"),
+            shares.alias("shares_inside"),
+            is_calm.alias("is_calm"),
+            F.expr("array_distinct(array(min(target), max(target))) AS target"),
+        )
+        .where("n > 1")
+        .withColumn("target", F.explode("target"))
+        .join(_common_targets(aimed), "target")
+    )
+    shares_outside = F.expr("shares - shares_inside") + 1 / F.lit(max(movies.n_rows, 1))
+    usual = shares_outside / (days.n_rows - F.col("n_days") + 1) / 2
+    rush = F.expr("if(is_calm, 2 * (n - n_hits) / n_pushes, 0)")
+    chance = F.least(F.greatest(usual, rush), F.expr("n_hits / n_pushes"))
+    described = lookup_join(movies.attach(targets, "movie_id"), windows, "window")
+    return described.select("target", "n_hits", chance.alias("chance"))
 
 
 def _common_targets(aimed: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import random
 
 import pytest
 
+from tallyline.operators import minhash
 from tallyline.plans.ratings.campaigns import campaign_bursts, honest_top_movies, without_campaigns
 from tallyline.plans.ratings.copies import approx_similar_raters
 from tallyline.plans.ratings.overlap import similar_movies
 from tallyline.plans.ratings.totals import given
 from tallyline.sources.layouts import MOVIES, RATINGS
 from tests import brute_force
-from tests.support import bag, lines, rows_moved
+from tests.support import bag, frame, lines, rows_moved
 
 ODD_LINES = [None, "", "junk", "1::blank:: ::0", "1::1::3.5::0"]
 
@@ -146,3 +147,79 @@ def test_ordinary_attacks_are_found_and_an_honest_rush_is_not(spark):
         name: {int(text.partition("::")[0]) for text in texts} for name, texts in rings.items()
     }
     assert bag(without_campaigns(ratings, bursts).select("line")) == bag(zip(honest))
+
+
+def rated_on(day, users, movies, stars):
+    rng = random.Random(day)
+    return [f"{u}::{m}::{rng.choice(stars)}::{86_400 * day}" for u in users for m in movies]
+
+
+def everyday_ratings():
+    """Half a year of honest ratings. Movies from 1000 on have too few rated days for a wave."""
+    rng = random.Random(8)
+    texts = rated_on(0, [0], range(1000, 1100), [3]) + rated_on(179, [179], range(1000, 1100), [3])
+    for user in range(3600):
+        texts += rated_on(user % 180, [user], rng.sample(range(600), 10), [2, 3, 3, 4])
+    return texts
+
+
+def test_a_ring_is_found_however_large_it_is(spark):
+    honest = everyday_ratings()
+    rings = [
+        rated_on(20, range(10_000, 10_050), range(1000, 1010), [5]),
+        rated_on(40, range(11_000, 11_400), range(1010, 1020), [5]),
+        # Five movies that nobody else has rated.
+        rated_on(60, range(12_000, 12_400), range(2000, 2005), [1]),
+        # Two rings that cancel each other out.
+        rated_on(80, range(13_000, 13_400), range(1020, 1030), [5]),
+        rated_on(80, range(14_000, 14_400), range(1020, 1030), [1]),
+        # No two accounts with the same movies.
+        rated_on(100, range(15_000, 15_400), range(1030, 1040), [5])
+        + [text for n in range(400) for text in rated_on(100, [15_000 + n], [n], [3])],
+        # A third of all rows.
+        rated_on(120, range(20_000, 22_755), range(1040, 1050), [5]),
+    ]
+    texts = sum(rings, honest)
+    assert len(texts) == 3 * len(rings[-1])
+    ratings = RATINGS.valid(lines(spark, texts))
+
+    bursts = campaign_bursts(ratings)
+    found = brute_force.sets_by_key(bursts.select("campaign_id", "user_id").collect())
+    assert sorted(found.values(), key=min) == [
+        {int(text.partition("::")[0]) for text in ring} for ring in rings
+    ]
+    assert bag(without_campaigns(ratings, bursts).select("line")) == bag(zip(honest))
+
+
+def test_an_honest_rush_on_several_new_movies_is_no_ring(spark):
+    texts = everyday_ratings() + rated_on(40, range(10_000, 10_400), range(2000, 2008), [4, 5, 5])
+    for n in range(320):
+        texts += rated_on(45 + n // 16, [11_000 + n], [2000 + n % 8], [5 if n % 3 else 4])
+    assert campaign_bursts(RATINGS.valid(lines(spark, texts))).count() == 0
+
+
+def elements_of(spark, sets):
+    rows = [(name, element) for name, elements in enumerate(sets) for element in elements]
+    return frame(spark, rows, "set_id long, element long")
+
+
+def test_sets_with_a_match_are_those_of_all_candidate_pairs(large):
+    rng = random.Random(9)
+    sets = [rng.sample(range(22), 8) for _ in range(150)] + [range(100, 108)] * 2
+    elements = elements_of(large, sets)
+    pairs = minhash.exact_similarity(minhash.candidate_pairs(elements, 4, 1), elements)
+    similar = pairs.where("similarity >= 0.6").select("a", "b").collect()
+    expected = {name for pair in similar for name in pair}
+    assert 2 < len(expected) < len(sets)
+    assert bag(minhash.sets_with_a_match(elements, 4, 1, 0.6)) == bag(zip(expected))
+
+
+def test_the_pairs_in_a_crowd_of_similar_sets_never_become_rows(spark):
+    sets = [range(10)] * 2000 + [[*range(10, 20), 100 + n] for n in range(2000)]
+    elements, found = elements_of(spark, sets), []
+
+    def match():
+        found.extend(minhash.sets_with_a_match(elements, 32, 3, 0.5).collect())
+
+    assert rows_moved(spark, match) < 200 * len(sets)
+    assert len(found) == len(sets)
