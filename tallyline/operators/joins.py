@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyline.session import shuffle_partitions
+from tallyline.session import shuffle_partitions, tasks_for
 from tallyline.workspace import checkpoint_and_measure
 
 # The largest lookup that is broadcast, measured without compression.
@@ -42,7 +42,7 @@ def salted_join(
     `origin` is as for `HotKeys.find`.
     """
     hot = HotKeys.find(facts, _as_list(on), origin)
-    return hot.join(hot.scatter(facts), lookup, how)
+    return hot.join(hot.widen(hot.scatter(facts)), lookup, how)
 
 
 def having_keys_of(wanted: DataFrame, on: Keys) -> Callable[[DataFrame], DataFrame]:
@@ -99,9 +99,7 @@ class RepeatedJoin:
             return lookup.attach(self._facts, self._keys)
         if self._hot is None:
             hot = self._hot = HotKeys.find(self._facts, self._keys)
-            n_partitions = shuffle_partitions(self._facts.sparkSession)
-            shuffled = hot.scatter(self._facts).repartition(n_partitions, *hot.join_keys)
-            self._arranged = shuffled.sortWithinPartitions(*hot.join_keys).persist()
+            self._arranged = hot.arrange(self._facts).sortWithinPartitions(*hot.join_keys).persist()
         return self._hot.join(self._arranged, lookup.rows, "inner")
 
     def __enter__(self) -> "RepeatedJoin":
@@ -113,22 +111,36 @@ class RepeatedJoin:
 
 
 def cluster_by(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Bring the rows of each key together, in one partition or, for a hot key, in several."""
+    """Bring the rows of each key together, as `HotKeys.gather` does."""
+    return HotKeys.find(rows, _as_list(keys)).gather(rows)
+
+
+def aggregate_by(
+    rows: DataFrame, keys: Keys, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply groupings that all include the keys, with a single shuffle of the rows as they are.
+
+    That pays if the groups are as many as the rows, or more. The rows of hot keys skip it and are
+    grouped in the usual way. The rows should be stored or checkpointed.
+    """
     hot = HotKeys.find(rows, _as_list(keys))
-    return hot.scatter(rows).repartition(*hot.join_keys).sortWithinPartitions(*hot.keys).drop(_SALT)
+    result = aggregate(rows.where(~hot.is_hot()).repartition(hot.n_tasks, *hot.keys))
+    return result.union(aggregate(rows.where(hot.is_hot()))) if hot.hashes else result
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that would overfill a shuffle partition, and how to split them.
 
-    Which keys count as hot affects only the balance of the work, never the result.
+    Which keys count as hot affects only the balance of the work, never the result. The same holds
+    for `n_tasks`, which grows with the table so that the memory of a task does not.
     """
 
     keys: list[str]
     hashes: list[int]
     n_salts: int
     origin: str | None
+    n_tasks: int
 
     @classmethod
     def find(cls, facts: DataFrame, keys: list[str], origin: str = "line_id") -> "HotKeys":
@@ -151,8 +163,11 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(n_salts + 1)
         )
-        least = max(counts.pop(None, 0) / n_salts, _MIN_SAMPLED_ROWS)
-        return cls(keys, [hashed for hashed, n in counts.items() if n >= least], n_salts, origin)
+        n_sampled = counts.pop(None, 0)
+        least = max(n_sampled / n_salts, _MIN_SAMPLED_ROWS)
+        hashes = [hashed for hashed, n in counts.items() if n >= least]
+        n_tasks = tasks_for(facts.sparkSession, n_sampled * _SAMPLED_ONE_IN)
+        return cls(keys, hashes, n_salts, origin, n_tasks)
 
     @property
     def join_keys(self) -> list[str]:
@@ -163,18 +178,36 @@ class HotKeys:
         """Salt the rows of hot keys by their origin or partition, as a retried task will again."""
         if not self.hashes:
             return facts
-        source = F.hash(self.origin) if self.origin else F.spark_partition_id()
-        salt = F.when(self._is_hot(), F.pmod(source, F.lit(self.n_salts))).otherwise(0)
+        source = F.hash(self.origin) if self.origin in facts.columns else F.spark_partition_id()
+        salt = F.when(self.is_hot(), F.pmod(source, F.lit(self.n_salts))).otherwise(0)
         return facts.withColumn(_SALT, salt)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Scatter the rows and shuffle them by the `join_keys`."""
+        return self.scatter(rows).repartition(self.n_tasks, *self.join_keys)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Put each key of the facts, or of rows made from them, in one task; a hot one in several.
+
+        Unless a key is hot, grouping by the keys and any further columns needs no other shuffle.
+        """
+        return self.arrange(rows).drop(_SALT)
+
+    def widen(self, scattered: DataFrame) -> DataFrame:
+        """Shuffle one side of a join into `n_tasks`, if the session would give it fewer."""
+        if self.n_tasks <= shuffle_partitions(scattered.sparkSession):
+            return scattered
+        return scattered.repartition(self.n_tasks, *self.join_keys)
+
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """Join scattered facts with a lookup, whose hot rows are repeated under every salt."""
         if self.hashes:
-            last_salt = F.when(self._is_hot(), self.n_salts - 1).otherwise(0)
+            last_salt = F.when(self.is_hot(), self.n_salts - 1).otherwise(0)
             lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return scattered.join(lookup.hint("merge"), self.join_keys, how).drop(_SALT)
+        return scattered.join(self.widen(lookup).hint("merge"), self.join_keys, how).drop(_SALT)
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.keys).isin(self.hashes)
 
 

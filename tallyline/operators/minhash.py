@@ -5,17 +5,18 @@ of Jaccard similarity s agree on a band of r hashes with probability s ** r, and
 they agree on any band (Broder 1997; Indyk and Motwani 1998). No other set has a say in that.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, cluster_by, lookup_join
+from tallyline.operators.joins import HotKeys, Lookup, cluster_by, lookup_join
 from tallyline.operators.pairs import pairs_between, pairs_within
 from tallyline.workspace import checkpoint
 
 
 def candidate_pairs(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
-    """Each pair of sets (`a`, `b`) that agree on a band, once. Fastest on rows clustered by set."""
-    return _first_meetings(pairs_within(_bucket_members(elements, n_bands, hashes_per_band)))
+    """Each pair of sets (`a`, `b`) that agree on a band, once. The rows should be checkpointed."""
+    signatures = _signatures(elements, n_bands, hashes_per_band)
+    return _first_meetings(pairs_within(_bucket_members(signatures)))
 
 
 def sets_with_a_match(
@@ -25,25 +26,26 @@ def sets_with_a_match(
 
     One match settles a set, so the pairs within a crowd of similar sets are not listed. Equal sets
     are banded once. Each set first tries the smallest member of its buckets, and only those still
-    without a match try all other members. The elements should be checkpointed.
+    without a match try all other members. Elements are fetched only for the pairs that the sets'
+    outlines do not rule out. The elements should be checkpointed.
     """
 
     def matched(pairs: DataFrame) -> DataFrame:
-        similar = exact_similarity(pairs, compared).where(F.col("similarity") >= min_similarity)
+        similar = exact_similarity(pairs, elements).where(F.col("similarity") >= min_similarity)
         return similar.select(F.explode(F.array("a", "b")).alias("set_id"))
 
-    sets = checkpoint(elements.groupBy("set_id").agg(fingerprint("element").alias("fingerprint")))
-    kinds = checkpoint(
-        sets.groupBy("fingerprint").agg(F.expr("min(set_id) original"), F.expr("count(*) n"))
-    )
-    copies = lookup_join(sets, kinds.where("n > 1"), "fingerprint").select("set_id")
-    originals = lookup_join(elements, kinds.selectExpr("original AS set_id"), "set_id")
-    compared = checkpoint(cluster_by(originals, "set_id"))
-
-    members = _bucket_members(compared, n_bands, hashes_per_band)
-    members = members.withColumn("set_id", F.col("member.set_id"))
-    smallest = members.groupBy("group").agg(F.min("set_id").alias("b"))
-    first_tries = lookup_join(members, smallest, "group").selectExpr("set_id AS a", "b")
+    sets = _signatures(elements, n_bands, hashes_per_band)
+    kinds = sets.groupBy("fingerprint").agg(F.expr("min(set_id) original"), F.expr("count(*) n"))
+    copied = Lookup(kinds.where("n > 1").drop("n"))
+    copies = copied.attach(sets, "fingerprint").select("set_id")
+    originals = copied.attach(sets, "fingerprint", "left").where("set_id = nvl(original, set_id)")
+    may_match = _most_similarity() >= min_similarity
+
+    members = _bucket_members(originals).withColumn("set_id", F.col("member.set_id"))
+    outlined = members.selectExpr("group", "struct(set_id, member.outline AS outline) AS a")
+    smallest = outlined.groupBy("group").agg(F.min("a").alias("b"))
+    first_tries = lookup_join(outlined, smallest, "group").where(may_match)
+    first_tries = first_tries.selectExpr("a.set_id AS a", "b.set_id AS b")
     found = copies.union(matched(first_tries.where("a != b").distinct()))
     settled = Lookup(found.distinct().withColumn("is_settled", F.lit(True)))
 
@@ -57,26 +59,61 @@ def sets_with_a_match(
         .distinct()
     )
     rest = pairs_between(halves.selectExpr("xxhash64(bucket, is_open) AS group", "member"), links)
-    return settled.rows.select("set_id").union(matched(_first_meetings(rest))).distinct()
+    last_tries = _first_meetings(rest.where(may_match))
+    return settled.rows.select("set_id").union(matched(last_tries)).distinct()
 
 
-def _bucket_members(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
-    """A row (`group`, `member`) for each set in each bucket that holds several."""
-    minima = (F.min(F.xxhash64("code", F.lit(seed))) for seed in range(hashes_per_band))
-    banded = checkpoint(
-        elements.withColumn("code", F.xxhash64("element"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .withColumn("code", F.xxhash64("code", "band"))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+def _signatures(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
+    """One row per set, with its `fingerprint`, its `buckets` and its `outline`.
+
+    The outline is the set's size and 128 bits, of which each element flips one.
+    """
+
+    def bucket(band: int) -> str:
+        minima = (f"min(xxhash64(xxhash64(code, {band}), {n}))" for n in range(hashes_per_band))
+        return f"xxhash64({', '.join(minima)})"
+
+    bit = "shiftleft(1L, int(code & 63))"
+    outline = F.struct(
+        F.expr("count(*) AS size"),
+        F.expr(f"bit_xor(if(code < 0, {bit}, 0)) AS low"),
+        F.expr(f"bit_xor(if(code < 0, 0, {bit})) AS high"),
     )
-    shared = lookup_join(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket")
+    buckets = F.expr(f"array({', '.join(map(bucket, range(1, n_bands + 1)))}) AS buckets")
+    return checkpoint(
+        cluster_by(elements, "set_id")
+        .withColumn("code", F.xxhash64("element"))
+        .groupBy("set_id")
+        .agg(fingerprint("element").alias("fingerprint"), outline.alias("outline"), buckets)
+    )
+
+
+def _most_similarity() -> Column:
+    """What `a` and `b` can reach at best: a bit differs only for an element that one lacks."""
+    a, b = F.col("a.outline"), F.col("b.outline")
+    n_flipped = sum(F.bit_count(a[half].bitwiseXOR(b[half])) for half in ("low", "high"))
+    n_apart = F.greatest(n_flipped, F.abs(a["size"] - b["size"]))
+    return (a["size"] + b["size"] - n_apart) / (a["size"] + b["size"] + n_apart)
+
+
+def _bucket_members(signatures: DataFrame) -> DataFrame:
+    """A row (`group`, `member`) for each set in each bucket that holds several."""
+    banded = signatures.select("set_id", F.explode("buckets").alias("bucket"))
+    by_bucket = HotKeys.find(banded, ["bucket"])
+    # A hot bucket is known to hold several sets, so its rows need not meet.
+    bucket = Window.partitionBy("bucket", F.when(by_bucket.is_hot(), F.col("set_id")))
+    is_shared = by_bucket.is_hot() | (F.count("*").over(bucket) > 1)
     # A member brings its smaller buckets along, so a pair can tell the first one in which it meets.
+    member = "struct(set_id, outline, slice(buckets, 1, n_before) AS earlier) AS member"
     return checkpoint(
-        shared.groupBy("set_id")
+        by_bucket.gather(banded)
+        .withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .join(signatures.select("set_id", "outline").hint("merge"), "set_id")
         .selectExpr("*", "posexplode(buckets) AS (n_before, group)")
-        .selectExpr("group", "struct(set_id, slice(buckets, 1, n_before) AS earlier) AS member")
+        .selectExpr("group", member)
     )
 
 

@@ -13,6 +13,8 @@ splits an attack. A push's *target* is its movie, direction and window. It is bl
 
 A campaign is a group of accounts and days that blamed pushes on common targets connect. What its
 accounts rate on other days is not held against them.
+
+Ratings are shuffled by movie or by account first, and only then repeated for their windows.
 """
 
 from dataclasses import dataclass
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import utc_date
 from tallyline.operators import minhash
 from tallyline.operators.components import connected_components
-from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.joins import HotKeys, Lookup, aggregate_by, cluster_by, lookup_join
 from tallyline.plans.movies.catalog import titles_in_genre
 from tallyline.plans.movies.rankings import top_movies
 from tallyline.plans.ratings.totals import STARS, given, rating_totals
@@ -61,20 +63,32 @@ def campaign_bursts(ratings: DataFrame, rules: CampaignRules = CampaignRules())
     its size. The account pushed `n_movies` on that day, by `push` stars on average. `direction` is
     `up`, `down` or `both`.
     """
-    lines = checkpoint(
+    dated = (
         given(ratings)
         .where(F.col("rating").between(STARS[0], STARS[-1]) & F.col("rated_at").isNotNull())
-        .groupBy("user_id", utc_date("rated_at").alias("rated_on"), "movie_id")
+        .withColumn("rated_on", utc_date("rated_at"))
+    )
+    by_user = HotKeys.find(dated, ["user_id"])
+    lines = checkpoint(
+        by_user.gather(dated)
+        .groupBy(*_ACCOUNT_DAY, "movie_id")
         .agg(F.avg("rating").alias("rating"))
+        .withColumn("is_busy", _is_busy(by_user, rules))
     )
     days, overall = checkpoint_and_measure(
         lines.groupBy("movie_id", "rated_on").agg(F.expr("count(*) n"), F.expr("avg(rating) mean")),
         mean=F.avg("mean"),
     )
-    compared = lookup_join(lines, _usual_ratings(days, overall["mean"] or 0.0), "movie_id")
-    pushes = checkpoint(compared.select(*lines.columns, F.expr("rating - usual AS push")))
+    calendar = Lookup(days.groupBy("rated_on").agg(F.sum("n").alias("n_of_day")))
+    movies = Lookup(_usual_ratings(calendar.attach(days, "rated_on"), overall["mean"] or 0.0))
+    compared = movies.attach(lines, "movie_id")
+    pushes = checkpoint(compared.selectExpr(*lines.columns, "shares", "rating - usual AS push"))
     in_waves = checkpoint(_in_waves(pushes, days, rules))
-    return _campaigns(checkpoint(in_waves.union(_in_lockstep(pushes, in_waves, rules))))
+    chances = aggregate_by(
+        pushes, "movie_id", lambda rows: _target_chances(rows, calendar, movies.n_rows, rules)
+    )
+    suspects = _suspect_bursts(pushes, by_user, chances, in_waves, rules)
+    return _campaigns(checkpoint(in_waves.union(_in_lockstep(pushes, suspects, rules))))
 
 
 def without_campaigns(ratings: DataFrame, bursts: DataFrame) -> DataFrame:
@@ -94,23 +108,48 @@ def _usual_ratings(days: DataFrame, overall_mean: float) -> DataFrame:
     """`movie_id`, `usual`: a mean over days, pulled towards that of all movies.
 
     As every day counts once, even a campaign that gives most of a movie's ratings hardly moves it.
+    `shares` is the sum of the movie's shares of each day's ratings.
     """
     usual = (F.sum("mean") + _DAYS_AT_THE_MEAN * overall_mean) / (F.count("*") + _DAYS_AT_THE_MEAN)
-    return days.groupBy("movie_id").agg(usual.alias("usual"))
+    return days.groupBy("movie_id").agg(usual.alias("usual"), F.expr("sum(n / n_of_day) AS shares"))
 
 
-def _in_windows(dated: DataFrame, rules: CampaignRules) -> DataFrame:
-    """Each row once for every `window` that holds its day."""
-    windows = [
+def _is_busy(by_user: HotKeys, rules: CampaignRules) -> Column:
+    """True at least for every rating in a burst of `min_movies` or more.
+
+    An account with too many ratings for one task is taken to be busy throughout.
+    """
+    reach = 2 * max(rules.days_apart) - 1
+    account = Window.partitionBy("user_id", F.when(by_user.is_hot(), F.col("movie_id")))
+    in_time = account.orderBy(F.unix_date("rated_on"))
+    n_before, n_until = (
+        F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, last))
+        for last in (-reach - 1, reach)
+    )
+    return by_user.is_hot() | (n_until - n_before >= rules.min_movies)
+
+
+def _windows(rules: CampaignRules) -> list[Column]:
+    """The windows that hold a row's day."""
+    return [
         F.xxhash64(F.lit(days), F.floor(F.unix_date("rated_on") / days) + later)
         for days in rules.days_apart
         for later in (0, 1)
     ]
-    return dated.withColumn("window", F.explode(F.array(*windows)))
 
 
-def _target() -> Column:
-    return F.xxhash64("movie_id", F.col("push") > 0, "window")
+def _in_windows(dated: DataFrame, rules: CampaignRules) -> DataFrame:
+    """Each row once for every `window` that holds its day."""
+    return dated.withColumn("window", F.explode(F.array(*_windows(rules))))
+
+
+def _period(rules: CampaignRules) -> Column:
+    """A stretch of a few long windows. A movie's targets in it travel as one row."""
+    return F.floor(F.unix_date("rated_on") / (4 * max(rules.days_apart)))
+
+
+def _target(window: Column | str = "window") -> Column:
+    return F.xxhash64("movie_id", F.col("push") > 0, window)
 
 
 def _in_waves(pushes: DataFrame, days: DataFrame, rules: CampaignRules) -> DataFrame:
@@ -145,14 +184,22 @@ def _in_waves(pushes: DataFrame, days: DataFrame, rules: CampaignRules) -> DataF
     )
 
 
-def _in_lockstep(pushes: DataFrame, in_waves: DataFrame, rules: CampaignRules) -> DataFrame:
+def _in_lockstep(pushes: DataFrame, suspects: DataFrame, rules: CampaignRules) -> DataFrame:
     """The strong pushes of similar bursts, as far as another such burst has the same target."""
-    aimed = _in_windows(pushes, rules).withColumns(
-        {"target": _target(), "set_id": F.xxhash64("user_id", "window")}
+    accounts = suspects.groupBy("user_id").agg(F.collect_list("window").alias("windows"))
+    windows = (F.when(F.array_contains("windows", window), window) for window in _windows(rules))
+    marked = checkpoint(
+        lookup_join(pushes.where("is_busy"), accounts, "user_id")
+        .select(*_ACCOUNT_DAY, "movie_id", "push", F.array(*windows).alias("windows"))
+        .where("array_max(windows) IS NOT NULL")
+    )
+    suspected = (
+        marked.withColumn("window", F.explode("windows"))
+        .where("window IS NOT NULL")
+        .withColumns({"target": _target(), "set_id": F.xxhash64("user_id", "window")})
     )
-    suspects = _suspect_bursts(aimed, _target_chances(pushes, aimed, rules), in_waves, rules)
-    suspected = checkpoint(lookup_join(aimed, suspects, "set_id"))
-    movies = suspected.selectExpr("set_id", "xxhash64(movie_id, window) AS element").distinct()
+    movies = suspected.selectExpr("set_id", "xxhash64(movie_id, window) AS element")
+    movies = cluster_by(movies, "set_id").distinct().sortWithinPartitions("set_id")
     linked = minhash.sets_with_a_match(
         checkpoint(movies), n_bands=32, hashes_per_band=3, min_similarity=rules.min_similarity
     )
@@ -163,21 +210,32 @@ def _in_lockstep(pushes: DataFrame, in_waves: DataFrame, rules: CampaignRules) -
 
 
 def _suspect_bursts(
-    aimed: DataFrame, chances: DataFrame, in_waves: DataFrame, rules: CampaignRules
+    pushes: DataFrame,
+    by_user: HotKeys,
+    chances: DataFrame,
+    in_waves: DataFrame,
+    rules: CampaignRules,
 ) -> DataFrame:
-    """The `set_id` of the bursts that are worth comparing.
+    """The `user_id` and `window` of the bursts that are worth comparing.
 
     Enough of their targets must be someone else's too, and these together must be less likely than
     one in all pairs of the window's bursts. All who share a burst's most pushed target count as two
     there, so a ring does not raise the bar by its size. Bursts whose days all belong to waves need
     no further proof.
     """
-    windows = Lookup(aimed.groupBy("window").agg(F.count_distinct("user_id").alias("n_bursts")))
+    active = _in_windows(by_user.gather(pushes).select(*_ACCOUNT_DAY).distinct(), rules)
+    windows = Lookup(active.groupBy("window").agg(F.count_distinct("user_id").alias("n_bursts")))
     settled = in_waves.select(*_ACCOUNT_DAY, F.lit(True).alias("in_wave")).distinct()
-    described = lookup_join(aimed, chances, "target", "left")
+    busy = lookup_join(pushes.where("is_busy"), settled, _ACCOUNT_DAY, "left")
+    busy = busy.withColumn("period", _period(rules))
+    aims = F.array(*(F.try_element_at("chances", _target(window)) for window in _windows(rules)))
+    described = lookup_join(busy, chances, ["movie_id", "period"], "left").withColumn("aim", aims)
     bursts = (
-        lookup_join(described, settled, _ACCOUNT_DAY, "left")
-        .groupBy("set_id", "window")
+        by_user.gather(described)
+        .withColumn("window", F.array(*_windows(rules)))
+        .select("user_id", "push", "in_wave", F.inline(F.arrays_zip("window", "aim")))
+        .select("*", "aim.*")
+        .groupBy("user_id", "window")
         .agg(
             F.count("*").alias("size"),
             F.count("n_hits").alias("n_common"),
@@ -192,45 +250,66 @@ def _suspect_bursts(
     )
     surprise = F.expr("-log_chance - n_common * ln(size)")
     bar = F.expr("2 * ln(greatest(n_bursts - most_hits, 0) + 2)")
-    return windows.attach(checkpoint(bursts), "window").where(surprise >= bar).select("set_id")
+    suspects = windows.attach(checkpoint(bursts), "window").where(surprise >= bar)
+    return suspects.select("user_id", "window")
 
 
-def _target_chances(pushes: DataFrame, aimed: DataFrame, rules: CampaignRules) -> DataFrame:
-    """The `_common_targets`, each with the `chance` that an honest rating in its window hits it.
+def _target_chances(
+    pushes: DataFrame, calendar: Lookup, n_movies: int, rules: CampaignRules
+) -> DataFrame:
+    """By `movie_id` and `period`, the `chances` of the `_common_targets` that a busy account hits.
 
+    Each maps to its `n_hits` and to the `chance` that an honest rating in its window hits it.
     Either direction gets half of the movie's mean share of the ratings on the days outside the
     window. Every day counts once, and one is added on which all movies have the same share. A rush
     that leaves the movie's usual rating as it is raises the chance, but only by the ratings that
     go the other way. A target's own hits are an upper bound, so a ring cannot pass for popularity.
     """
-    days = Lookup(pushes.groupBy("rated_on").agg(F.count("*").alias("n_of_day")))
-    shares = F.sum(1 / F.col("n_of_day"))
-    movies = Lookup(days.attach(pushes, "rated_on").groupBy("movie_id").agg(shares.alias("shares")))
+
+    def side(is_up: bool) -> Column:
+        user = F.when((F.col("push") > 0) == is_up, F.col("user_id"))
+        period = F.when(user.isNotNull() & F.col("is_busy"), F.col("period"))
+        return F.struct(
+            F.lit(is_up).alias("is_up"),
+            F.count(user).alias("n_hits"),
+            (F.min(user) < F.max(user)).alias("is_common"),
+            F.min(period).alias("first"),
+            F.max(period).alias("last"),
+        )
+
     windows = (
-        _in_windows(days.rows, rules)
+        _in_windows(calendar.rows, rules)
         .groupBy("window")
         .agg(F.count("*").alias("n_days"), F.sum("n_of_day").alias("n_pushes"))
     )
+    # The calendar bounds the number of days and of windows, so both can always be broadcast.
+    dated = pushes.join(F.broadcast(calendar.rows), "rated_on")
     is_calm = (F.abs(F.avg("push")) < rules.min_push) & (F.stddev_pop("push") < _TWO_CAMPS)
-    targets = checkpoint(
-        days.attach(aimed, "rated_on")
+    targets = (
+        _in_windows(dated.withColumn("period", _period(rules)), rules)
         .groupBy("movie_id", "window")
         .agg(
             F.count("*").alias("n"),
-            shares.alias("shares_inside"),
+            F.expr("max(shares) - sum(1 / n_of_day) AS shares_outside"),
             is_calm.alias("is_calm"),
-            F.expr("array_distinct(array(min(target), max(target))) AS target"),
+            F.array(side(True), side(False)).alias("sides"),
         )
         .where("n > 1")
-        .withColumn("target", F.explode("target"))
-        .join(_common_targets(aimed), "target")
+        .select("*", F.inline("sides"))
+        .where("is_common")
+        .join(F.broadcast(windows), "window")
     )
-    shares_outside = F.expr("shares - shares_inside") + 1 / F.lit(max(movies.n_rows, 1))
-    usual = shares_outside / (days.n_rows - F.col("n_days") + 1) / 2
+    shares_outside = F.col("shares_outside") + 1 / F.lit(max(n_movies, 1))
+    usual = shares_outside / (calendar.n_rows - F.col("n_days") + 1) / 2
     rush = F.expr("if(is_calm, 2 * (n - n_hits) / n_pushes, 0)")
-    chance = F.least(F.greatest(usual, rush), F.expr("n_hits / n_pushes"))
-    described = lookup_join(movies.attach(targets, "movie_id"), windows, "window")
-    return described.select("target", "n_hits", chance.alias("chance"))
+    chance = F.least(F.greatest(usual, rush), F.expr("n_hits / n_pushes")).alias("chance")
+    entry = F.struct(F.xxhash64("movie_id", "is_up", "window"), F.struct("n_hits", chance))
+    return (
+        targets.withColumn("period", F.explode(F.sequence("first", "last")))
+        .select("movie_id", "period", entry.alias("entry"))
+        .groupBy("movie_id", "period")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("chances"))
+    )
 
 
 def _common_targets(aimed: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """The Spark session of the command line. Library functions run on the caller's session."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Shuffles of known size get more tasks than the session gives, so that none has more rows.
+ROWS_PER_TASK_SETTING = "spark.tallyline.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,3 +31,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should sort or group at most."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks a shuffle of so many rows needs."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / rows_per_task(spark)))

@@ -78,7 +78,23 @@ def stopping_at_commit(number: int):
 
 
 def rows_moved(spark, action) -> int:
-    """How many rows an action shuffles or writes to files, by an event log of just that action."""
+    """How many rows an action shuffles or writes to files."""
+    return sum(task_figures(spark, action, "(?:Shuffle )?Records Written"))
+
+
+def bytes_shuffled(spark, action) -> int:
+    return sum(task_figures(spark, action, "Shuffle Bytes Written"))
+
+
+def session_with(spark, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def task_figures(spark, action, metric: str) -> list[int]:
+    """A metric of each task of an action, by an event log of just that action."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf()
     conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -96,4 +112,4 @@ def rows_moved(spark, action) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = Path(folder, "events").read_text(encoding="utf-8")
-    return sum(map(int, re.findall(r'"(?:Shuffle )?Records Written":(\d+)', events)))
+    return list(map(int, re.findall(rf'"{metric}":(\d+)', events)))

@@ -11,16 +11,24 @@ from tallyline.operators import minhash
 from tallyline.operators.components import connected_components
 from tallyline.operators.cooccurrence import nearest_items
 from tallyline.operators.edits import one_edit_pairs
-from tallyline.operators.joins import BROADCAST_SETTING, HotKeys, Lookup, RepeatedJoin, lookup_join
+from tallyline.operators.joins import (
+    BROADCAST_SETTING,
+    HotKeys,
+    Lookup,
+    RepeatedJoin,
+    aggregate_by,
+    lookup_join,
+)
 from tallyline.operators.kmeans import assign_clusters
 from tallyline.operators.ordering import number_rows, running_totals
 from tallyline.operators.pagerank import page_rank
 from tallyline.operators.pairs import pairs_between, pairs_within
 from tallyline.operators.ranking import latest_per_key, top_k, top_k_per_group
+from tallyline.session import ROWS_PER_TASK_SETTING
 from tallyline.sources.layouts import RATINGS
 from tallyline.workspace import checkpoint
 from tests import brute_force
-from tests.support import bag, frame, lines, physical_plan
+from tests.support import bag, frame, lines, physical_plan, session_with
 
 
 def skewed(spark, n_rows=6000):
@@ -50,6 +58,22 @@ def test_a_hot_key_is_joined_in_several_tasks(large):
     assert largest_share(lookup_join(facts, lookup, "key")) < 0.65
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_join_gets_more_tasks_and_the_same_rows(spark, how):
+    session = session_with(spark, {BROADCAST_SETTING: -1, ROWS_PER_TASK_SETTING: 500})
+    facts, lookup = skewed(session), session.range(30).toDF("key")
+    joined = lookup_join(facts, lookup, "key", how)
+    assert joined.rdd.getNumPartitions() > 6
+    assert bag(joined) == bag(facts.join(lookup, "key", how))
+
+
+def test_aggregating_by_a_key_covers_hot_and_null_keys(large):
+    def counts(rows):
+        return rows.groupBy("key", F.col("id") % 7).count()
+
+    assert bag(aggregate_by(skewed(large), "key", counts)) == bag(counts(skewed(large)))
+
+
 def test_hot_keys_are_found_without_parsing_the_lines_outside_the_sample(large):
     hot = lines(large, ["1::7::4::0"] * 5000)
     tripwire = F.expr("if(xxhash64(line_id) % 100 = 0, line, raise_error('parsed'))")
