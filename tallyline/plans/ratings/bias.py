@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, RepeatedJoin, cluster_by
+from tallyline.operators.joins import Lookup
+from tallyline.plans.ratings.blocks import RatingBlocks
 from tallyline.plans.ratings.totals import STARS, given
 from tallyline.workspace import checkpoint, checkpoint_and_measure
 
@@ -29,21 +30,18 @@ def fit_offsets(ratings: DataFrame, passes: int, damping: float) -> Offsets:
     if passes < 1:
         raise ValueError(f"passes must be at least 1, not {passes}")
     lines, overall = checkpoint_and_measure(
-        given(ratings).select("user_id", "movie_id", "rating"), mean=F.avg("rating")
+        given(ratings).select("user_id", "movie_id", "rating"),
+        mean=F.avg("rating"),
+        n_lines=F.expr("count(*)"),
     )
     mean = overall["mean"] or 0.0
-    offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
-    fitted = [offset.alias("offset"), F.count("*").alias("n_ratings")]
-
-    # With each user's lines side by side, most of the summing is done before any shuffle.
-    lines = checkpoint(cluster_by(lines, "user_id"))
-    with RepeatedJoin(lines, "movie_id") as by_movie, RepeatedJoin(lines, "user_id") as by_user:
-        users = None
-        for _ in range(passes):
-            known = by_user(users) if users else lines.withColumn("offset", F.lit(0.0))
-            movies = Lookup(known.groupBy("movie_id").agg(*fitted))
-            users = Lookup(by_movie(movies).groupBy("user_id").agg(*fitted))
-    return Offsets(mean, movies, users)
+    with RatingBlocks(lines, overall["n_lines"], mean, damping) as blocks:
+        sums = blocks.first_sums
+        for _ in range(passes - 1):
+            sums = blocks.movie_sums(blocks.movie_offsets(sums))
+        sums = checkpoint(sums)
+        users = blocks.users(blocks.movie_offsets(sums))
+        return Offsets(mean, Lookup(blocks.movies(sums)), Lookup(users))
 
 
 def bias_adjusted_movie_ratings(
