@@ -13,13 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.joins import HotKeys, Lookup, cluster_by, lookup_join
 from tallyline.operators.ordering import running_totals
 from tallyline.operators.ranking import check_k, top_k_per_group
 from tallyline.plans.movies.catalog import movie_genres
 from tallyline.plans.ratings.totals import given
 from tallyline.session import shuffle_partitions
-from tallyline.workspace import checkpoint
+from tallyline.workspace import checkpoint, checkpoint_and_measure
 
 # No genre is zero-length, so this name is free for the shelf that holds every movie.
 EVERYTHING = ""
@@ -41,27 +41,26 @@ def recommend_movies(
 ) -> DataFrame:
     """For each user, k movies they have not rated, from the ratings delivered before the cutoff."""
     check_k(k)
+    training = given(ratings).where(F.col("delivered_on") < F.lit(cutoff))
+    by_user = HotKeys.find(training, ["user_id"])
     seen = checkpoint(
-        given(ratings)
-        .where(F.col("delivered_on") < F.lit(cutoff))
+        by_user.gather(training)
         .groupBy("user_id", "movie_id")
         .agg(F.date_diff(F.lit(cutoff), F.min("delivered_on")).alias("age"))
     )
-    shelves = Lookup(_order_shelves(checkpoint(_shelve(movies, seen))))
-    base_taste = F.when(F.col("shelf") == EVERYTHING, BASE_TASTE).otherwise(0)
-    # How far into a shelf one must look to pass k movies that the user has not rated.
-    n_at_front = F.count_if(F.col("slot") <= 2 * k)
-    depth = k + F.when(n_at_front <= k, n_at_front).otherwise(F.count("*"))
-    tastes = (
-        shelves.attach(seen, "movie_id")
-        .groupBy("user_id", "shelf")
-        .agg((F.sum("weight") + base_taste).alias("taste"), depth.alias("depth"))
+    shelves = checkpoint(_order_shelves(checkpoint(_shelve(movies, seen))))
+    opened, greatest = checkpoint_and_measure(
+        _worth_opening(_tastes(seen, by_user, shelves, k), shelves, k), depth=F.max("depth")
     )
+    in_reach = Lookup(shelves.where(F.col("slot") <= (greatest["depth"] or 0)))
+    # A rated movie joins the user's candidates without a score, and strikes itself out.
+    rated = lookup_join(seen.drop("age"), in_reach.rows.select("movie_id").distinct(), "movie_id")
+    offers = _candidates(opened, in_reach).unionByName(rated, allowMissingColumns=True)
     unseen = (
-        _candidates(checkpoint(tastes), shelves)
-        .join(seen.hint("merge"), ["user_id", "movie_id"], "left_anti")
+        cluster_by(offers, "user_id")
         .groupBy("user_id", "movie_id")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS is_new"))
+        .where("is_new")
     )
     best = top_k_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "place", "movie_id")
@@ -92,26 +91,59 @@ def _order_shelves(shelved: DataFrame) -> DataFrame:
     return ordered.drop("weakness")
 
 
-def _candidates(tastes: DataFrame, shelves: Lookup) -> DataFrame:
-    """(`user_id`, `movie_id`, `score`) for every movie that can be among a user's k best.
+def _tastes(seen: DataFrame, by_user: HotKeys, shelves: DataFrame, k: int) -> DataFrame:
+    """(`user_id`, `shelf`, `taste`, `depth`) for the shelves of each user's movies.
+
+    Movies that stand alike on the shelves are of one `kind`. A rating travels to its user with
+    just that, and becomes a row for each shelf only there.
+    """
+    stand = F.struct("shelf", "weight", (F.col("slot") <= 2 * k).alias("is_at_front"))
+    kinds = checkpoint(
+        shelves.groupBy("movie_id")
+        .agg(F.sort_array(F.collect_list(stand)).alias("stands"))
+        .withColumn("kind", F.xxhash64("stands"))
+    )
+    rated = by_user.gather(lookup_join(seen, kinds.drop("stands"), "movie_id"))
+    base_taste = F.when(F.col("shelf") == EVERYTHING, BASE_TASTE).otherwise(0)
+    # How far into a shelf one must look to pass k movies that the user has not rated.
+    n_at_front = F.count_if("is_at_front")
+    depth = k + F.when(n_at_front <= k, n_at_front).otherwise(F.count("*"))
+    return (
+        lookup_join(rated, kinds.drop("movie_id").distinct(), "kind")
+        .select("user_id", F.inline("stands"))
+        .groupBy("user_id", "shelf")
+        .agg((F.sum("weight") + base_taste).alias("taste"), depth.alias("depth"))
+    )
+
+
+def _worth_opening(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The tastes whose shelves can hold one of the user's k best, with the `least` that can win.
 
     The first `depth` slots of a shelf hold at least k movies that the user has not rated, so
     nothing that scores less than the last of those slots can win, on any shelf. A shelf whose
-    first slot scores less is not opened at all.
+    first slot scores less is not opened at all. Only the fronts of the shelves are consulted.
     """
+    fronts = Lookup(shelves.where(F.col("slot") <= 2 * k).select("shelf", "slot", "pull"))
     least = F.max(F.col("taste") * F.zeroifnull("pull")).over(Window.partitionBy("user_id"))
-    bounded = shelves.attach(tastes.withColumn("slot", F.col("depth")), ["shelf", "slot"], "left")
-    bounded = checkpoint(bounded.select("user_id", "shelf", "taste", "depth", least.alias("least")))
-    last = F.least(F.col("first") + _SLOTS_PER_ROW - 1, "depth")
-    # The slots of a user who rated a large part of the catalog are dealt out to many tasks.
-    slots = (
-        lookup_join(bounded, shelves.rows.where("slot = 1").select("shelf", "pull"), "shelf")
+    bounded = fronts.attach(tastes.withColumn("slot", F.col("depth")), ["shelf", "slot"], "left")
+    bounded = bounded.select("user_id", "shelf", "taste", "depth", least.alias("least"))
+    return (
+        lookup_join(bounded, fronts.rows.where("slot = 1").drop("slot"), "shelf")
         .where("taste * pull >= least")
         .drop("pull")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_SLOTS_PER_ROW))))
-        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "shelf", "first")
-        .withColumn("slot", F.explode(F.sequence("first", last)))
     )
+
+
+def _candidates(opened: DataFrame, shelves: Lookup) -> DataFrame:
+    """(`user_id`, `movie_id`, `score`) for every movie that can be among a user's k best."""
+    firsts = F.sequence(F.lit(1), "depth", F.lit(_SLOTS_PER_ROW))
+    runs = opened.withColumn("first", F.explode(firsts))
+    last = F.least(F.col("first") + _SLOTS_PER_ROW - 1, "depth")
+    # The slots of a user who rated a large part of the catalog are dealt out to many tasks.
+    n_tasks = shuffle_partitions(opened.sparkSession)
+    deep = runs.where("first > 1").repartition(n_tasks, "user_id", "shelf", "first")
+    dealt = runs.where("first = 1").union(deep)
+    slots = dealt.withColumn("slot", F.explode(F.sequence("first", last)))
     return (
         shelves.attach(slots, ["shelf", "slot"])
         .where("taste * pull >= least")
