@@ -3,12 +3,15 @@
 Spark's own stream join would have to keep all rows in its state, as a movie may come any time
 later, and could not take back a row when a movie file turns out to have been slower than the
 ratings. So both sides live in stored tables, and a batch writes only the ratings that it decides.
+
+New ratings are shuffled before they get their title, and are stored and read movie by movie. The
+copies of a title then lie side by side, where compression makes them nearly free.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, having_keys_of, lookup_join
+from tallyline.operators.joins import HotKeys, aggregate_by, having_keys_of, lookup_join
 from tallyline.operators.ranking import latest_per_key
 from tallyline.sinks.tables import MergedTable
 from tallyline.sources.layouts import MOVIES, RATINGS
@@ -38,7 +41,7 @@ def keep_ratings_with_movies(lines: DataFrame, folder: str, movie_lines: DataFra
         f"{folder}/result",
         "line_id bigint, delivered_on date, user_id int, movie_id string, rating int, "
         "status string, title string, genres array<string>, batch_id bigint",
-        lambda rows: latest_per_key(rows, ["line_id"], rows.columns[1:], recency="batch_id"),
+        lambda rows: aggregate_by(rows, "movie_id", _latest_versions),
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -47,13 +50,13 @@ def keep_ratings_with_movies(lines: DataFrame, folder: str, movie_lines: DataFra
             listings.merge(arrived.where("is_movie"), batch_id=batch_id)
         if not lacks_batch(joined, batch_id):
             return
-        known = Lookup(_by_movie(listings.read_some(having_keys_of(arrived, "movie_id"))))
-        new = known.attach(arrived.where("NOT is_movie").select(*_RATING), "movie_id", "left")
-        relisted = known.rows.where(F.array_contains("listings.batch_id", batch_id))
+        known = checkpoint(_by_movie(listings.read_some(having_keys_of(arrived, "movie_id"))))
+        new = _beside_listings(arrived.where("NOT is_movie").select(*_RATING), known)
+        relisted = known.where(F.array_contains("listings.batch_id", batch_id))
         earlier = lookup_join(joined.read_stored().select(*_RATING), relisted, "movie_id")
         overtaken = _with_listing(earlier).where(F.col("batch_id") == batch_id)
-        decided = _with_listing(new).withColumn("batch_id", F.lit(batch_id)).union(overtaken)
-        joined.merge(decided, batch_id=batch_id)
+        fresh = _with_listing(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        joined.append(fresh.union(_latest_versions(overtaken)), batch_id=batch_id)
 
     ratings = RATINGS.valid(lines).selectExpr(*_RATING, "false AS is_movie")
     movies = MOVIES.valid(movie_lines).selectExpr(*_LISTING, "true AS is_movie")
@@ -61,6 +64,20 @@ def keep_ratings_with_movies(lines: DataFrame, folder: str, movie_lines: DataFra
     return StreamJob(both, step, lambda: joined.read().drop("delivered_on", "batch_id"), folder)
 
 
+def _beside_listings(ratings: DataFrame, known: DataFrame) -> DataFrame:
+    """Each rating line once, with the `listings` of its movie, in order of movie."""
+    hot = HotKeys.find(ratings, ["movie_id"])
+    distinct = hot.arrange(ratings).dropDuplicates([*hot.join_keys, "line_id"])
+    return hot.join(distinct, known, "left")
+
+
+def _latest_versions(joined: DataFrame) -> DataFrame:
+    """Each rating line as its last batch left it. Rows that lie by movie are not shuffled."""
+    keys = ["movie_id", "line_id"]
+    others = [column for column in joined.columns if column not in keys]
+    return latest_per_key(joined, keys, others, recency="batch_id").select(*joined.columns)
+
+
 def _by_movie(listings: DataFrame) -> DataFrame:
     """Each movie's `listings` in order. It has at most one for each day."""
     listing = F.struct("delivered_on", "title", "genres", "batch_id")
