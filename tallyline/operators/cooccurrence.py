@@ -4,9 +4,12 @@ This is a sparse matrix product, done row by row (Gustavson 1978). Items are dea
 is sent each basket that holds one of its items, once and as an array. It counts every item's
 partners in NumPy and lets only the best of them out. An item that is in too many baskets for one
 tile is counted in several, and its counts are added up afterwards.
+
+The copies of the baskets are most of what is shuffled, so they travel in compressed parcels. Items
+are numbered by popularity, and a basket is written as the gaps between its numbers, mostly small.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import Lookup, lookup_join
+from tallyline.operators.joins import Lookup, cluster_by, lookup_join
 from tallyline.operators.ordering import number_rows
 from tallyline.operators.ranking import check_k, top_k_per_group
 from tallyline.session import shuffle_partitions
 from tallyline.workspace import checkpoint, checkpoint_and_measure
 
 CHUNK_SIZE = 4096
-PAIRS_PER_TILE = 4_000_000
+# A partner takes about two bytes in a parcel, so a tile is sent some 32 MB at most.
+PAIRS_PER_TILE = 16_000_000
 
 # An item's code holds the number of its baskets and, in so many bits below, its place among all.
 _PLACE_BITS = 31
@@ -38,33 +42,31 @@ def nearest_items(
     """
     check_k(k)
     competing = contents.groupBy("item").count().where(F.col("count") >= min_shared)
-    items = Lookup(
-        number_rows(competing, ["item"], "place").selectExpr(
-            "item", f"shiftleft(count, {_PLACE_BITS}) + place AS code"
-        )
-    )
+    numbered = number_rows(checkpoint(competing), [F.desc("count"), "item"], "place")
+    # There are fewer different counts than the square root of twice the number of rows.
+    steps = sorted(numbered.groupBy("count").agg(F.min("place")).collect(), reverse=True)
+    code = f"shiftleft(count, {_PLACE_BITS}) + place AS code"
+    items = Lookup(numbered.selectExpr("item", code))
     coded = checkpoint(items.attach(contents, "item").drop("item"))
+    count_partners = _counter(k, min_shared, np.array(steps, np.int64).reshape(-1, 2))
     counts = checkpoint(
         _tiles(coded, chunk_size)
         .groupBy("tile")
-        .applyInArrow(_counter(k, min_shared), "a long, b long, n_shared long, is_whole boolean")
+        .applyInArrow(count_partners, "a long, b long, n_shared long, is_whole boolean")
     )
     summed = counts.where("NOT is_whole").groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))
     n_either = f"shiftright(a, {_PLACE_BITS}) + shiftright(b, {_PLACE_BITS}) - n_shared"
-    scored = (
-        counts.where("is_whole")
-        .drop("is_whole")
-        .union(summed.where(F.col("n_shared") >= min_shared))
-        .withColumn("similarity", F.expr(f"n_shared / ({n_either})"))
-    )
-    order = [F.desc("similarity"), F.col("b") % (1 << _PLACE_BITS)]
-    best = checkpoint(top_k_per_group(scored, ["a"], order, k))
-    named = items.renamed("other", "b").attach(items.renamed("item", "a").attach(best, "a"), "b")
+    rivals = counts.where("is_whole").drop("is_whole")
+    rivals = rivals.union(checkpoint(summed.where(F.col("n_shared") >= min_shared)))
+    scored = items.renamed("other", "b").attach(rivals, "b")
+    scored = scored.withColumn("similarity", F.expr(f"n_shared / ({n_either})")).drop("b")
+    best = checkpoint(top_k_per_group(scored, ["a"], [F.desc("similarity"), "other"], k))
+    named = items.renamed("item", "a").attach(best, "a")
     return named.select("item", "other", "place", "n_shared", "similarity")
 
 
 def _tiles(coded: DataFrame, chunk_size: int) -> DataFrame:
-    """Rows of a `tile`, its `items` in one basket, and a chunk of that basket as `partners`."""
+    """The parcels of each `tile`, with its items in some baskets and their partners there."""
     sizes, totals = checkpoint_and_measure(
         coded.groupBy("basket").count(),
         n_rows=F.expr("coalesce(sum(count), 1)"),
@@ -74,43 +76,110 @@ def _tiles(coded: DataFrame, chunk_size: int) -> DataFrame:
     n_tiles = max(4 * n_tasks, int(totals["n_pairs"] / PAIRS_PER_TILE))
     n_parts = F.ceil(F.shiftright("code", _PLACE_BITS) * (n_tiles / totals["n_rows"]))
     tile = F.pmod(F.xxhash64("code", F.pmod(F.xxhash64("basket"), n_parts)), F.lit(n_tiles))
+    entry = F.shiftleft(F.col("code") % (1 << _PLACE_BITS), _PLACE_BITS) + F.col("tile")
 
     large = sizes.where(F.col("count") > chunk_size)
-    sized = lookup_join(coded, large, "basket", "left").withColumn(
-        "n_chunks", F.ceil(F.coalesce("count", F.lit(1)) / chunk_size)
+    n_chunks = F.ceil(F.coalesce("count", F.lit(1)) / chunk_size)
+    chunks = checkpoint(
+        cluster_by(lookup_join(coded, large, "basket", "left"), "basket")
+        .withColumns({"tile": tile, "n_chunks": n_chunks})
+        .groupBy("basket", "n_chunks", F.expr("tile % n_chunks AS chunk"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("items"))
     )
-    chunks = sized.groupBy("basket", F.pmod(F.xxhash64("code"), "n_chunks").alias("chunk")).agg(
-        F.collect_list("code").alias("partners")
+    cut = chunks.where("n_chunks > 1")
+    crossed = (
+        cut.withColumn("chunk", F.expr("explode(sequence(0, n_chunks - 1))"))
+        .repartition(n_tiles // 4, "basket", "chunk")
+        .join(cut.withColumnRenamed("items", "partners").hint("merge"), ["basket", "chunk"])
     )
     return (
-        sized.groupBy("basket", "n_chunks", tile.alias("tile"))
-        .agg(F.collect_list("code").alias("items"))
-        .withColumn("chunk", F.expr("explode(sequence(0, n_chunks - 1))"))
-        .repartition(n_tasks, "basket", "chunk")
-        .join(chunks.hint("merge"), ["basket", "chunk"])
-        .select("tile", "items", "partners")
-        .repartition(n_tasks, "tile")
+        chunks.where("n_chunks = 1")
+        .selectExpr("items", "items AS partners")
+        .union(crossed.select("items", "partners"))
+        .mapInArrow(_packer(), "tile long, n_baskets long, n_bytes long, parcel binary")
+        .repartition(n_tiles // 4, "tile")
     )
 
 
-def _counter(k: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
-    """What a tile does. An item whose baskets are not all here passes on all its counts."""
+def _packer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What makes a parcel for each tile from sorted entries, each a place with a tile below it.
+
+    A parcel lists how many of the tile's items each basket has, how many partners, those items,
+    and the gaps between those partners. Bytes of equal rank lie together, which compresses best.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            lengths = pc.list_value_length(batch["partners"]).to_numpy()
+            starts = lengths.cumsum() - lengths
+            partners = batch["partners"].flatten().to_numpy() >> _PLACE_BITS
+            gaps = np.diff(partners, prepend=0)
+            gaps[starts] = partners[starts]
+            items, tiles = np.divmod(batch["items"].flatten().to_numpy(), 1 << _PLACE_BITS)
+            rows = pc.list_parent_indices(batch["items"]).to_numpy()
+            order = tiles.argsort(kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(tiles[order])) + 1):
+                baskets, n_items = np.unique(rows[own], return_counts=True)
+                n_partners = lengths[baskets]
+                shifts = np.repeat(starts[baskets] + n_partners - n_partners.cumsum(), n_partners)
+                parts = [n_items, n_partners, items[own], gaps[shifts + np.arange(len(shifts))]]
+                plain = np.concatenate(parts).astype("<i4").view("u1").reshape(-1, 4).T.tobytes()
+                parcel = pa.compress(plain, "zstd", asbytes=True)
+                yield pa.record_batch(
+                    [tiles[own[:1]], [len(baskets)], [len(plain)], [parcel]],
+                    ["tile", "n_baskets", "n_bytes", "parcel"],
+                )
+
+    return pack
+
+
+def _counter(k: int, min_shared: int, steps: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """What a tile does. An item whose baskets are not all here passes on all its counts.
+
+    `steps` has each number of baskets that an item is in, and the first place with that number.
+    """
+    step_sizes, step_places = steps.T.copy()
+
+    def size_at(places: np.ndarray) -> np.ndarray:
+        return step_sizes[step_places.searchsorted(places, "right") - 1]
+
+    def unpack(n_baskets: int, n_bytes: int, parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The items of a parcel, each with the array of its partners."""
+        planes = np.frombuffer(pa.decompress(parcel, n_bytes, "zstd"), "u1").reshape(4, -1)
+        numbers = planes.T.copy().view("<i4").ravel()
+        n_items, n_partners, rest = np.split(numbers, [n_baskets, 2 * n_baskets])
+        items, gaps = np.split(rest, [n_items.sum()])
+        ends, sums = n_partners.cumsum(), gaps.cumsum()
+        starts = ends - n_partners
+        partners = (sums - np.repeat(sums[starts] - gaps[starts], n_partners)).astype(np.int32)
+        baskets = np.fromiter((partners[i:j] for i, j in zip(starts, ends)), object)
+        return items.copy(), np.repeat(baskets, n_items)
+
+    def leading(similarity: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The k best and what ties with them. Places settle ties only among equal sizes."""
+        order = np.argsort(-similarity, kind="stable")
+        best, rest = order[:k], order[k:]
+        tied = rest[similarity[rest] == similarity[best[-1:]]]
+        among_equals = np.arange(len(tied)) - np.searchsorted(-sizes[tied], -sizes[tied])
+        return np.concatenate([best, tied[among_equals < k]])
 
     def count_partners(tile: pa.Table) -> pa.Table:
-        baskets = tile["partners"].to_numpy()
-        items = pc.list_flatten(tile["items"]).to_numpy()
+        parcels = (unpack(**row) for row in tile.drop_columns("tile").to_pylist())
+        items, baskets = map(np.concatenate, zip(*parcels))
         order = items.argsort()
         distinct, starts = np.unique(items[order], return_index=True)
-        rows = pc.list_parent_indices(tile["items"].combine_chunks()).to_numpy()[order]
         found = []
-        for item, own in zip(distinct, np.split(rows, starts[1:])):
+        for item, size, own in zip(distinct, size_at(distinct), np.split(order, starts[1:])):
             partners, shared = np.unique(np.concatenate(baskets[own]), return_counts=True)
-            size, kept = item >> _PLACE_BITS, np.flatnonzero(partners != item)
+            kept = np.flatnonzero(partners != item)
             if is_whole := shared[partners.searchsorted(item)] == size:
                 kept = kept[shared[kept] >= min_shared]
-                sizes, places = np.divmod(partners[kept], 1 << _PLACE_BITS)
-                kept = kept[np.lexsort([places, -shared[kept] / (size + sizes - shared[kept])])[:k]]
+                if len(kept) > k:
+                    sizes = size_at(partners[kept])
+                    kept = kept[leading(shared[kept] / (size + sizes - shared[kept]), sizes)]
             found.append(np.broadcast_arrays(item, partners[kept], shared[kept], is_whole))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["a", "b", "n_shared", "is_whole"])
+        a, b, n_shared, is_whole = map(np.concatenate, zip(*found))
+        a, b = ((size_at(places) << _PLACE_BITS) + places for places in (a, b))
+        return pa.table({"a": a, "b": b, "n_shared": n_shared, "is_whole": is_whole})
 
     return count_partners

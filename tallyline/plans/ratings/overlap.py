@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyline.operators.cooccurrence import nearest_items
+from tallyline.operators.joins import cluster_by
 from tallyline.plans.ratings.totals import given
 from tallyline.workspace import checkpoint
 
@@ -13,6 +14,7 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 3) -> Data
     Only pairs with at least `min_shared` common users compete; ties go to the smaller id as text.
     All users are treated alike. Each costs arithmetic, but no rows, in the square of their movies.
     """
-    seen = checkpoint(given(ratings).selectExpr("user_id AS basket", "movie_id AS item").distinct())
+    by_user = cluster_by(given(ratings), "user_id")
+    seen = checkpoint(by_user.selectExpr("user_id AS basket", "movie_id AS item").distinct())
     nearest = nearest_items(seen, k, min_shared)
     return nearest.withColumnsRenamed({"item": "movie_id", "other": "other_movie_id"})
