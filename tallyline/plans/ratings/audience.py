@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import utc_month
-from tallyline.operators.joins import lookup_join
+from tallyline.operators.joins import HotKeys, lookup_join
 from tallyline.plans.movies.catalog import genre_combinations
 from tallyline.plans.ratings.totals import given, summed_totals
-from tallyline.session import shuffle_partitions
 from tallyline.workspace import checkpoint
 
 # HyperLogLog sketches of 2 ** 14 registers have a standard error of 0.8%.
@@ -18,17 +17,19 @@ def user_favorite_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The genre that each user rates most, with its mean and its share of the user's ratings.
 
     Ties go to the higher mean, then to the smaller genre. Ratings are added up by user and
-    combination of genres, and become rows for single genres only after the last shuffle.
+    combination of genres, and become rows for single genres only after the last shuffle. Few
+    ratings share both, so they are dealt to tasks of bounded size before they are added up.
     """
     combinations = checkpoint(genre_combinations(movies))
+    by_user = HotKeys.find(given(ratings), ["user_id"])
     totals = checkpoint(
-        lookup_join(given(ratings), combinations.drop("genres"), "movie_id")
+        by_user.gather(lookup_join(given(ratings), combinations.drop("genres"), "movie_id"))
         .groupBy("user_id", "combination")
         .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
     )
     by_genre = (
         lookup_join(totals, combinations.drop("movie_id").distinct(), "combination")
-        .repartition(shuffle_partitions(ratings.sparkSession), "user_id")
+        .repartition(by_user.n_tasks, "user_id")
         .select("*", F.posexplode("genres").alias("position", "genre"))
         .groupBy("user_id", "genre")
         .agg(*summed_totals(), F.expr("sum(if(position = 0, n_ratings, 0)) AS n_lines"))
