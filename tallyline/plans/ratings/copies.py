@@ -21,9 +21,8 @@ def approx_similar_raters(
     MinHash proposes the pairs, so about one in 50 of those right at 0.7 is missed, and more at
     lower thresholds. Accounts with identical sets are compared once, through the smallest of them.
     """
-    seen = checkpoint(
-        given(ratings).selectExpr("user_id AS set_id", "movie_id AS element").distinct()
-    )
+    by_user = cluster_by(given(ratings), "user_id")
+    seen = checkpoint(by_user.selectExpr("user_id AS set_id", "movie_id AS element").distinct())
     active = checkpoint(
         seen.groupBy("set_id")
         .agg(F.count("*").alias("size"), minhash.fingerprint("element").alias("fingerprint"))
@@ -38,7 +37,7 @@ def approx_similar_raters(
         "coalesce(original, set_id) AS group", "set_id AS member"
     )
     originals = accounts.where("member = group").selectExpr("member AS set_id")
-    compared = checkpoint(cluster_by(lookup_join(seen, originals, "set_id"), "set_id"))
+    compared = checkpoint(lookup_join(seen, originals, "set_id"))
 
     proposed = minhash.candidate_pairs(compared, N_BANDS, HASHES_PER_BAND)
     links = (
