@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.joins import HotKeys, Lookup, cluster_by, lookup_join
 from tallyline.operators.pairs import pairs_between, pairs_within
-from tallyline.workspace import checkpoint
+from tallyline.workspace import Scratch, checkpoint
 
 
 def candidate_pairs(elements: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
     """Each pair of sets (`a`, `b`) that agree on a band, once. The rows should be checkpointed."""
-    signatures = _signatures(elements, n_bands, hashes_per_band)
-    return _first_meetings(pairs_within(_bucket_members(signatures)))
+    with Scratch(elements.sparkSession) as scratch:
+        signatures = scratch.store(_signatures(elements, n_bands, hashes_per_band))
+        members = _bucket_members(signatures, n_bands * signatures.count(), scratch)
+    return _first_meetings(pairs_within(members))
 
 
 def sets_with_a_match(
@@ -34,14 +36,18 @@ def sets_with_a_match(
         similar = exact_similarity(pairs, elements).where(F.col("similarity") >= min_similarity)
         return similar.select(F.explode(F.array("a", "b")).alias("set_id"))
 
-    sets = _signatures(elements, n_bands, hashes_per_band)
-    kinds = sets.groupBy("fingerprint").agg(F.expr("min(set_id) original"), F.expr("count(*) n"))
-    copied = Lookup(kinds.where("n > 1").drop("n"))
-    copies = copied.attach(sets, "fingerprint").select("set_id")
-    originals = copied.attach(sets, "fingerprint", "left").where("set_id = nvl(original, set_id)")
-    may_match = _most_similarity() >= min_similarity
+    with Scratch(elements.sparkSession) as scratch:
+        sets = scratch.store(_signatures(elements, n_bands, hashes_per_band))
+        kinds = sets.groupBy("fingerprint").agg(
+            F.expr("min(set_id) original"), F.expr("count(*) n")
+        )
+        sorted_out = Lookup(kinds.where("n > 1").drop("n")).attach(sets, "fingerprint", "left")
+        copies = checkpoint(sorted_out.where("original IS NOT NULL").select("set_id"))
+        originals = sorted_out.where("set_id = nvl(original, set_id)")
+        members = _bucket_members(originals, n_bands * sets.count(), scratch)
 
-    members = _bucket_members(originals).withColumn("set_id", F.col("member.set_id"))
+    may_match = _most_similarity() >= min_similarity
+    members = members.withColumn("set_id", F.col("member.set_id"))
     outlined = members.selectExpr("group", "struct(set_id, member.outline AS outline) AS a")
     smallest = outlined.groupBy("group").agg(F.min("a").alias("b"))
     first_tries = lookup_join(outlined, smallest, "group").where(may_match)
@@ -80,7 +86,7 @@ def _signatures(elements: DataFrame, n_bands: int, hashes_per_band: int) -> Data
         F.expr(f"bit_xor(if(code < 0, 0, {bit})) AS high"),
     )
     buckets = F.expr(f"array({', '.join(map(bucket, range(1, n_bands + 1)))}) AS buckets")
-    return checkpoint(
+    return (
         cluster_by(elements, "set_id")
         .withColumn("code", F.xxhash64("element"))
         .groupBy("set_id")
@@ -96,19 +102,22 @@ def _most_similarity() -> Column:
     return (a["size"] + b["size"] - n_apart) / (a["size"] + b["size"] + n_apart)
 
 
-def _bucket_members(signatures: DataFrame) -> DataFrame:
+def _bucket_members(signatures: DataFrame, n_banded: int, scratch: Scratch) -> DataFrame:
     """A row (`group`, `member`) for each set in each bucket that holds several."""
     banded = signatures.select("set_id", F.explode("buckets").alias("bucket"))
     by_bucket = HotKeys.find(banded, ["bucket"])
     # A hot bucket is known to hold several sets, so its rows need not meet.
     bucket = Window.partitionBy("bucket", F.when(by_bucket.is_hot(), F.col("set_id")))
     is_shared = by_bucket.is_hot() | (F.count("*").over(bucket) > 1)
+
+    def shared(in_pass: Column) -> DataFrame:
+        gathered = by_bucket.gather(banded.where(in_pass))
+        return gathered.withColumn("is_shared", is_shared).where("is_shared")
+
     # A member brings its smaller buckets along, so a pair can tell the first one in which it meets.
     member = "struct(set_id, outline, slice(buckets, 1, n_before) AS earlier) AS member"
     return checkpoint(
-        by_bucket.gather(banded)
-        .withColumn("is_shared", is_shared)
-        .where("is_shared")
+        scratch.store_in_passes(shared, "bucket", n_banded)
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
         .join(signatures.select("set_id", "outline").hint("merge"), "set_id")

@@ -14,7 +14,8 @@ splits an attack. A push's *target* is its movie, direction and window. It is bl
 A campaign is a group of accounts and days that blamed pushes on common targets connect. What its
 accounts rate on other days is not held against them.
 
-Ratings are shuffled by movie or by account first, and only then repeated for their windows.
+Ratings are shuffled by movie or by account first, and only then repeated for their windows. Each
+step frees the disk that the later ones do not need.
 """
 
 from dataclasses import dataclass
@@ -25,11 +26,18 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import utc_date
 from tallyline.operators import minhash
 from tallyline.operators.components import connected_components
-from tallyline.operators.joins import HotKeys, Lookup, aggregate_by, cluster_by, lookup_join
+from tallyline.operators.joins import (
+    HotKeys,
+    Lookup,
+    aggregate_by,
+    cluster_by,
+    lookup_join,
+    salted_join,
+)
 from tallyline.plans.movies.catalog import titles_in_genre
 from tallyline.plans.movies.rankings import top_movies
 from tallyline.plans.ratings.totals import STARS, given, rating_totals
-from tallyline.workspace import checkpoint, checkpoint_and_measure
+from tallyline.workspace import Scratch, checkpoint
 
 _ACCOUNT_DAY = ["user_id", "rated_on"]
 _BLAMED = [*_ACCOUNT_DAY, "movie_id", "push", "target"]
@@ -69,26 +77,34 @@ def campaign_bursts(ratings: DataFrame, rules: CampaignRules = CampaignRules())
         .withColumn("rated_on", utc_date("rated_at"))
     )
     by_user = HotKeys.find(dated, ["user_id"])
-    lines = checkpoint(
+    lines = (
         by_user.gather(dated)
         .groupBy(*_ACCOUNT_DAY, "movie_id")
         .agg(F.avg("rating").alias("rating"))
         .withColumn("is_busy", _is_busy(by_user, rules))
     )
-    days, overall = checkpoint_and_measure(
-        lines.groupBy("movie_id", "rated_on").agg(F.expr("count(*) n"), F.expr("avg(rating) mean")),
-        mean=F.avg("mean"),
-    )
-    calendar = Lookup(days.groupBy("rated_on").agg(F.sum("n").alias("n_of_day")))
-    movies = Lookup(_usual_ratings(calendar.attach(days, "rated_on"), overall["mean"] or 0.0))
-    compared = movies.attach(lines, "movie_id")
-    pushes = checkpoint(compared.selectExpr(*lines.columns, "shares", "rating - usual AS push"))
-    in_waves = checkpoint(_in_waves(pushes, days, rules))
-    chances = aggregate_by(
-        pushes, "movie_id", lambda rows: _target_chances(rows, calendar, movies.n_rows, rules)
-    )
-    suspects = _suspect_bursts(pushes, by_user, chances, in_waves, rules)
-    return _campaigns(checkpoint(in_waves.union(_in_lockstep(pushes, suspects, rules))))
+    with Scratch(ratings.sparkSession) as scratch:
+        lines = scratch.store(lines)
+        by_day = lines.groupBy("movie_id", "rated_on")
+        days = scratch.store(by_day.agg(F.expr("count(*) n"), F.expr("avg(rating) mean")))
+        overall_mean = days.agg(F.avg("mean")).first()[0] or 0.0
+        calendar = Lookup(days.groupBy("rated_on").agg(F.sum("n").alias("n_of_day")))
+        movies = Lookup(_usual_ratings(calendar.attach(days, "rated_on"), overall_mean))
+        compared = movies.attach(lines, "movie_id").withColumn("push", F.expr("rating - usual"))
+        pushes = scratch.store(compared.drop("usual"))
+        in_waves = checkpoint(_in_waves(pushes, days, rules))
+        scratch.remove(lines, days)
+
+        chances = aggregate_by(
+            pushes, "movie_id", lambda rows: _target_chances(rows, calendar, movies.n_rows, rules)
+        )
+        aimed = _with_aims(pushes.where("is_busy"), chances, in_waves, rules, scratch)
+        suspects = _suspect_bursts(pushes, by_user, aimed, rules, scratch)
+        scratch.remove(aimed)
+        marked = scratch.store(_in_bursts(pushes, suspects, rules))
+        scratch.remove(pushes)
+        blamed = checkpoint(in_waves.union(_in_lockstep(marked, rules, scratch)))
+    return _campaigns(blamed)
 
 
 def without_campaigns(ratings: DataFrame, bursts: DataFrame) -> DataFrame:
@@ -152,6 +168,11 @@ def _target(window: Column | str = "window") -> Column:
     return F.xxhash64("movie_id", F.col("push") > 0, window)
 
 
+def _side(is_up: Column | str, window: Column | str) -> Column:
+    """Names a target among those of its movie. All movies use the same few names."""
+    return F.xxhash64(is_up, window)
+
+
 def _in_waves(pushes: DataFrame, days: DataFrame, rules: CampaignRules) -> DataFrame:
     """The pushes on the days of a wave that go at least as far as its typical rating."""
     movie = Window.partitionBy("movie_id")
@@ -184,15 +205,19 @@ def _in_waves(pushes: DataFrame, days: DataFrame, rules: CampaignRules) -> DataF
     )
 
 
-def _in_lockstep(pushes: DataFrame, suspects: DataFrame, rules: CampaignRules) -> DataFrame:
-    """The strong pushes of similar bursts, as far as another such burst has the same target."""
+def _in_bursts(pushes: DataFrame, suspects: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The pushes of the suspect bursts, with their `windows`; those of other bursts are null."""
     accounts = suspects.groupBy("user_id").agg(F.collect_list("window").alias("windows"))
     windows = (F.when(F.array_contains("windows", window), window) for window in _windows(rules))
-    marked = checkpoint(
+    return (
         lookup_join(pushes.where("is_busy"), accounts, "user_id")
         .select(*_ACCOUNT_DAY, "movie_id", "push", F.array(*windows).alias("windows"))
         .where("array_max(windows) IS NOT NULL")
     )
+
+
+def _in_lockstep(marked: DataFrame, rules: CampaignRules, scratch: Scratch) -> DataFrame:
+    """The strong pushes of similar bursts, as far as another such burst has the same target."""
     suspected = (
         marked.withColumn("window", F.explode("windows"))
         .where("window IS NOT NULL")
@@ -201,7 +226,7 @@ def _in_lockstep(pushes: DataFrame, suspects: DataFrame, rules: CampaignRules) -
     movies = suspected.selectExpr("set_id", "xxhash64(movie_id, window) AS element")
     movies = cluster_by(movies, "set_id").distinct().sortWithinPartitions("set_id")
     linked = minhash.sets_with_a_match(
-        checkpoint(movies), n_bands=32, hashes_per_band=3, min_similarity=rules.min_similarity
+        scratch.store(movies), n_bands=32, hashes_per_band=3, min_similarity=rules.min_similarity
     )
     strong = lookup_join(suspected.where(F.abs("push") >= rules.min_push), linked, "set_id")
     joint = checkpoint(lookup_join(strong, _common_targets(strong), "target"))
@@ -209,12 +234,31 @@ def _in_lockstep(pushes: DataFrame, suspects: DataFrame, rules: CampaignRules) -
     return lookup_join(joint, enough, "set_id").select(*_BLAMED)
 
 
+def _with_aims(
+    busy: DataFrame, chances: DataFrame, in_waves: DataFrame, rules: CampaignRules, scratch: Scratch
+) -> DataFrame:
+    """Store pushes with an `aim` from the `_target_chances` for each of their windows.
+
+    `in_wave` is true if the account has a push in a wave on that day, and otherwise null.
+    """
+    chances = scratch.store(chances)
+    settled = Lookup(in_waves.select(*_ACCOUNT_DAY, F.lit(True).alias("in_wave")).distinct())
+    sides = (_side(F.col("push") > 0, window) for window in _windows(rules))
+    aims = F.array(*(F.try_element_at("chances", side) for side in sides))
+
+    def aimed(in_pass: Column) -> DataFrame:
+        dated = settled.attach(busy.where(in_pass), _ACCOUNT_DAY, "left")
+        dated = dated.withColumn("period", _period(rules))
+        described = salted_join(dated, chances.where(in_pass), ["movie_id", "period"], "left")
+        return described.select(*_ACCOUNT_DAY, "push", "in_wave", aims.alias("aim"))
+
+    stored = scratch.store_in_passes(aimed, "movie_id", busy.count())
+    scratch.remove(chances)
+    return stored
+
+
 def _suspect_bursts(
-    pushes: DataFrame,
-    by_user: HotKeys,
-    chances: DataFrame,
-    in_waves: DataFrame,
-    rules: CampaignRules,
+    pushes: DataFrame, by_user: HotKeys, aimed: DataFrame, rules: CampaignRules, scratch: Scratch
 ) -> DataFrame:
     """The `user_id` and `window` of the bursts that are worth comparing.
 
@@ -225,32 +269,31 @@ def _suspect_bursts(
     """
     active = _in_windows(by_user.gather(pushes).select(*_ACCOUNT_DAY).distinct(), rules)
     windows = Lookup(active.groupBy("window").agg(F.count_distinct("user_id").alias("n_bursts")))
-    settled = in_waves.select(*_ACCOUNT_DAY, F.lit(True).alias("in_wave")).distinct()
-    busy = lookup_join(pushes.where("is_busy"), settled, _ACCOUNT_DAY, "left")
-    busy = busy.withColumn("period", _period(rules))
-    aims = F.array(*(F.try_element_at("chances", _target(window)) for window in _windows(rules)))
-    described = lookup_join(busy, chances, ["movie_id", "period"], "left").withColumn("aim", aims)
-    bursts = (
-        by_user.gather(described)
-        .withColumn("window", F.array(*_windows(rules)))
-        .select("user_id", "push", "in_wave", F.inline(F.arrays_zip("window", "aim")))
-        .select("*", "aim.*")
-        .groupBy("user_id", "window")
-        .agg(
-            F.count("*").alias("size"),
-            F.count("n_hits").alias("n_common"),
-            F.max("n_hits").alias("most_hits"),
-            F.sum(F.log("chance")).alias("log_chance"),
-            F.avg(F.when(F.col("n_hits") > 0, F.abs("push"))).alias("push"),
-            F.count("in_wave").alias("n_settled"),
+
+    def summed_up(in_pass: Column) -> DataFrame:
+        return (
+            by_user.gather(aimed.where(in_pass))
+            .withColumn("window", F.array(*_windows(rules)))
+            .select("user_id", "push", "in_wave", F.inline(F.arrays_zip("window", "aim")))
+            .select("*", "aim.*")
+            .groupBy("user_id", "window")
+            .agg(
+                F.count("*").alias("size"),
+                F.count("n_hits").alias("n_common"),
+                F.max("n_hits").alias("most_hits"),
+                F.sum(F.log("chance")).alias("log_chance"),
+                F.avg(F.when(F.col("n_hits") > 0, F.abs("push"))).alias("push"),
+                F.count("in_wave").alias("n_settled"),
+            )
+            .where(f"n_common >= greatest({rules.min_movies}, {rules.min_similarity} * size)")
+            .where(F.col("push") >= rules.min_push)
+            .where("n_settled < size")
         )
-        .where(f"n_common >= greatest({rules.min_movies}, {rules.min_similarity} * size)")
-        .where(F.col("push") >= rules.min_push)
-        .where("n_settled < size")
-    )
+
+    bursts = scratch.store_in_passes(summed_up, "user_id", aimed.count())
     surprise = F.expr("-log_chance - n_common * ln(size)")
     bar = F.expr("2 * ln(greatest(n_bursts - most_hits, 0) + 2)")
-    suspects = windows.attach(checkpoint(bursts), "window").where(surprise >= bar)
+    suspects = windows.attach(bursts, "window").where(surprise >= bar)
     return suspects.select("user_id", "window")
 
 
@@ -303,7 +346,7 @@ def _target_chances(
     usual = shares_outside / (calendar.n_rows - F.col("n_days") + 1) / 2
     rush = F.expr("if(is_calm, 2 * (n - n_hits) / n_pushes, 0)")
     chance = F.least(F.greatest(usual, rush), F.expr("n_hits / n_pushes")).alias("chance")
-    entry = F.struct(F.xxhash64("movie_id", "is_up", "window"), F.struct("n_hits", chance))
+    entry = F.struct(_side("is_up", "window"), F.struct("n_hits", chance))
     return (
         targets.withColumn("period", F.explode(F.sequence("first", "last")))
         .select("movie_id", "period", entry.alias("entry"))

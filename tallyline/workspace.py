@@ -3,17 +3,25 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import files
+from tallyline.session import rows_per_task
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILE_COST_SETTING = "spark.sql.files.openCostInBytes"
+# Every pass scans its input again, and with more of them the stored tables outweigh the shuffles.
+_MAX_PASSES = 4
+
 Result = TypeVar("Result")
 
 
@@ -60,6 +68,71 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Disk for a chain of large steps, which need room only for what is still to be read.
+
+    Checkpoints and shuffle files stay until a garbage collection happens to find them. Within a
+    `with` block of this class, the session frees an action's shuffle files as soon as that ends,
+    and stored tables are removed on request. The rest go with the block, so whatever outlives it
+    must be checkpointed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+        self._earlier_settings: dict[str, str | None] = {}
+
+    def __enter__(self) -> "Scratch":
+        self._root = scratch_folder(self._spark, "steps")
+        self._override(_FREE_SHUFFLES_SETTING, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for name, value in self._earlier_settings.items():
+            if value is None:
+                self._spark.conf.unset(name)
+            else:
+                self._spark.conf.set(name, value)
+        files.remove(self._spark, self._root)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as compressed Parquet and read them back."""
+        return self._store([rows])
+
+    def store_in_passes(
+        self, step: Callable[[Column], DataFrame], key: str, n_rows: int
+    ) -> DataFrame:
+        """Store the result of a step that treats each value of `key` on its own.
+
+        The step filters its input of about `n_rows` by the condition that it is given. Every key
+        meets that in exactly one pass, and only one pass has its shuffles on disk at a time.
+        """
+        n_passes = max(1, min(n_rows // rows_per_task(self._spark), _MAX_PASSES))
+        return self._store(step(F.pmod(F.xxhash64(key), n_passes) == n) for n in range(n_passes))
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Free the disk of tables that were stored here and will not be read again."""
+        for table in tables:
+            files.remove(self._spark, self._folders.pop(table))
+
+    def _store(self, parts: Iterable[DataFrame]) -> DataFrame:
+        folder = f"{self._root}/{uuid.uuid4().hex}"
+        for part in parts:
+            part.write.parquet(folder, mode="append", compression="zstd")
+        # A task reads one file, as it wrote one. Small as they are, several would overfill it.
+        task_bytes = self._spark.conf.get("spark.sql.files.maxPartitionBytes")
+        self._override(_FILE_COST_SETTING, task_bytes)
+        table = self._spark.read.schema(part.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def _override(self, name: str, value: str) -> None:
+        earlier = self._spark.conf.get(name, None)
+        if earlier != value:
+            self._earlier_settings.setdefault(name, earlier)
+            self._spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side. All end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

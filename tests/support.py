@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
+import os
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallyline import files
 from tallyline.sources.archive import LINE_SCHEMA, STRAY_SCHEMA, STRAY_TABLE
 from tallyline.sources.layouts import INPUTS
+from tallyline.workspace import shared_folder
 
 DAY = date(2023, 1, 1)
 
@@ -86,6 +90,31 @@ def bytes_shuffled(spark, action) -> int:
     return sum(task_figures(spark, action, "Shuffle Bytes Written"))
 
 
+def peak_disk(spark, action) -> int:
+    """The most bytes that an action's shuffle files and intermediate results take at a time."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [*blocks.localDirsString(), shared_folder(spark).removeprefix("file:")]
+    earlier, peak, is_done = _file_sizes(folders), 0, False
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(action)
+        while not is_done:
+            is_done = bool(wait([running], timeout=0.1).done)
+            sizes = _file_sizes(folders)
+            peak = max(peak, sum(sizes[path] for path in sizes.keys() - earlier.keys()))
+    running.result()
+    return peak
+
+
+def _file_sizes(folders) -> dict[str, int]:
+    sizes = {}
+    for folder in folders:
+        for parent, _, names in os.walk(folder):
+            for path in (f"{parent}/{name}" for name in names):
+                with suppress(FileNotFoundError):
+                    sizes[path] = os.path.getsize(path)
+    return sizes
+
+
 def session_with(spark, settings):
     session = spark.newSession()
     for name, value in settings.items():

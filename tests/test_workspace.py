@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from tallyline import workspace
+from tallyline.session import ROWS_PER_TASK_SETTING
+from tests.support import bag, session_with
 
 
 def session_without_a_shared_folder(master):
@@ -36,3 +38,33 @@ def test_a_local_session_gets_a_folder_of_its_own():
     folder = workspace.shared_folder(session)
     assert Path(folder).is_dir()
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def folder_of(table):
+    return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+
+def test_scratch_frees_its_tables_and_restores_the_settings_after_a_failure(spark):
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": "1m"})
+    settings, other = session.conf.getAll, workspace.scratch_table(session.range(3))
+    with pytest.raises(KeyError), workspace.Scratch(session) as scratch:
+        tables = [scratch.store(session.range(n)) for n in (3, 4)]
+        folders = [folder_of(table) for table in (*tables, other)]
+        scratch.remove(tables[0])
+        assert [folder.exists() for folder in folders] == [False, True, True]
+        scratch.remove(other)
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert session.conf.getAll == settings
+
+
+def test_passes_take_every_key_once_and_each_of_their_files_gets_a_task(spark):
+    session = session_with(spark, {ROWS_PER_TASK_SETTING: 10})
+    rows = session.range(1000).selectExpr("nullif(id % 100, 0) AS key")
+
+    def counted(in_pass):
+        return rows.where(in_pass).repartition(5, "key").groupBy("key").count()
+
+    with workspace.Scratch(session) as scratch:
+        table = scratch.store_in_passes(counted, "key", 1000)
+        assert bag(table) == bag((key, 10) for key in (None, *range(1, 100)))
+        assert table.rdd.getNumPartitions() == len(table.inputFiles()) > 5
